@@ -37,10 +37,11 @@ class Clustering:
     wcss: float
 
     def label(self) -> Column:
-        """The number of the nearest centre."""
+        """The number of the nearest centre; null for a row with a missing coordinate."""
         if not len(self.centres):
             return F.lit(None).cast("int")
-        return index_of_max(F.array(*(-_squared_gap(self.columns, each) for each in self.centres)))
+        closeness = F.array(*(-_squared_gap(self.columns, centre) for centre in self.centres))
+        return F.when(~F.isnan(total(map(F.col, self.columns))), index_of_max(closeness))
 
 
 def ascending_order(centres: np.ndarray) -> np.ndarray:
@@ -138,12 +139,15 @@ def _settle(
         moves = {k: (centres, coreset.recentre(sums)) for k, (centres, sums) in running.items()}
         for k, (moved, new_sums) in zip(moves, _scan(points, list(moves.values()))):
             (centres, means), (_, sums) = moves[k], running.pop(k)
-            weights, costs = sums[:, 0], sums[:, 1]
+            weights = sums[:, 0]
             if iterations_left and (moved > SETTLED_SHARE * weights.sum() or not weights.all()):
                 running[k] = means, new_sums
-            else:
-                ordered = centres[ascending_order(means)]
-                settled[k] = Clustering(points.columns, ordered, float(costs.sum()))
+                continue
+            if not moved:
+                # The means give the same labels as the centres that were tested, at a lower cost.
+                centres, sums = means, new_sums
+            ordered = centres[ascending_order(means)]
+            settled[k] = Clustering(points.columns, ordered, float(sums[:, 1].sum()))
         if not running:
             break
     return settled
