@@ -39,6 +39,11 @@ def round_half_even(value: Column, digits: int) -> Column:
     return F.rint(value * scale) / scale
 
 
+def steady(parameter: float) -> float:
+    """A fitted parameter cut to ten digits, which the order of a distributed sum leaves alone."""
+    return float(f"{parameter:.10g}")
+
+
 def finite(value: Column) -> Column:
     """A number as a double, with NaN and the infinities as null."""
     number = value.cast("double")

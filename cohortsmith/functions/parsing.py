@@ -13,7 +13,11 @@ _GAP = r"[ \t\r\n]*+"
 _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _INTEGER_LIST = rf"\A{_GAP}\[[-0-9, \t\r\n]*+\]{_GAP}\z"
 _STRING_LIST = rf"\A{_GAP}\[{_GAP}(?:{_QUOTED}{_GAP}(?:,{_GAP}{_QUOTED}{_GAP})*+)?+\]{_GAP}\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+# Lists as the app writes nearly all of them. These are well-formed for certain and take a shortcut.
+_PLAIN_ID_LIST = r"\A\[[1-9][0-9]{0,17}+(?:, ?+[1-9][0-9]{0,17}+)*+\]\z"
+_PLAIN_DATE_LIST = rf"""\A\[(?:(['"]){_DATE}\1(?:, ?+\1{_DATE}\1)*+)?+\]\z"""
 
 MAX_AMOUNT_DIGITS = 9
 
@@ -37,19 +41,27 @@ def string_list(text: Column, strict: bool = False) -> Column:
 
 
 def id_count(text: Column) -> Column:
-    """The length of an id list, repeats included; 0 for a null or malformed one."""
-    return F.coalesce(F.array_size(id_list(text)), F.lit(0)).cast("long")
+    """The length of an id list, repeats included."""
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    return (
+        F.when(text == "[]", 0)
+        .when(text.rlike(_PLAIN_ID_LIST), commas + 1)
+        .otherwise(F.array_size(id_list(text)))
+        .cast("long")
+    )
 
 
 def iso_date(text: Column, strict: bool = False) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
-    parsed = F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    parsed = F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
     return or_fail(parsed, text, "a date") if strict else parsed
 
 
 def date_list(text: Column, strict: bool = False) -> Column:
     """A list of dates, in which an item that is no real date is null."""
-    return F.transform(string_list(text, strict), lambda item: iso_date(item, strict))
+    checked = F.transform(string_list(text, strict), lambda item: iso_date(item, strict))
+    plain = F.regexp_extract_all(text, F.lit("[0-9-]{10}"), 0).try_cast("array<date>")
+    return checked if strict else F.when(text.rlike(_PLAIN_DATE_LIST), plain).otherwise(checked)
 
 
 def product_amount(product: Column, strict: bool = False) -> Column:

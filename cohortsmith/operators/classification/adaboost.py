@@ -22,7 +22,7 @@ _NEGLIGIBLE = 1e-12
 
 
 class Stump(NamedTuple):
-    """Votes for class index ``left`` if the feature is at most ``threshold``, else for ``right``."""
+    """Votes for class index ``left`` up to ``threshold``, and for ``right`` above it."""
 
     feature: int
     threshold: float
@@ -48,7 +48,9 @@ def _thresholds(training: TrainingSet) -> np.ndarray:
     )
 
 
-def _weights_by_bin(training: TrainingSet, thresholds: np.ndarray, stumps: list[Stump]) -> np.ndarray:
+def _weights_by_bin(
+    training: TrainingSet, thresholds: np.ndarray, stumps: list[Stump]
+) -> np.ndarray:
     """The share of the boosted weight per feature, bin and class."""
     classes = np.array(training.classes)
     # Dividing by the known total keeps the weights in range however many stumps there are.
@@ -61,9 +63,11 @@ def _weights_by_bin(training: TrainingSet, thresholds: np.ndarray, stumps: list[
             guess = np.where(values[:, stump.feature] <= stump.threshold, stump.left, stump.right)
             penalty += stump.vote * (guess != truth)
         boosted = weights * np.exp(penalty)
-        bins = (np.searchsorted(edges, column) for edges, column in zip(thresholds, values.T))
-        slots = (each * len(classes) + truth for each in bins)
-        return np.concatenate([np.bincount(each, boosted, MAX_BINS * len(classes)) for each in slots])
+        histograms = []
+        for edges, column in zip(thresholds, values.T):
+            slots = np.searchsorted(edges, column) * len(classes) + truth
+            histograms.append(np.bincount(slots, boosted, MAX_BINS * len(classes)))
+        return np.concatenate(histograms)
 
     sums = training.points.sum(statistics).reshape(*thresholds.shape, len(classes))
     return sums / sums[0].sum()

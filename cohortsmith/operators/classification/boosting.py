@@ -69,7 +69,8 @@ class BoostedTrees(Learner):
                 **validation,
             )
             is_class = mllib.target(F.col(training.label) == label, 2)
-            return estimator.fit(rows.select("*", mllib.feature_vector(training.features), is_class))
+            examples = rows.select("*", mllib.feature_vector(training.features), is_class)
+            return estimator.fit(examples)
 
         spark = rows.sparkSession
         return BoostedModel(training, map_concurrently(spark, against_the_rest, training.classes))

@@ -83,10 +83,12 @@ class ForestModel(Model):
     node, the rule is met afterwards, by treating nodes under ``min_split`` as leaves.
     """
 
-    def __init__(self, training: TrainingSet, fitted: RandomForestClassificationModel, min_split: int):
+    def __init__(
+        self, training: TrainingSet, fitted: RandomForestClassificationModel, min_split: int
+    ):
         super().__init__(training)
         self._fitted = fitted.setPredictionCol("").setRawPredictionCol("")
-        self._fitted.setProbabilityCol("_shares").setLeafCol("_leaves")
+        self._fitted.setProbabilityCol("_shares")
         self._min_split = min_split
 
     @cached_property
@@ -109,7 +111,8 @@ class ForestModel(Model):
                 leaves.append(node.stats)
                 return str(len(leaves) - 1)
             goes_left = f"`{self.features[node.feature]}` <= {node.threshold!r}D"
-            return f"if({goes_left}, {route(tree, node.left, leaves)}, {route(tree, node.right, leaves)})"
+            left, right = route(tree, node.left, leaves), route(tree, node.right, leaves)
+            return f"if({goes_left}, {left}, {right})"
 
         trees = []
         for tree in range(self._fitted.getNumTrees):

@@ -38,7 +38,7 @@ def _draws(classes: DataFrame, k: int, seed: int, rows: int) -> DataFrame:
 
 
 def _with_nearby_rows(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Each point's range, with the positions of the rows ``nearby`` at other points, nearest first."""
+    """Each point's range, and the positions of the ``nearby`` rows elsewhere, nearest first."""
     start, size = F.col("point_start"), F.col("point_size")
     leading_rows = F.sequence(start, start + F.least(size, F.lit(k)) - 1)
     in_order = F.array_sort(F.collect_list(F.struct("place", leading_rows.alias("rows"))))
@@ -53,7 +53,7 @@ def _with_nearby_rows(points: DataFrame, features: Sequence[str], k: int) -> Dat
 
 
 def _chosen_neighbour() -> Column:
-    """The first choices are the next rows at the same point, in a ring; then come the nearby rows."""
+    """First come the next rows at the same point, in a ring, and then the nearby rows."""
     size, choice = F.col("point_size"), F.col("choice")
     at_same_point = F.col("point_start") + F.pmod(F.col("offset") + 1 + choice, size)
     elsewhere = F.get("nearby", (choice - (size - 1)).cast("int"))

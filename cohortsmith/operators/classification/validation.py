@@ -59,7 +59,8 @@ class CrossValidation:
             training = pin(collapse(balanced, columns))
 
         def fit_fold(fold: int) -> tuple[int, dict[str, Model]]:
-            examples = TrainingSet.of(training.where(F.col("fold") == fold), features, label, WEIGHT)
+            own_rows = training.where(F.col("fold") == fold)
+            examples = TrainingSet.of(own_rows, features, label, WEIGHT)
             return examples.size, fit_all(examples, learners, seed)
 
         def count_outcomes(name: str) -> DataFrame:

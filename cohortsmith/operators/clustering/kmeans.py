@@ -112,7 +112,7 @@ class _Coreset:
 
 
 def _scan(points: WeightedPoints, pairs: Sequence[tuple[np.ndarray, np.ndarray]]):
-    """Per pair of old and new centres: the weight that changes label, and the new clusters' sums."""
+    """Per pair of old and new centres: the weight that changes label, and the new sums."""
 
     def statistics(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
         parts = []
@@ -164,7 +164,8 @@ def fit_kmeans(
     if not 1 <= ks[0] <= ks[-1] <= CORESET_SIZE // 10:
         raise ValueError(f"k must be from 1 to {CORESET_SIZE // 10}")
     if not points.size:
-        return dict.fromkeys(ks, Clustering(points.columns, np.empty((0, len(points.columns))), 0.0))
+        no_centres = np.empty((0, len(points.columns)))
+        return dict.fromkeys(ks, Clustering(points.columns, no_centres, 0.0))
     coreset = _Coreset(points, seed)
     seeds = {k: coreset.best_start(k, starts) for k in ks if k < points.size}
     fits = _settle(points, coreset, seeds) if seeds else {}

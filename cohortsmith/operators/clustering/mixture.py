@@ -8,6 +8,7 @@ sums the components' moments, and a small constant is added to every variance.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -46,24 +47,25 @@ class Mixture:
     k: int
     components: list[Component]
 
-    def _log_density(self, component: Component) -> Column:
-        offsets = [F.col(name) - mean for name, mean in zip(self.columns, component.mean.tolist())]
-        whitened = (
-            total(offset * factor for offset, factor in zip(offsets, row))
-            for row in component.whitening.tolist()
-        )
-        return component.log_peak - total(value * value for value in whitened) / 2
+    def _log_densities(self) -> Iterator[Column]:
+        for mean, whitening, log_peak in self.components:
+            offsets = [F.col(name) - centre for name, centre in zip(self.columns, mean.tolist())]
+            whitened = (
+                total(offset * factor for offset, factor in zip(offsets, row))
+                for row in whitening.tolist()
+            )
+            yield log_peak - total(value * value for value in whitened) / 2
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``memberships``, the ``k`` posterior probabilities, and the likeliest ``cluster``."""
         unused = [F.lit(-np.inf)] * (self.k - len(self.components))
-        current = F.col("memberships")
-        odds = [F.exp(current[index] - F.array_max(current)) for index in range(self.k)]
-        shares = [each / total(odds) for each in odds]
+        logs = F.col("_log_densities")
+        odds = [F.exp(logs[index] - F.array_max(logs)) for index in range(self.k)]
         return (
-            frame.withColumn("memberships", F.array(*map(self._log_density, self.components), *unused))
-            .withColumn("memberships", F.array(*shares))
-            .withColumn("cluster", index_of_max(current))
+            frame.withColumn("_log_densities", F.array(*self._log_densities(), *unused))
+            .withColumn("memberships", F.array(*(each / total(odds) for each in odds)))
+            .withColumn("cluster", index_of_max(F.col("memberships")))
+            .drop("_log_densities")
         )
 
 

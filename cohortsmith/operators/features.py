@@ -47,7 +47,7 @@ def per_user(rows: DataFrame, cutoff: str | None, **measures: Column) -> DataFra
 
 
 def usage_days(events: DataFrame, cutoff: str | None = None) -> DataFrame:
-    """``total_using_days``: each user's distinct active days; 0 if none of their events is timed."""
+    """``total_using_days``: each user's distinct active days; 0 if no event has a time."""
     blocks = (
         day_bits(events)
         .groupBy("user_id", "block")
@@ -104,13 +104,15 @@ def new_profiles(users: DataFrame, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
 
 def profile_features(users: DataFrame, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
     """Friend, block, report and pending counts from the profiles of new users."""
+    counts = {
+        "friend_count": id_count(F.col("friend_id_list")),
+        "block_count": id_count(F.col("block_user_id_list")),
+        "report_count": F.col("report_count"),
+        "pending_chat": F.col("pending_chat"),
+        "pending_votes_count": F.col("pending_votes"),
+    }
     return new_profiles(users, cutoff).select(
-        "user_id",
-        id_count(F.col("friend_id_list")).alias("friend_count"),
-        id_count(F.col("block_user_id_list")).alias("block_count"),
-        F.zeroifnull("report_count").alias("report_count"),
-        F.zeroifnull("pending_chat").alias("pending_chat"),
-        F.zeroifnull("pending_votes").alias("pending_votes_count"),
+        "user_id", *(F.zeroifnull(count).alias(name) for name, count in counts.items())
     )
 
 

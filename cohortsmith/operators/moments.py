@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import total
+from cohortsmith.functions.numeric import steady, total
 from cohortsmith.runtime import small_table
 
 MAX_INFLATION = 1e12
@@ -107,11 +107,12 @@ def component_names(components: int) -> list[str]:
 def pca_project(frame: DataFrame, columns: Sequence[str], components: int) -> DataFrame:
     """Add each row's coordinates on the leading components of the centred, unscaled columns."""
     moments = Moments.of(frame, columns)
-    centred = [F.col(name) - centre for name, centre in zip(columns, moments.mean.tolist())]
+    centres = np.where(moments.varies, [*map(steady, moments.mean)], moments.mean)
+    centred = [F.col(name) - centre for name, centre in zip(columns, centres.tolist())]
     _, axes = moments.principal_axes()
     coordinates = {
         name: total(value * loading for value, loading in zip(centred, axis))
-        for name, axis in zip(component_names(components), axes.tolist())
+        for name, axis in zip(component_names(components), axes.round(10).tolist())
     }
     return frame.withColumns(coordinates)
 

@@ -117,7 +117,7 @@ def shapiro_p_value(w: float, size: int) -> float | None:
 
 
 def shapiro_wilk(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's Shapiro-Wilk W and p-value; null if it is constant or has under three values."""
+    """Each column's Shapiro-Wilk W and p-value; null if constant or under three values."""
     ranked = _ranked_values(frame, columns).drop("value", "mean", "std")
     every_rank = expand_counts(ranked, "count", "tie", frame.count() * len(columns))
     users, z = F.col("group_total"), F.col("z")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -50,22 +51,37 @@ class WeightedPoints:
     def of(
         cls, frame: DataFrame, columns: Sequence[str], weight: str | None = None
     ) -> WeightedPoints:
-        """The layout depends only on the points, so sums and seeded fits over them are repeatable."""
+        """The layout depends only on the points, which makes seeded fits on them repeatable."""
         numbers = frame.withColumns({name: F.col(name).cast("double") for name in columns})
         points = pin(collapse(numbers.dropna(subset=list(columns)), columns, weight))
         size = points.count()
         arranged = points.repartition(tasks_for(size), *columns).sortWithinPartitions(*columns)
         return cls(pin(arranged), tuple(columns), size)
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """The points as packed matrices, which tasks can take up without converting any rows."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                matrix = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+                yield pa.record_batch({"block": [matrix.tobytes()]})
+
+        return pin(self.frame.mapInArrow(pack, "block binary"))
+
     def sum(self, statistics: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Add up ``statistics(coordinates, weights)``, a flat array, over all batches of points."""
+        """Add up ``statistics(coordinates, weights)``, a flat array, over all blocks of points."""
+        width = len(self.columns)
+
+        def block_statistics(block: pa.BinaryScalar) -> np.ndarray:
+            matrix = np.frombuffer(block.as_buffer()).reshape(width + 1, -1)
+            return statistics(matrix[:width].T, matrix[width])
 
-        def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = np.column_stack([column.to_numpy() for column in batch.columns])
-                totals = statistics(values[:, :-1], values[:, -1])
+                totals = sum(map(block_statistics, batch["block"]))
                 yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
-        partial = self.frame.mapInArrow(partition_totals, "slot bigint, total double")
+        partial = self._blocks.mapInArrow(batch_totals, "slot bigint, total double")
         totals = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
         return totals.sort_by("slot")["total"].to_numpy()

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortsmith.functions.numeric import steady
 from cohortsmith.operators.relational import feature_values
 from cohortsmith.operators.scaling import standard_scale
 from cohortsmith.runtime import pin, small_table
@@ -131,7 +132,7 @@ def _fit_exponents(frame: DataFrame, logarithms: Mapping[str, Column]) -> dict[s
     for _ in range(_MAX_SCANS):
         running = {name: search for name, search in searches.items() if not search.finished}
         if not running:
-            fitted = {name: math.sinh(search.centre) for name, search in searches.items()}
+            fitted = {name: steady(math.sinh(each.centre)) for name, each in searches.items()}
             return {name: fitted.get(name, 1.0) for name in logarithms}
         for name, variances in _grid_variances(counts, running).items():
             running[name].advance(variances)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import percent
-from cohortsmith.functions.parsing import date_list, id_list, product_amount
+from cohortsmith.functions.parsing import date_list, id_count, product_amount, string_list
 from cohortsmith.operators.engagement import SKETCH_PRECISION
 from cohortsmith.operators.ranking import running_total
 from cohortsmith.operators.relational import SURROGATE_KEY, dedupe_ignoring, stack
@@ -90,27 +90,36 @@ def count_copies(frame: DataFrame, ignored: Sequence[str] = (SURROGATE_KEY,)) ->
 def duplicate_counts(frame: DataFrame, key: str = SURROGATE_KEY) -> DataFrame:
     """How many rows repeat another: exactly, and when the database key is ignored.
 
-    Rows that share the key are copies, so exact repeats are counted from that one column.
+    Rows that share the integer key are copies, so exact repeats are counted from that one column.
+    Keys are handed out in order, so packing 64 neighbours into one word shrinks their shuffle.
     """
-    keys = frame.groupBy(key).count().agg(F.sum("count").alias("rows"), F.count("*").alias("keys"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    keys = (
+        frame.groupBy(F.shiftright(key, 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("keys"))
+        .select("rows", "keys")
+    )
     contents = dedupe_ignoring(frame, [key]).agg(F.count("*").alias("contents"))
     rows = F.zeroifnull(F.sum("rows"))
     return stack([keys, contents]).agg(
         rows.alias("row_count"),
-        (rows - F.sum("keys")).alias("exact_repeats"),
+        (rows - F.zeroifnull(F.sum("keys"))).alias("exact_repeats"),
         (rows - F.sum("contents")).alias("repeats_ignoring_id"),
     )
 
 
 def check_id_list(text: Column) -> Column:
     """``bad_list`` unless the text is a list of ids."""
-    return F.when(id_list(text).isNull(), "bad_list")
+    return F.when(id_count(text).isNull(), "bad_list")
 
 
 def check_date_list(text: Column) -> Column:
     """``bad_list`` unless the text is a list of strings; ``bad_date`` if one is no real date."""
-    has_bad_date = F.exists(date_list(text), F.isnull)
-    return F.when(has_bad_date.isNull(), "bad_list").when(has_bad_date, "bad_date")
+    return (
+        F.when(F.forall(date_list(text), F.isnotnull), None)
+        .when(string_list(text).isNull(), "bad_list")
+        .otherwise("bad_date")
+    )
 
 
 def check_product(text: Column) -> Column:
@@ -121,7 +130,7 @@ def check_product(text: Column) -> Column:
 def malformed_values(
     frame: DataFrame, checks: Mapping[str, Check], key: str = SURROGATE_KEY
 ) -> DataFrame:
-    """``(key, column_name, problem, raw_value)``, once per value that is null or fails its check."""
+    """``(key, column_name, problem, raw_value)``, once per value that is null or fails a check."""
     findings = (
         F.struct(
             F.lit(name).alias("column_name"),
@@ -135,7 +144,7 @@ def malformed_values(
 
 
 def value_frequencies(frame: DataFrame, column: str) -> DataFrame:
-    """``records`` per value, null included, with their ``share`` and ascending ``running_share``."""
+    """``records`` per value, null last, with their ``share`` and ``running_share``."""
     counts = frame.groupBy(column).agg(F.count("*").alias("records"))
     return running_total(counts, "records", [F.asc_nulls_last(column)]).select(
         column,

@@ -43,15 +43,16 @@ def exact_quantiles(
         ranks = [(math.floor(position), math.ceil(position)) for position in positions[name]]
         return np.searchsorted(cells[name].rows.cumsum().to_numpy(), ranks, side="right")
 
-    while cells.zoom({name: neighbours(name) for name in positions}):
-        pass
-    return {
-        name: [
+    def interpolate(name: str) -> list[Fraction]:
+        values = cells[name].low.to_numpy()[neighbours(name)]
+        return [
             Fraction(below) + position % 1 * (Fraction(above) - Fraction(below))
-            for position, (below, above) in zip(wanted, cells[name].low.to_numpy()[neighbours(name)])
+            for position, (below, above) in zip(positions[name], values)
         ]
-        for name, wanted in positions.items()
-    }
+
+    while cells.zoom({name: neighbours(name) for name in positions}):
+        pass
+    return {name: interpolate(name) for name in positions}
 
 
 def quartiles(cells: ValueCells) -> dict[str, tuple[float, float, float]]:

@@ -23,7 +23,7 @@ def _sorted_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
 
 def _with_offsets(ranges: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
-    """Add each range's first ``_row``, the group's weight before the range, and its whole weight."""
+    """Add each range's first ``_row``, the group's weight before the range, and its total."""
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -58,7 +58,7 @@ def number_rows(
 def running_total(
     frame: DataFrame, weight: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_total``, the sum of ``weight`` up to and including a row, and ``group_total``."""
+    """Add the ``running_total`` of ``weight`` up to and including each row, and ``group_total``."""
     ranges = _with_offsets(_sorted_ranges(frame, [*by, *order]), by, F.col(weight))
     within = Window.partitionBy("_range", *by).orderBy("_row")
     so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -85,6 +85,6 @@ def head_and_tail(frame: DataFrame, value: str, key: str, size: int = 5) -> Data
 
 
 def sort_spreading_ties(frame: DataFrame, *order: Column | str) -> DataFrame:
-    """A global sort in which equal rows from different input partitions may go to different tasks."""
+    """A global sort that may send equal rows from different input partitions to different tasks."""
     marked = frame.withColumn("_origin", F.spark_partition_id())
     return marked.orderBy(*order, "_origin").drop("_origin")

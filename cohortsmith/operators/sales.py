@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.dates import day_of
 from cohortsmith.functions.numeric import percent
 from cohortsmith.functions.parsing import product_amount
-from cohortsmith.operators.relational import SURROGATE_KEY
+from cohortsmith.operators.relational import SURROGATE_KEY, dedupe_ignoring
 
 # The packs on the sales dashboard, in the order of its columns.
 PACKS = ("heart.777", "heart.200", "heart.4000", "heart.1000")
@@ -32,11 +32,13 @@ def pack_payments(payments: DataFrame, packs: Sequence[str] = PACKS) -> DataFram
     return payments.where(known & F.col("productid").isin(*packs))
 
 
-def daily_sales(payments: DataFrame, packs: Sequence[str] = PACKS) -> DataFrame:
-    """Hearts sold and purchases per pack, by day. Repeated rows all count. Works on streams."""
+def daily_sales(
+    payments: DataFrame, packs: Sequence[str] = PACKS, dedupe: bool = False
+) -> DataFrame:
+    """Hearts sold and purchases per pack, by day. Repeated rows all count unless ``dedupe``."""
     product = F.col("productid")
     return (
-        pack_payments(payments, packs)
+        pack_payments(dedupe_ignoring(payments) if dedupe else payments, packs)
         .groupBy(day_of(F.col("created_at")).alias("date"))
         .agg(
             F.sum(product_amount(product)).alias("daily_revenue"),

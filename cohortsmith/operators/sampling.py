@@ -1,4 +1,4 @@
-"""Samples, splits and folds of exact sizes that depend only on the seed and the rows' unique key."""
+"""Samples, splits and folds of exact sizes, which depend only on the seed and a unique key."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def sample_exact(frame: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED
 def bootstrap_samples(
     frame: DataFrame, key: str, sizes: Sequence[int], seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Independent samples with replacement, told apart by ``sample_size``; ``draw`` counts from 1."""
+    """Independent samples with replacement, one per ``sample_size``; ``draw`` counts from 1."""
     numbered = number_rows(frame, [key])
     population = max(1, frame.count())
     numbers = {size: frame.sparkSession.range(1, size + 1, 1, tasks_for(size)) for size in sizes}

@@ -33,9 +33,10 @@ def standard_scale(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Subtract the mean and divide by the population standard deviation; 0 if constant."""
     values = [finite(F.col(name)) for name in columns]
     measures = (F.array(F.min(x), F.max(x), F.avg(x), F.stddev_pop(x)) for x in values)
+    fitted = frame.agg(*measures).first()
     scaled = {
         name: value - low if low == high else (value - mean) / std
-        for name, value, (low, high, mean, std) in zip(columns, values, frame.agg(*measures).first())
+        for name, value, (low, high, mean, std) in zip(columns, values, fitted)
     }
     return frame.withColumns(scaled)
 

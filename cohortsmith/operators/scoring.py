@@ -55,8 +55,10 @@ def quantile_scores(
     scales = []
     for count in levels:
         edges = exact_quantiles(cells, even_steps(count))
-        bins = {name: _bin_index(F.col(rated), edges.get(rated)) for name, rated in scores.items()}
-        points = (F.lit(1 if index is None else index + 1).alias(name) for name, index in bins.items())
+        points = []
+        for name, rated in scores.items():
+            index = _bin_index(F.col(rated), edges.get(rated, []))
+            points.append((F.lit(1) if index is None else index + 1).alias(name))
         scales.append(F.struct(F.lit(count).alias("levels"), key, *points))
     scored = frame.select(F.inline(F.array(*scales)))
     return scored.withColumn("total_score", total(map(F.col, scores)))
@@ -70,6 +72,10 @@ def quantile_grade(cells: ValueCells, column: str, grades: int) -> Column:
     return F.lit(None if index is None else grades - index).cast("int")
 
 
+def _has_cv(group: Spread) -> bool:
+    return group.count > 1 and abs(group.mean) > _ZERO_MEAN
+
+
 def _signed_cv(group: Spread) -> float:
     return group.sample_std / (group.mean + SIGNED_CV_OFFSET)
 
@@ -107,10 +113,7 @@ class Variation:
         """Each feature's least CV; ``None`` if none of its clusters has one."""
         measure, _ = WEIGHTING_METHODS[method]
         return {
-            name: min(
-                (measure(each) for each in groups if each.count > 1 and abs(each.mean) > _ZERO_MEAN),
-                default=None,
-            )
+            name: min(map(measure, filter(_has_cv, groups)), default=None)
             for name, groups in self.clusters.items()
         }
 

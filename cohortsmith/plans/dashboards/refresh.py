@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsmith.functions.parsing import date_list
 from cohortsmith.operators import activity, engagement, quality, sales
 from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.runtime import map_concurrently, pin, run_concurrently, scratch_folder
@@ -74,8 +75,12 @@ class MartInputs:
     def _set_aside(self, attendance: DataFrame) -> None:
         checks = {activity.CHECK_INS.dates: quality.check_date_list}
         rejected = self._rejects.write("attendance", quality.malformed_values(attendance, checks))
-        counts = self._rejects.write("attendance_counts", rejected.groupBy("problem").count())
-        log.info("Check-in lists set aside: %s", dict(counts.collect()))
+        bad_dates = F.array_size(F.filter(date_list(F.col("raw_value")), F.isnull))
+        counts = rejected.groupBy("problem").agg(
+            F.count("*").alias("lists"), F.zeroifnull(F.sum(bad_dates)).alias("dates")
+        )
+        for row in self._rejects.write("attendance_counts", counts).collect():
+            log.info("Set aside as %s: %d check-in lists, with %d bad dates", *row)
 
 
 @dataclass(frozen=True)
@@ -163,7 +168,7 @@ class Refresh:
         return mart.published(self.spark, self.tables)
 
     def status(self) -> DataFrame:
-        """Per serving table: its row count, first and last period, and the sum of its main figure."""
+        """Per serving table: its rows, first and last period, and the sum of its main figure."""
 
         def summary(rows: DataFrame) -> DataFrame:
             period, figure = rows.columns[:2]

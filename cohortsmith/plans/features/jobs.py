@@ -10,7 +10,16 @@ from cohortsmith.operators import engagement, features, power, ranking, sampling
 from cohortsmith.operators.activity import NEW_USER_CUTOFF, STUDY_SOURCES
 from cohortsmith.operators.features import VOTE_LIMIT
 from cohortsmith.plans.features import spaces
-from cohortsmith.plans.inputs import read_behaviour, read_events, read_ptf, read_vote_totals
+from cohortsmith.plans.inputs import (
+    BEHAVIOUR_TABLE,
+    PTF_TABLE,
+    behaviour_table,
+    ptf_table,
+    read_behaviour,
+    read_events,
+    read_ptf,
+    read_vote_totals,
+)
 from cohortsmith.runtime import pin
 from cohortsmith.sources import schemas
 from cohortsmith.sources.sinks import Output
@@ -21,7 +30,7 @@ def ptf_features(
     spark: SparkSession, source: str, output: str | None = None, cutoff: str = NEW_USER_CUTOFF
 ) -> DataFrame:
     """Store each new user's points bought, active days and friend requests sent."""
-    return Output(spark, output).write("ptf_features", read_ptf(spark, source, cutoff))
+    return Output(spark, output).write(PTF_TABLE, read_ptf(spark, source, cutoff))
 
 
 def behaviour_features(
@@ -33,7 +42,7 @@ def behaviour_features(
 ) -> DataFrame:
     """Store each new user's votes, purchases, friends, requests, blocks, reports and backlog."""
     behaviour = read_behaviour(spark, source, cutoff, vote_limit)
-    return Output(spark, output).write("behaviour_features", behaviour)
+    return Output(spark, output).write(BEHAVIOUR_TABLE, behaviour)
 
 
 def single_event_share(spark: SparkSession, source: str) -> DataFrame:
@@ -87,7 +96,7 @@ def profile_features(spark: SparkSession, source: str, cutoff: str = NEW_USER_CU
 
 def log_features(spark: SparkSession, source: str) -> DataFrame:
     """Take logarithms of the behaviour features to shorten their long tails."""
-    return spaces.log_space(pin(read_behaviour(spark, source)))
+    return spaces.log_space(behaviour_table(spark, source))
 
 
 def robust_scale(spark: SparkSession, source: str) -> DataFrame:
@@ -97,7 +106,7 @@ def robust_scale(spark: SparkSession, source: str) -> DataFrame:
 
 def ptf_scale(spark: SparkSession, source: str) -> DataFrame:
     """Put the PTF features on the scales ``t``, ``f`` and ``p`` that the score adds up."""
-    scaled = spaces.score_space(pin(read_ptf(spark, source)))
+    scaled = spaces.score_space(ptf_table(spark, source))
     return scaled.select("user_id", *spaces.SCORE_PARTS)
 
 
@@ -115,7 +124,7 @@ def box_cox_features(spark: SparkSession, source: str) -> DataFrame:
 
 def yeo_johnson_features(spark: SparkSession, source: str) -> DataFrame:
     """Fit Yeo-Johnson transforms to the Box-Cox features and to raw, signed pending chats."""
-    behaviour = pin(read_behaviour(spark, source)).withColumn("raw_chat", F.col("pending_chat"))
+    behaviour = behaviour_table(spark, source).withColumn("raw_chat", F.col("pending_chat"))
     inputs = spaces.box_cox_space(behaviour).withColumn("pending_chat", F.col("raw_chat"))
     columns = [*spaces.LOPSIDED_FEATURES, "pending_chat"]
     scaled, exponents = power.yeo_johnson(inputs, columns)
@@ -134,12 +143,12 @@ def sample_users(
     spark: SparkSession, source: str, size: int = 10_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw an exact number of new users with their PTF features, without replacement."""
-    return sampling.sample_exact(pin(read_ptf(spark, source)), "user_id", size, seed)
+    return sampling.sample_exact(ptf_table(spark, source), "user_id", size, seed)
 
 
 def bootstrap_users(
     spark: SparkSession, source: str, size: int = 10_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw an exact number of new users with their PTF features, with replacement."""
-    draws = sampling.bootstrap_samples(pin(read_ptf(spark, source)), "user_id", [size], seed)
+    draws = sampling.bootstrap_samples(ptf_table(spark, source), "user_id", [size], seed)
     return draws.drop("sample_size")

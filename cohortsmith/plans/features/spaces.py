@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators import power, scaling
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
-from cohortsmith.plans.inputs import read_behaviour, read_labels, read_ptf
-from cohortsmith.runtime import pin
+from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_labels
+from cohortsmith.runtime import pin_table
 
 # The scaled columns of the PTF score, and the features they come from.
 SCORE_PARTS = {"t": "total_using_days", "f": "request_count", "p": "point_sum"}
@@ -40,7 +40,7 @@ def log_space(behaviour: DataFrame) -> DataFrame:
 def box_cox_space(behaviour: DataFrame) -> DataFrame:
     """:func:`log_space`, with Box-Cox transforms on top for the lopsided features."""
     transformed, _ = power.box_cox(log_space(behaviour), LOPSIDED_FEATURES)
-    return pin(transformed)
+    return transformed
 
 
 def ppf_space(behaviour: DataFrame) -> DataFrame:
@@ -51,15 +51,15 @@ def ppf_space(behaviour: DataFrame) -> DataFrame:
 
 def read_robust_space(spark: SparkSession, source: str) -> DataFrame:
     """:func:`robust_space`, from the raw tables."""
-    return robust_space(pin(read_ptf(spark, source)))
+    return robust_space(ptf_table(spark, source))
 
 
 def read_labelled_robust_space(spark: SparkSession, source: str) -> DataFrame:
     """The users of :func:`robust_space` who have a stored PTF ``segment``."""
     labels = read_labels(spark, source, "ptf_segment")
-    return pin(read_robust_space(spark, source).join(labels, "user_id"))
+    return pin_table(read_robust_space(spark, source).join(labels, "user_id"))
 
 
 def read_box_cox_space(spark: SparkSession, source: str) -> DataFrame:
     """:func:`box_cox_space`, from the raw tables."""
-    return box_cox_space(pin(read_behaviour(spark, source)))
+    return box_cox_space(behaviour_table(spark, source))

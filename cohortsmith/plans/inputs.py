@@ -15,8 +15,12 @@ from cohortsmith.operators.activity import (
     table_names,
     user_events,
 )
+from cohortsmith.runtime import pin_table
 from cohortsmith.sources import schemas
-from cohortsmith.sources.tables import load_table, load_tables
+from cohortsmith.sources.tables import has_table, load_table, load_tables
+
+PTF_TABLE = "ptf_features"
+BEHAVIOUR_TABLE = "behaviour_features"
 
 
 def read_events(spark: SparkSession, source: str, rules: Sequence[SourceRule]) -> DataFrame:
@@ -50,6 +54,20 @@ def read_behaviour(
     return features.behaviour_features(*tables.values(), cutoff, vote_limit)
 
 
+def ptf_table(spark: SparkSession, source: str) -> DataFrame:
+    """The PTF features for repeated scans: the table in ``source``, if any, or else a new one."""
+    if has_table(spark, source, PTF_TABLE):
+        return load_table(spark, source, PTF_TABLE)
+    return pin_table(read_ptf(spark, source))
+
+
+def behaviour_table(spark: SparkSession, source: str) -> DataFrame:
+    """Like :func:`ptf_table`, for the behaviour features."""
+    if has_table(spark, source, BEHAVIOUR_TABLE):
+        return load_table(spark, source, BEHAVIOUR_TABLE)
+    return pin_table(read_behaviour(spark, source))
+
+
 def read_vote_totals(spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
     """The vote counts of new users, outliers included."""
     tables = load_tables(spark, source, [schemas.VOTES, schemas.QUESTION_SETS])

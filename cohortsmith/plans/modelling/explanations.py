@@ -14,20 +14,20 @@ from cohortsmith.operators.clustering.kmeans import kmeans_labels
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.sampling import stratified_split
 from cohortsmith.operators.scaling import weight_features
-from cohortsmith.plans.inputs import read_behaviour, read_ptf
+from cohortsmith.plans.inputs import behaviour_table, ptf_table
 from cohortsmith.plans.modelling.presets import FULL, MEDIUM, SHALLOW
 from cohortsmith.plans.segmentation import methods
 from cohortsmith.plans.segmentation.reports import sampled_silhouette
-from cohortsmith.runtime import pin, run_concurrently
+from cohortsmith.runtime import pin_table, run_concurrently
 from cohortsmith.sources.sinks import Output
 
 
 def _ptf_clusters(spark: SparkSession, source: str, seed: int) -> DataFrame:
-    return pin(methods.robust_clusters(pin(read_ptf(spark, source)), seed))
+    return pin_table(methods.robust_clusters(ptf_table(spark, source), seed))
 
 
 def _split_behaviour_clusters(spark: SparkSession, source: str, seed: int) -> DataFrame:
-    users = methods.pca_clusters(pin(read_behaviour(spark, source)), {"cluster": 3}, seed)
+    users = methods.pca_clusters(behaviour_table(spark, source), {"cluster": 3}, seed)
     labelled = users.select("user_id", *BEHAVIOUR_FEATURES, "cluster")
     return stratified_split(labelled, "user_id", "cluster", seed=seed)
 

@@ -1,40 +1,46 @@
-"""The five kinds of tree model, in three sizes. Their order here decides ties between them."""
+"""The five kinds of tree model, in three sizes. Their order decides ties between them."""
+
+from __future__ import annotations
+
+from dataclasses import replace
 
 from cohortsmith.operators.classification.adaboost import AdaBoost
+from cohortsmith.operators.classification.base import Learner
 from cohortsmith.operators.classification.boosting import BoostedTrees
 from cohortsmith.operators.classification.forest import DecisionTree, RandomForest
 
 LEAF_BUDGET = 31
 
+
+def _family(
+    tree: DecisionTree, forest: RandomForest, stumps: AdaBoost, boosted: BoostedTrees
+) -> dict[str, Learner]:
+    return {
+        "decision_tree": tree,
+        "random_forest": forest,
+        "adaboost": stumps,
+        "boosted_trees": boosted,
+        "leaf_capped_boosting": replace(boosted, learning_rate=0.1).with_leaf_budget(LEAF_BUDGET),
+    }
+
+
 # Small enough for a person to read.
-SHALLOW = {
-    "decision_tree": DecisionTree(depth=2, min_split=30, min_leaf=10),
-    "random_forest": RandomForest(trees=10, depth=2, min_split=30, min_leaf=10),
-    "adaboost": AdaBoost(iterations=10, learning_rate=0.1),
-    "boosted_trees": BoostedTrees(iterations=10, depth=2, learning_rate=0.1),
-    "leaf_capped_boosting": BoostedTrees(
-        iterations=10, depth=2, learning_rate=0.1
-    ).with_leaf_budget(LEAF_BUDGET),
-}
+SHALLOW = _family(
+    DecisionTree(depth=2, min_split=30, min_leaf=10),
+    RandomForest(trees=10, depth=2, min_split=30, min_leaf=10),
+    AdaBoost(iterations=10, learning_rate=0.1),
+    BoostedTrees(iterations=10, depth=2, learning_rate=0.1),
+)
 
 # Ample for three features, and cheap enough to fit once per fold.
-MEDIUM = {
-    "decision_tree": DecisionTree(depth=6, min_leaf=5),
-    "random_forest": RandomForest(trees=20, depth=8, min_leaf=2),
-    "adaboost": AdaBoost(iterations=30, learning_rate=0.5),
-    "boosted_trees": BoostedTrees(iterations=5, depth=5, learning_rate=0.3),
-    "leaf_capped_boosting": BoostedTrees(iterations=5, learning_rate=0.1).with_leaf_budget(
-        LEAF_BUDGET
-    ),
-}
+MEDIUM = _family(
+    DecisionTree(depth=6, min_leaf=5),
+    RandomForest(trees=20, depth=8, min_leaf=2),
+    AdaBoost(iterations=30, learning_rate=0.5),
+    BoostedTrees(iterations=5, depth=5),
+)
 
 # The customary sizes: trees grown to purity, 100 of them in a forest, up to 100 boosting steps.
-FULL = {
-    "decision_tree": DecisionTree(),
-    "random_forest": RandomForest(),
-    "adaboost": AdaBoost(),
-    "boosted_trees": BoostedTrees(validation_share=0.1),
-    "leaf_capped_boosting": BoostedTrees(learning_rate=0.1, validation_share=0.1).with_leaf_budget(
-        LEAF_BUDGET
-    ),
-}
+FULL = _family(DecisionTree(), RandomForest(), AdaBoost(), BoostedTrees(validation_share=0.1))
+
+PRESETS = {"shallow": SHALLOW, "medium": MEDIUM, "full": FULL}

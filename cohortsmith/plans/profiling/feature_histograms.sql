@@ -8,7 +8,8 @@ WITH bins AS (
 ), counts AS (
     SELECT feature, stage, count(*) AS users,
            least(floor(round(coalesce(50 * (value - low) / nullif(span, 0), 0), 9)), 49) AS bin
-    FROM ptf_values JOIN (SELECT DISTINCT feature, stage, low, span FROM bins) USING (feature, stage)
+    FROM ptf_values
+    JOIN (SELECT DISTINCT feature, stage, low, span FROM bins) USING (feature, stage)
     GROUP BY ALL
 )
 SELECT feature, stage, bins.bin, low + span * bins.bin / 50 AS lower_edge,

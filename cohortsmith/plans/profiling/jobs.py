@@ -12,7 +12,7 @@ from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES, VOT
 from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.plans.features import spaces
 from cohortsmith.plans.features.spaces import LOPSIDED_FEATURES, read_box_cox_space
-from cohortsmith.plans.inputs import read_behaviour, read_ptf, read_vote_totals
+from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_behaviour, read_vote_totals
 from cohortsmith.runtime import map_concurrently, pin
 
 # Quintile edges, quartiles and the far tail.
@@ -23,25 +23,28 @@ NOTABLE_VALUES = {"total_votes_count": 0.04, "block_count": 0.01, "report_count"
 
 
 def _by_stage(
-    spark: SparkSession, stages: Mapping[str, DataFrame], measure: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    stages: Mapping[str, DataFrame],
+    measure: Callable[..., DataFrame],
+    *arguments: object,
 ) -> DataFrame:
-    measured = map_concurrently(spark, measure, stages.values())
+    measured = map_concurrently(spark, lambda rows: measure(rows, *arguments), stages.values())
     return stack_labelled(dict(zip(stages, measured)), "stage")
 
 
 def _ptf_stages(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    ptf = pin(read_ptf(spark, source))
+    ptf = ptf_table(spark, source)
     return {"raw": ptf, "log": scaling.log_scale(ptf, PTF_FEATURES)}
 
 
 def _behaviour_stages(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    raw = pin(read_behaviour(spark, source))
+    raw = behaviour_table(spark, source)
     return {"raw": raw, "log": spaces.log_space(raw), "box_cox": spaces.box_cox_space(raw)}
 
 
 def feature_summary(spark: SparkSession, source: str) -> DataFrame:
     """Describe each behaviour feature by count, mean, spread, extremes and exact quartiles."""
-    return distributions.describe(pin(read_behaviour(spark, source)), BEHAVIOUR_FEATURES)
+    return distributions.describe(behaviour_table(spark, source), BEHAVIOUR_FEATURES)
 
 
 def scaled_feature_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +61,7 @@ def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def feature_skewness(spark: SparkSession, source: str) -> DataFrame:
     """Show the skewness of the PTF features before and after taking logarithms."""
     stages = _ptf_stages(spark, source)
-    return _by_stage(spark, stages, lambda rows: distributions.skewness(rows, PTF_FEATURES)).select(
+    return _by_stage(spark, stages, distributions.skewness, PTF_FEATURES).select(
         "feature", "stage", "population_skewness", "adjusted_skewness", "nonpositive_users"
     )
 
@@ -66,7 +69,7 @@ def feature_skewness(spark: SparkSession, source: str) -> DataFrame:
 def behaviour_skewness(spark: SparkSession, source: str) -> DataFrame:
     """Show the skewness of all behaviour features when raw, logged and ready for clustering."""
     stages = _behaviour_stages(spark, source)
-    skews = _by_stage(spark, stages, lambda rows: distributions.skewness(rows, BEHAVIOUR_FEATURES))
+    skews = _by_stage(spark, stages, distributions.skewness, BEHAVIOUR_FEATURES)
     return skews.select("feature", "stage", "users", F.col("population_skewness").alias("skewness"))
 
 
@@ -76,14 +79,14 @@ def transform_comparison(spark: SparkSession, source: str) -> DataFrame:
     box_cox = stages["box_cox"]
     stages["sqrt"] = box_cox.withColumns({name: F.sqrt(name) for name in LOPSIDED_FEATURES})
     stages["yeo_johnson"], _ = power.yeo_johnson(box_cox, LOPSIDED_FEATURES)
-    skews = _by_stage(spark, stages, lambda rows: distributions.skewness(rows, LOPSIDED_FEATURES))
+    skews = _by_stage(spark, stages, distributions.skewness, LOPSIDED_FEATURES)
     return skews.select("feature", "stage", "users", F.col("population_skewness").alias("skewness"))
 
 
 def feature_histograms(spark: SparkSession, source: str, bins: int = 50) -> DataFrame:
     """Tabulate histograms of the PTF features before and after taking logarithms."""
     stages = _ptf_stages(spark, source)
-    counts = _by_stage(spark, stages, lambda rows: distributions.histogram(rows, PTF_FEATURES, bins))
+    counts = _by_stage(spark, stages, distributions.histogram, PTF_FEATURES, bins)
     return counts.select("feature", "stage", "bin", "lower_edge", "upper_edge", "users")
 
 
@@ -101,8 +104,7 @@ def vote_box_summary(spark: SparkSession, source: str, vote_limit: int = VOTE_LI
     """Give box-plot figures of votes per user, with and without the outliers."""
     totals = pin(read_vote_totals(spark, source).select("total_votes_count"))
     stages = {"all": totals, "kept": totals.where(F.col("total_votes_count") <= vote_limit)}
-    boxes = _by_stage(spark, stages, lambda rows: distributions.box_summary(rows, rows.columns))
-    return boxes.drop("feature")
+    return _by_stage(spark, stages, distributions.box_summary, totals.columns).drop("feature")
 
 
 def transformed_box_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -117,14 +119,14 @@ def transformed_feature_shares(spark: SparkSession, source: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Correlate every pair of behaviour features."""
-    return moments.correlation_matrix(pin(read_behaviour(spark, source)), BEHAVIOUR_FEATURES)
+    return moments.correlation_matrix(behaviour_table(spark, source), BEHAVIOUR_FEATURES)
 
 
 def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
     """Check the behaviour features for collinearity, before and after their transforms."""
-    raw = pin(read_behaviour(spark, source))
+    raw = behaviour_table(spark, source)
     stages = {"raw": raw, "transformed": spaces.box_cox_space(raw)}
-    return _by_stage(spark, stages, lambda rows: moments.variance_inflation(rows, BEHAVIOUR_FEATURES))
+    return _by_stage(spark, stages, moments.variance_inflation, BEHAVIOUR_FEATURES)
 
 
 def ks_normality(spark: SparkSession, source: str) -> DataFrame:

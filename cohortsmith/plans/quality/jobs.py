@@ -54,7 +54,7 @@ def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
 def malformed_values(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Quarantine lists and product ids that do not parse; with ``strict``, fail if there are any."""
+    """Quarantine lists and product ids that do not parse; with ``strict``, fail if any exist."""
     tables = load_tables(spark, source, TEXT_CHECKS)
     found = {name: quality.malformed_values(tables[name], TEXT_CHECKS[name]) for name in tables}
     target = Output(spark, output)

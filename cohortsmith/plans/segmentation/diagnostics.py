@@ -15,7 +15,7 @@ from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.points import WEIGHT, WeightedPoints, collapse
 from cohortsmith.operators.relational import stack, stack_labelled
 from cohortsmith.plans.features import spaces
-from cohortsmith.plans.inputs import read_behaviour, read_labels, read_ptf
+from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_labels
 from cohortsmith.plans.segmentation import methods, reports
 from cohortsmith.runtime import map_concurrently, pin, run_concurrently, small_table
 
@@ -25,7 +25,7 @@ STABILITY_SAMPLE_SIZES = (10_000, 20_000, 30_000, 40_000, 100_000)
 def elbow_curves(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Show how the within-cluster sum of squares falls with k in each clustering space."""
     ptf, behaviour = map_concurrently(
-        spark, lambda read: pin(read(spark, source)), [read_ptf, read_behaviour]
+        spark, lambda table: table(spark, source), [ptf_table, behaviour_table]
     )
 
     def pca() -> DataFrame:
@@ -36,7 +36,8 @@ def elbow_curves(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) ->
         return elbow_curve(spaces.robust_space(ptf), PTF_FEATURES, range(1, 10), seed)
 
     def ppf() -> DataFrame:
-        return elbow_curve(spaces.ppf_space(behaviour), list(spaces.PPF_WEIGHTS), range(1, 11), seed)
+        weighted = spaces.ppf_space(behaviour)
+        return elbow_curve(weighted, list(spaces.PPF_WEIGHTS), range(1, 11), seed)
 
     curves = run_concurrently(spark, robust, pca, ppf)
     return stack_labelled(dict(zip(["robust", "pca", "ppf"], curves)), "space")
@@ -44,9 +45,10 @@ def elbow_curves(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) ->
 
 def feature_elbow_curves(spark: SparkSession, source: str, max_k: int = 10) -> DataFrame:
     """Show the least possible sum of squares by k for each score part and for the signed score."""
-    scored, _ = methods.ptf_scores(pin(read_ptf(spark, source)), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
     columns = [*spaces.SCORE_PARTS, "ptf_score"]
-    curves = natural_breaks(ValueCells(scored, columns), dict.fromkeys(columns, range(1, max_k + 1)))
+    group_counts = dict.fromkeys(columns, range(1, max_k + 1))
+    curves = natural_breaks(ValueCells(scored, columns), group_counts)
     rows = (
         (name, k, breaks.centres, breaks.wcss)
         for name, curve in curves.items()
@@ -61,7 +63,7 @@ def silhouette_sweep(
 ) -> DataFrame:
     """Cluster the payers' score triples for each k, and rate each clustering over all payers."""
     scores = list(methods.QUANTILE_SCORES)
-    triples = pin(collapse(methods.payer_scores(pin(read_ptf(spark, source))), ["levels", *scores]))
+    triples = pin(collapse(methods.payer_scores(ptf_table(spark, source)), ["levels", *scores]))
 
     def sweep(scale: int) -> DataFrame:
         rows = triples.where(F.col("levels") == scale)
@@ -91,7 +93,7 @@ def segment_silhouette(
 
 
 def silhouette_stability(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Check that the stored PTF segments' silhouette holds steady over growing bootstrap samples."""
+    """Check that the stored PTF segments' silhouette is steady over growing bootstrap samples."""
     labelled = spaces.read_labelled_robust_space(spark, source)
     draws = sampling.bootstrap_samples(labelled, "user_id", STABILITY_SAMPLE_SIZES, seed)
     ratings = mean_silhouette(draws, PTF_FEATURES, "segment", ["sample_size"]).drop("points")
@@ -103,7 +105,7 @@ def segment_profile(spark: SparkSession, source: str) -> DataFrame:
     """Give the size and mean features of each stored PTF segment, and of the unlabelled users."""
     short_names = dict(zip(PTF_FEATURES, ["days", "points", "requests"]))
     copies = {short: F.col(name) for name, short in short_names.items()}
-    users = spaces.robust_space(pin(read_ptf(spark, source)).withColumns(copies))
+    users = spaces.robust_space(ptf_table(spark, source).withColumns(copies))
     means = {f"mean_{short}": F.avg(short) for short in short_names.values()}
     means |= {f"scaled_{short}": F.avg(name) for name, short in short_names.items()}
     share = F.col("users") / F.sum("users").over(Window.partitionBy())
@@ -117,13 +119,13 @@ def segment_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def grade_profile(spark: SparkSession, source: str) -> DataFrame:
     """Give the size and mean score parts of each sextile grade of the signed score."""
-    scored, _ = methods.ptf_scores(pin(read_ptf(spark, source)), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
     return reports.score_profile(methods.with_quantile_grade(scored), "quantile_grade")
 
 
 def segment_score_histogram(spark: SparkSession, source: str, bins: int = 100) -> DataFrame:
     """Tabulate the adopted PTF score within each stored PTF segment, on shared bins."""
-    scored, _ = methods.ptf_scores(pin(read_ptf(spark, source)), "sqrt")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source), "sqrt")
     labelled = scored.join(read_labels(spark, source, "ptf_segment"), "user_id")
     scores = pin(labelled.select("segment", "ptf_score"))
     return distributions.histogram(scores, ["ptf_score"], bins, by=["segment"]).drop("feature")
@@ -131,6 +133,6 @@ def segment_score_histogram(spark: SparkSession, source: str, bins: int = 100) -
 
 def tier_score_density(spark: SparkSession, source: str, points: int = 200) -> DataFrame:
     """Tabulate a smooth density curve of the adopted PTF score within each of its tiers."""
-    scored, _ = methods.ptf_scores(pin(read_ptf(spark, source)), "sqrt")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source), "sqrt")
     users = methods.with_tiers(scored, tier=methods.TIERS)
     return distributions.density_curve(users, ["ptf_score"], points, by=["tier"]).drop("feature")

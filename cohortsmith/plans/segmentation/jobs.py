@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
 from cohortsmith.operators.clustering.mixture import fit_mixture
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.points import WeightedPoints
+from cohortsmith.operators.scoring import Variation
 from cohortsmith.plans.features import spaces
-from cohortsmith.plans.inputs import read_behaviour, read_ptf
+from cohortsmith.plans.inputs import behaviour_table, ptf_table
 from cohortsmith.plans.segmentation import methods, reports
-from cohortsmith.runtime import pin
+from cohortsmith.runtime import pin_table
 from cohortsmith.sources.sinks import Output
 
 
 def quantile_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score every new user's days, points and requests on a three- and a five-point scale."""
-    scores = methods.quantile_scores(pin(read_ptf(spark, source)))
+    scores = methods.quantile_scores(ptf_table(spark, source))
     Output(spark, output).report(total_scores=reports.profile(scores, ["levels", "total_score"]))
     return scores
 
 
 def payer_quantile_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score paying users against each other, on a three- and a five-point scale."""
-    scores = methods.payer_scores(pin(read_ptf(spark, source)))
+    scores = methods.payer_scores(ptf_table(spark, source))
     totals = reports.profile(scores, ["levels", "total_score"])
     Output(spark, output).report(payer_total_scores=totals)
     return scores
@@ -33,19 +33,18 @@ def payer_quantile_scores(spark: SparkSession, source: str, output: str | None =
 
 def cv_weights(spark: SparkSession, source: str) -> DataFrame:
     """Derive the weights of the PTF score from coefficients of variation, by three formulas."""
-    _, variation = methods.ptf_scores(pin(read_ptf(spark, source)), "sqrt")
-    return variation.table(spark)
+    scaled = spaces.score_space(ptf_table(spark, source))
+    return Variation.of(scaled, methods.VARIATION_CLUSTERS).table(spark)
 
 
 def segment_robust_kmeans(
     spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cluster new users by k-means on their robust-scaled PTF features."""
-    users = methods.robust_clusters(pin(read_ptf(spark, source)), seed)
-    Output(spark, output).report(
-        kmeans_profile=reports.profile(users, ["cluster"], PTF_FEATURES),
-        kmeans_silhouette=reports.sampled_silhouette(users, ["cluster"], PTF_FEATURES, 10_000, seed),
-    )
+    users = methods.robust_clusters(ptf_table(spark, source), seed)
+    silhouette = reports.sampled_silhouette(users, ["cluster"], PTF_FEATURES, 10_000, seed)
+    profile = reports.profile(users, ["cluster"], PTF_FEATURES)
+    Output(spark, output).report(kmeans_profile=profile, kmeans_silhouette=silhouette)
     return users
 
 
@@ -55,7 +54,7 @@ def segment_robust_mixture(
     """Cluster new users with a Gaussian mixture, which can follow elongated groups."""
     scaled = spaces.read_robust_space(spark, source)
     mixture = fit_mixture(WeightedPoints.of(scaled, PTF_FEATURES), methods.ROBUST_CLUSTERS, seed)
-    users = pin(mixture.assign(scaled))
+    users = pin_table(mixture.assign(scaled))
     silhouette = reports.sampled_silhouette(users, ["cluster"], PTF_FEATURES, 20_000, seed)
     Output(spark, output).report(mixture_silhouette=silhouette)
     return users
@@ -65,7 +64,7 @@ def segment_payers(
     spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cluster paying users on their quantile scores, once for each scale."""
-    payers = methods.payer_clusters(pin(read_ptf(spark, source)), seed)
+    payers = methods.payer_clusters(ptf_table(spark, source), seed)
     Output(spark, output).report(payer_sizes=reports.profile(payers, ["levels", "cluster"]))
     return payers
 
@@ -74,7 +73,7 @@ def segment_cv_weighted(
     spark: SparkSession, source: str, output: str | None = None, method: str = "sqrt"
 ) -> DataFrame:
     """Give each new user the adopted PTF score and one of four tiers."""
-    scored, variation = methods.ptf_scores(pin(read_ptf(spark, source)), method)
+    scored, variation = methods.ptf_scores(ptf_table(spark, source), method)
     users = methods.with_tiers(scored, tier=methods.TIERS)
     Output(spark, output).report(
         score_weights=variation.table(spark, [method]),
@@ -85,7 +84,7 @@ def segment_cv_weighted(
 
 def segment_cv_signed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score new users with signed weights, and grade them by sextile and by natural breaks."""
-    scored, _ = methods.ptf_scores(pin(read_ptf(spark, source)), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
     users = methods.with_tiers(
         methods.with_quantile_grade(scored), kmeans_grade=methods.GRADES, tier=methods.TIERS
     )
@@ -100,7 +99,7 @@ def segment_pca(
 ) -> DataFrame:
     """Cluster users into three and into four on the two leading components of their behaviour."""
     labels = methods.BEHAVIOUR_CLUSTERS
-    users = pin(methods.pca_clusters(pin(read_behaviour(spark, source)), labels, seed))
+    users = methods.pca_clusters(behaviour_table(spark, source), labels, seed)
     stacked = reports.by_clustering(users, labels, [])
     Output(spark, output).report(
         pca_sizes=reports.profile(stacked, ["clustering", "cluster"]),
@@ -114,7 +113,7 @@ def segment_ppf(
 ) -> DataFrame:
     """Cluster users into three and into four on weighted pending votes, purchases and friends."""
     labels = methods.BEHAVIOUR_CLUSTERS
-    users = methods.ppf_clusters(pin(read_behaviour(spark, source)), labels, seed)
+    users = methods.ppf_clusters(behaviour_table(spark, source), labels, seed)
     silhouette = reports.sampled_silhouette(users, labels, list(spaces.PPF_WEIGHTS), 50_000, seed)
     Output(spark, output).report(ppf_silhouette=silhouette)
     return users

@@ -15,7 +15,7 @@ from cohortsmith.operators.clustering.kmeans import kmeans_labels
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.relational import stack
 from cohortsmith.plans.features import spaces
-from cohortsmith.runtime import map_concurrently
+from cohortsmith.runtime import map_concurrently, pin_table
 
 # The quantile scores, and the features they rate.
 QUANTILE_SCORES = {
@@ -71,7 +71,8 @@ def ptf_scores(ptf: DataFrame, method: str) -> tuple[DataFrame, scoring.Variatio
     """Add ``t``, ``f``, ``p`` and their weighted sum ``ptf_score``, and return the weights too."""
     scaled = spaces.score_space(ptf)
     variation = scoring.Variation.of(scaled, VARIATION_CLUSTERS)
-    return scaled.withColumn("ptf_score", weighted_sum(variation.weights(method))), variation
+    score = weighted_sum(variation.weights(method))
+    return pin_table(scaled.withColumn("ptf_score", score)), variation
 
 
 def with_tiers(scored: DataFrame, **group_counts: int) -> DataFrame:
@@ -91,7 +92,7 @@ def with_quantile_grade(scored: DataFrame) -> DataFrame:
 def pca_clusters(behaviour: DataFrame, labels: Mapping[str, int], seed: int) -> DataFrame:
     """The transformed behaviour features, their two leading components and clusters on those."""
     projected = moments.pca_project(spaces.box_cox_space(behaviour), BEHAVIOUR_FEATURES, 2)
-    return kmeans_labels(projected, moments.component_names(2), labels, seed)
+    return kmeans_labels(pin_table(projected), moments.component_names(2), labels, seed)
 
 
 def ppf_clusters(behaviour: DataFrame, labels: Mapping[str, int], seed: int) -> DataFrame:

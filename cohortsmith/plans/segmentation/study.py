@@ -24,7 +24,7 @@ def _ptf_tiers(ptf: DataFrame) -> DataFrame:
     return tiers.select("user_id", "ptf_score", "ptf_tier")
 
 
-def _cluster_as(name: str, users: DataFrame) -> DataFrame:
+def _named(name: str, users: DataFrame) -> DataFrame:
     return users.select("user_id", F.col("cluster").alias(name))
 
 
@@ -70,13 +70,13 @@ def segmentation_study(
         ptf_features=lambda: read_ptf(spark, source, cutoff),
         behaviour_features=lambda: read_behaviour(spark, source, cutoff),
     )
-    three = {"cluster": 3}
+    three = {"cluster": methods.BEHAVIOUR_CLUSTERS["cluster_k3"]}
     results = stages(
-        robust_clusters=lambda: _cluster_as("robust_cluster", methods.robust_clusters(ptf, seed)),
-        payer_clusters=lambda: _cluster_as("payer_cluster", methods.payer_clusters(ptf, seed, [5])),
+        robust_clusters=lambda: _named("robust_cluster", methods.robust_clusters(ptf, seed)),
+        payer_clusters=lambda: _named("payer_cluster", methods.payer_clusters(ptf, seed, [5])),
         ptf_tiers=lambda: _ptf_tiers(ptf),
-        pca_clusters=lambda: _cluster_as("pca_cluster", methods.pca_clusters(behaviour, three, seed)),
-        ppf_clusters=lambda: _cluster_as("ppf_cluster", methods.ppf_clusters(behaviour, three, seed)),
+        pca_clusters=lambda: _named("pca_cluster", methods.pca_clusters(behaviour, three, seed)),
+        ppf_clusters=lambda: _named("ppf_cluster", methods.ppf_clusters(behaviour, three, seed)),
     )
     (segments,) = stages(segments=lambda: _side_by_side(ptf, behaviour, results))
     target.report(method_overlap=reports.profile(segments, ["ptf_tier", "ppf_cluster"]))

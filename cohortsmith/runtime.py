@@ -52,6 +52,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_table(frame: DataFrame) -> DataFrame:
+    """:func:`pin` as Parquet, which costs more to set up but scans several times faster."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def tasks_for(rows: int) -> int:
     """A partition count for a narrow table that is scanned many times.
 

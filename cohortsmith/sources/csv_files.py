@@ -40,8 +40,7 @@ def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> D
     return conform(spark.read.csv(location, schema=text.schema, **options), schema, location)
 
 
-def write_csv(frame: DataFrame, location: str) -> None:
-    """Replace the folder at ``location`` with one CSV file per partition."""
-    frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        location, mode="overwrite", **_DIALECT
-    )
+def write_csv(frame: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Write a folder with one CSV file per partition."""
+    writer = frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
+    writer.csv(location, mode=mode)

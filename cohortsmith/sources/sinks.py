@@ -54,16 +54,20 @@ class Mart:
     name: str
     schema: str
 
+    def _location(self, folder: str, suffix: str) -> str:
+        return storage.join(folder, f"{self.name}.{suffix}")
+
     def write(self, rows: DataFrame, marts: str) -> None:
         """Replace the mart's CSV. The calendar bounds its size, so it is one sorted file."""
-        location = storage.join(marts, self.name)
+        location = self._location(marts, "csv")
         header = StructType.fromDDL(self.schema).names
-        write_csv(rows.toDF(*header).repartition(1).sortWithinPartitions(header[0]), location)
+        ordered = rows.toDF(*header).repartition(1).sortWithinPartitions(header[0])
+        write_csv(ordered, location, mode="overwrite")
         storage.mark_complete(rows.sparkSession, location)
 
     def is_written(self, spark: SparkSession, marts: str) -> bool:
         """Whether the last write ran to its end."""
-        return storage.is_complete(spark, storage.join(marts, self.name))
+        return storage.is_complete(spark, self._location(marts, "csv"))
 
     def publish(
         self, spark: SparkSession, marts: str, tables: str, database: str | None = None
@@ -71,9 +75,9 @@ class Mart:
         """Replace the serving table with the mart's CSV; with ``database``, in the catalog too."""
         if not self.is_written(spark, marts):
             raise IncompleteMartError(f"Mart {self.name} in {marts} is incomplete")
-        rows = read_csv(spark, storage.join(marts, self.name), self.schema)
+        rows = read_csv(spark, self._location(marts, "csv"), self.schema)
         writer = rows.write.format("parquet").mode("overwrite")
-        location = storage.join(tables, self.name)
+        location = self._location(tables, "parquet")
         if database:
             writer.option("path", location).saveAsTable(f"{database}.{self.name}")
         else:
@@ -82,4 +86,4 @@ class Mart:
 
     def published(self, spark: SparkSession, tables: str) -> DataFrame:
         """The rows of the serving table."""
-        return spark.read.schema(self.schema).parquet(storage.join(tables, self.name))
+        return spark.read.schema(self.schema).parquet(self._location(tables, "parquet"))

@@ -61,7 +61,10 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._history(self.next_version())).where(self.live)
+        versions = self.next_version()
+        history = self._history(versions)
+        is_snapshot = (versions - 1) % self.snapshot_every == 0
+        return (history.drop("version") if is_snapshot else self._newest(history)).where(self.live)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows with the keys of ``wanted``, as they stood before a version."""

@@ -53,11 +53,11 @@ def merge_active_users(events: DataFrame, output: str) -> DataFrame:
 
 
 def merge_user_cohorts(events: DataFrame, output: str) -> DataFrame:
-    """Insert the users whom ``events`` show for the first time, and move back those seen earlier."""
+    """Insert the users who are new in ``events``, and move back those who were active earlier."""
     cohorts = tables.user_cohorts(events.sparkSession, output)
     version = cohorts.next_version()
     delivered = pin(engagement.user_cohorts(events))
-    stored = cohorts.lookup(delivered, version).select("user_id", F.col("first_day").alias("stored"))
+    stored = cohorts.lookup(delivered, version).selectExpr("user_id", "first_day AS stored")
     is_earlier = F.col("stored").isNull() | (F.col("first_day") < F.col("stored"))
     cohorts.upsert(delivered.join(stored, "user_id", "left").where(is_earlier), version)
     return cohorts.read()

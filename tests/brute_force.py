@@ -53,7 +53,8 @@ def optimal_groups(values, k):
     centred = values - values.mean() if len(values) else values
     linear, squares = (np.r_[0, np.cumsum(centred**power)][ends] for power in (1, 2))
     sizes = np.subtract.outer(ends, ends)
-    cost = np.subtract.outer(squares, squares) - np.subtract.outer(linear, linear) ** 2 / sizes.clip(1)
+    explained = np.subtract.outer(linear, linear) ** 2 / sizes.clip(1)
+    cost = np.subtract.outer(squares, squares) - explained
     cost[sizes <= 0] = np.inf
     best, choices = np.r_[0, np.full(len(ends) - 1, np.inf)], []
     for _ in range(min(k, len(ends) - 1)):

@@ -1,4 +1,4 @@
-"""Tiny tables full of special cases. All rows, the corrupted text too, are made up for the tests."""
+"""Tiny tables of special cases. All rows, the corrupted text too, are made up for the tests."""
 
 from cohortsmith.sources import schemas
 from tests.support import at

@@ -87,7 +87,8 @@ def test_a_leaf_budget_limits_every_tree(planted):
 
 
 def test_adaboost_follows_the_textbook_steps(planted):
-    model = AdaBoost(iterations=8, learning_rate=0.7).fit(TrainingSet.of(planted, FEATURES, "label"))
+    training = TrainingSet.of(planted, FEATURES, "label")
+    model = AdaBoost(iterations=8, learning_rate=0.7).fit(training)
     rows = model.predict(planted).toPandas()
     points, truth = rows[FEATURES].to_numpy(), np.unique(rows.label, return_inverse=True)[1]
     weights, votes = np.ones(len(rows)), np.zeros((len(rows), 3))
@@ -95,7 +96,8 @@ def test_adaboost_follows_the_textbook_steps(planted):
         weights /= weights.sum()
         _, feature, threshold = brute_force.best_split(points, truth, weights)
         left = points[:, feature] <= threshold
-        guess = np.where(left, *(np.bincount(truth, weights * side).argmax() for side in (left, ~left)))
+        winners = [np.bincount(truth, weights * side).argmax() for side in (left, ~left)]
+        guess = np.where(left, *winners)
         error = weights @ (guess != truth)
         vote = 0.7 * (np.log((1 - error) / error) + np.log(2))
         votes[np.arange(len(rows)), guess] += vote

@@ -29,10 +29,12 @@ def frame_of(spark, points, **extra):
     return spark.createDataFrame(pa.table(columns | extra))
 
 
-@pytest.mark.parametrize("resolution", [(512, 16_384, 2048), (2, 16, 4)], ids=["fine", "coarse"])
-def test_natural_breaks_are_optimal_however_coarse_the_cells(spark, random, monkeypatch, resolution):
-    for name, value in zip(["CELLS_PER_LOG_UNIT", "CELLS_PER_ZOOM", "MAX_CELLS_OPENED"], resolution):
-        monkeypatch.setattr(cells, name, value)
+@pytest.mark.parametrize("coarse", [False, True])
+def test_natural_breaks_are_optimal_however_coarse_the_cells(spark, random, monkeypatch, coarse):
+    if coarse:
+        monkeypatch.setattr(cells, "CELLS_PER_LOG_UNIT", 2)
+        monkeypatch.setattr(cells, "CELLS_PER_ZOOM", 16)
+        monkeypatch.setattr(cells, "MAX_CELLS_OPENED", 4)
     size = 1500
     columns = {
         "normal": random.normal(size=size),
@@ -94,8 +96,12 @@ def test_a_mixture_follows_elongated_groups_with_a_constant_feature(spark, rando
 
 def test_silhouette_of_a_worked_example(spark):
     frame = frame_of(spark, [[0], [1], [4], [6]], label=[0, 0, 1, 1])
-    assert tuples(mean_silhouette(frame, ["x"], "label")) == [(4, pytest.approx(0.653734, abs=1e-6))]
-    assert tuples(mean_silhouette(frame.withColumn("label", F.lit(0)), ["x"], "label")) == [(4, None)]
+
+    def rating(rows):
+        return mean_silhouette(rows, ["x"], "label").first().silhouette
+
+    assert rating(frame) == pytest.approx(0.653734, abs=1e-6)
+    assert rating(frame.withColumn("label", F.lit(0))) is None
     assert tuples(mean_silhouette(frame.withColumn("x", F.lit(0.1)), ["x"], "label")) == [(4, 0)]
 
 

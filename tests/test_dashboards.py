@@ -8,7 +8,7 @@ import pytest
 
 from cohortsmith.operators import engagement
 from cohortsmith.plans.dashboards import jobs
-from cohortsmith.plans.dashboards.refresh import DAILY_SALES, DAU, WAU, Refresh, RefreshError
+from cohortsmith.plans.dashboards.refresh import DAILY_SALES, WAU, Refresh, RefreshError
 from cohortsmith.runtime import small_table
 from cohortsmith.sources import schemas
 from cohortsmith.sources.csv_files import write_csv
@@ -84,13 +84,13 @@ class TestRefresh:
 
     def test_marts_are_single_sorted_files_with_headers(self, spark, odd, places):
         jobs.dashboard_refresh(spark, odd, *places)
-        (weekly,) = Path(places[0], "wau").glob("*.csv")
+        (weekly,) = Path(places[0], "wau.csv").glob("*.csv")
         header, *lines = weekly.read_text().splitlines()
         assert header == "week,WAU" and lines == sorted(lines)
-        (chart,) = Path(places[0], "retention_chart").glob("*.csv")
+        (chart,) = Path(places[0], "retention_chart.csv").glob("*.csv")
         assert "2024-03,1,,,,,," in chart.read_text().splitlines()
         counts = Output(spark, f"{places[0]}/rejects").read("attendance_counts")
-        assert dict(tuples(counts)) == {"bad_date": 1, "bad_list": 5, "missing": 1}
+        assert tuples(counts) == [("bad_date", 1, 5), ("bad_list", 5, 0), ("missing", 1, 0)]
 
     def test_a_rerun_leaves_no_stale_rows(self, spark, small, odd, places):
         jobs.dashboard_refresh(spark, small, *places)
@@ -106,7 +106,7 @@ class TestRefresh:
 
     def test_an_incomplete_mart_is_rebuilt_instead_of_published(self, spark, odd, places):
         Refresh(spark, odd, *places).build()
-        write_csv(small_table(spark, [], WAU.schema), f"{places[0]}/wau")
+        write_csv(small_table(spark, [], WAU.schema), f"{places[0]}/wau.csv", mode="overwrite")
         with pytest.raises(IncompleteMartError):
             WAU.publish(spark, *places)
         status = jobs.dashboard_refresh(spark, odd, *places)
@@ -126,8 +126,9 @@ class TestRefresh:
         with pytest.raises(RefreshError, match="lacks required columns") as stopped:
             refresh.run()
         assert set(stopped.value.failures) == {"build-active_users", "build-retention"}
-        assert not Path(places[0], DAU.name).exists()
-        assert_same_rows(refresh.published(DAILY_SALES), run_sql(odd, statement("daily_sales_mart")))
+        assert not Path(places[0], "dau.csv").exists()
+        sales = run_sql(odd, statement("daily_sales_mart"))
+        assert_same_rows(refresh.published(DAILY_SALES), sales)
 
     def test_one_job_can_be_published_to_the_catalog(self, spark, small, odd, places):
         for source in (small, odd):

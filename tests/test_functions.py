@@ -25,7 +25,10 @@ def test_id_lists_must_be_json_arrays_of_integers(spark):
     # Corrupted lists, made up for the test.
     malformed = ["", "[1,", "[1,]", "[1] x", "[null]", '["1"]', "[1.0]", "[01]", "1", f"[{2**63}]"]
     cases = {"[]": [], " [1,\t-2 , 1]\n": [1, -2, 1], None: None} | dict.fromkeys(malformed)
+    cases |= {"[7]": [7], "[1,20, 3]": [1, 20, 3], f"[0, {2**63 - 1}]": [0, 2**63 - 1]}
     assert_maps(spark, parsing.id_list, cases)
+    lengths = {text: None if items is None else len(items) for text, items in cases.items()}
+    assert_maps(spark, parsing.id_count, lengths)
 
 
 def test_string_lists_take_either_quote(spark):
@@ -44,6 +47,12 @@ def test_only_real_dates_in_iso_form_count(spark):
     assert_maps(spark, parsing.iso_date, {"2024-02-29": on("2024-02-29")} | dict.fromkeys(wrong))
 
 
+def test_a_bad_date_is_null_whichever_way_its_list_is_written(spark):
+    lists = ["['2023-06-31', '2023-06-30']", """[ "2023-6-1" , '2023-06-30' ]"""]
+    cases = dict.fromkeys(lists, [None, on("2023-06-30")]) | {"[]": [], """['2023-06-30"]""": None}
+    assert_maps(spark, parsing.date_list, cases)
+
+
 def test_amount_is_the_first_run_of_digits(spark):
     cases = {"heart.777": 777, "s2.pack.300": 2, "x\n0150": 150, "a1234567890b5": None, "": None}
     assert_maps(spark, parsing.product_amount, cases)
@@ -51,7 +60,11 @@ def test_amount_is_the_first_run_of_digits(spark):
 
 @pytest.mark.parametrize(
     "parse, text",
-    [(parsing.id_list, "[1,"), (parsing.date_list, "['2023-06-31']"), (parsing.product_amount, "x")],
+    [
+        (parsing.id_list, "[1,"),
+        (parsing.date_list, "['2023-06-31']"),
+        (parsing.product_amount, "x"),
+    ],
 )
 def test_strict_parsing_stops_at_bad_text_but_not_at_null(spark, parse, text):
     assert apply(spark, lambda value: parse(value, strict=True), [None]) == [None]

@@ -85,7 +85,8 @@ def test_leaf_capped_boosting(spark, medium, labelled):
 def test_cross_validated_forest(spark, medium, labelled):
     users = by_user(jobs.cross_validate_forest(spark, medium))
     assert users.index.equals(labelled.index)
-    scores = [brute_force.weighted_f1(fold.segment, fold.predicted) for _, fold in users.groupby("fold")]
+    folds = users.groupby("fold")
+    scores = [brute_force.weighted_f1(fold.segment, fold.predicted) for _, fold in folds]
     np.testing.assert_allclose(users.fold_f1, np.array(scores)[users.fold])
     np.testing.assert_allclose(users.mean_f1, np.mean(scores))
     assert np.mean(scores) >= tree_f1(labelled, users.fold) - 0.02

@@ -84,7 +84,8 @@ def test_chart_tables_of_the_transformed_features(spark, tables, stages):
     ):
         assert [q1, median, q3] == pytest.approx(users[name].quantile([0.25, 0.5, 0.75]).tolist())
         assert outliers == (abs(users[name] - (q1 + q3) / 2) > 2 * (q3 - q1)).sum()
-    for name, threshold, above, percent in tuples(profiling.transformed_feature_shares(spark, tables)):
+    shares = profiling.transformed_feature_shares(spark, tables)
+    for name, threshold, above, percent in tuples(shares):
         assert above == (users[name] > threshold).sum() == pytest.approx(percent * len(users) / 100)
 
 

@@ -174,7 +174,8 @@ def test_the_sweep_rates_each_clustering_over_all_payers(spark, tables):
 def test_behaviour_clusters(spark, tables, tmp_path):
     pca = by_user(jobs.segment_pca(spark, tables, str(tmp_path)))
     ppf = by_user(jobs.segment_ppf(spark, tables, str(tmp_path)))
-    np.testing.assert_allclose(pca[["pc1", "pc2"]], by_user(pca_projection(spark, tables, 2)), atol=1e-7)
+    projected = by_user(pca_projection(spark, tables, 2))
+    np.testing.assert_allclose(pca[["pc1", "pc2"]], projected, atol=1e-7)
     raw = by_user(features.behaviour_features(spark, tables))[list(PPF_WEIGHTS)]
     np.testing.assert_allclose(ppf[raw.columns], np.log1p(raw.clip(0)) * [0.655, 0.21, 0.133])
     transformed = by_user(features.box_cox_features(spark, tables))[list(BEHAVIOUR_FEATURES)]
@@ -225,7 +226,8 @@ def test_silhouettes_of_the_stored_segments(spark, tables, labelled):
 def test_the_sampled_silhouette_is_stable(spark, medium):
     exact = diagnostics.segment_silhouette(spark, medium).first().mean_silhouette
     found = dict(tuples(diagnostics.silhouette_stability(spark, medium)))
-    assert found == pytest.approx(dict.fromkeys(diagnostics.STABILITY_SAMPLE_SIZES, exact), abs=0.02)
+    expected = dict.fromkeys(diagnostics.STABILITY_SAMPLE_SIZES, exact)
+    assert found == pytest.approx(expected, abs=0.02)
 
 
 def test_the_study_agrees_with_each_method(spark, tables, tmp_path):

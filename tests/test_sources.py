@@ -26,18 +26,21 @@ def csv_file(folder, text, name="table.csv"):
 
 def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
     # Free text, made up for the test.
-    texts = ["#1", " a ", " ", '"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "\n", "a\r\nb", "a\rb", "\r"]
-    texts += ["NULL", "\\N", "\t", "a\x00b", "그만 😴", "é", "﻿a", "long " * 40_000, None]
+    texts = ["#1", " a ", " ", '"', '""', 'a,"b"', "a\\", '\\"', "NULL", "\\N", "long " * 40_000]
+    texts += ["a\nb", "\n", "a\r\nb", "a\rb", "\r", "\t", "a\x00b", None]
+    texts += ["그만 😴", "e\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH NO-BREAK SPACE}a"]
     schema = "text string, id bigint, time timestamp_ntz"
     rows = [(text, 2**62 + n, at("2024-03-10 02:30:00.000001")) for n, text in enumerate(texts)]
     frame = small_table(spark, [*rows, (None, None, None)], schema)
     for files in (1, 40):
-        write_csv(frame.repartition(files), str(tmp_path / "export"))
-        assert_same_rows(read_csv(spark, str(tmp_path / "export"), schema), frame)
+        export = str(tmp_path / f"export{files}")
+        write_csv(frame.repartition(files), export)
+        assert_same_rows(read_csv(spark, export, schema), frame)
 
 
 def test_columns_are_found_by_name_and_unknown_ones_stay_text(spark, tmp_path):
-    path = csv_file(tmp_path, 'extra,Created_At,ID\r\n007,2023-05-01,1\r\n"",2023-05-01 10:00:00.5,2\r\n')
+    lines = ["extra,Created_At,ID", "007,2023-05-01,1", '"",2023-05-01 10:00:00.5,2', ""]
+    path = csv_file(tmp_path, "\r\n".join(lines))
     table = read_csv(spark, path, "id bigint, created_at timestamp_ntz")
     assert table.columns == ["id", "created_at", "extra"]
     assert tuples(table) == [(1, at("2023-05-01"), "007"), (2, at("2023-05-01 10:00:00.5"), None)]
@@ -66,7 +69,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 @pytest.mark.parametrize("row", ["1.5,2023-05-01", "x,2023-05-01", "1,2023-06-31"])
 def test_a_value_that_does_not_parse_stops_the_read(spark, tmp_path, row):
-    table = read_csv(spark, csv_file(tmp_path, f"id,time\n{row}\n"), "id bigint, time timestamp_ntz")
+    path = csv_file(tmp_path, f"id,time\n{row}\n")
+    table = read_csv(spark, path, "id bigint, time timestamp_ntz")
     with pytest.raises(PySparkException, match="Expected .* in column"):
         table.collect()
 

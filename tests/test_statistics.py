@@ -45,7 +45,8 @@ def test_summaries_skip_missing_and_non_finite_values(spark):
     none, x = tuples(distributions.describe(frame, numeric_columns(frame)))
     assert none == ("none", 0, *[None] * 7)
     assert x == pytest.approx(("x", 3, 7 / 3, np.std([1, 2, 4], ddof=1), 1, 1.5, 2, 3, 4))
-    assert [row[-1] for row in tuples(distributions.histogram(frame, ["x", "none"], 3))] == [1, 1, 1]
+    bins = tuples(distributions.histogram(frame, ["x", "none"], 3))
+    assert [row[-1] for row in bins] == [1, 1, 1]
     assert tuples(distributions.box_summary(frame, ["x"])) == [("x", 3, 1.5, 2, 3, 1, 4, 0, 4)]
 
 
@@ -74,7 +75,11 @@ def test_variation_weights():
         return Spread(2, mean, (cv * mean) ** 2)
 
     ignored = [Spread(1, 5.0, 0.0), Spread(9, 0.0, 0.0)]
-    clusters = {"a": [pair(1, 0.04), *ignored], "b": [pair(-2, 0.5), pair(3, 0.09)], "c": [pair(1, 0.25)]}
+    clusters = {
+        "a": [pair(1, 0.04), *ignored],
+        "b": [pair(-2, 0.5), pair(3, 0.09)],
+        "c": [pair(1, 0.25)],
+    }
     variation = scoring.Variation(clusters)
     assert variation.weights("sqrt") == pytest.approx({"a": 0.2, "b": 0.3, "c": 0.5})
     assert variation.coefficients("signed")["b"] == pytest.approx(-0.5)
@@ -120,7 +125,8 @@ def test_box_cox_exponents_are_the_most_likely_however_extreme(spark, random):
         positive = values + (1 - values.min()) * (values.min() <= 0)
         best = brute_force.best_exponent(brute_force.box_cox, positive, np.log, exponents[name])
         assert exponents[name] == pytest.approx(best, rel=1e-7, abs=1e-7)
-        np.testing.assert_allclose(rows[name], brute_force.box_cox(positive, exponents[name]), atol=1e-12)
+        expected = brute_force.box_cox(positive, exponents[name])
+        np.testing.assert_allclose(rows[name], expected, atol=1e-12)
 
 
 def test_yeo_johnson_takes_any_mix_of_signs(spark, random):
@@ -140,7 +146,8 @@ def test_yeo_johnson_takes_any_mix_of_signs(spark, random):
         )
         assert exponents[name] == pytest.approx(best, rel=1e-7, abs=1e-7)
         expected = brute_force.yeo_johnson(values, exponents[name])
-        np.testing.assert_allclose(rows[name], (expected - expected.mean()) / expected.std(), atol=1e-9)
+        standardised = (expected - expected.mean()) / expected.std()
+        np.testing.assert_allclose(rows[name], standardised, atol=1e-9)
 
 
 def test_yeo_johnson_does_not_overflow_at_a_huge_exponent(spark):
@@ -151,7 +158,8 @@ def test_yeo_johnson_does_not_overflow_at_a_huge_exponent(spark):
 
 
 def test_given_exponents_are_used_as_they_are(spark):
-    transformed, _ = power.box_cox(table(spark, a=[1.0, 4.0], b=[1.0, 4.0]), "ab", {"a": 0, "b": 0.5})
+    frame = table(spark, a=[1.0, 4.0], b=[1.0, 4.0])
+    transformed, _ = power.box_cox(frame, ["a", "b"], {"a": 0, "b": 0.5})
     np.testing.assert_allclose(tuples(transformed), [(0, 0), (np.log(4), 2)])
 
 
@@ -168,7 +176,8 @@ def test_shapiro_wilk_at_every_kind_of_size(spark, random):
     padded = {name: [*values, *[None] * (30_000 - len(values))] for name, values in samples.items()}
     for name, users, w, p_value in tuples(normality.shapiro_wilk(table(spark, **padded), samples)):
         assert users == len(samples[name])
-        assert w == (pytest.approx(brute_force.shapiro_w(samples[name]), abs=1e-8) if users > 2 else None)
+        expected = brute_force.shapiro_w(samples[name]) if users > 2 else None
+        assert w == pytest.approx(expected, abs=1e-8)
         assert 0 <= p_value <= 1 if 3 <= users <= 5000 else p_value is None
 
 
@@ -176,7 +185,8 @@ def test_normality_tests_tell_normal_from_exponential(spark, random):
     frame = table(spark, normal=random.normal(5, 2, 800), skewed=random.exponential(size=800))
     normal, skewed = tuples(normality.shapiro_wilk(frame, frame.columns))
     assert normal[-1] > 0.05 and skewed[-1] < 1e-9
-    rejected = [row[-1] < 0.05 for row in tuples(normality.kolmogorov_smirnov(frame, frame.columns))]
+    tests = tuples(normality.kolmogorov_smirnov(frame, frame.columns))
+    rejected = [row[-1] < 0.05 for row in tests]
     assert rejected == [True, False, True, True]
 
 

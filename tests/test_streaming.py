@@ -56,7 +56,8 @@ def points(folder, *times):
 
 def test_a_late_row_moves_a_user_to_an_earlier_cohort(spark, tmp_path):
     output = str(tmp_path / "output")
-    counts = jobs.stream_retention_counts(spark, points(tmp_path, "2023-06-01", "2023-06-03"), output)
+    source = points(tmp_path, "2023-06-01", "2023-06-03")
+    counts = jobs.stream_retention_counts(spark, source, output)
     assert tuples(counts) == [("2023-06", 0, 1), ("2023-06", 3, 1)]
     counts = jobs.stream_retention_counts(spark, points(tmp_path, "2023-05-28"), output)
     assert tuples(counts) == [("2023-05", 0, 1), ("2023-05", 7, 1)]
