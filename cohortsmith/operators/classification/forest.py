@@ -18,6 +18,8 @@ from cohortsmith.operators.points import WEIGHT
 from cohortsmith.operators.relational import expand_counts
 
 MAX_DEPTH = 30
+# A power of two, so that bundle weights add up without rounding.
+BUNDLES_PER_POINT = 128
 
 
 @dataclass(frozen=True)
@@ -38,14 +40,17 @@ class DecisionTree(Learner):
             numTrees=1,
             bootstrap=False,
             featureSubsetStrategy="all",
-            weightCol=WEIGHT,
             seed=seed,
             **limits,
         )
 
     def _grow(self, training: TrainingSet, rows: DataFrame, **settings: object) -> Model:
         estimator = RandomForestClassifier(
-            featuresCol=mllib.VECTOR, labelCol=mllib.TARGET, maxDepth=self.depth, maxBins=MAX_BINS
+            featuresCol=mllib.VECTOR,
+            labelCol=mllib.TARGET,
+            weightCol=WEIGHT,
+            maxDepth=self.depth,
+            maxBins=MAX_BINS,
         )
         examples = rows.select(
             mllib.feature_vector(training.features),
@@ -59,13 +64,23 @@ class DecisionTree(Learner):
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
-    """Trees on bootstrap samples, each split choosing among the root of the number of features."""
+    """Trees on bootstrap samples, each split choosing among the root of the number of features.
+
+    The bootstrap draws single rows, since drawing whole points would take or drop all equal rows
+    together. Only a point with more than ``BUNDLES_PER_POINT`` rows is drawn in that many equal
+    bundles, which keeps its full weight and stops the work from growing with the crowd.
+    """
 
     trees: int = 100
 
     def _fit(self, training: TrainingSet, seed: int) -> Model:
-        # Bootstrapping draws rows. Drawing points would take or drop all equal rows together.
-        rows = expand_counts(training.points.frame, WEIGHT, "_copy", training.size)
+        most = max(BUNDLES_PER_POINT, 2 * self.min_leaf)
+        bundles = F.least(F.col(WEIGHT), F.lit(most))
+        divided = training.points.frame.withColumns(
+            {"_bundles": bundles, WEIGHT: F.col(WEIGHT) / bundles}
+        )
+        expected_rows = min(training.size, most * training.points.size)
+        rows = expand_counts(divided, "_bundles", "_bundle", expected_rows)
         return self._grow(
             training,
             rows,

@@ -49,9 +49,10 @@ def feature_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def merge_counters(frames: Iterable[DataFrame], key: str) -> DataFrame:
     """Full outer join of integer tables that have each key once, with 0 in the gaps.
 
-    Written as one union and one aggregation, it shuffles once however many tables there are.
+    It is one union and one aggregation. Spark keeps a partitioning that all parts of a union share,
+    so tables that were just aggregated by the key are not shuffled again.
     """
-    stacked = stack(frames)
+    stacked = stack(frame.repartition(key) for frame in frames)
     counters = (name for name in stacked.columns if name != key)
     return stacked.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))
 

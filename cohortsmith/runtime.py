@@ -21,6 +21,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_LOOKUP_ROWS = 200_000
+MAX_ROWS_PER_TASK = 1_000_000
 MAX_CONCURRENT_JOBS = 16
 
 _checkpoint_lock = threading.Lock()
@@ -62,10 +63,10 @@ def pin_table(frame: DataFrame) -> DataFrame:
 def tasks_for(rows: int) -> int:
     """A partition count for a narrow table that is scanned many times.
 
-    Task count and task size both grow with the root of the row count: one task for 10,000 rows,
-    a thousand for ten billion. The cluster's size plays no part, so seeded results carry over.
+    It is one task for 10,000 rows and a hundred for a hundred million; from there on tasks grow no
+    further. The cluster's size plays no part, so seeded results carry over between clusters.
     """
-    return max(1, math.ceil(math.sqrt(rows / 10_000)))
+    return math.ceil(max(1, math.sqrt(rows / 10_000), rows / MAX_ROWS_PER_TASK))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -81,6 +81,13 @@ def test_a_forest_ignores_the_layout_of_its_input(planted):
     assert_same_rows(first, second)
 
 
+def test_a_crowded_point_keeps_its_full_weight_in_a_forest(spark):
+    label = np.repeat([0, 1], [18_000, 2000])
+    frame = table(spark, x=np.zeros(len(label)), label=label)
+    forest = RandomForest(trees=20).fit(TrainingSet.of(frame, ["x"], "label"))
+    assert forest.predict(frame).first().class_scores == pytest.approx([0.9, 0.1], abs=0.01)
+
+
 def test_a_leaf_budget_limits_every_tree(planted):
     learner = BoostedTrees(iterations=2).with_leaf_budget(7)
     assert 2 <= learner.fit(TrainingSet.of(planted, FEATURES, "label")).most_leaves() <= 7

@@ -1,9 +1,13 @@
 """What must hold for all jobs: they cope with next to no data, and can be run from a shell."""
 
+from functools import partial
+
 import pytest
 
 from cohortsmith import cli
 from cohortsmith.plans.features import jobs as features
+from cohortsmith.plans.profiling import jobs as profiling
+from cohortsmith.runtime import map_concurrently
 from tests.support import assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
 
@@ -17,7 +21,7 @@ def has_nan(value):
 
 @pytest.mark.parametrize("job", FITTED_JOBS)
 def test_degenerate_tables_give_the_same_columns_and_no_nan(spark, job, odd, alike, empty):
-    results = [cli.jobs()[job](spark, source) for source in (odd, alike, empty)]
+    results = map_concurrently(spark, partial(cli.jobs()[job], spark), [odd, alike, empty])
     assert results[0].dtypes == results[1].dtypes == results[2].dtypes
     for result in results:
         assert not has_nan(list(result.toArrow().to_pydict().values()))
@@ -29,6 +33,13 @@ def test_the_command_line_passes_options_to_the_job(spark, odd, tmp_path):
     assert_same_rows(spark.read.parquet(result), features.vote_activity(spark, odd, vote_limit=2))
 
 
+def test_analysis_jobs_can_start_from_stored_feature_tables(spark, odd, tmp_path):
+    features.ptf_features(spark, odd, str(tmp_path))
+    features.behaviour_features(spark, odd, str(tmp_path))
+    for job in (features.robust_scale, profiling.feature_summary):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, odd))
+
+
 def test_the_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.jobs())
