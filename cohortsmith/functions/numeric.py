@@ -50,6 +50,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def bit_at(position: Column) -> Column:
+    """A 64-bit integer with only the bit at ``position`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def ceiling_bucket(value: Column, bounds: Iterable[int]) -> Column:
     """The least bound that is at least ``value``; null beyond the last."""
     first, *rest = sorted(bounds)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.relational import feature_values
+from cohortsmith.operators.relational import feature_values, named
 from cohortsmith.runtime import small_table
 
 CELLS_PER_LOG_UNIT = 512
@@ -105,8 +105,7 @@ class ValueCells(Mapping):
             "centre": F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value")),
             "scatter": F.var_pop("value") * F.count("*"),
         }
-        named = (measure.alias(name) for name, measure in measures.items())
-        cells = values.groupBy("feature", "band", *parts).agg(*named)
+        cells = values.groupBy("feature", "band", *parts).agg(*named(measures))
         return cells.select("feature", "band", *measures).toArrow().to_pandas()
 
     @staticmethod

@@ -3,6 +3,8 @@
 Space is cut into regions of similar population, with planes chosen from a sample of bounded size.
 A search inside its own region tells each point how far away its neighbours can be at most. The
 point then visits only the regions within that distance, and keeps the nearest of what it finds.
+
+Regions hold about a thousand points each until there are 16,000 regions, and grow evenly after.
 """
 
 from __future__ import annotations

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.normal import normal_density
 from cohortsmith.functions.numeric import finite, percent, ratio_or_zero, round_half_even
 from cohortsmith.operators.cells import ValueCells, pool
-from cohortsmith.operators.quality import measure_columns
 from cohortsmith.operators.quantiles import quartiles
-from cohortsmith.operators.relational import feature_values, join_null_safe, stack
+from cohortsmith.operators.relational import feature_values, join_null_safe, measure_columns, stack
 from cohortsmith.runtime import broadcast_if_small, small_table
 
 WHISKER_REACH = 1.5

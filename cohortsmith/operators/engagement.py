@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.dates import GRAINS, day_of, month_label, period_start, periods_of
-from cohortsmith.functions.numeric import ceiling_bucket, percent, round_half_even
+from cohortsmith.functions.numeric import bit_at, ceiling_bucket, percent, round_half_even
 
 # Upper ends of the retention buckets, in days since a user's first active day.
 HORIZONS = (0, 3, 7, 14, 30, 90, 180)
@@ -43,13 +43,8 @@ def _day_at(bit: Column) -> Column:
 def day_bits(events: DataFrame) -> DataFrame:
     """Add the ``block`` of each event's day, and that day's bit in ``days``."""
     number = F.unix_date(day_of(F.col("created_at")))
-    bit = F.pmod(number, F.lit(BLOCK_DAYS))
-    return events.withColumns(
-        {
-            "block": F.floor(number / BLOCK_DAYS).cast("int"),
-            "days": F.call_function("shiftleft", F.lit(1).cast("long"), bit),
-        }
-    )
+    block = F.floor(number / BLOCK_DAYS).cast("int")
+    return events.withColumns({"block": block, "days": bit_at(F.pmod(number, F.lit(BLOCK_DAYS)))})
 
 
 def merge_calendar(rows: DataFrame) -> DataFrame:
@@ -79,7 +74,7 @@ def _user_days(calendar: DataFrame) -> DataFrame:
             "previous_day": F.lag(_day_at(_highest_bit(days))).over(history),
         }
     )
-    earlier_in_block = _day_at(_highest_bit(F.expr("days & (shiftleft(1L, bit) - 1)")))
+    earlier_in_block = _day_at(_highest_bit(days.bitwiseAND(bit_at(F.col("bit")) - 1)))
     return calendar_days(blocks).withColumn(
         "previous_day", F.coalesce(earlier_in_block, "previous_day")
     )

@@ -13,7 +13,7 @@ from cohortsmith.functions.dates import is_before
 from cohortsmith.functions.parsing import id_count, product_amount
 from cohortsmith.operators.activity import NEW_USER_CUTOFF, SIGN_UPS, clean_source
 from cohortsmith.operators.engagement import day_bits
-from cohortsmith.operators.relational import SURROGATE_KEY, merge_counters
+from cohortsmith.operators.relational import SURROGATE_KEY, merge_counters, named
 
 # PTF stands for points bought, time as active days, and friend requests sent.
 PTF_FEATURES = ("total_using_days", "point_sum", "request_count")
@@ -35,11 +35,10 @@ VOTE_LIMIT = 4000
 
 def per_user(rows: DataFrame, cutoff: str | None, **measures: Column) -> DataFrame:
     """Aggregate by known user. With a cutoff, users with any row before it are left out."""
-    named = (measure.alias(name) for name, measure in measures.items())
     users = (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(*named, F.min("created_at").alias("_first_time"))
+        .agg(*named(measures), F.min("created_at").alias("_first_time"))
     )
     if cutoff is not None:
         users = users.where(~is_before(F.col("_first_time"), cutoff))

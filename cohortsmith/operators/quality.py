@@ -7,35 +7,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.numeric import percent
+from cohortsmith.functions.numeric import bit_at, percent
 from cohortsmith.functions.parsing import date_list, id_count, product_amount, string_list
 from cohortsmith.operators.engagement import SKETCH_PRECISION
 from cohortsmith.operators.ranking import running_total
-from cohortsmith.operators.relational import SURROGATE_KEY, dedupe_ignoring, stack
+from cohortsmith.operators.relational import SURROGATE_KEY, dedupe_ignoring, measure_columns, stack
 
 Check = Callable[[Column], Column]
 
 
-def measure_columns(
-    frame: DataFrame,
-    columns: Sequence[str],
-    label: str,
-    **measures: Callable[[str], Column],
-) -> DataFrame:
-    """One row per column, named in ``label``, with each aggregate in ``measures``.
-
-    All are computed in one scan, and an empty table still gives its rows.
-    """
-    rows = (
-        F.struct(
-            F.lit(name).alias(label),
-            *(measure(name).alias(title) for title, measure in measures.items()),
-        )
-        for name in columns
-    )
-    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def null_counts(frame: DataFrame) -> DataFrame:
     """The number of rows, and of nulls in each column."""
     return measure_columns(
@@ -93,7 +73,7 @@ def duplicate_counts(frame: DataFrame, key: str = SURROGATE_KEY) -> DataFrame:
     Rows that share the integer key are copies, so exact repeats are counted from that one column.
     Keys are handed out in order, so packing 64 neighbours into one word shrinks their shuffle.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(63).cast("int"))
+    bit = bit_at(F.col(key).bitwiseAND(63))
     keys = (
         frame.groupBy(F.shiftright(key, 6))
         .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("keys"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.cells import ValueCells
-from cohortsmith.operators.quality import measure_columns
+from cohortsmith.operators.relational import measure_columns
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 

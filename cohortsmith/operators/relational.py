@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -18,6 +18,11 @@ HOT_KEY_SHARE = 0.001
 EXPANSION_CHUNK = 10_000
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def numeric_columns(frame: DataFrame, exclude: Sequence[str] = ("user_id",)) -> list[str]:
     """The names of the numeric columns, leaving out keys."""
     numeric = (field.name for field in frame.schema if isinstance(field.dataType, NumericType))
@@ -46,6 +51,26 @@ def feature_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return values.where(finite(F.col("value")).isNotNull())
 
 
+def measure_columns(
+    frame: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    **measures: Callable[[str], Column],
+) -> DataFrame:
+    """One row per column, named in ``label``, with each aggregate in ``measures``.
+
+    All are computed in one scan, and an empty table still gives its rows.
+    """
+    rows = (
+        F.struct(
+            F.lit(name).alias(label),
+            *(measure(name).alias(title) for title, measure in measures.items()),
+        )
+        for name in columns
+    )
+    return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def merge_counters(frames: Iterable[DataFrame], key: str) -> DataFrame:
     """Full outer join of integer tables that have each key once, with 0 in the gaps.
 

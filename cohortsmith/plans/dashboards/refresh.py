@@ -109,7 +109,7 @@ class Refresh:
     """One refresh of the named jobs, or the continuation of one that stopped earlier today.
 
     A failed task is tried again up to ``RETRIES`` times. One that fails for good holds back only
-    its own marts, whose serving tables keep their last contents.
+    its own marts. After a failed build, the serving tables keep their last contents.
     """
 
     def __init__(
@@ -132,6 +132,7 @@ class Refresh:
         self._database = database
         self._retry_delay = retry_delay
         self._failures: dict[str, Exception] = {}
+        self._rewritten: set[Mart] = set()
         self._inputs = MartInputs(spark, source, Output(spark, storage.join(self.marts, "rejects")))
         self._ledger = RunLedger(
             spark,
@@ -160,7 +161,7 @@ class Refresh:
         """Publish the marts that are built but not yet published."""
         built = [mart for name in filter(self._is_built, self._jobs) for mart in self._marts(name)]
         wanted = built if only is None else [mart for mart in only if mart in built]
-        pending = [mart for mart in wanted if not self._ledger.has(f"publish-{mart.name}")]
+        pending = [mart for mart in wanted if not self._is_published(mart)]
         map_concurrently(self.spark, self._publish, pending)
 
     def published(self, mart: Mart) -> DataFrame:
@@ -191,11 +192,15 @@ class Refresh:
             mart.is_written(self.spark, self.marts) for mart in self._marts(job)
         )
 
+    def _is_published(self, mart: Mart) -> bool:
+        return mart not in self._rewritten and self._ledger.has(f"publish-{mart.name}")
+
     def _build(self, job: str) -> None:
         def write_marts() -> None:
             rows = dict(zip(self._marts(job), self._jobs[job].compute(self._inputs)))
             map_concurrently(self.spark, lambda mart: mart.write(rows[mart], self.marts), rows)
 
+        self._rewritten.update(self._marts(job))
         self._attempt(f"build-{job}", write_marts)
 
     def _publish(self, mart: Mart) -> None:

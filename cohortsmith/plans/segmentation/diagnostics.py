@@ -13,7 +13,7 @@ from cohortsmith.operators.clustering.kmeans import elbow_curve, fit_kmeans
 from cohortsmith.operators.clustering.silhouette import mean_silhouette, point_silhouettes
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.points import WEIGHT, WeightedPoints, collapse
-from cohortsmith.operators.relational import stack, stack_labelled
+from cohortsmith.operators.relational import named, stack, stack_labelled
 from cohortsmith.plans.features import spaces
 from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_labels
 from cohortsmith.plans.segmentation import methods, reports
@@ -112,7 +112,7 @@ def segment_profile(spark: SparkSession, source: str) -> DataFrame:
     return (
         users.join(read_labels(spark, source, "ptf_segment"), "user_id", "left")
         .groupBy("segment")
-        .agg(F.count("*").alias("users"), *(mean.alias(name) for name, mean in means.items()))
+        .agg(F.count("*").alias("users"), *named(means))
         .select("segment", "users", share.alias("share"), *means)
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import round_half_even
 from cohortsmith.operators.clustering.silhouette import mean_silhouette
+from cohortsmith.operators.relational import named
 from cohortsmith.operators.sampling import sample_exact
 from cohortsmith.plans.features.spaces import SCORE_PARTS
 
@@ -17,11 +18,10 @@ def profile(
     users: DataFrame, labels: Sequence[str], columns: Sequence[str] = (), digits: int | None = None
 ) -> DataFrame:
     """The number of ``users`` in each segment, and their ``mean_<column>`` for each column."""
-    means = {name: F.avg(name) for name in columns}
+    means = {f"mean_{name}": F.avg(name) for name in columns}
     if digits is not None:
         means = {name: round_half_even(mean, digits) for name, mean in means.items()}
-    named = (mean.alias(f"mean_{name}") for name, mean in means.items())
-    return users.groupBy(*labels).agg(F.count("*").alias("users"), *named)
+    return users.groupBy(*labels).agg(F.count("*").alias("users"), *named(means))
 
 
 def score_profile(scored: DataFrame, label: str) -> DataFrame:

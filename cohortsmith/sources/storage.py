@@ -30,6 +30,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def has_data(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is, or holds, anything that Spark does not skip as hidden."""
+    system, path = _resolve(spark, location)
+    entries = system.listStatusIterator(path)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
     system, path = _resolve(spark, folder)

@@ -51,10 +51,15 @@ def load_tables(
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet`` as a stream of arriving files, with its declared schema."""
+    """Read ``<source>/<name>.parquet`` as a stream of arriving files, with its declared schema.
+
+    A stream would read a missing column as nulls, so the files already there are checked first.
+    """
     location = storage.join(source, f"{name}.parquet")
     if not storage.exists(spark, location):
         raise SchemaError(f"Table {name} is missing: no parquet data in {source}")
+    if storage.has_data(spark, location):
+        conform(spark.read.parquet(location), SCHEMAS[name], name)
     if storage.is_file(spark, location):
         # The file source takes a folder or a glob pattern, but not a plain file.
         location = storage.join(source, f"{{{name}.parquet}}")
@@ -64,4 +69,6 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def stream_tables(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """:func:`stream_table` for several tables, by name."""
-    return {name: stream_table(spark, source, name) for name in names}
+    names = list(names)
+    streams = map_concurrently(spark, lambda name: stream_table(spark, source, name), names)
+    return dict(zip(names, streams))

@@ -15,7 +15,7 @@ from cohortsmith.functions.dates import day_of, is_before, month_label, period_s
 from cohortsmith.functions.parsing import product_amount
 from cohortsmith.operators import activity, engagement, features, sales
 from cohortsmith.operators.activity import DASHBOARD_SOURCES, NEW_USER_CUTOFF, STUDY_SOURCES
-from cohortsmith.operators.relational import SURROGATE_KEY, stack_labelled
+from cohortsmith.operators.relational import SURROGATE_KEY, named, stack_labelled
 from cohortsmith.plans.inputs import read_labels
 from cohortsmith.runtime import scratch_folder, small_table
 from cohortsmith.sources import schemas, storage
@@ -75,7 +75,7 @@ def stream_segment_sales(
         # Summing per buyer first keeps a heavy buyer from skewing the join.
         increments = (
             new_facts.groupBy("user_id", "month_start")
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
+            .agg(*named(measures))
             .join(labels, "user_id", "left")
             .groupBy(*table.keys)
             .agg(*(F.sum(name).alias(name) for name in measures))

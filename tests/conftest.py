@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from cohortsmith.session import build_session
-from tests import odd_rows
+from tests import odd_rows, planted_rows
 from tests.support import write_tables
 
 
@@ -46,6 +46,11 @@ def odd(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def clear_cut(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("clear_cut"), planted_rows.tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

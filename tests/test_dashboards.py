@@ -6,13 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from cohortsmith.operators import engagement
+from cohortsmith.operators import engagement, sales
 from cohortsmith.plans.dashboards import jobs
 from cohortsmith.plans.dashboards.refresh import DAILY_SALES, WAU, Refresh, RefreshError
 from cohortsmith.runtime import small_table
 from cohortsmith.sources import schemas
 from cohortsmith.sources.csv_files import write_csv
 from cohortsmith.sources.sinks import IncompleteMartError, Mart, Output
+from cohortsmith.sources.tables import load_table
 from cohortsmith.sqltext import statement
 from tests.support import add_file, assert_same_rows, at, on, read_tables, run_sql, tuples
 
@@ -51,6 +52,13 @@ def test_weeks_and_months_follow_the_calendar(spark):
     ]
 
 
+def test_repeated_payments_count_unless_asked_otherwise(spark, odd):
+    payments = load_table(spark, odd, schemas.PAYMENTS).where("user_id = 1")
+    day = on("2023-06-01")
+    assert tuples(sales.daily_sales(payments)) == [(day, 3108, 4, 0, 0, 0)]
+    assert tuples(sales.daily_sales(payments, ["heart.777"], dedupe=True)) == [(day, 1554, 2)]
+
+
 @pytest.mark.parametrize("source", ["medium", "odd", "empty"], indirect=True)
 def test_sketches_estimate_every_period(spark, source):
     exact = tuples(run_sql(source, statement("active_user_marts")))
@@ -127,8 +135,8 @@ class TestRefresh:
             refresh.run()
         assert set(stopped.value.failures) == {"build-active_users", "build-retention"}
         assert not Path(places[0], "dau.csv").exists()
-        sales = run_sql(odd, statement("daily_sales_mart"))
-        assert_same_rows(refresh.published(DAILY_SALES), sales)
+        expected = run_sql(odd, statement("daily_sales_mart"))
+        assert_same_rows(refresh.published(DAILY_SALES), expected)
 
     def test_one_job_can_be_published_to_the_catalog(self, spark, small, odd, places):
         for source in (small, odd):

@@ -9,20 +9,26 @@ from cohortsmith.plans.features.spaces import read_labelled_robust_space
 from cohortsmith.plans.modelling import explanations, jobs
 from cohortsmith.plans.modelling.presets import SHALLOW
 from cohortsmith.plans.profiling.jobs import pca_projection
+from cohortsmith.plans.segmentation.jobs import segment_robust_kmeans
 from tests import brute_force
 from tests.support import by_user, read_report
 
 BEHAVIOUR, PTF = list(BEHAVIOUR_FEATURES), list(PTF_FEATURES)
 
 
+@pytest.fixture(scope="module", params=["medium", "clear_cut"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def behaviour(spark, medium):
-    return by_user(features.behaviour_features(spark, medium))
+def behaviour(spark, tables):
+    return by_user(features.behaviour_features(spark, tables))
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, medium):
-    return by_user(read_labelled_robust_space(spark, medium))
+def labelled(spark, tables):
+    return by_user(read_labelled_robust_space(spark, tables))
 
 
 def held_out_accuracies(users, columns, label="segment"):
@@ -45,8 +51,8 @@ def tree_f1(users, folds):
 
 
 @pytest.mark.parametrize("name", ["decision_tree", "random_forest", "adaboost", "boosted_trees"])
-def test_shallow_models_explain_the_behaviour_segments(spark, medium, behaviour, name, tmp_path):
-    users = by_user(getattr(jobs, name)(spark, medium, str(tmp_path))).join(behaviour)
+def test_shallow_models_explain_the_behaviour_segments(spark, tables, behaviour, name, tmp_path):
+    users = by_user(getattr(jobs, name)(spark, tables, str(tmp_path))).join(behaviour)
     accuracy, tree, commonest = held_out_accuracies(users, BEHAVIOUR)
     if name in ("random_forest", "adaboost"):
         assert accuracy >= commonest + 0.4 * (tree - commonest)
@@ -66,8 +72,8 @@ def test_shallow_models_explain_the_behaviour_segments(spark, medium, behaviour,
     assert read_report(tmp_path, f"{name}_importances").importance.is_monotonic_decreasing
 
 
-def test_importances_are_shares_that_include_the_strongest_feature(spark, medium):
-    rows = jobs.feature_importances(spark, medium).toPandas()
+def test_importances_are_shares_that_include_the_strongest_feature(spark, tables):
+    rows = jobs.feature_importances(spark, tables).toPandas()
     assert len(rows) == 32
     for _, model in rows.sort_values(["importance", "feature"], ascending=[0, 1]).groupby("model"):
         assert model.place.tolist() == list(range(1, 9))
@@ -75,15 +81,15 @@ def test_importances_are_shares_that_include_the_strongest_feature(spark, medium
         assert model.set_index("feature").importance["pending_votes_count"] > 0
 
 
-def test_leaf_capped_boosting(spark, medium, labelled):
-    users = by_user(jobs.leaf_capped_boosting(spark, medium)).join(labelled[PTF])
+def test_leaf_capped_boosting(spark, tables, labelled):
+    users = by_user(jobs.leaf_capped_boosting(spark, tables)).join(labelled[PTF])
     accuracy, tree, _ = held_out_accuracies(users, PTF)
     assert accuracy >= tree - 0.02
     assert users.most_leaves.between(2, 31).all()
 
 
-def test_cross_validated_forest(spark, medium, labelled):
-    users = by_user(jobs.cross_validate_forest(spark, medium))
+def test_cross_validated_forest(spark, tables, labelled):
+    users = by_user(jobs.cross_validate_forest(spark, tables))
     assert users.index.equals(labelled.index)
     folds = users.groupby("fold")
     scores = [brute_force.weighted_f1(fold.segment, fold.predicted) for _, fold in folds]
@@ -95,12 +101,12 @@ def test_cross_validated_forest(spark, medium, labelled):
 @pytest.mark.parametrize(
     "job, allowance", [(jobs.compare_models, 0.05), (jobs.compare_models_oversampled, 0.1)]
 )
-def test_models_are_ranked_on_shared_folds(spark, medium, labelled, job, allowance):
-    counts = job(spark, medium).toPandas()
+def test_models_are_ranked_on_shared_folds(spark, tables, labelled, job, allowance):
+    counts = job(spark, tables).toPandas()
     floor = tree_f1(labelled, np.arange(len(labelled)) % 5) - allowance
     sizes = counts.pivot_table("users", ["fold", "segment"], "model", "sum")
     assert sizes.shape[1] == 5 and (sizes.nunique(axis=1) == 1).all()
-    held_out = sizes.decision_tree.unstack()
+    held_out = sizes.decision_tree.unstack(fill_value=0)
     assert held_out.sum().sum() == len(labelled) and np.ptp(held_out.sum(axis=1)) <= 1
     for (_, mean_f1), model in counts.groupby(["model", "mean_f1"]):
         folds = model.loc[model.index.repeat(model.users)].groupby("fold")
@@ -108,18 +114,19 @@ def test_models_are_ranked_on_shared_folds(spark, medium, labelled, job, allowan
         assert floor <= mean_f1 == pytest.approx(np.mean(scores))
     assert counts.groupby("place").mean_f1.first().is_monotonic_decreasing
     if "training_rows" in counts:
-        balanced = 4 * (held_out.sum() - held_out).max(axis=1)
+        training = held_out.sum() - held_out
+        balanced = (training > 0).sum(axis=1) * training.max(axis=1)
         assert (counts.training_rows == counts.fold.map(balanced)).all()
 
 
-def test_oversampling_balances_the_stored_segments(spark, medium, labelled):
-    rows = jobs.oversample_segments(spark, medium).toPandas()
+def test_oversampling_balances_the_stored_segments(spark, tables, labelled):
+    rows = jobs.oversample_segments(spark, tables).toPandas()
     assert set(rows.segment.value_counts()) == {labelled.segment.value_counts().max()}
     assert sorted(rows.user_id[~rows.synthetic]) == labelled.index.tolist()
 
 
-def test_importance_score_matches_weights_by_name(spark, medium):
-    users = by_user(explanations.importance_score(spark, medium))
+def test_importance_score_matches_weights_by_name(spark, tables):
+    users = by_user(explanations.importance_score(spark, tables))
     weights = users[["days_weight", "point_weight", "request_weight"]].to_numpy()
     brute_force.assert_good_kmeans(users[PTF], users.cluster, 4)
     assert (users.predicted == users.cluster).mean() >= 0.95
@@ -127,10 +134,10 @@ def test_importance_score_matches_weights_by_name(spark, medium):
     np.testing.assert_allclose(users.score, (users[PTF] * weights).sum(axis=1), atol=1e-12)
 
 
-def test_the_best_explanation_holds_up_on_test_users(spark, medium, tmp_path):
-    users = by_user(explanations.explain_segments(spark, medium, str(tmp_path)))
-    users = users.join(by_user(features.box_cox_features(spark, medium)))
-    brute_force.assert_good_kmeans(by_user(pca_projection(spark, medium, 2)), users.cluster, 3)
+def test_the_best_explanation_holds_up_on_test_users(spark, tables, tmp_path):
+    users = by_user(explanations.explain_segments(spark, tables, str(tmp_path)))
+    users = users.join(by_user(features.box_cox_features(spark, tables)))
+    brute_force.assert_good_kmeans(by_user(pca_projection(spark, tables, 2)), users.cluster, 3)
     recalls = users.cv_recalls.iloc[0]
     assert set(users.best_model) == {list(SHALLOW)[np.argmax(recalls)]}
     accuracy, tree, _ = held_out_accuracies(users, BEHAVIOUR, "cluster")
@@ -139,19 +146,33 @@ def test_the_best_explanation_holds_up_on_test_users(spark, medium, tmp_path):
     assert len(read_report(tmp_path, "cluster_test")) == 6
 
 
-def test_users_are_clustered_again_on_the_important_features(spark, medium, tmp_path):
-    users = by_user(explanations.segment_importance_weighted(spark, medium, str(tmp_path)))
+def test_users_are_clustered_again_on_the_important_features(spark, tables, tmp_path):
+    users = by_user(explanations.segment_importance_weighted(spark, tables, str(tmp_path)))
     top, weights = list(users.top_features.iloc[0]), list(users.weights.iloc[0])
     reported = read_report(tmp_path, "forest_importances").sort_values("place")
     assert (reported.feature[:3].tolist(), reported.importance[:3].tolist()) == (top, weights)
-    expected = by_user(features.box_cox_features(spark, medium))[top] * weights
+    expected = by_user(features.box_cox_features(spark, tables))[top] * weights
     np.testing.assert_allclose(np.stack(users.point), expected, atol=1e-9)
     brute_force.assert_good_kmeans(expected, users.cluster, 3)
 
 
-def test_full_size_models_reproduce_the_clusters(spark, small, medium):
-    report = explanations.ptf_forest_holdout(spark, medium).toPandas().set_index("label")
+def test_a_full_size_forest_reproduces_the_clusters(spark, tables):
+    report = explanations.ptf_forest_holdout(spark, tables).toPandas().set_index("label")
     assert report.f1["accuracy"] > 0.95
-    models = explanations.ptf_model_importances(spark, small).toPandas().groupby("model")
-    assert models.importance.sum().tolist() == pytest.approx([1] * 4)
-    assert (models.gain.min() > 0).all()
+
+
+@pytest.mark.parametrize(
+    "source, features_needed", [("small", 3), ("clear_cut", 2)], indirect=["source"]
+)
+def test_full_size_models_use_the_features_that_decide_a_cluster(spark, source, features_needed):
+    users = by_user(segment_robust_kmeans(spark, source))
+    needed = [
+        name
+        for name in PTF
+        if users.groupby([other for other in PTF if other != name]).cluster.nunique().max() > 1
+    ]
+    assert len(needed) == features_needed
+    rows = explanations.ptf_model_importances(spark, source).toPandas()
+    assert rows.groupby("model").importance.sum().tolist() == pytest.approx([1] * 4)
+    used = rows[rows.feature.isin(needed)]
+    assert (used.gain > 0).all() and (used.importance > 0.05).all()

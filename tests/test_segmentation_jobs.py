@@ -223,9 +223,10 @@ def test_silhouettes_of_the_stored_segments(spark, tables, labelled):
     np.testing.assert_allclose(sample.mean_silhouette, expected.mean())
 
 
-def test_the_sampled_silhouette_is_stable(spark, medium):
-    exact = diagnostics.segment_silhouette(spark, medium).first().mean_silhouette
-    found = dict(tuples(diagnostics.silhouette_stability(spark, medium)))
+@pytest.mark.parametrize("source", ["medium", "clear_cut"], indirect=True)
+def test_the_sampled_silhouette_is_stable(spark, source):
+    exact = diagnostics.segment_silhouette(spark, source).first().mean_silhouette
+    found = dict(tuples(diagnostics.silhouette_stability(spark, source)))
     expected = dict.fromkeys(diagnostics.STABILITY_SAMPLE_SIZES, exact)
     assert found == pytest.approx(expected, abs=0.02)
 

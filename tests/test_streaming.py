@@ -1,6 +1,7 @@
 """Streams and deliveries: many batches, late rows, repeats, stops and restarts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -69,6 +70,14 @@ def test_a_user_found_to_be_old_never_returns(spark, tmp_path):
         assert tuples(jobs.stream_ptf_features(spark, points(tmp_path, time), output)) == expected
 
 
+def test_a_stream_waits_for_files_but_refuses_ones_without_its_columns(spark, tmp_path):
+    (tmp_path / f"{schemas.VOTES}.parquet").mkdir()
+    assert jobs.stream_dedupe_votes(spark, str(tmp_path)).count() == 0
+    add_file(tmp_path, schemas.VOTES, pa.table({"id": [1]}))
+    with pytest.raises(schemas.SchemaError, match="lacks required columns"):
+        jobs.stream_dedupe_votes(spark, str(tmp_path))
+
+
 def test_starting_a_stream_leaves_the_session_settings_alone(spark, odd):
     jobs.stream_daily_sales(spark, odd)
     assert not any(spark.conf.get(name, None) for name in runner.STATE_SETTINGS)
