@@ -14,16 +14,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from cohortsmith.operators.scoring import WEIGHTING_METHODS
 from cohortsmith.plans.dashboards import jobs as dashboards
+from cohortsmith.plans.dashboards.refresh import MART_JOBS, RefreshError
 from cohortsmith.plans.features import jobs as features
 from cohortsmith.plans.ingest import jobs as ingest
 from cohortsmith.plans.modelling import explanations
 from cohortsmith.plans.modelling import jobs as modelling
+from cohortsmith.plans.modelling.presets import PRESETS
 from cohortsmith.plans.profiling import jobs as profiling
 from cohortsmith.plans.quality import jobs as quality
 from cohortsmith.plans.segmentation import diagnostics, study
 from cohortsmith.plans.segmentation import jobs as segmentation
 from cohortsmith.session import build_session
+from cohortsmith.sources.schemas import SchemaError
 from cohortsmith.streaming import incremental
 from cohortsmith.streaming import jobs as streaming
 
@@ -44,6 +48,21 @@ JOB_MODULES = (
 
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
 
+_OPTION_CHOICES = {"only": MART_JOBS, "preset": PRESETS, "method": WEIGHTING_METHODS}
+
+_OPTION_HELP = {
+    "source": "location of the input tables",
+    "output": "location for the job's tables, reports and progress",
+    "marts": "location of the CSV marts",
+    "tables": "location of the serving tables",
+    "database": "an existing catalog database in which to register the serving tables",
+    "only": "refresh just this job",
+    "cutoff": "users with no activity before this date or time are new",
+    "vote_limit": "users with more votes than this are outliers",
+    "interval": "keep running, with a batch this often, such as '5 minutes'",
+    "seed": "seed of all random choices",
+}
+
 
 def _is_job(member: object, module: ModuleType) -> bool:
     return (
@@ -71,9 +90,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag, action="store_true")
         elif kind := _OPTION_TYPES.get(parameter.annotation):
             required = parameter.default is parameter.empty
-            hint = "required" if required else "default: %(default)s"
+            suffix = "" if required or parameter.default is None else " (default: %(default)s)"
             command.add_argument(
-                flag, type=kind, required=required, default=parameter.default, help=hint
+                flag,
+                type=kind,
+                required=required,
+                default=parameter.default,
+                choices=_OPTION_CHOICES.get(parameter.name),
+                help=_OPTION_HELP.get(parameter.name, "") + suffix,
             )
     command.add_argument("--save", help="a new Parquet location for the result")
     command.add_argument("--show", type=int, default=20, help="rows to print without --save")
@@ -96,7 +120,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = jobs()[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortsmith").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (SchemaError, RefreshError, quality.MalformedDataError) as error:
+        raise SystemExit(f"error: {error}") from error
     if save:
         result.write.parquet(save)
     else:

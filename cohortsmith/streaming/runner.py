@@ -64,13 +64,13 @@ def run_stream(
     ``"5 minutes"``, it runs until it is stopped. The last batch may be replayed after a stop, under
     the same number, so ``store`` must be idempotent per batch number.
     """
+    spark, staged = updates.sparkSession, storage.join(location, "last_batch")
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            store(batch, number)
-        finally:
-            batch.unpersist()
+        # Staging runs the stateful step exactly once. It also moves the rows out of the stream's
+        # own session, where adaptive execution is off and every merge would run at full width.
+        batch.write.parquet(staged, mode="overwrite")
+        store(spark.read.schema(batch.schema).parquet(staged), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
@@ -79,7 +79,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(store_batch)
     )
-    with _state_defaults(updates.sparkSession):
+    with _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()
