@@ -54,7 +54,7 @@ _OPTION_HELP = {
     "source": "location of the input tables",
     "output": "location for the job's tables, reports and progress",
     "marts": "location of the CSV marts",
-    "tables": "location of the serving tables",
+    "tables": "location of the serving tables, if not that of the marts",
     "database": "an existing catalog database in which to register the serving tables",
     "only": "refresh just this job",
     "cutoff": "users with no activity before this date or time are new",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ CORESET_SIZE = 3000
 MAX_ITERATIONS = 300
 # The fit has settled when one more iteration would relabel no more than this share of the weight.
 SETTLED_SHARE = 0.001
+_CANDIDATES = 3
+_LEAST_IMPROVEMENT = 1e-4
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,49 @@ def _squared_gap(columns: Sequence[str], centre: Iterable[float]) -> Column:
     return total(gap * gap for gap in gaps)
 
 
-def _assign(points: np.ndarray, weights: np.ndarray, centres: np.ndarray):
-    """Each point's label, and per cluster its weight, its cost and its sums of coordinates."""
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and the squared distance to it."""
     distances = squared_distances(centres, points)
-    labels = distances.argmin(axis=0)
-    terms = [weights, weights * distances.min(axis=0), *(points.T * weights)]
-    return labels, np.column_stack([np.bincount(labels, term, len(centres)) for term in terms])
+    return distances.argmin(axis=0), distances.min(axis=0)
+
+
+class _Tally(NamedTuple):
+    """What assigning points to ``centres`` shows.
+
+    ``moved`` is the weight whose label differs from the one under the centres before.
+    """
+
+    centres: np.ndarray
+    cost: float
+    moved: float
+    weights: np.ndarray
+    coordinate_sums: np.ndarray
+
+    @staticmethod
+    def sums(
+        points: np.ndarray, weights: np.ndarray, centres: np.ndarray, before: np.ndarray | None
+    ) -> np.ndarray:
+        """The tally as one flat array, so that those of many blocks of points can be added."""
+        labels, squares = _nearest(points, centres)
+        moved = 0 if before is None else weights[labels != _nearest(points, before)[0]].sum()
+        terms = [weights, *(points.T * weights)]
+        per_cluster = [np.bincount(labels, term, len(centres)) for term in terms]
+        return np.concatenate([[weights @ squares, moved], *per_cluster])
+
+    @staticmethod
+    def length(centres: np.ndarray) -> int:
+        return 2 + len(centres) + centres.size
+
+    @classmethod
+    def unpack(cls, centres: np.ndarray, sums: np.ndarray) -> _Tally:
+        per_cluster = sums[2:].reshape(-1, len(centres))
+        return cls(centres, float(sums[0]), sums[1], per_cluster[0], per_cluster[1:].T)
+
+    @property
+    def means(self) -> np.ndarray:
+        """The means of the clusters that are not empty."""
+        filled = self.weights > 0
+        return self.coordinate_sums[filled] / self.weights[filled, None]
 
 
 class _Coreset:
@@ -78,76 +118,69 @@ class _Coreset:
         table = drawn.select(*points.columns, (weight / chance).alias(WEIGHT)).toArrow()
         sample = table.to_pandas().to_numpy()
         self.points, self.weights = sample[:, :-1], sample[:, -1]
+        self._seed = seed
         self._random = np.random.default_rng(seed)
 
     def complete(self, centres: np.ndarray, k: int) -> np.ndarray:
         """Add centres by greedy k-means++ until there are ``k``."""
-        if not len(centres):
-            centres = self._random.choice(self.points, 1, p=self.weights / self.weights.sum())
         while len(centres) < k:
-            nearest = squared_distances(centres, self.points).min(axis=0)
-            cost = self.weights * nearest
-            candidates = self._random.choice(self.points, 3, p=cost / cost.sum())
+            _, nearest = _nearest(self.points, centres)
+            candidates = self._draw(_CANDIDATES, self.weights * nearest)
             remaining = np.minimum(squared_distances(candidates, self.points), nearest)
             centres = np.vstack([centres, candidates[(remaining @ self.weights).argmin()]])
         return centres
 
-    def recentre(self, sums: np.ndarray) -> np.ndarray:
-        """The clusters' means from :func:`_assign`'s sums, with new centres for empty clusters."""
-        filled = sums[sums[:, 0] > 0]
-        return self.complete(filled[:, 2:] / filled[:, :1], len(sums))
-
     def best_start(self, k: int, starts: int) -> np.ndarray:
-        """The best of several local optima on the sample."""
-        trials = []
-        for _ in range(starts):
-            centres, cost = self.complete(self.points[:0], k), np.inf
-            for _ in range(MAX_ITERATIONS):
-                _, sums = _assign(self.points, self.weights, centres)
-                centres, previous, cost = self.recentre(sums), cost, sums[:, 1].sum()
-                if cost >= previous * (1 - 1e-4):
-                    break
-            trials.append((cost, centres))
-        return min(trials, key=lambda trial: trial[0])[1]
-
-
-def _scan(points: WeightedPoints, pairs: Sequence[tuple[np.ndarray, np.ndarray]]):
-    """Per pair of old and new centres: the weight that changes label, and the new sums."""
-
-    def statistics(coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        parts = []
-        for old, new in pairs:
-            labels, sums = _assign(coordinates, weights, new)
-            moved = labels != squared_distances(old, coordinates).argmin(axis=0)
-            parts.append(np.r_[weights[moved].sum(), sums.ravel()])
-        return np.concatenate(parts)
-
-    width = len(points.columns) + 2
-    ends = np.cumsum([1 + len(new) * width for _, new in pairs])
+        """The best of several local optima on the sample, whichever other k are fitted too."""
+        self._random = np.random.default_rng([self._seed, k])
+        best = min((self._local_optimum(k) for _ in range(starts)), key=lambda tally: tally.cost)
+        return self.complete(best.means, k)
+
+    def _draw(self, count: int, odds: np.ndarray) -> np.ndarray:
+        return self._random.choice(self.points, count, p=odds / odds.sum())
+
+    def _local_optimum(self, k: int) -> _Tally:
+        means, last_cost = self._draw(1, self.weights), np.inf
+        while True:
+            centres = self.complete(means, k)
+            tally = _Tally.unpack(centres, _Tally.sums(self.points, self.weights, centres, None))
+            if tally.cost >= last_cost * (1 - _LEAST_IMPROVEMENT):
+                return tally
+            means, last_cost = tally.means, tally.cost
+
+
+def _scan(
+    points: WeightedPoints, centres: Mapping[int, np.ndarray], before: Mapping[int, np.ndarray]
+) -> dict[int, _Tally]:
+    """Tally all points against the centres for every k, in one Spark job."""
+
+    def statistics(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        tallies = [_Tally.sums(block, weights, centres[k], before.get(k)) for k in centres]
+        return np.concatenate(tallies)
+
+    ends = np.cumsum([_Tally.length(each) for each in centres.values()])
     parts = np.split(points.sum(statistics), ends[:-1])
-    return [(part[0], part[1:].reshape(-1, width)) for part in parts]
+    return {k: _Tally.unpack(centres[k], part) for k, part in zip(centres, parts)}
 
 
 def _settle(
     points: WeightedPoints, coreset: _Coreset, starts: Mapping[int, np.ndarray]
 ) -> dict[int, Clustering]:
-    """Lloyd's iterations over all points, with one scan for all unsettled values of k."""
-    first = _scan(points, [(centres, centres) for centres in starts.values()])
-    running = {k: (starts[k], sums) for k, (_, sums) in zip(starts, first)}
-    settled = {}
-    for iterations_left in reversed(range(MAX_ITERATIONS)):
-        moves = {k: (centres, coreset.recentre(sums)) for k, (centres, sums) in running.items()}
-        for k, (moved, new_sums) in zip(moves, _scan(points, list(moves.values()))):
-            (centres, means), (_, sums) = moves[k], running.pop(k)
-            weights = sums[:, 0]
-            if iterations_left and (moved > SETTLED_SHARE * weights.sum() or not weights.all()):
-                running[k] = means, new_sums
-                continue
-            if not moved:
-                # The means give the same labels as the centres that were tested, at a lower cost.
-                centres, sums = means, new_sums
-            ordered = centres[ascending_order(means)]
-            settled[k] = Clustering(points.columns, ordered, float(sums[:, 1].sum()))
+    """Lloyd's iterations over all points, until the next one would hardly relabel any."""
+    running, settled = _scan(points, starts, before={}), {}
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        means = {k: coreset.complete(tally.means, k) for k, tally in running.items()}
+        before = {k: tally.centres for k, tally in running.items()}
+        for k, following in _scan(points, means, before).items():
+            current = running.pop(k)
+            is_calm = following.moved <= SETTLED_SHARE * current.weights.sum()
+            if (is_calm and current.weights.all()) or iteration == MAX_ITERATIONS:
+                # If nothing moved, the means give the tested labels too, and at a lower cost.
+                final = current if following.moved else following
+                ordered = final.centres[ascending_order(means[k])]
+                settled[k] = Clustering(points.columns, ordered, final.cost)
+            else:
+                running[k] = following
         if not running:
             break
     return settled

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import cohortsmith
+from cohortsmith.operators.relational import as_finite
 from cohortsmith.runtime import pin, tasks_for
 
 # Send task functions with their code, so that executors need not have this package installed.
@@ -41,7 +42,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WeightedPoints:
-    """The distinct complete rows of some numeric columns, pinned and divided for repeated scans."""
+    """The distinct finite rows of some numeric columns, pinned and divided for repeated scans."""
 
     frame: DataFrame
     columns: tuple[str, ...]
@@ -52,8 +53,8 @@ class WeightedPoints:
         cls, frame: DataFrame, columns: Sequence[str], weight: str | None = None
     ) -> WeightedPoints:
         """The layout depends only on the points, which makes seeded fits on them repeatable."""
-        numbers = frame.withColumns({name: F.col(name).cast("double") for name in columns})
-        points = pin(collapse(numbers.dropna(subset=list(columns)), columns, weight))
+        complete = as_finite(frame, columns).dropna(subset=list(columns))
+        points = pin(collapse(complete, columns, weight))
         size = points.count()
         arranged = points.repartition(tasks_for(size), *columns).sortWithinPartitions(*columns)
         return cls(pin(arranged), tuple(columns), size)

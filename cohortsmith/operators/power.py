@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import steady
-from cohortsmith.operators.relational import feature_values
+from cohortsmith.operators.relational import as_finite, feature_values
 from cohortsmith.operators.scaling import standard_scale
 from cohortsmith.runtime import pin, small_table
 
@@ -146,6 +146,7 @@ def box_cox(
 
     A column whose minimum is not positive is first shifted to start at 1.
     """
+    frame = as_finite(frame, columns)
     minima = frame.agg(*(F.zeroifnull(F.min(name)) for name in columns)).first()
     logarithms, from_least = {}, {}
     for name, least in zip(columns, minima):
@@ -162,6 +163,7 @@ def yeo_johnson(
     frame: DataFrame, columns: Sequence[str], exponents: Mapping[str, float] | None = None
 ) -> tuple[DataFrame, dict[str, float]]:
     """Transform and standardise ``columns`` of any sign, and return the rows with the exponents."""
+    frame = as_finite(frame, columns)
     logarithms = {name: F.signum(name) * F.log1p(F.abs(name)) for name in columns}
     exponents = dict(exponents or _fit_exponents(frame, logarithms))
     ends = (F.array(F.zeroifnull(F.min(s)), F.zeroifnull(F.max(s))) for s in logarithms.values())

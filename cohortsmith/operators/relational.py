@@ -29,6 +29,11 @@ def numeric_columns(frame: DataFrame, exclude: Sequence[str] = ("user_id",)) ->
     return [name for name in numeric if name not in exclude]
 
 
+def as_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn ``columns`` into doubles, with NaN and the infinities as null."""
+    return frame.withColumns({name: finite(F.col(name)) for name in columns})
+
+
 def dedupe_ignoring(frame: DataFrame, ignored: Sequence[str] = (SURROGATE_KEY,)) -> DataFrame:
     """Drop the surrogate key and keep each remaining row once. Nulls equal each other."""
     return frame.drop(*ignored).distinct()

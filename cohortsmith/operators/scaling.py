@@ -22,7 +22,7 @@ def log_scale(frame: DataFrame, columns: Sequence[str], shifted: Sequence[str] =
     The columns in ``shifted`` first have their minimum subtracted, which keeps their order.
     """
     if shifted:
-        minima = frame.agg(*(F.min(name) for name in shifted)).first()
+        minima = frame.agg(*(F.min(finite(F.col(name))) for name in shifted)).first()
         frame = frame.withColumns({name: F.col(name) - low for name, low in zip(shifted, minima)})
     return frame.withColumns(
         {name: F.when(F.col(name) < 0, 0.0).otherwise(F.log1p(name)) for name in columns}

@@ -1,7 +1,7 @@
 """Dashboard marts and the engagement tables behind them.
 
-``marts`` is the location of the CSV marts and ``tables`` that of the serving tables. With
-``database``, the serving tables are also registered in that catalog database.
+``marts`` is the location of the CSV marts, and ``tables`` that of the serving tables if they go
+elsewhere. With ``database``, the serving tables are also registered in that catalog database.
 """
 
 from __future__ import annotations

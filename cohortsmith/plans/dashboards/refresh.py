@@ -124,7 +124,7 @@ class Refresh:
     ):
         self.spark = spark
         self.marts = marts or scratch_folder(spark, "marts")
-        self.tables = tables or scratch_folder(spark, "tables")
+        self.tables = tables or self.marts
         names = sorted(jobs)
         if not set(names) <= set(MART_JOBS):
             raise ValueError(f"Jobs must be among {list(MART_JOBS)}, not {names}")

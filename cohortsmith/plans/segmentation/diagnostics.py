@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
@@ -86,10 +86,10 @@ def segment_silhouette(
     labelled = spaces.read_labelled_robust_space(spark, source)
     sample = sampling.sample_exact(labelled, "user_id", size, seed)
     points = point_silhouettes(sample, PTF_FEATURES, "segment")
-    sample_mean = F.avg("silhouette").over(Window.partitionBy())
-    return sample.join(points, ["segment", *PTF_FEATURES]).select(
-        "user_id", "segment", "silhouette", sample_mean.alias("mean_silhouette")
-    )
+    rated = sample.join(points, ["segment", *PTF_FEATURES])
+    users = pin(rated.select("user_id", "segment", "silhouette"))
+    (mean,) = users.agg(F.avg("silhouette")).first()
+    return users.withColumn("mean_silhouette", F.lit(mean).cast("double"))
 
 
 def silhouette_stability(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -108,7 +108,7 @@ def segment_profile(spark: SparkSession, source: str) -> DataFrame:
     users = spaces.robust_space(ptf_table(spark, source).withColumns(copies))
     means = {f"mean_{short}": F.avg(short) for short in short_names.values()}
     means |= {f"scaled_{short}": F.avg(name) for name, short in short_names.items()}
-    share = F.col("users") / F.sum("users").over(Window.partitionBy())
+    share = F.col("users") / users.count()
     return (
         users.join(read_labels(spark, source, "ptf_segment"), "user_id", "left")
         .groupBy("segment")

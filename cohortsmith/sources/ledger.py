@@ -19,7 +19,8 @@ class RunLedger:
     def __init__(self, spark: SparkSession, location: str, **settings: object):
         self._spark = spark
         digest = hashlib.sha256(repr(sorted(settings.items())).encode()).hexdigest()[:16]
-        latest = max(storage.children(spark, location), default="0-none")
+        runs = (name for name in storage.children(spark, location) if name[0].isdigit())
+        latest = max(runs, default="0-none")
         number, _, latest_digest = latest.partition("-")
         self._folder = storage.join(location, latest)
         if latest_digest != digest or storage.is_complete(spark, self._folder):

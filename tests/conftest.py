@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, so that any accidental zone conversion shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -61,6 +62,11 @@ def alike(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("alike"), odd_rows.IDENTICAL_USERS)
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("extreme"), odd_rows.EXTREME_VALUES)
+
+
 @pytest.fixture
 def source(request):
     """The set of tables that the test is parametrised with, by fixture name."""

@@ -136,3 +136,21 @@ IDENTICAL_USERS = {
     schemas.USERS: [(user, JUNE, "F", "[1]", "[]", 0, 3, 2) for user in range(3)],
     schemas.SEGMENTS: [(0, 0, 0), (1, 1, 1), (2, 1, 1)],
 }
+
+LEAST, GREATEST = -(2**63), 2**63 - 1
+FIRST_TIME, LAST_TIME = at("0001-01-01"), at("9999-12-31 23:59:59.999999")
+
+EXTREME_VALUES = {
+    schemas.USERS: [
+        (LEAST, LAST_TIME, "F", f"[{LEAST}]", "[]", GREATEST, LEAST, GREATEST),
+        (GREATEST, JUNE, "M", "[]", "[1]", LEAST, GREATEST, 0),
+        (0, JUNE, "M", "[]", "[]", 2**62, 2**61, 2**60),
+    ],
+    schemas.ATTENDANCE: [(LEAST, 0, "['9999-12-31']"), (GREATEST, 1, "['1582-10-10']")],
+    schemas.PAYMENTS: [
+        (LEAST, 1, "heart.200", "web", FIRST_TIME),
+        (GREATEST, LEAST, "heart.200", "web", LAST_TIME),
+    ],
+    schemas.VOTES: [(1, 0, 1, 1, LEAST, JUNE), (2, GREATEST, 1, 1, GREATEST, LAST_TIME)],
+    schemas.SEGMENTS: [(LEAST, 2**31 - 1, -(2**31)), (0, None, 2**31 - 1)],
+}

@@ -20,10 +20,10 @@ def has_nan(value):
 
 
 @pytest.mark.parametrize("job", FITTED_JOBS)
-def test_degenerate_tables_give_the_same_columns_and_no_nan(spark, job, odd, alike, empty):
-    results = map_concurrently(spark, partial(cli.jobs()[job], spark), [odd, alike, empty])
-    assert results[0].dtypes == results[1].dtypes == results[2].dtypes
+def test_odd_tables_give_the_same_columns_and_no_nan(spark, job, odd, alike, extreme, empty):
+    results = map_concurrently(spark, partial(cli.jobs()[job], spark), [odd, alike, extreme, empty])
     for result in results:
+        assert result.dtypes == results[0].dtypes
         assert not has_nan(list(result.toArrow().to_pydict().values()))
 
 

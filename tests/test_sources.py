@@ -99,6 +99,12 @@ def test_loaded_exports_equal_the_originals_and_feed_other_jobs(spark, odd, tmp_
     assert_same_rows(behaviour_features(spark, exports), behaviour_features(spark, typed))
 
 
+def test_an_export_with_only_a_header_loads_as_an_empty_table(spark, tmp_path):
+    csv_file(tmp_path, "id,user_id,attendance_date_list\n", f"{schemas.ATTENDANCE}.csv")
+    totals = load_csv_exports(spark, str(tmp_path), names=[schemas.ATTENDANCE])
+    assert [row[2:5] for row in tuples(totals)] == [(0, 0, 0), (0, 0, None), (0, 0, None)]
+
+
 def test_a_ledger_resumes_only_the_latest_unfinished_run_with_the_same_settings(spark, tmp_path):
     def ledger(seed):
         return RunLedger(spark, str(tmp_path), seed=seed)
