@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.randomness import DEFAULT_SEED, random_fraction, random_index
 from cohortsmith.operators.classification.neighbours import nearest_neighbours
 from cohortsmith.operators.ranking import number_rows
-from cohortsmith.operators.relational import expand_counts, join_null_safe, stack
+from cohortsmith.operators.relational import expand_counts, join_null_safe, named, stack
 from cohortsmith.runtime import broadcast_if_small, pin
 
 NEIGHBOURS = 5
@@ -60,6 +60,23 @@ def _chosen_neighbour() -> Column:
     return F.when(choice < size - 1, at_same_point).otherwise(F.coalesce(elsewhere, "position"))
 
 
+def _pairs(draws: DataFrame, members: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each drawn row with its chosen ``neighbour`` row.
+
+    Spark sizes expanded rows by what they were expanded from, and would broadcast them however many
+    there are, so the joins are told to shuffle.
+    """
+    neighbours = numbered.select(
+        F.col("position").alias("neighbour_position"), F.struct("*").alias("neighbour")
+    )
+    return (
+        draws.join(members.hint("merge"), "position")
+        .select("position", "choice", "count", _chosen_neighbour().alias("neighbour_position"))
+        .join(numbered.hint("merge"), "position")
+        .join(neighbours.hint("merge"), "neighbour_position")
+    )
+
+
 def oversample(
     frame: DataFrame,
     key: str,
@@ -88,24 +105,13 @@ def oversample(
 
     members = expand_counts(_with_nearby_rows(points, features, k), "point_size", "offset", rows)
     members = members.withColumn("position", F.col("point_start") + F.col("offset"))
-    neighbours = numbered.select(
-        F.col("position").alias("neighbour_position"),
-        F.col(key).alias("neighbour_id"),
-        F.struct(*features).alias("neighbour"),
-    )
-    pairs = (
-        _draws(classes, k, seed, rows)
-        .join(members, "position")
-        .select("position", "choice", "count", _chosen_neighbour().alias("neighbour_position"))
-        .join(numbered, "position")
-        .join(neighbours, "neighbour_position")
-    )
-    gap = random_fraction(seed, "gap", "position", "choice", "copy")
-    between = (
-        (F.col(name) + gap * (F.col("neighbour")[name] - F.col(name))).alias(name)
-        for name in features
-    )
+    pairs = _pairs(_draws(classes, k, seed, rows), members, numbered)
+    gap, neighbour = random_fraction(seed, "gap", "position", "choice", "copy"), F.col("neighbour")
+    between = {name: F.col(name) + gap * (neighbour[name] - F.col(name)) for name in features}
     synthetic = expand_counts(pairs, "count", "copy", rows).select(
-        *kinds, F.lit(True).alias("synthetic"), key, "neighbour_id", gap.alias("gap"), *between
+        *kinds,
+        F.lit(True).alias("synthetic"),
+        key,
+        *named({"neighbour_id": neighbour[key], "gap": gap, **between}),
     )
     return stack([synthetic, complete.withColumn("synthetic", F.lit(False))])

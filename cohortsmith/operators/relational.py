@@ -118,7 +118,8 @@ def expand_counts(frame: DataFrame, count: str, index: str, expected_rows: int)
     """Repeat each row ``count`` times, numbering its copies from 0 in ``index``.
 
     Large counts are cut into chunks that are spread over tasks before they are expanded. The
-    division and order of the result depend only on the rows and ``expected_rows``.
+    division and order of the result depend only on the rows and ``expected_rows``. Spark takes the
+    result for as small as its input, so give any join with it a ``merge`` hint.
     """
     last = F.col(count) - 1
     starts = F.sequence(F.lit(0).cast("long"), last, F.lit(EXPANSION_CHUNK))

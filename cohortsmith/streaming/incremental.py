@@ -59,7 +59,8 @@ def merge_user_cohorts(events: DataFrame, output: str) -> DataFrame:
     delivered = pin(engagement.user_cohorts(events))
     stored = cohorts.lookup(delivered, version).selectExpr("user_id", "first_day AS stored")
     is_earlier = F.col("stored").isNull() | (F.col("first_day") < F.col("stored"))
-    cohorts.upsert(delivered.join(stored, "user_id", "left").where(is_earlier), version)
+    compared = delivered.join(stored.hint("merge"), "user_id", "left")
+    cohorts.upsert(compared.where(is_earlier), version)
     return cohorts.read()
 
 

@@ -58,6 +58,13 @@ def test_a_lookup_is_broadcast_only_below_its_limit(spark, plan):
     assert "BroadcastHashJoin" in plan(large.join(runtime.broadcast_if_small(lookup, 1000), "id"))
 
 
+def test_expanded_rows_are_never_broadcast(spark, small, plan):
+    balanced = jobs()["oversample_segments"](spark, small)
+    balanced.collect()
+    broadcast_keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys .*: \[(\w+)", plan(balanced))
+    assert broadcast_keys and not {"position", "neighbour_position"} & set(broadcast_keys)
+
+
 def session_without_checkpoints(master, setting):
     chosen = []
     context = SimpleNamespace(
