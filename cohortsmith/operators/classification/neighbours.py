@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED, random_fraction
@@ -62,7 +62,9 @@ def _send(points: pd.DataFrame, axes: list[str], planes: Planes, reach: np.ndarr
     return points.iloc[np.concatenate(list(arrived.values()))].assign(region=regions)
 
 
-def _search(queries: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int):
+def _search(
+    queries: pd.DataFrame, residents: pd.DataFrame, axes: list[str], k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ids of its ``k`` nearest other residents and the squared distances to them.
 
     Both are in ascending order of distance, then id. Missing neighbours are infinitely far away.
@@ -127,11 +129,11 @@ def nearest_neighbours(
         met = present.point.to_numpy()[row], found[row, place], squares[row, place]
         return pd.DataFrame(dict(zip(("point", "neighbour", "squared_distance"), met)))
 
-    def by_region(rows: DataFrame):
+    def by_region(rows: DataFrame) -> GroupedData:
         # Regions take long to search for their size in bytes, so they get more tasks than usual.
         return rows.repartition(2 * tasks_for(size), "group", "region").groupBy("group", "region")
 
-    placed = f"{points.schema.toDDL().replace(' NOT NULL', '')}, region bigint"
+    placed = ", ".join(f"{name} {kind}" for name, kind in [*points.dtypes, ("region", "bigint")])
     homes = by_region(points.mapInPandas(go_home, placed))
     visits = by_region(homes.applyInPandas(go_visiting, f"{placed}, home bigint"))
     met = visits.applyInPandas(meet, "point bigint, neighbour bigint, squared_distance double")

@@ -132,6 +132,7 @@ def fit_mixture(points: WeightedPoints, k: int, seed: int = DEFAULT_SEED) -> Mix
             break
     else:
         log.warning("The mixture has not converged after %d iterations", MAX_ITERATIONS)
+    # The last three likelihoods belong to fits[-4:-1]; the first of them is the one that is proven.
     settled, from_memberships = fits[-4:-2]
     order = ascending_order(np.array([component.mean for component in from_memberships]))
     return Mixture(points.columns, k, [settled[index] for index in order])

@@ -21,6 +21,7 @@ from cohortsmith.operators.points import WEIGHT, collapse, squared_distances
 from cohortsmith.runtime import pin
 
 BLOCK_POINTS = 4096
+_TILES_PER_TASK = 4
 _ROWS_IN_CACHE = 16
 _SUMS_SCHEMA = "_point bigint, _own boolean, _cluster bigint, _distance double, _others bigint"
 
@@ -73,13 +74,13 @@ def point_silhouettes(
     points = pin(points.withColumn("_point", F.monotonically_increasing_id()))
     groups, largest = points.groupBy(*by).count().agg(F.count("*"), F.max("count")).first()
     blocks = math.ceil((largest or 1) / block_points)
-    tile = [*by, "_left", "_right"]
+    tile, tiles = [*by, "_left", "_right"], groups * blocks * (blocks + 1) // 2
     sums = (
         points.withColumn("_block", F.pmod(F.xxhash64(label, *columns), F.lit(blocks)))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("_left", F.least("_block", "_partner"))
         .withColumn("_right", F.greatest("_block", "_partner"))
-        .repartition(max(1, groups * blocks * (blocks + 1) // 8), *tile)
+        .repartition(max(1, tiles // _TILES_PER_TASK), *tile)
         .groupBy(*tile)
         .applyInPandas(lambda rows: _distance_sums(rows, columns, label), _SUMS_SCHEMA)
     )
