@@ -54,6 +54,12 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, True).close()
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named working folder that the caller created in this run."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     touch(spark, join(folder, COMPLETE_MARKER))
