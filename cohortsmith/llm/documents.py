@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortsmith.llm.arrays import slices
 from cohortsmith.llm.execution import map_slices
 
 NO_ID = 2**63 - 1
@@ -44,6 +45,19 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*names, text_or_empty().cast("binary").alias("text"))
 
 
+def distinct_slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows, ``limit`` bytes of ``text`` at a time, without repeats of a document."""
+    seen = set()
+    for batch in batches:
+        fresh = []
+        for key in zip(*(column.to_pylist() for column in batch.drop_columns("text").columns)):
+            fresh.append(key not in seen)
+            seen.add(key)
+        distinct = batch if all(fresh) else batch.filter(fresh)
+        for part in slices(distinct["text"], limit):
+            yield distinct[part]
+
+
 def original_id(column: str) -> Column:
     """The ``doc_id`` that an ``id`` stands for."""
     return F.nullif(F.col(column), F.lit(NO_ID))

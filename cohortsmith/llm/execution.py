@@ -59,6 +59,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate by the same integer ``key``, so that a hot key can be split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. The aggregate is
+    already partitioned by its key, so the join is on the key's complement.
+    """
+    flipped = totals.withColumn(key, F.bitwise_not(key)).withColumnRenamed(key, "complement")
+    return rows.join(flipped, F.bitwise_not(key) == F.col("complement"), how).drop("complement")
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast ``build``, and return a function that calls it once in each Python worker."""
     broadcast = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
