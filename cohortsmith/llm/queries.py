@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.llm import bpe
+from cohortsmith.llm.jaccard import similarity_classes
 from cohortsmith.llm.language import fit_languages, identify_languages
 from cohortsmith.llm.packing import pack, token_pieces
+from cohortsmith.llm.passages import find_passages
 from cohortsmith.llm.quality import clean_lines
 from cohortsmith.llm.search import top_inner_products
 from cohortsmith.llm.secret_scan import BASE_RULES, scan_secrets
+from cohortsmith.llm.suffix_dedup import remove_repeats
+from cohortsmith.llm.toxicity import fit_toxicity, score_toxicity
 from cohortsmith.llm.vocabulary import tokenizer_file
 from cohortsmith.sources.tables import load_table
 
@@ -32,6 +36,11 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, source, "documents").select("doc_id", "text")
 
 
+def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class under links of 75% Jaccard similarity on five-word shingles."""
+    return similarity_classes(_texts(spark, source)).drop("text")
+
+
 def secret_findings(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:
     """Each document's secrets: counts and a digest of the three base kinds, and all spans."""
 
@@ -57,6 +66,11 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Every passage that repeats an earlier document, exactly or with edits, and its source."""
+    return find_passages(_texts(spark, source))
+
+
 def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language, by models that have not seen the ``held_out`` fifth."""
     docs, held_out = load_table(spark, source, "documents"), in_fold(0, 5)
@@ -98,3 +112,23 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a ``held_out`` quarter."""
+    docs, held_out = _texts(spark, source), in_fold(2, 4)
+    model = fit_toxicity(docs, load_table(spark, source, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def removed_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in strings of 100 bytes that have occurred before."""
+    size = F.zeroifnull(F.octet_length("text")).cast("long")
+    return remove_repeats(_texts(spark, source)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
