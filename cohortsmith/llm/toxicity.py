@@ -1,8 +1,9 @@
 """Scoring toxicity on text whose disguises have been undone.
 
 A character model of the whole corpus drives the :mod:`deobfuscation`. The restored text is scored
-by a logistic regression on its length and on how often it holds each learned *cue*, which is a word
-or the beginning of one. Cues can only raise a score, so harmless words cannot cancel an insult.
+by a logistic regression on learned *cues*, which are words or their beginnings. A cue counts as far
+as a text holds it more often than a clean text of that length would by chance. Cues can only raise
+a score and length can only lower it, so that a long text is not condemned for its length.
 """
 
 from __future__ import annotations
@@ -64,6 +65,13 @@ def _stems(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(stems).ravel(), offsets
 
 
+class Cues(NamedTuple):
+    """Sorted hashes of stems, and how often each occurs per word of clean text."""
+
+    stems: np.ndarray
+    rates: np.ndarray
+
+
 class _Features(NamedTuple):
     """A sparse matrix with a row per text. Its columns are the cues, the length and a constant."""
 
@@ -72,17 +80,18 @@ class _Features(NamedTuple):
     values: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[str], cues: np.ndarray) -> _Features:
+    def of(cls, texts: Sequence[str], cues: Cues) -> _Features:
         stems, offsets = _stems(texts)
-        found, places = find(cues, stems)
+        found, places = find(cues.stems, stems)
         owners = np.searchsorted(offsets, found, "right") - 1
         cells, counts = np.unique(owners << 32 | places, return_counts=True)
+        rows, columns = np.divmod(cells, 2**32)
         words, everyone = np.diff(offsets) / len(STEM_LENGTHS), np.arange(len(texts))
-        length = np.log((words + 1) / _TYPICAL_WORDS)
+        excess = np.log2((1 + counts) / (1 + cues.rates[columns] * words[rows])).clip(min=0)
         return cls(
-            np.concatenate([cells >> 32, everyone, everyone]),
-            np.concatenate([cells % 2**32, np.repeat([len(cues), len(cues) + 1], len(texts))]),
-            np.concatenate([np.log2(1 + counts), length, np.ones(len(texts))]),
+            np.concatenate([rows, everyone, everyone]),
+            np.concatenate([columns, len(cues.stems) + np.repeat([0, 1], len(texts))]),
+            np.concatenate([excess, np.log((words + 1) / _TYPICAL_WORDS), np.ones(len(texts))]),
         )
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
@@ -91,10 +100,10 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the sorted hashes of the ``cues``, and the regression's ``weights``."""
+    """A character model, the ``cues``, and the regression's ``weights``."""
 
     characters: CharModel
-    cues: np.ndarray
+    cues: Cues
     weights: np.ndarray
 
     def scores(self, restored: Sequence[str]) -> np.ndarray:
@@ -113,7 +122,7 @@ def _fit_weights(features: _Features, labels: np.ndarray, cues: int) -> np.ndarr
         slope[:cues] += L1_PENALTY + L2_PENALTY * weights[:cues]
         squares = 0.9 * squares + slope**2
         weights -= rate * slope / np.sqrt(squares + 1e-8)
-        weights[:cues] = weights[:cues].clip(min=0)
+        weights[:cues], weights[cues] = weights[:cues].clip(min=0), min(weights[cues], 0)
     return weights
 
 
@@ -128,8 +137,8 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def _candidates(sample: DataFrame) -> np.ndarray:
-    """The sorted stems that lean most towards toxic texts."""
+def _candidates(sample: DataFrame) -> Cues:
+    """The stems that lean most towards toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +159,13 @@ def _candidates(sample: DataFrame) -> np.ndarray:
     lead = F.col("toxic") - MIN_TOXIC_SHARE * F.col("texts")
     strong = counts.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (lead >= 0))
     best = strong.orderBy(lead.desc(), "stem").limit(MAX_CANDIDATES)
-    return np.sort(best.toArrow()["stem"].to_numpy().view(np.uint64))
+    stems, toxic, texts = (column.to_numpy() for column in best.toArrow().columns)
+    (words,) = sample.where("NOT toxic").agg(F.sum(F.size(F.split("text", " ")))).first()
+    order = np.argsort(stems.view(np.uint64))
+    return Cues(stems.view(np.uint64)[order], (texts - toxic + 0.5)[order] / (words or np.inf))
 
 
-def _sample_features(sample: DataFrame, cues: np.ndarray) -> tuple[_Features, np.ndarray]:
+def _sample_features(sample: DataFrame, cues: Cues) -> tuple[_Features, np.ndarray]:
     """The features and labels of the training sample. Tasks read the texts."""
 
     def by_text(texts: pa.Array) -> pa.Array:
@@ -189,12 +201,15 @@ def fit_toxicity(
         sample = _training_texts(docs, labels, max_rows)
         sample = store(sample.select("toxic", restored.alias("text")))
         candidates = _candidates(sample)
-        weights = _fit_weights(*_sample_features(sample, candidates), len(candidates))
+        weights = _fit_weights(*_sample_features(sample, candidates), len(candidates.stems))
     useful = weights[:-2] > 0
-    return ToxicityModel(characters, candidates[useful], weights[np.append(useful, [True, True])])
+    cues = Cues(candidates.stems[useful], candidates.rates[useful])
+    return ToxicityModel(characters, cues, weights[np.append(useful, [True, True])])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``restored_text``, its ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on.
 
     Only ``text`` is read, and all of it. A null or empty text is scored as one without cues.
