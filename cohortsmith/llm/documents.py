@@ -82,7 +82,7 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """Each document's maximal ``spans``, from rows of ``start`` and ``end``, none inside another."""
+    """Each document's maximal ``spans``, from rows of ``start`` and ``end`` that never nest."""
 
     def merged(found: Column) -> Column:
         def apart(before: Column, after: Column) -> Column:
@@ -117,7 +117,7 @@ def bytes_outside(spans: Column) -> Column:
 
 
 def text_outside(spans: Column) -> Column:
-    """:func:`bytes_outside` as text. A character that loses any byte goes whole; null stays null."""
+    """:func:`bytes_outside` as text. A character that is cut goes whole; null stays null."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = _outside(texts, spans)

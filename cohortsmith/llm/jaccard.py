@@ -99,9 +99,9 @@ def _exhaustive_tiles(places: DataFrame) -> DataFrame:
     (loose, loose_side), (rest, rest_side) = _part("loose", SIDE_WEIGHT), _part("rest", SIDE_WEIGHT)
     side = F.when(F.col("settled"), loose + rest_side).otherwise(loose_side)
     facing = F.when(F.col("settled"), loose).otherwise(loose + rest)
-    sides = join_totals(places, weights.where("loose > 0"), "hood").select(
-        "node", "hood", side.alias("side"), F.explode(F.sequence(F.lit(0), facing - 1)).alias("other")
-    )
+    sides = join_totals(places, weights.where("loose > 0"), "hood")
+    others = F.explode(F.sequence(F.lit(0), facing - 1))
+    sides = sides.select("node", "hood", side.alias("side"), others.alias("other"))
     tile = {"left": F.least("side", "other"), "right": F.greatest("side", "other")}
     return sides.withColumns(tile).drop("other")
 
@@ -153,7 +153,7 @@ def _between_roots(edges: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _classes(docs: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
-    """Per ``digest``: ``n_shingles``, the least ``id`` of its class, and whether it ``leads`` it."""
+    """Per ``digest``: ``n_shingles``, its class's least ``id``, and whether it ``leads``."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     with working_tables(docs.sparkSession) as store:

@@ -70,13 +70,14 @@ def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
         codes, nodes = codes[shared], nodes[keys[shared] & LOW_HALF]
         starts = np.flatnonzero(first[shared])
         sizes = np.diff(starts, append=len(codes))
-        counts, leaders = np.repeat(sizes, sizes), np.repeat(np.minimum.reduceat(nodes, starts), sizes)
+        counts = np.repeat(sizes, sizes)
+        leaders = np.repeat(np.minimum.reduceat(nodes, starts), sizes)
         spread, (_, sampled, firsts) = codes >= _COMMON, common()
         counts[spread] = SAMPLE_ONE_IN * sampled[codes[spread] - _COMMON]
         leaders[spread] = firsts[codes[spread] - _COMMON]
         found = pa.table({"node": nodes, "band": np.frexp(counts)[1], "leader": leaders})
-        totals = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
-        return totals.rename_columns({"count_all": "n"})
+        groups = found.group_by(found.column_names, use_threads=False)
+        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
 
     blocks = texts.select("node", "text").mapInArrow(scatter, BLOCK_SCHEMA)
     return blocks.groupBy("bucket").applyInArrow(gather, "node long, band int, leader long, n long")
@@ -95,5 +96,6 @@ def neighbourhoods(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .agg(F.sum("n").alias("n"))
         .withColumn("rest", F.sum("n").over(from_here_on))
     )
-    early = shared.join(texts.select("node", "size"), "node").where(f"100 * rest >= {percent} * size")
+    sized = shared.join(texts.select("node", "size"), "node")
+    early = sized.where(f"100 * rest >= {percent} * size")
     return early.groupBy("node").agg(F.sort_array(F.collect_set("leader")).alias("hoods"))

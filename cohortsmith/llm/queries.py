@@ -115,7 +115,7 @@ def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = No
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of a ``held_out`` quarter."""
+    """Each document's toxicity, by a model that knows no label of the ``held_out`` quarter."""
     docs, held_out = _texts(spark, source), in_fold(2, 4)
     model = fit_toxicity(docs, load_table(spark, source, "labels").where(~held_out))
     scored = score_toxicity(docs, model)

@@ -87,7 +87,7 @@ def _blob() -> Column:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row per run and ``blob`` it scanned: the versions of the ``rules``, and their ``matches``.
+    """One row per run and ``blob`` it scanned: the ``rules`` by version, and their ``matches``.
 
     A run that did not finish is ignored, so its blobs are scanned again.
     """
@@ -163,7 +163,7 @@ def scan_secrets(
 
 
 def redact(scanned: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace the ``findings`` in each text by ``placeholder``, once where they touch or overlap."""
+    """Replace the ``findings`` in each text by ``placeholder``, once where they meet."""
 
     def hide(text: str, spans: list[dict]) -> str:
         pieces, done = [], 0

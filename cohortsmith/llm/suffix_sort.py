@@ -57,7 +57,8 @@ def multikey_quicksort(digits: np.ndarray) -> np.ndarray:
         done = (sizes <= 1) | (depths == depth_limit)
         placed = np.repeat(done, sizes)
         order[ranges(bases[done], sizes[done])] = rows.compress(placed)
-        rows, bases, sizes, depths = rows.compress(~placed), bases[~done], sizes[~done], depths[~done]
+        rows = rows.compress(~placed)
+        bases, sizes, depths = bases[~done], sizes[~done], depths[~done]
     return order
 
 
