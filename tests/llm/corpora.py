@@ -2,6 +2,10 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
 SCHEMA = "doc_id long, text string"
 
 # Names that the operators use for their own columns.
@@ -53,6 +57,27 @@ def frame(spark, rows, partitions=3):
     return spark.createDataFrame(rows, SCHEMA).coalesce(partitions)
 
 
+def write_corpus(folder, rows, labels=()):
+    """Write the tables ``documents`` and ``labels`` from pairs of an id and a text or label."""
+
+    def column(pairs, side, kind):
+        return pa.array([pair[side] for pair in pairs], kind)
+
+    texts, unknown = column(rows, 1, pa.string()), pa.nulls(len(rows), pa.string())
+    docs = {"doc_id": column(rows, 0, pa.int64()), "text": texts, "lang": unknown}
+    docs |= {"source": unknown, "n_chars": pc.utf8_length(texts).cast(pa.int64())}
+    marks = {"doc_id": column(labels, 0, pa.int64()), "toxic": column(labels, 1, pa.int32())}
+    pq.write_table(pa.table(docs), f"{folder}/documents.parquet")
+    pq.write_table(pa.table(marks), f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def read_corpus(source):
+    """The id and text of each stored document."""
+    table = pq.read_table(f"{source}/documents.parquet").to_pydict()
+    return list(zip(table["doc_id"], table["text"]))
+
+
 def with_clashes(docs):
     """Add a string column under each clashing name."""
     return docs.selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING), "1 AS `a.b`")

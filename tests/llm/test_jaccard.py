@@ -9,6 +9,7 @@ from cohortsmith.llm.components import connected_components
 from cohortsmith.llm.count_tree import CountTree
 from cohortsmith.llm.execution import working_tables
 from cohortsmith.llm.jaccard import drop_near_duplicates, similarity_classes
+from cohortsmith.llm.queries import near_duplicate_classes
 from cohortsmith.llm.words import shingle_sets
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     frame,
     in_any_order,
     prose,
+    read_corpus,
     with_clashes,
 )
 
@@ -92,6 +94,11 @@ def test_link_counts_match_all_pairs(spark, tiny_tiles):
     assert in_any_order(found) == in_any_order(classes_of_all_pairs(rows))
 
 
+def test_the_report_matches_all_pairs(spark, small):
+    expected = (row[:3] for row in classes_of_all_pairs(read_corpus(small)))
+    assert in_any_order(near_duplicate_classes(spark, small).collect()) == in_any_order(expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(3, SHARED), (2, f"{SHARED} more"), (2, f"{SHARED} more"), (None, SHARED)]
     alone = [(4, None), (5, ""), (5, ""), (None, "no name"), (6, prose(6, 50))]

@@ -1,5 +1,6 @@
 """Suffix-array dedup against a scan of every window."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,9 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortsmith.llm import suffix_dedup
+from cohortsmith.llm.queries import removed_repeats
 from cohortsmith.llm.suffix_dedup import remove_repeats
 from cohortsmith.llm.suffix_sort import multikey_quicksort
-from tests.llm.corpora import ODD_ROWS, assert_passed_through, edited, frame, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_passed_through,
+    edited,
+    frame,
+    prose,
+    read_corpus,
+    with_clashes,
+)
 
 
 def removed_by_scan(texts, length):
@@ -70,6 +80,16 @@ def test_repeats_are_found_across_bucket_boundaries(spark, monkeypatch, length):
     assert_matches_scan(remove_repeats(frame(spark, rows), length), length, len(rows))
 
 
+def test_the_report_matches_a_scan(spark, small):
+    ids, texts = zip(*((doc_id, text.encode()) for doc_id, text in sorted(read_corpus(small))))
+    expected = []
+    for doc_id, text, removed in zip(ids, texts, removed_by_scan(texts, 100)):
+        kept = hashlib.sha256(np.frombuffer(text, np.uint8)[~removed]).hexdigest()
+        runs = (np.diff(removed, prepend=False) & removed).sum()
+        expected.append((doc_id, len(text), removed.sum(), runs, kept))
+    assert sorted(removed_repeats(spark, small).collect()) == expected
+
+
 def test_a_character_that_loses_a_byte_leaves_the_text_whole(spark):
     rows = [(1, "0123456789é"), (2, "0123456789è!")]
     later = remove_repeats(frame(spark, rows), 10).where("doc_id = 2").first()
