@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.relational import feature_values, named
+from cohortsmith.operators.relational import as_finite, feature_values, named
 from cohortsmith.runtime import small_table
 
 CELLS_PER_LOG_UNIT = 512
@@ -25,6 +25,11 @@ CELLS_PER_ZOOM = 16_384
 MAX_CELLS_OPENED = 2_048
 
 
+def band_of(value: Column) -> Column:
+    """The number of a value's range on the logarithmic scale. It never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
+
+
 class Spread(NamedTuple):
     """The count and mean of some values, and their sum of squared deviations."""
 
@@ -54,9 +59,17 @@ class ValueCells(Mapping):
     """
 
     def __init__(self, frame: DataFrame, columns: Sequence[str]):
-        value = F.col("value")
-        band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
-        self._values = feature_values(frame, columns).withColumn("band", band)
+        self._condense(feature_values(frame, columns), columns)
+
+    @classmethod
+    def of_values(cls, values: DataFrame, features: Sequence[str]) -> ValueCells:
+        """The cells of columns that come as rows of ``(feature, value)``."""
+        cells = cls.__new__(cls)
+        cells._condense(as_finite(values, ["value"]).dropna(), features)
+        return cells
+
+    def _condense(self, values: DataFrame, columns: Sequence[str]) -> None:
+        self._values = values.withColumn("band", band_of(F.col("value")))
         found = self._summarise(self._values)
         self._cells = {name: self._in_order(found[found.feature == name]) for name in columns}
 

@@ -1,12 +1,13 @@
 """Multiclass adaptive boosting of one-split trees (SAMME; Zhu et al. 2009), which MLlib lacks.
 
-Each iteration is one scan that sums the rows' current weights by feature bin and class. A row's
-weight follows from the stumps so far, so nothing is rewritten between scans.
+Each iteration is one exact split search for all folds together. A row's weight follows from the
+stumps so far, so nothing is rewritten between iterations.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,9 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.cells import ValueCells
-from cohortsmith.operators.classification.base import MAX_BINS, Learner, Model, TrainingSet, shares
-from cohortsmith.operators.quantiles import even_steps, exact_quantiles
+from cohortsmith.operators.classification.base import Learner, Model, TrainingSet, shares
+from cohortsmith.operators.classification.splits import Split, best_splits, stack_examples
 
 _NEGLIGIBLE = 1e-12
 
@@ -33,61 +33,34 @@ class Stump(NamedTuple):
     vote: float = 1.0
 
 
-def _thresholds(training: TrainingSet) -> np.ndarray:
-    """Candidate thresholds, one row per feature: its values if they are few, else its quantiles."""
-    cells = ValueCells(training.points.frame, training.features)
-    quantiles = exact_quantiles(cells, even_steps(MAX_BINS - 1))
-    return np.array(
-        [
-            np.pad(cells[name].high, (0, MAX_BINS - len(cells[name])), mode="edge")
-            if len(cells[name]) <= MAX_BINS
-            else quantiles[name]
-            for name in training.features
-        ],
-        dtype=float,
+def _boosted(examples: DataFrame, stumps: dict[int, list[Stump]]) -> DataFrame:
+    """The rows of the fits in ``stumps``, each fit a ``node``, with their current ``weight``."""
+
+    def history(fit: int) -> str:
+        # A first stump that is always wrong divides by the known total, to keep weights in range.
+        own = stumps.get(fit, [])
+        growth = sum(math.log1p(each.error * math.expm1(each.vote)) for each in own)
+        steps = (
+            f"({each.feature} AS feature, {each.threshold!r}D AS threshold,"
+            f" {each.left} AS low, {each.right} AS high, {each.vote!r}D AS vote)"
+            for each in [Stump(0, 0.0, -1, -1, 0.0, 1.0, -float(growth)), *own]
+        )
+        return f"array({', '.join(steps)})"
+
+    steps = f"array({', '.join(map(history, range(max(stumps) + 1)))})[fit]"
+    guess = "if(`values`[stump.feature] <= stump.threshold, stump.low, stump.high)"
+    penalty = f"aggregate({steps}, 0D, (sum, stump) -> sum + if({guess} = class, 0, stump.vote))"
+    return examples.where(F.col("fit").isin(list(stumps))).selectExpr(
+        "fit AS node", "`values`", "class", "weight AS users", f"weight * exp({penalty}) AS weight"
     )
 
 
-def _weights_by_bin(
-    training: TrainingSet, thresholds: np.ndarray, stumps: list[Stump]
-) -> np.ndarray:
-    """The share of the boosted weight per feature, bin and class."""
-    classes = np.array(training.classes)
-    # Dividing by the known total keeps the weights in range however many stumps there are.
-    log_total = sum(math.log1p(stump.error * math.expm1(stump.vote)) for stump in stumps)
-
-    def statistics(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        truth = np.searchsorted(classes, values[:, -1])
-        penalty = np.full(len(values), -log_total, dtype=float)
-        for stump in stumps:
-            guess = np.where(values[:, stump.feature] <= stump.threshold, stump.left, stump.right)
-            penalty += stump.vote * (guess != truth)
-        boosted = weights * np.exp(penalty)
-        histograms = []
-        for edges, column in zip(thresholds, values.T):
-            slots = np.searchsorted(edges, column) * len(classes) + truth
-            histograms.append(np.bincount(slots, boosted, MAX_BINS * len(classes)))
-        return np.concatenate(histograms)
-
-    sums = training.points.sum(statistics).reshape(*thresholds.shape, len(classes))
-    return sums / sums[0].sum()
-
-
-def _best_stump(weights: np.ndarray, thresholds: np.ndarray) -> Stump:
-    """The split that lowers the Gini impurity most."""
-
-    def purity(sides: np.ndarray) -> np.ndarray:
-        return (sides * shares(sides)).sum(axis=-1)
-
-    left = weights.cumsum(axis=1)
-    whole = left[:, -1:]
-    right = whole - left
-    gains = purity(left) + purity(right) - purity(whole)
-    best = np.unravel_index(gains.round(12).argmax(), gains.shape)
-    gain = float(gains[best]) if gains[best] > _NEGLIGIBLE else 0.0
-    winners = (left[best].argmax(), right[best].argmax()) if gain else [whole[0].argmax()] * 2
-    error = 1 - left[best][winners[0]] - right[best][winners[1]]
-    return Stump(int(best[0]), float(thresholds[best]), *map(int, winners), gain, float(error))
+def _best_stump(splits: list[Split]) -> Stump:
+    """The split that lowers the Gini impurity most, or a vote for the heaviest class."""
+    feature, threshold, gain, left, right = max(splits, key=lambda split: split.gain)
+    winners = (left.argmax(), right.argmax()) if gain > 0 else [(left + right).argmax()] * 2
+    error = 1 - (left[winners[0]] + right[winners[1]]) / (left + right).sum()
+    return Stump(feature, threshold, *map(int, winners), max(gain, 0.0), float(error))
 
 
 @dataclass(frozen=True)
@@ -97,18 +70,27 @@ class AdaBoost(Learner):
     iterations: int = 50
     learning_rate: float = 1.0
 
-    def _fit(self, training: TrainingSet, seed: int) -> Model:
-        thresholds, classes = _thresholds(training), len(training.classes)
-        stumps: list[Stump] = []
-        for _ in range(self.iterations):
-            stump = _best_stump(_weights_by_bin(training, thresholds, stumps), thresholds)
-            if stump.error < _NEGLIGIBLE:
-                return AdaBoostModel(training, [*stumps, stump])
-            if stump.error > 1 - 1 / classes - _NEGLIGIBLE:
-                return AdaBoostModel(training, stumps or [stump])
+    def _extend(self, stumps: list[Stump], stump: Stump, classes: int) -> bool:
+        """Add ``stump`` if it is of use, and say whether boosting goes on."""
+        if _NEGLIGIBLE <= stump.error <= 1 - 1 / classes - _NEGLIGIBLE:
             odds = (1 - stump.error) / stump.error * (classes - 1)
             stumps.append(stump._replace(vote=self.learning_rate * math.log(odds)))
-        return AdaBoostModel(training, stumps)
+            return True
+        if stump.error < _NEGLIGIBLE or not stumps:
+            stumps.append(stump)
+        return False
+
+    def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
+        examples, classes = stack_examples(trainings), [len(each.classes) for each in trainings]
+        stumps: list[list[Stump]] = [[] for _ in trainings]
+        running = dict(enumerate(stumps))
+        for _ in range(self.iterations):
+            for fit, splits in best_splits(_boosted(examples, running), max(classes)).items():
+                if not self._extend(stumps[fit], _best_stump(splits), classes[fit]):
+                    del running[fit]
+            if not running:
+                break
+        return list(map(AdaBoostModel, trainings, stumps))
 
 
 class AdaBoostModel(Model):

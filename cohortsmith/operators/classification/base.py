@@ -17,7 +17,6 @@ from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.runtime import map_concurrently, small_table
 
 MAX_CLASSES = 100
-MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -35,12 +34,35 @@ class TrainingSet:
         cls, frame: DataFrame, features: Sequence[str], label: str, weight: str | None = None
     ) -> TrainingSet:
         """Labels are any integers, and ``weight`` is a column of row counts."""
-        points = WeightedPoints.of(frame, [*features, label], weight)
-        sizes = dict(points.frame.groupBy(label).agg(F.sum(WEIGHT)).take(MAX_CLASSES + 1))
-        if len(sizes) > MAX_CLASSES:
+        whole = frame.withColumn("_part", F.lit(0))
+        return cls.per_part(whole, features, label, "_part", 1, weight)[0]
+
+    @classmethod
+    def per_part(
+        cls,
+        frame: DataFrame,
+        features: Sequence[str],
+        label: str,
+        part: str,
+        parts: int,
+        weight: str | None = None,
+    ) -> list[TrainingSet]:
+        """One set for each number below ``parts`` in the column ``part``, all pinned together."""
+        columns = (*features, label)
+        points = WeightedPoints.of(frame, [part, *columns], weight).frame
+        sizes = points.groupBy(part, label).agg(F.count("*"), F.sum(WEIGHT))
+        sizes = sorted(sizes.limit(parts * MAX_CLASSES + 1).collect())
+        if len({row[label] for row in sizes}) > MAX_CLASSES:
             raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
-        classes = tuple(sorted(map(int, sizes)))
-        return cls(points, tuple(features), label, classes, sum(sizes.values()))
+
+        def of_part(number: int) -> TrainingSet:
+            own = [row[1:] for row in sizes if row[part] == number]
+            labels, distinct, rows = zip(*own) if own else [()] * 3
+            kept = points.where(F.col(part) == number).drop(part)
+            weighted = WeightedPoints(kept, columns, sum(distinct))
+            return cls(weighted, tuple(features), label, tuple(map(int, labels)), sum(rows))
+
+        return [of_part(number) for number in range(parts)]
 
     def class_index(self) -> Column:
         """The 0-based position of a row's label among the classes."""
@@ -118,21 +140,34 @@ class Learner(ABC):
 
     def fit(self, training: TrainingSet, seed: int = DEFAULT_SEED) -> Model:
         """Fit a model."""
-        return self._fit(training, seed) if len(training.classes) > 1 else ConstantModel(training)
+        return self.fit_each([training], seed)[0]
+
+    def fit_each(self, trainings: Sequence[TrainingSet], seed: int = DEFAULT_SEED) -> list[Model]:
+        """Fit a model to each of several sets with the same features, such as folds."""
+        mixed = [training for training in trainings if len(training.classes) > 1]
+        fitted = iter(self._fit_each(mixed, seed) if mixed else [])
+        return [next(fitted) if len(one.classes) > 1 else ConstantModel(one) for one in trainings]
 
     @abstractmethod
-    def _fit(self, training: TrainingSet, seed: int) -> Model:
-        """Fit a model to a training set with several classes."""
+    def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
+        """Fit a model to each of one or more training sets, all with several classes."""
+
+
+def fit_all_to_each(
+    trainings: Sequence[TrainingSet], learners: Mapping[str, Learner], seed: int = DEFAULT_SEED
+) -> dict[str, list[Model]]:
+    """Fit named learners side by side. Equal learners share their fits."""
+    distinct = list(dict.fromkeys(learners.values()))
+    spark = trainings[0].points.frame.sparkSession
+    models = map_concurrently(spark, lambda learner: learner.fit_each(trainings, seed), distinct)
+    return {name: models[distinct.index(learner)] for name, learner in learners.items()}
 
 
 def fit_all(
     training: TrainingSet, learners: Mapping[str, Learner], seed: int = DEFAULT_SEED
 ) -> dict[str, Model]:
-    """Fit named learners side by side. Equal learners share one fit."""
-    distinct = list(dict.fromkeys(learners.values()))
-    spark = training.points.frame.sparkSession
-    models = map_concurrently(spark, lambda learner: learner.fit(training, seed), distinct)
-    return {name: models[distinct.index(learner)] for name, learner in learners.items()}
+    """:func:`fit_all_to_each` for one training set."""
+    return {name: model for name, (model,) in fit_all_to_each([training], learners, seed).items()}
 
 
 def importance_tables(models: Mapping[str, Model]) -> DataFrame:

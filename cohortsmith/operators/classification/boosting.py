@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -11,69 +12,47 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.randomness import random_fraction
 from cohortsmith.operators.classification import mllib
-from cohortsmith.operators.classification.base import MAX_BINS, Learner, Model, TrainingSet
+from cohortsmith.operators.classification.base import Learner, Model, TrainingSet
 from cohortsmith.operators.points import WEIGHT
-from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.runtime import map_concurrently
 
-_HELD_OUT = "_held_out"
-
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Up to ``iterations`` trees per class.
-
-    With a ``validation_share``, that share of the rows is held out, and a class stops early once a
-    further tree lowers its loss on them by less than 1%.
-    """
+    """``iterations`` trees per class, each choosing among ``bins`` thresholds per feature."""
 
     iterations: int = 100
     depth: int = 6
     learning_rate: float = 0.3
-    validation_share: float = 0.0
+    bins: int = mllib.BINS
 
     def with_leaf_budget(self, leaves: int) -> BoostedTrees:
         """The same learner, no deeper than allows every tree to stay within ``leaves``."""
         return replace(self, depth=min(self.depth, leaves.bit_length() - 1))
 
-    def _hold_out(self, training: TrainingSet, seed: int) -> DataFrame:
-        """Divide each point's weight, so that a very common point is on both sides."""
-        points, weight = training.points, F.col(WEIGHT)
-        jitter = random_fraction(seed, "validation", *points.columns)
-        held = F.floor(weight * self.validation_share + jitter)
-        sides = {False: weight - held, True: held}
-        rows = stack_labelled(
-            {side: points.frame.withColumn(WEIGHT, part) for side, part in sides.items()}, _HELD_OUT
+    def _against_the_rest(
+        self, training: TrainingSet, label: int, seed: int
+    ) -> GBTClassificationModel:
+        estimator = GBTClassifier(
+            featuresCol=mllib.VECTOR,
+            labelCol=mllib.TARGET,
+            weightCol=WEIGHT,
+            maxIter=self.iterations,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            maxBins=self.bins,
+            seed=seed,
         )
-        return rows.where(weight > 0)
-
-    def _fit(self, training: TrainingSet, seed: int) -> Model:
-        rows, validation = training.points.frame, {}
-        if self.validation_share:
-            divided = self._hold_out(training, seed)
-            if divided.select(_HELD_OUT).distinct().count() == 2:
-                rows, validation = divided, {"validationIndicatorCol": _HELD_OUT}
-
-        def against_the_rest(label: int) -> GBTClassificationModel:
-            estimator = GBTClassifier(
-                featuresCol=mllib.VECTOR,
-                labelCol=mllib.TARGET,
-                weightCol=WEIGHT,
-                maxIter=self.iterations,
-                maxDepth=self.depth,
-                stepSize=self.learning_rate,
-                maxBins=MAX_BINS,
-                seed=seed,
-                **validation,
-            )
-            is_class = mllib.target(F.col(training.label) == label, 2)
-            examples = rows.select("*", mllib.feature_vector(training.features), is_class)
-            return estimator.fit(examples)
-
-        spark = rows.sparkSession
-        return BoostedModel(training, map_concurrently(spark, against_the_rest, training.classes))
+        vector = mllib.feature_vector(training.features)
+        is_class = mllib.target(F.col(training.label) == label, 2)
+        return estimator.fit(training.points.frame.select(vector, is_class, WEIGHT))
+
+    def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
+        spark = trainings[0].points.frame.sparkSession
+        tasks = [(training, label, seed) for training in trainings for label in training.classes]
+        fitted = iter(map_concurrently(spark, lambda task: self._against_the_rest(*task), tasks))
+        return [BoostedModel(each, [next(fitted) for _ in each.classes]) for each in trainings]
 
 
 class BoostedModel(Model):

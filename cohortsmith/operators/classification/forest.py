@@ -1,40 +1,126 @@
-"""Gini decision trees and random forests, grown by MLlib."""
+"""Gini decision trees and random forests.
+
+Shallow trees, whose importances become segmentation weights, try every distinct value and keep
+every split. All their trees and folds grow together, with one aggregation per level. Deep trees are
+left to MLlib, which tries ``bins`` thresholds per feature and merges leaves that predict alike.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import total
+from cohortsmith.functions.randomness import random_bits
 from cohortsmith.operators.classification import mllib
-from cohortsmith.operators.classification.base import MAX_BINS, Learner, Model, TrainingSet, shares
+from cohortsmith.operators.classification.base import Learner, Model, TrainingSet, shares
+from cohortsmith.operators.classification.splits import Split, best_splits, stack_examples
 from cohortsmith.operators.points import WEIGHT
 from cohortsmith.operators.relational import expand_counts
+from cohortsmith.runtime import map_concurrently, pin
 
 MAX_DEPTH = 30
-# A power of two, so that bundle weights add up without rounding.
-BUNDLES_PER_POINT = 128
+MAX_SHALLOW_DEPTH = 4
+
+# The chances that a bootstrap sample holds a given row 0, 1, 2, ... times.
+_DRAW_CHANCES = [1 / math.e / math.factorial(times) for times in range(16)]
+
+
+@dataclass
+class Node:
+    """A node's class weights and, unless it is a leaf, its split with the total impurity gain."""
+
+    stats: np.ndarray
+    feature: int = 0
+    threshold: float = math.inf
+    gain: float = 0.0
+    children: Sequence[Node] = ()
+
+    def walk(self) -> Iterator[Node]:
+        """This node and all below it, left before right."""
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
+    def leaves(self) -> list[Node]:
+        """The leaves from left to right."""
+        return [node for node in self.walk() if not node.children]
+
+
+def _descend(rows: DataFrame, level: Sequence[Node]) -> DataFrame:
+    """Move each row from its ``node`` of ``level`` to that of the next; rows at leaves drop out."""
+
+    def of_node(values: Sequence) -> Column:
+        return F.lit(np.array(values))[F.col("node").cast("int")]
+
+    firsts = np.cumsum([0, *(len(node.children) for node in level)])
+    value = F.col("values")[of_node([node.feature for node in level]).cast("int")]
+    goes_right = (value > of_node([node.threshold for node in level])).cast("int")
+    inner = rows.where(of_node(np.diff(firsts)) > 0)
+    return inner.withColumn("node", of_node(firsts) + goes_right)
 
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
-    """One tree. A node needs ``min_split`` rows to split, and each side keeps ``min_leaf``."""
+    """One tree. A node needs ``min_split`` rows to split, and each side keeps ``min_leaf``.
+
+    ``bins`` matters only if ``depth`` is above ``MAX_SHALLOW_DEPTH``.
+    """
 
     depth: int = MAX_DEPTH
     min_split: int = 2
     min_leaf: int = 1
+    bins: int = mllib.BINS
+
+    def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
+        if self.depth <= MAX_SHALLOW_DEPTH:
+            return self._grow_shallow(trainings, seed)
+        spark = trainings[0].points.frame.sparkSession
+        return map_concurrently(spark, lambda training: self._grow_deep(training, seed), trainings)
+
+    def _samples(self, examples: DataFrame, seed: int) -> tuple[DataFrame, int]:
+        """The rows of each tree, whose number is ``node``, and how many trees each fit has."""
+        return examples.withColumns({"node": F.col("fit"), "users": F.col("weight")}), 1
+
+    def _candidates(self, splits: list[Split], random: np.random.Generator) -> list[Split]:
+        return splits
 
-    def _fit(self, training: TrainingSet, seed: int) -> Model:
+    def _grow_shallow(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
+        rows, trees = self._samples(stack_examples(trainings), seed)
+        classes = max(len(training.classes) for training in trainings)
+        random = np.random.default_rng(seed)
+        level = roots = [Node(np.ones(classes)) for _ in range(trees * len(trainings))]
+        for depth in range(max(self.depth, 1)):
+            for place, splits in best_splits(rows, classes, self.min_leaf, self.min_split).items():
+                node = level[place]
+                node.stats = splits[0].left + splits[0].right
+                best = max(self._candidates(splits, random), key=lambda split: split.gain)
+                if best.gain > 0 and depth < self.depth:
+                    node.feature, node.threshold = best.feature, best.threshold
+                    node.gain = best.gain * node.stats.sum()
+                    node.children = Node(best.left), Node(best.right)
+            rows, level = _descend(rows, level), [each for node in level for each in node.children]
+            if not level:
+                break
+        return [
+            TreesModel(training, roots[fit * trees : (fit + 1) * trees])
+            for fit, training in enumerate(trainings)
+        ]
+
+    def _grow_deep(self, training: TrainingSet, seed: int) -> Model:
         # Each point stands for several rows, so the least leaf is stated as a share of the weight.
         leaf_share = (self.min_leaf - 0.5) / training.size
         limits = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
-        return self._grow(
+        return self._run_mllib(
             training,
             training.points.frame,
             numTrees=1,
@@ -44,46 +130,65 @@ class DecisionTree(Learner):
             **limits,
         )
 
-    def _grow(self, training: TrainingSet, rows: DataFrame, **settings: object) -> Model:
+    def _run_mllib(self, training: TrainingSet, rows: DataFrame, **settings: object) -> Model:
         estimator = RandomForestClassifier(
             featuresCol=mllib.VECTOR,
             labelCol=mllib.TARGET,
             weightCol=WEIGHT,
             maxDepth=self.depth,
-            maxBins=MAX_BINS,
+            maxBins=self.bins,
         )
         examples = rows.select(
             mllib.feature_vector(training.features),
             mllib.target(training.class_index(), len(training.classes)),
             WEIGHT,
         )
-        fitted = estimator.setParams(**settings).fit(examples)
-        binding_min_split = self.min_split if self.min_split > 2 * self.min_leaf else 0
-        return ForestModel(training, fitted, binding_min_split)
+        model = DeepForestModel(training, estimator.setParams(**settings).fit(examples))
+        if self.min_split > 2 * self.min_leaf:
+            return TreesModel(training, model.cut_back(self.min_split))
+        return model
 
 
 @dataclass(frozen=True)
 class RandomForest(DecisionTree):
     """Trees on bootstrap samples, each split choosing among the root of the number of features.
 
-    The bootstrap draws single rows, since drawing whole points would take or drop all equal rows
-    together. Only a point with more than ``BUNDLES_PER_POINT`` rows is drawn in that many equal
-    bundles, which keeps its full weight and stops the work from growing with the crowd.
+    Every row is drawn on its own, however many equal rows there are.
     """
 
     trees: int = 100
 
-    def _fit(self, training: TrainingSet, seed: int) -> Model:
-        most = max(BUNDLES_PER_POINT, 2 * self.min_leaf)
-        bundles = F.least(F.col(WEIGHT), F.lit(most))
-        divided = training.points.frame.withColumns(
-            {"_bundles": bundles, WEIGHT: F.col(WEIGHT) / bundles}
-        )
-        expected_rows = min(training.size, most * training.points.size)
-        rows = expand_counts(divided, "_bundles", "_bundle", expected_rows)
-        return self._grow(
+    def _samples(self, examples: DataFrame, seed: int) -> tuple[DataFrame, int]:
+        trees = self.trees
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                random = np.random.default_rng(batch["seed"][0].as_py() % 2**64)
+                for tree in range(trees):
+                    users_by_times = random.multinomial(batch["weight"].to_numpy(), _DRAW_CHANCES)
+                    sample = {
+                        "node": batch["fit"].to_numpy() * trees + tree,
+                        "values": batch["values"],
+                        "class": batch["class"],
+                        "weight": users_by_times @ np.arange(len(_DRAW_CHANCES)),
+                        "users": users_by_times[:, 1:].sum(axis=1),
+                    }
+                    yield pa.record_batch(sample).filter(sample["users"] > 0)
+
+        seeded = examples.withColumn("seed", random_bits(seed, "bootstrap", *examples.columns))
+        schema = "node int, values array<double>, class long, weight long, users long"
+        return pin(seeded.mapInArrow(draw, schema)), trees
+
+    def _candidates(self, splits: list[Split], random: np.random.Generator) -> list[Split]:
+        """A random few of the features, those that cannot split at all coming last."""
+        shuffled = [splits[feature] for feature in random.permutation(len(splits))]
+        return sorted(shuffled, key=lambda split: split.gain < 0)[: math.ceil(len(splits) ** 0.5)]
+
+    def _grow_deep(self, training: TrainingSet, seed: int) -> Model:
+        rows = expand_counts(training.points.frame, WEIGHT, "_copy", training.size)
+        return self._run_mllib(
             training,
-            rows,
+            rows.withColumn(WEIGHT, F.lit(1)),
             numTrees=self.trees,
             featureSubsetStrategy="sqrt",
             minInstancesPerNode=self.min_leaf,
@@ -92,70 +197,89 @@ class RandomForest(DecisionTree):
 
 
 class ForestModel(Model):
-    """One or more trees. A class's score is its mean share in the leaves that a row reaches.
+    """One or more trees. A class's score is its mean share in the leaves that a row reaches."""
 
-    MLlib has no least size for a split. Since a greedy tree does not depend on what lies below a
-    node, the rule is met afterwards, by treating nodes under ``min_split`` as leaves.
-    """
+    _splits: tuple[np.ndarray, np.ndarray]
 
-    def __init__(
-        self, training: TrainingSet, fitted: RandomForestClassificationModel, min_split: int
-    ):
-        super().__init__(training)
-        self._fitted = fitted.setPredictionCol("").setRawPredictionCol("")
-        self._fitted.setProbabilityCol("_shares")
-        self._min_split = min_split
+    def gains(self) -> np.ndarray:
+        return self._splits[0].sum(axis=0)
 
-    @cached_property
-    def _nodes(self) -> DataFrame:
-        return mllib.tree_nodes(self.spark, self._fitted)
+    def importances(self) -> np.ndarray:
+        """Every tree that splits has the same say."""
+        return shares(shares(self._splits[0]).sum(axis=0))
 
-    @cached_property
-    def _splits(self) -> tuple[np.ndarray, np.ndarray]:
-        splits = self._nodes.where((F.col("left") >= 0) & (F.col("weight") >= self._min_split))
-        return mllib.split_summary(splits, self._fitted.getNumTrees, len(self.features))
+    def most_leaves(self) -> int:
+        return int(self._splits[1].max())
 
-    @cached_property
-    def _pruned_trees(self) -> list[tuple[Column, np.ndarray]]:
-        """Per tree, an expression for the leaf that a row reaches, and the leaves' class shares."""
-        nodes = {(node.tree, node.id): node for node in self._nodes.collect()}
-
-        def route(tree: int, node_id: int, leaves: list) -> str:
-            node = nodes[tree, node_id]
-            if node.left < 0 or node.weight < self._min_split:
-                leaves.append(node.stats)
-                return str(len(leaves) - 1)
+
+class TreesModel(ForestModel):
+    """Trees small enough to be written as expressions."""
+
+    def __init__(self, training: TrainingSet, trees: Sequence[Node]):
+        super().__init__(training)
+        self.trees = trees
+        gains = np.zeros((len(trees), len(self.features)))
+        for own, tree in zip(gains, trees):
+            for node in tree.walk():
+                own[node.feature] += node.gain
+        self._splits = gains, np.array([len(tree.leaves()) for tree in trees])
+
+    def leaf(self, tree: int = 0) -> Column:
+        """The number of the leaf that a row reaches in a tree, counted from the left."""
+
+        def route(node: Node, first: int) -> str:
+            if not node.children:
+                return str(first)
+            left, right = node.children
             goes_left = f"`{self.features[node.feature]}` <= {node.threshold!r}D"
-            left, right = route(tree, node.left, leaves), route(tree, node.right, leaves)
-            return f"if({goes_left}, {left}, {right})"
+            later = first + len(left.leaves())
+            return f"if({goes_left}, {route(left, first)}, {route(right, later)})"
 
-        trees = []
-        for tree in range(self._fitted.getNumTrees):
-            leaves = []
-            trees.append((F.expr(route(tree, 0, leaves)), shares(np.array(leaves))))
-        return trees
+        return F.expr(route(self.trees[tree], 0))
 
     def score(self, frame: DataFrame) -> DataFrame:
-        if not self._min_split:
-            scored = self._fitted.transform(frame.select("*", mllib.feature_vector(self.features)))
-            return scored.select(*frame.columns, vector_to_array("_shares").alias("class_scores"))
-        trees = self._pruned_trees
+        classes = len(self.classes)
+        leaves = [
+            (self.leaf(number), shares(np.array([leaf.stats[:classes] for leaf in tree.leaves()])))
+            for number, tree in enumerate(self.trees)
+        ]
         scores = (
-            total(F.lit(leaves[:, index].copy())[leaf] for leaf, leaves in trees) / len(trees)
-            for index in range(len(self.classes))
+            total(F.lit(found[:, index].copy())[leaf] for leaf, found in leaves) / len(leaves)
+            for index in range(classes)
         )
         return frame.withColumn("class_scores", F.array(*scores))
 
-    def leaf(self) -> Column:
-        """The number of the first tree's leaf that a row reaches, counted from the left."""
-        return self._pruned_trees[0][0]
 
-    def gains(self) -> np.ndarray:
-        return self._splits[0].sum(axis=0)
+class DeepForestModel(ForestModel):
+    """Trees that MLlib holds and evaluates."""
 
-    def importances(self) -> np.ndarray:
-        """Every tree that splits has the same say."""
-        return shares(shares(self._splits[0]).sum(axis=0))
+    def __init__(self, training: TrainingSet, fitted: RandomForestClassificationModel):
+        super().__init__(training)
+        self._fitted = fitted.setPredictionCol("").setRawPredictionCol("")
+        self._fitted.setProbabilityCol("_shares")
 
-    def most_leaves(self) -> int:
-        return int(self._splits[1].max())
+    @cached_property
+    def _splits(self) -> tuple[np.ndarray, np.ndarray]:
+        splits = mllib.tree_nodes(self.spark, self._fitted).where(F.col("left") >= 0)
+        return mllib.split_summary(splits, self._fitted.getNumTrees, len(self.features))
+
+    def cut_back(self, min_split: int) -> list[Node]:
+        """The trees with nodes under ``min_split`` made leaves, a limit that MLlib lacks.
+
+        A greedy tree does not depend on what lies below a node, so it can be met afterwards.
+        """
+        saved = mllib.tree_nodes(self.spark, self._fitted).collect()
+        rows = {(row.tree, row.id): row for row in saved}
+
+        def build(tree: int, number: int) -> Node:
+            row = rows[tree, number]
+            if row.left < 0 or row.weight < min_split:
+                return Node(np.array(row.stats))
+            children = build(tree, row.left), build(tree, row.right)
+            return Node(np.array(row.stats), row.feature, row.threshold, row.gain, children)
+
+        return [build(tree, 0) for tree in range(self._fitted.getNumTrees)]
+
+    def score(self, frame: DataFrame) -> DataFrame:
+        scored = self._fitted.transform(frame.select("*", mllib.feature_vector(self.features)))
+        return scored.select(*frame.columns, vector_to_array("_shares").alias("class_scores"))

@@ -16,6 +16,9 @@ from cohortsmith.sources import storage
 VECTOR = "_vector"
 TARGET = "_target"
 
+# How many thresholds MLlib tries per feature, unless a learner says otherwise.
+BINS = 256
+
 # The fields of MLlib's saved-model format that are read here.
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, impurityStats: array<double>, gain: double, "

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
-from cohortsmith.operators.classification.base import Learner, Model, TrainingSet, fit_all
+from cohortsmith.operators.classification.base import Learner, TrainingSet, fit_all_to_each
 from cohortsmith.operators.classification.metrics import confusion_counts, weighted_measures
 from cohortsmith.operators.classification.oversampling import oversample
 from cohortsmith.operators.points import WEIGHT, collapse
@@ -56,25 +56,22 @@ class CrossValidation:
         if oversample_key:
             rows = _for_other_folds(frame, folds)
             balanced = oversample(rows, oversample_key, features, label, by=["fold"], seed=seed)
-            training = pin(collapse(balanced, columns))
-
-        def fit_fold(fold: int) -> tuple[int, dict[str, Model]]:
-            own_rows = training.where(F.col("fold") == fold)
-            examples = TrainingSet.of(own_rows, features, label, WEIGHT)
-            return examples.size, fit_all(examples, learners, seed)
+            training = collapse(balanced, columns)
+        trainings = TrainingSet.per_part(training, features, label, "fold", folds, WEIGHT)
+        self.training_sizes = tuple(each.size for each in trainings)
+        self._models = fit_all_to_each(trainings, learners, seed)
 
         def count_outcomes(name: str) -> DataFrame:
             return pin(confusion_counts(self.predict(points, name), label, ["fold"], WEIGHT))
 
-        self.training_sizes, self._models = zip(*map_concurrently(spark, fit_fold, range(folds)))
         outcomes = map_concurrently(spark, count_outcomes, learners)
         self.confusion = stack_labelled(dict(zip(learners, outcomes)), "model")
 
     def predict(self, frame: DataFrame, model: str) -> DataFrame:
         """Add each row's ``predicted`` class, from the model that did not see the row's fold."""
         return stack(
-            models[model].predict(frame.where(F.col("fold") == fold))
-            for fold, models in enumerate(self._models)
+            fitted.predict(frame.where(F.col("fold") == fold))
+            for fold, fitted in enumerate(self._models[model])
         )
 
     def fold_scores(self, measure: str) -> DataFrame:

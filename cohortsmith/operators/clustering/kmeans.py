@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import index_of_max, ratio_or_zero, total
 from cohortsmith.functions.randomness import DEFAULT_SEED, random_fraction
-from cohortsmith.operators.points import WEIGHT, WeightedPoints, squared_distances
+from cohortsmith.operators.points import WEIGHT, ConvergenceError, WeightedPoints, squared_distances
 from cohortsmith.runtime import small_table
 
 STARTS = 10
@@ -107,10 +107,10 @@ class _Coreset:
 
     def __init__(self, points: WeightedPoints, seed: int):
         frame, weight = points.frame, F.col(WEIGHT)
-        sums = (F.sum(weight * F.col(name)) / F.sum(weight) for name in points.columns)
-        total_weight, *mean = frame.agg(F.sum(weight), *sums).first()
-        cost = weight * _squared_gap(points.columns, mean)
-        (total_cost,) = frame.agg(F.sum(cost)).first()
+        sums = points.sum(lambda block, weights: np.append(weights @ block, weights.sum()))
+        mean, total_weight = sums[:-1] / sums[-1], float(sums[-1])
+        spread = points.sum(lambda block, weights: weights @ np.square(block - mean))
+        cost, total_cost = weight * _squared_gap(points.columns, mean), float(spread.sum())
         # A third of the sample each goes to heavy points, to remote points, and to all alike.
         share = weight / total_weight + ratio_or_zero(cost, F.lit(total_cost)) + 1 / points.size
         chance = F.least(share * (CORESET_SIZE / 3), F.lit(1.0))
@@ -168,13 +168,13 @@ def _settle(
 ) -> dict[int, Clustering]:
     """Lloyd's iterations over all points, until the next one would hardly relabel any."""
     running, settled = _scan(points, starts, before={}), {}
-    for iteration in range(1, MAX_ITERATIONS + 1):
+    for _ in range(MAX_ITERATIONS):
         means = {k: coreset.complete(tally.means, k) for k, tally in running.items()}
         before = {k: tally.centres for k, tally in running.items()}
         for k, following in _scan(points, means, before).items():
             current = running.pop(k)
             is_calm = following.moved <= SETTLED_SHARE * current.weights.sum()
-            if (is_calm and current.weights.all()) or iteration == MAX_ITERATIONS:
+            if is_calm and current.weights.all():
                 # If nothing moved, the means give the tested labels too, and at a lower cost.
                 final = current if following.moved else following
                 ordered = final.centres[ascending_order(means[k])]
@@ -182,8 +182,8 @@ def _settle(
             else:
                 running[k] = following
         if not running:
-            break
-    return settled
+            return settled
+    raise ConvergenceError(f"k-means has not settled after {MAX_ITERATIONS} iterations")
 
 
 def fit_kmeans(
@@ -199,12 +199,13 @@ def fit_kmeans(
     if not points.size:
         no_centres = np.empty((0, len(points.columns)))
         return dict.fromkeys(ks, Clustering(points.columns, no_centres, 0.0))
-    coreset = _Coreset(points, seed)
-    seeds = {k: coreset.best_start(k, starts) for k in ks if k < points.size}
-    fits = _settle(points, coreset, seeds) if seeds else {}
-    for fewer, k in pairwise(seeds):
-        if fits[k].wcss > fits[fewer].wcss:
-            fits |= _settle(points, coreset, {k: coreset.complete(fits[fewer].centres, k)})
+    with points.cached():
+        coreset = _Coreset(points, seed)
+        seeds = {k: coreset.best_start(k, starts) for k in ks if k < points.size}
+        fits = _settle(points, coreset, seeds) if seeds else {}
+        for fewer, k in pairwise(seeds):
+            if fits[k].wcss > fits[fewer].wcss:
+                fits |= _settle(points, coreset, {k: coreset.complete(fits[fewer].centres, k)})
     perfect = Clustering(points.columns, coreset.points[ascending_order(coreset.points)], 0.0)
     return {k: fits.get(k, perfect) for k in ks}
 
@@ -221,6 +222,11 @@ def kmeans_labels(
     return frame.withColumns({name: fits[k].label() for name, k in labels.items()})
 
 
+def elbow(costs: Sequence[float]) -> int:
+    """The least k, from 1, whose cost lies farthest below the line from the first to the last."""
+    return 1 + int(np.argmax(np.linspace(costs[0], costs[-1], len(costs)) - costs))
+
+
 def elbow_curve(
     frame: DataFrame, columns: Sequence[str], ks: Iterable[int], seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -7,7 +7,6 @@ sums the components' moments, and a small constant is added to every variance.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.numeric import index_of_max, total
 from cohortsmith.functions.randomness import DEFAULT_SEED
 from cohortsmith.operators.clustering.kmeans import ascending_order, fit_kmeans
-from cohortsmith.operators.points import WeightedPoints, squared_distances
-
-log = logging.getLogger(__name__)
+from cohortsmith.operators.points import ConvergenceError, WeightedPoints, squared_distances
 
 VARIANCE_FLOOR = 1e-6
 TOLERANCE = 1e-3
@@ -122,16 +119,15 @@ def fit_mixture(points: WeightedPoints, k: int, seed: int = DEFAULT_SEED) -> Mix
     """Start from k-means, and stop at a mixture that two more iterations hardly improve."""
     if not points.size:
         return Mixture(points.columns, k, [])
-    fits = [_from_clusters(points, fit_kmeans(points, [k], seed)[k].centres)]
-    likelihoods = []
-    for _ in range(MAX_ITERATIONS):
-        likelihood, improved = _improve(points, fits[-1])
-        likelihoods.append(likelihood)
-        fits.append(improved)
-        if len(likelihoods) >= 3 and np.abs(np.diff(likelihoods[-3:])).max() < TOLERANCE:
-            break
-    else:
-        log.warning("The mixture has not converged after %d iterations", MAX_ITERATIONS)
+    with points.cached():
+        fits = [_from_clusters(points, fit_kmeans(points, [k], seed)[k].centres)]
+        likelihoods = []
+        while len(likelihoods) < 3 or not np.abs(np.diff(likelihoods[-3:])).max() < TOLERANCE:
+            if len(likelihoods) == MAX_ITERATIONS:
+                raise ConvergenceError(f"The mixture has not settled after {MAX_ITERATIONS} steps")
+            likelihood, improved = _improve(points, fits[-1])
+            likelihoods.append(likelihood)
+            fits.append(improved)
     # The last three likelihoods belong to fits[-4:-1]; the first of them is the one that is proven.
     settled, from_memberships = fits[-4:-2]
     order = ascending_order(np.array([component.mean for component in from_memberships]))

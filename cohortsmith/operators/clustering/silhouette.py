@@ -21,7 +21,6 @@ from cohortsmith.operators.points import WEIGHT, collapse, squared_distances
 from cohortsmith.runtime import pin
 
 BLOCK_POINTS = 4096
-_TILES_PER_TASK = 4
 _ROWS_IN_CACHE = 16
 _SUMS_SCHEMA = "_point bigint, _own boolean, _cluster bigint, _distance double, _others bigint"
 
@@ -80,7 +79,7 @@ def point_silhouettes(
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumn("_left", F.least("_block", "_partner"))
         .withColumn("_right", F.greatest("_block", "_partner"))
-        .repartition(max(1, tiles // _TILES_PER_TASK), *tile)
+        .repartition(max(1, tiles), *tile)
         .groupBy(*tile)
         .applyInPandas(lambda rows: _distance_sums(rows, columns, label), _SUMS_SCHEMA)
     )

@@ -7,6 +7,7 @@ enormously, and it means that a value shared by a third of all users is just one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -26,6 +27,10 @@ cloudpickle.register_pickle_by_value(cohortsmith)
 WEIGHT = "weight"
 
 
+class ConvergenceError(ArithmeticError):
+    """An iterative fit ran out of iterations."""
+
+
 def collapse(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """The distinct combinations of ``columns``, with their row count or summed ``weight``."""
     return frame.groupBy(*columns).agg((F.sum(weight) if weight else F.count("*")).alias(WEIGHT))
@@ -54,10 +59,13 @@ class WeightedPoints:
     ) -> WeightedPoints:
         """The layout depends only on the points, which makes seeded fits on them repeatable."""
         complete = as_finite(frame, columns).dropna(subset=list(columns))
-        points = pin(collapse(complete, columns, weight))
-        size = points.count()
-        arranged = points.repartition(tasks_for(size), *columns).sortWithinPartitions(*columns)
-        return cls(pin(arranged), tuple(columns), size)
+        points = collapse(complete, columns, weight).persist()
+        try:
+            size = points.count()
+            arranged = points.repartition(tasks_for(size), *columns).sortWithinPartitions(*columns)
+            return cls(pin(arranged), tuple(columns), size)
+        finally:
+            points.unpersist()
 
     @cached_property
     def _blocks(self) -> DataFrame:
@@ -68,7 +76,19 @@ class WeightedPoints:
                 matrix = np.array([column.to_numpy() for column in batch.columns], dtype=float)
                 yield pa.record_batch({"block": [matrix.tobytes()]})
 
-        return pin(self.frame.mapInArrow(pack, "block binary"))
+        return self.frame.mapInArrow(pack, "block binary")
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the blocks on the executors during a fit. Lost ones are packed again."""
+        if self._blocks.is_cached:
+            yield
+            return
+        self._blocks.persist()
+        try:
+            yield
+        finally:
+            self._blocks.unpersist()
 
     def sum(self, statistics: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """Add up ``statistics(coordinates, weights)``, a flat array, over all blocks of points."""
@@ -78,11 +98,10 @@ class WeightedPoints:
             matrix = np.frombuffer(block.as_buffer()).reshape(width + 1, -1)
             return statistics(matrix[:width].T, matrix[width])
 
-        def batch_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                totals = sum(map(block_statistics, batch["block"]))
-                yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+        def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = sum(block_statistics(block) for batch in batches for block in batch["block"])
+            if np.ndim(totals):
+                yield pa.record_batch({"totals": [totals.astype(float).tobytes()]})
 
-        partial = self._blocks.mapInArrow(batch_totals, "slot bigint, total double")
-        totals = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-        return totals.sort_by("slot")["total"].to_numpy()
+        per_task = self._blocks.mapInArrow(task_totals, "totals binary").collect()
+        return sum(np.frombuffer(totals) for (totals,) in per_task)

@@ -32,7 +32,7 @@ SHALLOW = _family(
     BoostedTrees(iterations=10, depth=2, learning_rate=0.1),
 )
 
-# Ample for three features, and cheap enough to fit once per fold.
+# For a quick look: a comparison at this size takes a small fraction of the time of a full one.
 MEDIUM = _family(
     DecisionTree(depth=6, min_leaf=5),
     RandomForest(trees=20, depth=8, min_leaf=2),
@@ -40,7 +40,7 @@ MEDIUM = _family(
     BoostedTrees(iterations=5, depth=5),
 )
 
-# The customary sizes: trees grown to purity, 100 of them in a forest, up to 100 boosting steps.
-FULL = _family(DecisionTree(), RandomForest(), AdaBoost(), BoostedTrees(validation_share=0.1))
+# The customary sizes: trees grown to purity, 100 of them in a forest, 100 boosting steps.
+FULL = _family(DecisionTree(), RandomForest(), AdaBoost(), BoostedTrees())
 
 PRESETS = {"shallow": SHALLOW, "medium": MEDIUM, "full": FULL}

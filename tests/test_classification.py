@@ -88,6 +88,40 @@ def test_a_crowded_point_keeps_its_full_weight_in_a_forest(spark):
     assert forest.predict(frame).first().class_scores == pytest.approx([0.9, 0.1], abs=0.01)
 
 
+@pytest.mark.parametrize("depth", [2, 30])
+def test_a_crowded_point_varies_between_trees_as_in_a_true_bootstrap(spark, depth):
+    frame = table(spark, x=[0, 0], label=[0, 1], rows=[45_000, 5_000])
+    training = TrainingSet.of(frame, ["x"], "label", "rows")
+    forest = RandomForest(trees=60, depth=depth, min_split=30).fit(training)
+    spread = np.std([tree.stats[1] / tree.stats.sum() for tree in forest.trees])
+    assert spread == pytest.approx(np.sqrt(0.1 * 0.9 / 50_000), rel=0.3)
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "random_forest", "adaboost"])
+def test_a_split_counts_although_both_sides_predict_alike(spark, name):
+    signal, label, rows = [50, 50, 0, 0], [1, 0, 1, 0], [210, 390, 48, 2352]
+    frame = table(spark, noise=[0] * 4, signal=signal, flat=[0] * 4, label=label, rows=rows)
+    model = SHALLOW[name].fit(TrainingSet.of(frame, FEATURES, "label", "rows"))
+    assert model.ranked_features() == {"signal": pytest.approx(1), "flat": 0, "noise": 0}
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "adaboost"])
+def test_every_distinct_value_is_tried_as_a_threshold(spark, name):
+    frame = spark.range(10_000).selectExpr("id AS x", "int(id >= 9990) AS label")
+    model = SHALLOW[name].fit(TrainingSet.of(frame, ["x"], "label"))
+    assert model.predict(frame).where("predicted != label").count() == 0
+    assert name != "adaboost" or len(model.stumps) == 1
+
+
+def test_folds_fitted_together_equal_folds_fitted_alone(planted):
+    parts = planted.selectExpr("*", "id % 2 AS part").where("part = 0 OR label != 4")
+    trainings = TrainingSet.per_part(parts, FEATURES, "label", "part", 3)
+    assert [each.classes for each in trainings] == [(-1, 4, 9), (-1, 9), ()]
+    for learner in (SHALLOW["decision_tree"], AdaBoost(iterations=2)):
+        for training, together in zip(trainings, learner.fit_each(trainings)):
+            np.testing.assert_allclose(together.gains(), learner.fit(training).gains())
+
+
 def test_a_leaf_budget_limits_every_tree(planted):
     learner = BoostedTrees(iterations=2).with_leaf_budget(7)
     assert 2 <= learner.fit(TrainingSet.of(planted, FEATURES, "label")).most_leaves() <= 7

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators import cells
 from cohortsmith.operators.cells import ValueCells
+from cohortsmith.operators.clustering import kmeans, mixture
 from cohortsmith.operators.clustering.breaks import natural_breaks
 from cohortsmith.operators.clustering.kmeans import fit_kmeans, kmeans_labels
 from cohortsmith.operators.clustering.mixture import fit_mixture
 from cohortsmith.operators.clustering.silhouette import mean_silhouette, point_silhouettes
-from cohortsmith.operators.points import WeightedPoints
+from cohortsmith.operators.points import ConvergenceError, WeightedPoints
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -94,6 +95,14 @@ def test_a_mixture_follows_elongated_groups_with_a_constant_feature(spark, rando
     assert labelled.where("cluster != planted").count() == 0
 
 
+@pytest.mark.parametrize("module, limit", [(kmeans, "SETTLED_SHARE"), (mixture, "TOLERANCE")])
+def test_a_fit_that_does_not_settle_raises(spark, random, monkeypatch, module, limit):
+    monkeypatch.setattr(module, limit, -1)
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 3)
+    with pytest.raises(ConvergenceError):
+        fit_mixture(WeightedPoints.of(frame_of(spark, random.normal(size=(50, 3))), AXES), 3)
+
+
 def test_silhouette_of_a_worked_example(spark):
     frame = frame_of(spark, [[0], [1], [4], [6]], label=[0, 0, 1, 1])
 
