@@ -14,6 +14,7 @@ _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _INTEGER_LIST = rf"\A{_GAP}\[[-0-9, \t\r\n]*+\]{_GAP}\z"
 _STRING_LIST = rf"\A{_GAP}\[{_GAP}(?:{_QUOTED}{_GAP}(?:,{_GAP}{_QUOTED}{_GAP})*+)?+\]{_GAP}\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
 
 # Lists as the app writes nearly all of them. These are well-formed for certain and take a shortcut.
 _PLAIN_ID_LIST = r"\A\[[1-9][0-9]{0,17}+(?:, ?+[1-9][0-9]{0,17}+)*+\]\z"
@@ -57,6 +58,14 @@ def iso_date(text: Column, strict: bool = False) -> Column:
     return or_fail(parsed, text, "a date") if strict else parsed
 
 
+def iso_time(text: Column) -> Column:
+    """A real time written ``yyyy-MM-dd HH:mm:ss`` with any fraction, or a bare date as midnight.
+
+    Spark's cast alone would complete cut-off text such as ``2023`` to a time.
+    """
+    return F.when(text.rlike(rf"\A{_DATE}(?:{_CLOCK})?\z"), text.try_cast("timestamp_ntz"))
+
+
 def date_list(text: Column, strict: bool = False) -> Column:
     """A list of dates, in which an item that is no real date is null."""
     checked = F.transform(string_list(text, strict), lambda item: iso_date(item, strict))

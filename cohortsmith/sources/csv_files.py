@@ -2,19 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from cohortsmith.sources.schemas import conform
+from cohortsmith.functions.parsing import or_fail
+from cohortsmith.runtime import broadcast_if_small, pin_table
+from cohortsmith.sources.schemas import SchemaError, conform
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # Stop at a row with the wrong number of fields, and at a file whose header differs from the first.
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+_STRICT = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+# A line with an odd number of quotes enters or leaves a quoted field.
+_FLIPS = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+
+
+def _has_quoted_breaks(spark: SparkSession, location: str) -> bool:
+    return not spark.read.text(location).where(f"{_FLIPS} = 1").isEmpty()
+
+
+def _records(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``record`` of files with quoted line breaks, and its ``number`` in its file from 1.
+
+    A task cannot know whether its split begins inside quotes, so it numbers its records for both
+    cases. One summary row per split then settles which case holds.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(location, lineSep="\n").selectExpr(
+        *(f"_metadata.{name}" for name in split),
+        "value",
+        f"{_FLIPS} AS flips",
+        "monotonically_increasing_id() AS line",
+    )
+    so_far, flips = Window.partitionBy(*split).orderBy("line"), F.col("flips")
+    lines = lines.withColumn("flipped", (F.sum(flips).over(so_far) - flips) % 2)
+    cases = {f"starts_{case}": F.count_if(F.col("flipped") == case) for case in (0, 1)}
+    lines = pin_table(lines.withColumns({name: each.over(so_far) for name, each in cases.items()}))
+
+    summary = F.sum(flips).alias("flips"), *(F.max(name).alias(name) for name in cases)
+    file = Window.partitionBy("file_path")
+    in_order, starts = file.orderBy(split[1]), F.expr("if(quoted = 0, starts_0, starts_1)")
+    splits = broadcast_if_small(
+        lines.groupBy(*split)
+        .agg(*summary)
+        .withColumn("quoted", (F.sum(flips).over(in_order) - flips) % 2)
+        .withColumn("earlier", F.sum(starts).over(in_order) - starts)
+        .select(*split, "quoted", "earlier", (F.sum(flips).over(file) % 2).alias("unclosed"))
+    )
+    if broken := splits.where("unclosed = 1").first():
+        raise SchemaError(f"{broken.file_path} has a quote that is never closed")
+
+    numbered = lines.join(splits, split).withColumn("number", F.col("earlier") + starts)
+    is_whole = F.expr("flipped = quoted AND flips = 0")
+    parts = F.sort_array(F.collect_list(F.struct(split[1], "line", "value")))
+    joined = F.array_join(parts["value"], "\n")
+    checked = or_fail(F.when(joined.rlike(_RECORD), joined), joined, "properly quoted fields")
+    spanning = numbered.where(~is_whole).groupBy("file_path", "number").agg(checked)
+    records = numbered.where(is_whole).select("number", "value").union(spanning.drop("file_path"))
+    return records.select("number", F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    record = F.col("record")
+    fields = F.from_csv(record, schema.toDDL(), _STRICT)
+    header = F.struct(*map(F.lit, schema.names)).cast(schema)
+    skipped = or_fail(F.when(fields == header, False), record, "the same header in every file")
+    is_row = F.when(F.col("number") == 1, skipped).otherwise(record != "")
+    return records.where(is_row).select(F.inline(F.array(fields)))
 
 
 def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
@@ -23,24 +84,25 @@ def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> D
     Columns declared in ``schema`` are typed and the others stay text. Without a schema all types
     are inferred, which costs an extra scan. Empty text becomes null.
 
-    Text may hold line breaks, so a file with text columns is read by one task: deliver such a
-    table as many files. A file of numbers and times alone is split among tasks.
+    A large file is split among tasks. If it has text columns it is first scanned for line breaks
+    within quotes. These are kept as they are, at the cost of a shuffle.
     """
-    options = {**_DIALECT, **_STRICT}
     if schema is None:
-        inferred = spark.read.csv(location, multiLine=True, inferSchema=True, **options)
+        spanning = _has_quoted_breaks(spark, location)
+        reader = spark.read.options(header=True, multiLine=spanning, inferSchema=True, **_STRICT)
         schema = ", ".join(
             f"`{name}` {'timestamp_ntz' if kind == 'timestamp' else kind}"
-            for name, kind in inferred.dtypes
+            for name, kind in reader.csv(location).dtypes
         )
-    text = spark.read.csv(location, multiLine=True, **options)
+    text = spark.read.csv(location, header=True, **_STRICT)
     typed = conform(text, schema, location)
-    if any(isinstance(field.dataType, StringType) for field in typed.schema):
-        return typed
-    return conform(spark.read.csv(location, schema=text.schema, **options), schema, location)
+    has_text = any(isinstance(field.dataType, StringType) for field in typed.schema)
+    if has_text and _has_quoted_breaks(spark, location):
+        return conform(_parse_records(_records(spark, location), text.schema), schema, location)
+    return typed
 
 
 def write_csv(frame: DataFrame, location: str, mode: str = "errorifexists") -> None:
     """Write a folder with one CSV file per partition."""
     writer = frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
-    writer.csv(location, mode=mode)
+    writer.csv(location, mode=mode, header=True)

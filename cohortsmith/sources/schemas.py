@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from cohortsmith.functions.parsing import or_fail
+from cohortsmith.functions.parsing import iso_date, iso_time, or_fail
 
 USERS = "accounts_user"
 ATTENDANCE = "accounts_attendance"
@@ -57,9 +57,11 @@ SCHEMAS = {
 # The exports of the app's database; the segment labels come from analysts.
 RAW_TABLES = tuple(name for name in SCHEMAS if name != SEGMENTS)
 
+_TEXT_PARSERS = {"date": iso_date, "timestamp_ntz": iso_time}
+
 
 class SchemaError(ValueError):
-    """An input table is absent or lacks a required column."""
+    """An input table is absent, lacks a required column, or cannot be divided into rows."""
 
 
 def user_column(table: str) -> str:
@@ -93,6 +95,8 @@ def _convert(found: StructField, declared: StructField, table: str) -> Column:
     if isinstance(found.dataType, ArrayType) and isinstance(declared.dataType, StringType):
         value = F.to_json(value)
     elif found.dataType != declared.dataType:
-        expected = f"{declared.dataType.simpleString()} in column {declared.name} of {table}"
-        value = or_fail(value.try_cast(declared.dataType), value, expected)
+        kind = declared.dataType.simpleString()
+        parse = _TEXT_PARSERS.get(kind) if isinstance(found.dataType, StringType) else None
+        parsed = parse(value) if parse else value.try_cast(declared.dataType)
+        value = or_fail(parsed, value, f"{kind} in column {declared.name} of {table}")
     return value.alias(declared.name)
