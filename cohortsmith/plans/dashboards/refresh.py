@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
 import threading
 import time
@@ -19,7 +18,7 @@ from cohortsmith.runtime import map_concurrently, pin, run_concurrently, scratch
 from cohortsmith.sources import schemas, storage
 from cohortsmith.sources.ledger import RunLedger
 from cohortsmith.sources.sinks import Mart, Output
-from cohortsmith.sources.tables import load_table, load_tables
+from cohortsmith.sources.tables import input_fingerprint, load_table, load_tables
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +84,11 @@ class MartInputs:
 
 @dataclass(frozen=True)
 class MartJob:
-    """The marts that are built together, and how to compute their rows, in the same order."""
+    """Marts that are built together, how to compute their rows in that order, and from what."""
 
     marts: tuple[Mart, ...]
     compute: Callable[[MartInputs], Sequence[DataFrame]]
+    reads: Sequence[str] = tuple(activity.table_names(activity.DASHBOARD_SOURCES))
 
 
 def _active_users(inputs: MartInputs) -> list[DataFrame]:
@@ -98,7 +98,9 @@ def _active_users(inputs: MartInputs) -> list[DataFrame]:
 
 MART_JOBS = {
     "active_users": MartJob((DAU, WAU, MAU), _active_users),
-    "daily_sales": MartJob((DAILY_SALES,), lambda inputs: [sales.daily_sales(inputs.payments())]),
+    "daily_sales": MartJob(
+        (DAILY_SALES,), lambda inputs: [sales.daily_sales(inputs.payments())], [schemas.PAYMENTS]
+    ),
     "retention": MartJob(
         (RETENTION,), lambda inputs: [engagement.retention_chart(inputs.calendar())]
     ),
@@ -106,7 +108,7 @@ MART_JOBS = {
 
 
 class Refresh:
-    """One refresh of the named jobs, or the continuation of one that stopped earlier today.
+    """One refresh of the named jobs, or the continuation of one that stopped on the same input.
 
     A failed task is tried again up to ``RETRIES`` times. One that fails for good holds back only
     its own marts. After a failed build, the serving tables keep their last contents.
@@ -134,11 +136,12 @@ class Refresh:
         self._failures: dict[str, Exception] = {}
         self._rewritten: set[Mart] = set()
         self._inputs = MartInputs(spark, source, Output(spark, storage.join(self.marts, "rejects")))
+        read = {table for job in self._jobs.values() for table in job.reads}
         self._ledger = RunLedger(
             spark,
             storage.join(self.marts, "_runs", "-".join(names)),
-            day=datetime.date.today(),
             source=source,
+            files=input_fingerprint(spark, source, read),
             tables=self.tables,
             database=database,
         )

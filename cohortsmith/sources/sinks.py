@@ -31,8 +31,9 @@ class Output:
         return self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a table, and return its stored rows."""
-        frame.write.parquet(self.path(name), mode="overwrite")
+        """Replace a table, and return its stored rows. A failure leaves the last one as it is."""
+        with storage.replacing(self.spark, self.path(name)) as draft:
+            frame.write.parquet(draft)
         log.info("Wrote %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
@@ -43,6 +44,15 @@ class Output:
         )
 
 
+def _register(spark: SparkSession, table: str, location: str) -> None:
+    """Point a catalog table at Parquet files, without a moment in which it does not exist."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, "parquet")
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+    spark.catalog.refreshTable(table)
+
+
 class IncompleteMartError(RuntimeError):
     """A mart was to be published before all its files had been written."""
 
@@ -59,11 +69,10 @@ class Mart:
 
     def write(self, rows: DataFrame, marts: str) -> None:
         """Replace the mart's CSV. The calendar bounds its size, so it is one sorted file."""
-        location = self._location(marts, "csv")
         header = StructType.fromDDL(self.schema).names
         ordered = rows.toDF(*header).repartition(1).sortWithinPartitions(header[0])
-        write_csv(ordered, location, mode="overwrite")
-        storage.mark_complete(rows.sparkSession, location)
+        with storage.replacing(rows.sparkSession, self._location(marts, "csv")) as draft:
+            write_csv(ordered, draft)
 
     def is_written(self, spark: SparkSession, marts: str) -> bool:
         """Whether the last write ran to its end."""
@@ -76,12 +85,11 @@ class Mart:
         if not self.is_written(spark, marts):
             raise IncompleteMartError(f"Mart {self.name} in {marts} is incomplete")
         rows = read_csv(spark, self._location(marts, "csv"), self.schema)
-        writer = rows.write.format("parquet").mode("overwrite")
         location = self._location(tables, "parquet")
+        with storage.replacing(spark, location) as draft:
+            rows.write.parquet(draft)
         if database:
-            writer.option("path", location).saveAsTable(f"{database}.{self.name}")
-        else:
-            writer.save(location)
+            _register(spark, f"{database}.{self.name}", storage.qualified(spark, location))
         log.info("Published %s", location)
 
     def published(self, spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Spark's own _SUCCESS marker can be switched off on a cluster, so completeness has its own.
 COMPLETE_MARKER = "_COMPLETE"
@@ -18,6 +24,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = _resolve(spark, location)
@@ -48,10 +60,36 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def fingerprint(spark: SparkSession, locations: Iterable[str]) -> int | None:
+    """A number that changes when any file in these locations is added, removed or rewritten."""
+    present = [location for location in locations if exists(spark, location)]
+    files = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, and the folders above it."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it."""
-    system, path = _resolve(spark, location)
-    system.create(path, True).close()
+    write_text(spark, location, "")
 
 
 def discard(spark: SparkSession, folder: str) -> None:
@@ -68,3 +106,33 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` was marked complete and has not been overwritten since."""
     return exists(spark, join(folder, COMPLETE_MARKER))
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, path = _resolve(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A draft location to write to, which takes the place of ``location`` once it is complete.
+
+    If the block fails, ``location`` stays as it was. Otherwise its earlier content is kept as a
+    dated version under ``_earlier`` beside it.
+    """
+    folder, _, name = location.rpartition("/")
+    version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+    draft, earlier = join(folder, "_drafts", version), join(folder, "_earlier", name, version)
+    try:
+        yield draft
+        mark_complete(spark, draft)
+        if exists(spark, location):
+            _rename(spark, location, earlier)
+        _rename(spark, draft, location)
+    except BaseException:
+        if exists(spark, earlier) and not exists(spark, location):
+            _rename(spark, earlier, location)
+        discard(spark, draft)
+        raise

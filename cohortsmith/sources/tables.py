@@ -22,6 +22,12 @@ def has_table(spark: SparkSession, source: str, name: str) -> bool:
     return any(storage.exists(spark, storage.join(source, f"{name}.{each}")) for each in FORMATS)
 
 
+def input_fingerprint(spark: SparkSession, source: str, names: Iterable[str]) -> int | None:
+    """A number that changes with the files of the named tables."""
+    locations = (storage.join(source, f"{name}.{suffix}") for name in names for suffix in FORMATS)
+    return storage.fingerprint(spark, locations)
+
+
 def load_table(
     spark: SparkSession, source: str, name: str, formats: Sequence[str] = FORMATS
 ) -> DataFrame:
@@ -54,16 +60,18 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet`` as a stream of arriving files, with its declared schema.
 
     A stream would read a missing column as nulls, so the files already there are checked first.
+    Their undeclared columns are kept, as in a batch read, and must not change between restarts.
     """
     location = storage.join(source, f"{name}.parquet")
     if not storage.exists(spark, location):
         raise SchemaError(f"Table {name} is missing: no parquet data in {source}")
+    schema = SCHEMAS[name]
     if storage.has_data(spark, location):
-        conform(spark.read.parquet(location), SCHEMAS[name], name)
+        schema = conform(spark.read.parquet(location), schema, name).schema
     if storage.is_file(spark, location):
         # The file source takes a folder or a glob pattern, but not a plain file.
         location = storage.join(source, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(location)
 
 

@@ -1,5 +1,6 @@
 """Worked examples of the marts, and how a refresh behaves when things go wrong."""
 
+import datetime
 from collections import Counter
 from pathlib import Path
 
@@ -15,7 +16,16 @@ from cohortsmith.sources.csv_files import write_csv
 from cohortsmith.sources.sinks import IncompleteMartError, Mart, Output
 from cohortsmith.sources.tables import load_table
 from cohortsmith.sqltext import statement
-from tests.support import add_file, assert_same_rows, at, on, read_tables, run_sql, tuples
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    at,
+    on,
+    read_tables,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def calendar_of(spark, times_by_user):
@@ -112,6 +122,24 @@ class TestRefresh:
         jobs.dashboard_refresh(spark, odd, *places)
         assert list(writes.values()) == [2] * 5
 
+    def test_a_restart_after_midnight_does_not_rebuild(self, spark, odd, places, spy, monkeypatch):
+        class Tomorrow(datetime.date):
+            @classmethod
+            def today(cls):
+                return super().today() + datetime.timedelta(days=1)
+
+        writes = spy("write")
+        Refresh(spark, odd, *places, ["daily_sales"]).build()
+        monkeypatch.setattr(datetime, "date", Tomorrow)
+        Refresh(spark, odd, *places, ["daily_sales"]).run()
+        assert list(writes.values()) == [1]
+
+    def test_a_restart_on_changed_input_rebuilds(self, spark, places, tmp_path):
+        payment = {schemas.PAYMENTS: [(1, 1, "heart.200", "web", at("2023-06-01"))]}
+        Refresh(spark, write_tables(tmp_path, payment), *places, ["daily_sales"]).build()
+        mart = jobs.daily_sales_mart(spark, write_tables(tmp_path, payment), *places)
+        assert mart.first().daily_revenue == 400
+
     def test_an_incomplete_mart_is_rebuilt_instead_of_published(self, spark, odd, places):
         Refresh(spark, odd, *places).build()
         write_csv(small_table(spark, [], WAU.schema), f"{places[0]}/wau.csv", mode="overwrite")
