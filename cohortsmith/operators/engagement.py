@@ -22,6 +22,8 @@ HORIZONS = (0, 3, 7, 14, 30, 90, 180)
 
 CALENDAR_SCHEMA = "user_id bigint, block int, days bigint"
 BLOCK_DAYS = 32
+# The last horizon ends within this many blocks, counting the one that has the user's first day.
+RETENTION_BLOCKS = (BLOCK_DAYS - 1 + HORIZONS[-1]) // BLOCK_DAYS + 1
 
 # 2**14 registers give a standard error of 0.8% in at most 16 kB.
 SKETCH_PRECISION = 14
@@ -58,6 +60,26 @@ def activity_calendar(events: DataFrame) -> DataFrame:
     return merge_calendar(day_bits(events.where(known)))
 
 
+def pack_first_months(calendar: DataFrame) -> DataFrame:
+    """One row per user: the ``first_block``, and the bits of ``RETENTION_BLOCKS`` from there on.
+
+    A first day can only move earlier, so the days left out can never count toward retention.
+    """
+    first = F.min("block").over(Window.partitionBy("user_id"))
+    place = F.col("block") - F.col("first_block")
+    blocks = (
+        F.bit_or(F.when(place == at, F.col("days")).otherwise(0)) for at in range(RETENTION_BLOCKS)
+    )
+    users = calendar.withColumn("first_block", first).groupBy("user_id", "first_block")
+    return users.agg(F.array(*blocks).alias("blocks"))
+
+
+def unpack_first_months(users: DataFrame) -> DataFrame:
+    """The calendar rows that :func:`pack_first_months` kept."""
+    blocks = users.select("*", F.posexplode("blocks").alias("place", "days")).where("days != 0")
+    return blocks.selectExpr("user_id", "first_block + place AS block", "days")
+
+
 def calendar_days(calendar: DataFrame) -> DataFrame:
     """One row per set ``bit`` of the calendar, with its ``active_day``."""
     bits = calendar.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1))))

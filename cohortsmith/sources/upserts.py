@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortsmith.operators.relational import join_null_safe
-from cohortsmith.runtime import small_table
+from cohortsmith.runtime import pin, small_table
 from cohortsmith.sources import storage
 
+_INDEX = "_buckets.json"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table kept as numbered folders of changed rows, in which a key's newest row wins.
 
-    Writing version ``n`` reads only the versions before it and replaces only its own folder, so a
-    batch that is replayed or was stopped halfway gives the same table. Every ``snapshot_every``-th
-    version holds all rows, which bounds the work of reading; folders older than the last two
-    snapshots are never read again and may be expired.
+    Keys are hashed into ``buckets``, a number that the table's first version fixes. A batch reads
+    and writes only the buckets of its own keys. A bucket that is spread over ``snapshot_every``
+    versions is written whole at its next change, which bounds the work of reading. Each version
+    lists the versions that make up each bucket; folders that the last two lists do not name are
+    never read again.
 
-    Rows that fail the SQL condition ``live`` are tombstones: readers do not see them, but later
-    changes to their key still do.
+    Writing version ``n`` reads only the versions before it, so a batch that is replayed or was
+    stopped halfway gives the same table. Rows that fail the SQL condition ``live`` are tombstones:
+    readers do not see them, but later changes to their key still do.
     """
 
     spark: SparkSession
@@ -32,6 +38,7 @@ class UpsertTable:
     keys: tuple[str, ...]
     live: str = "true"
     snapshot_every: int = 16
+    buckets: int = 1
 
     @property
     def _values(self) -> list[str]:
@@ -47,13 +54,32 @@ class UpsertTable:
         last = max(versions, default=0)
         return last + 1 if storage.is_complete(self.spark, self._folder(last)) else last
 
-    def _history(self, before: int) -> DataFrame:
+    def _index(self, before: int) -> list[list[int]]:
+        """For each bucket, the versions that hold its rows."""
         if before == 0:
-            return small_table(self.spark, [], f"{self.schema}, version bigint")
-        snapshot = (before - 1) // self.snapshot_every * self.snapshot_every
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        folders = map(self._folder, range(snapshot, before))
-        return reader.option("basePath", self.location).parquet(*folders)
+            return [[] for _ in range(self.buckets)]
+        listed = storage.join(self._folder(before - 1), _INDEX)
+        return json.loads(storage.read_text(self.spark, listed))
+
+    def _bucket(self, buckets: int) -> Column:
+        fields = StructType.fromDDL(self.schema)
+        keys = (F.col(name).cast(fields[name].dataType) for name in self.keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def _touched(self, rows: DataFrame, buckets: int) -> list[int]:
+        return rows.agg(F.collect_set(self._bucket(buckets))).first()[0] if buckets > 1 else [0]
+
+    def _history(self, index: list[list[int]], buckets: Iterable[int]) -> DataFrame:
+        schema = f"{self.schema}, version bigint"
+        folders = [
+            storage.join(self._folder(version), f"bucket={bucket}")
+            for bucket in buckets
+            for version in index[bucket]
+        ]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*folders).drop("bucket")
 
     def _newest(self, history: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "version").alias(name) for name in self._values)
@@ -61,24 +87,34 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self.next_version()
-        history = self._history(versions)
-        is_snapshot = (versions - 1) % self.snapshot_every == 0
+        index = self._index(self.next_version())
+        history = self._history(index, range(len(index)))
+        is_snapshot = max(map(len, index)) <= 1
         return (history.drop("version") if is_snapshot else self._newest(history)).where(self.live)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows with the keys of ``wanted``, as they stood before a version."""
-        keys = wanted.select(*self.keys)
-        return self._newest(join_null_safe(self._history(before), keys, self.keys, "left_semi"))
+        keys, index = wanted.select(*self.keys), self._index(before)
+        history = self._history(index, self._touched(keys, len(index)) if any(index) else [])
+        return self._newest(join_null_safe(history, keys, self.keys, "left_semi"))
 
     def upsert(self, changed: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changed``, which has each key at most once."""
-        rows = changed.select(*self.keys, *self._values)
-        if version and version % self.snapshot_every == 0:
+        rows, index = changed.select(*self.keys, *self._values), self._index(version)
+        due = {bucket for bucket, parts in enumerate(index) if len(parts) >= self.snapshot_every}
+        if due:
+            rows = pin(rows)
+            due &= set(self._touched(rows, len(index)))
             numbered = rows.withColumn("version", F.lit(version))
-            rows = self._newest(self._history(version).unionByName(numbered))
-        rows.write.parquet(self._folder(version), mode="overwrite")
-        storage.mark_complete(self.spark, self._folder(version))
+            rows = self._newest(self._history(index, due).unionByName(numbered))
+        with storage.replacing(self.spark, self._folder(version)) as draft:
+            bucketed = rows.withColumn("bucket", self._bucket(len(index)))
+            bucketed.hint("rebalance", "bucket").write.parquet(draft, partitionBy="bucket")
+            for name in storage.children(self.spark, draft):
+                if name.startswith("bucket="):
+                    bucket = int(name.removeprefix("bucket="))
+                    index[bucket] = [version] if bucket in due else [*index[bucket], version]
+            storage.write_text(self.spark, storage.join(draft, _INDEX), json.dumps(index))
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add ``increments`` to the stored counters of their keys, which start at 0."""

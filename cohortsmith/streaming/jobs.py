@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.dates import day_of, is_before, month_label, period_start
+from cohortsmith.functions.dates import day_of, is_before, period_start
 from cohortsmith.functions.parsing import product_amount
 from cohortsmith.operators import activity, engagement, features, sales
 from cohortsmith.operators.activity import DASHBOARD_SOURCES, NEW_USER_CUTOFF, STUDY_SOURCES
 from cohortsmith.operators.relational import SURROGATE_KEY, named, stack_labelled
 from cohortsmith.plans.inputs import read_labels
-from cohortsmith.runtime import scratch_folder, small_table
+from cohortsmith.runtime import pin, scratch_folder, small_table
 from cohortsmith.sources import schemas, storage
 from cohortsmith.sources.tables import stream_table, stream_tables
 from cohortsmith.streaming import tables
@@ -91,35 +91,23 @@ def stream_retention_counts(
 ) -> DataFrame:
     """Keep retention counts current, moving a user to an earlier cohort when a late row says so.
 
-    A user's state is the set of their active days, which the calendar bounds. Whenever the user
-    shows up, the buckets they were counted in lose one and the buckets they are in now gain one.
+    A user's state is a bitmap of fixed size for their first months. Whenever the user shows up,
+    the buckets they were counted in lose one and the buckets they are in now gain one.
     """
     output = output or scratch_folder(spark, "stream")
-    counts, counted = tables.retention_counts(spark, output), tables.user_horizons(spark, output)
-    first_day = F.col("first_day")
-    horizons = F.transform("days", lambda day: engagement.horizon_of(day, first_day))
-    standings = (
-        _active_days(spark, source)
-        .groupBy("user_id")
-        .agg(F.min("date").alias("first_day"), F.collect_set("date").alias("days"))
-        .select(
-            "user_id",
-            month_label(first_day).alias("cohort_month"),
-            F.array_compact(F.array_distinct(horizons)).alias("horizons"),
-        )
-    )
-
-    def store(now: DataFrame, batch: int) -> None:
-        counted.upsert(now, batch)
-        moves = (
-            stack_labelled({1: now, -1: counted.lookup(now, before=batch)}, "change")
-            .withColumn("horizon", F.explode("horizons"))
-            .groupBy(*counts.keys)
-            .agg(F.sum("change").alias("users"))
-        )
-        counts.add(moves.where(F.col("users") != 0), batch)
-
-    run_stream(standings, counts.location, store, interval)
+    counts, months = tables.retention_counts(spark, output), tables.first_months(spark, output)
+
+    def store(days: DataFrame, batch: int) -> None:
+        seen = pin(engagement.activity_calendar(days.withColumnRenamed("date", "created_at")))
+        before = engagement.unpack_first_months(pin(months.lookup(seen, before=batch)))
+        users = pin(engagement.pack_first_months(seen.unionByName(before)))
+        months.upsert(users, batch)
+        calendars = {1: engagement.unpack_first_months(users), -1: before}
+        reached = {change: engagement.user_horizons(each) for change, each in calendars.items()}
+        moves = stack_labelled(reached, "users").groupBy(*counts.keys)
+        counts.add(moves.agg(F.sum("users").alias("users")).where("users != 0"), batch)
+
+    run_stream(_active_days(spark, source), counts.location, store, interval)
     return counts.read()
 
 
@@ -132,7 +120,8 @@ def stream_dedupe_votes(
     votes = stream_table(spark, source, schemas.VOTES).drop(SURROGATE_KEY)
 
     def store(unseen: DataFrame, batch: int) -> None:
-        unseen.write.parquet(storage.join(rows, f"batch={batch}"), mode="overwrite")
+        with storage.replacing(spark, storage.join(rows, f"batch={batch}")) as draft:
+            unseen.write.parquet(draft)
 
     run_stream(first_sightings(votes), location, store, interval)
     if not storage.exists(spark, rows):
@@ -155,17 +144,19 @@ def stream_ptf_features(
     days = activity.user_events(streams, STUDY_SOURCES).select(
         "user_id", day_of(time).alias("date"), is_before(time, cutoff).alias("is_early")
     )
+    bought = features.purchases(streams[schemas.PAYMENTS])
+    sent = features.sent_requests(streams[schemas.FRIEND_REQUESTS])
     facts = {
         "day": days,
-        "purchase": features.purchases(streams[schemas.PAYMENTS]),
-        "request": features.sent_requests(streams[schemas.FRIEND_REQUESTS]),
+        "purchase": bought.select("user_id", F.struct("*").alias("purchase")),
+        "request": sent.select("user_id", F.struct("*").alias("request")),
     }
     known = stack_labelled(facts, "fact").where(F.col("user_id").isNotNull())
 
     def store(new_facts: DataFrame, batch: int) -> None:
         increments = new_facts.groupBy("user_id").agg(
             F.count("date").alias("total_using_days"),
-            F.zeroifnull(F.sum("amount")).alias("point_sum"),
+            F.zeroifnull(F.sum("purchase.amount")).alias("point_sum"),
             F.count_if(fact == "request").alias("request_count"),
             F.count_if("is_early").alias("early_days"),
         )

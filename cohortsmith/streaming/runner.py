@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortsmith.runtime import scratch_folder
 from cohortsmith.sources import storage
 
 # No row may be dropped for being late, so state never expires and must not live on the JVM heap.
@@ -64,13 +65,17 @@ def run_stream(
     ``"5 minutes"``, it runs until it is stopped. The last batch may be replayed after a stop, under
     the same number, so ``store`` must be idempotent per batch number.
     """
-    spark, staged = updates.sparkSession, storage.join(location, "last_batch")
+    spark = updates.sparkSession
 
     def store_batch(batch: DataFrame, number: int) -> None:
         # Staging runs the stateful step exactly once. It also moves the rows out of the stream's
         # own session, where adaptive execution is off and every merge would run at full width.
-        batch.write.parquet(staged, mode="overwrite")
-        store(spark.read.schema(batch.schema).parquet(staged), number)
+        staged = scratch_folder(spark, "batch")
+        try:
+            batch.write.parquet(staged)
+            store(spark.read.schema(batch.schema).parquet(staged), number)
+        finally:
+            storage.discard(spark, staged)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

@@ -12,6 +12,16 @@ from cohortsmith.operators.sales import DAILY_SALES_SCHEMA
 from cohortsmith.sources import storage
 from cohortsmith.sources.upserts import UpsertTable
 
+# How many buckets a new table of users gets. Choose about one for each five million users.
+BUCKETS_SETTING = "spark.cohortsmith.userBuckets"
+DEFAULT_BUCKETS = 16
+
+
+def _per_user(spark: SparkSession, location: str, columns: str, live: str = "true") -> UpsertTable:
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    schema = f"user_id bigint, {columns}"
+    return UpsertTable(spark, location, schema, ("user_id",), live, buckets=buckets)
+
 
 def daily_active_users(spark: SparkSession, output: str) -> UpsertTable:
     """Distinct users per day."""
@@ -40,14 +50,14 @@ def segment_sales(spark: SparkSession, output: str) -> UpsertTable:
 
 def user_cohorts(spark: SparkSession, output: str) -> UpsertTable:
     """Each user's first active day and cohort."""
-    schema = "user_id bigint, first_day date, cohort_month string"
-    return UpsertTable(spark, storage.join(output, "user_cohorts"), schema, ("user_id",))
+    columns = "first_day date, cohort_month string"
+    return _per_user(spark, storage.join(output, "user_cohorts"), columns)
 
 
-def user_horizons(spark: SparkSession, output: str) -> UpsertTable:
-    """The cohort and retention buckets in which each user is currently counted."""
-    schema = "user_id bigint, cohort_month string, horizons array<int>"
-    return UpsertTable(spark, storage.join(output, "user_horizons"), schema, ("user_id",))
+def first_months(spark: SparkSession, output: str) -> UpsertTable:
+    """Each user's active days as far as retention looks, as a fixed number of calendar blocks."""
+    columns = "first_block int, blocks array<bigint>"
+    return _per_user(spark, storage.join(output, "first_months"), columns)
 
 
 def retention_counts(spark: SparkSession, output: str) -> UpsertTable:
@@ -59,9 +69,5 @@ def retention_counts(spark: SparkSession, output: str) -> UpsertTable:
 
 def ptf_features(spark: SparkSession, output: str) -> UpsertTable:
     """The PTF features of new users. A user with an active day before the cutoff is removed."""
-    schema = (
-        "user_id bigint, total_using_days bigint, point_sum bigint, request_count bigint, "
-        "early_days bigint"
-    )
-    location = storage.join(output, "ptf_features")
-    return UpsertTable(spark, location, schema, ("user_id",), live="early_days = 0")
+    columns = "total_using_days bigint, point_sum bigint, request_count bigint, early_days bigint"
+    return _per_user(spark, storage.join(output, "ptf_features"), columns, live="early_days = 0")

@@ -59,6 +59,56 @@ def test_a_file_without_text_columns_is_read_in_parallel(spark, tmp_path):
     assert table.agg(F.count("a")).first()[0] == 500_000
 
 
+def test_a_file_with_text_columns_is_read_in_parallel(spark, tmp_path):
+    path = csv_file(tmp_path, "a,b\n" + '1234567890123,"heart.777, ""gift"""\n' * 400_000)
+    table = read_csv(spark, path, "a bigint, b string")
+    assert table.rdd.getNumPartitions() > 1
+    assert tuples(table.groupBy("b").count()) == [('heart.777, "gift"', 400_000)]
+
+
+@pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path, row_end):
+    texts = ["a\r\nb", "plain", "a\nb", '"\n"', "1,x\n" * 90, "\n\n", "end\r", "\r\n"] * 3
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = ["id,text", *(f"{number},{text}" for number, text in enumerate(quoted)), ""]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        table = read_csv(spark, csv_file(tmp_path, row_end.join(lines)), "id bigint, text string")
+        assert sorted(tuples(table)) == list(enumerate(texts))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "rows, problem",
+    [
+        ('1,"a\n2,b', "never closed"),
+        ('1,5" disk\n2,3" disk', "properly quoted"),
+        ('1,"a\nb",c', "MALFORMED_RECORD"),
+    ],
+)
+def test_broken_quoting_stops_the_read(spark, tmp_path, rows, problem):
+    with pytest.raises((SchemaError, PySparkException, Py4JJavaError), match=problem):
+        read_csv(spark, csv_file(tmp_path, f"id,text\n{rows}\n"), "id bigint").collect()
+
+
+def test_a_failed_reload_leaves_the_last_table_readable(spark, tmp_path):
+    def load(user):
+        lines = f"id,user_id,delta_point,created_at\n1,{user},5,2023-05-01\n"
+        csv_file(tmp_path, lines, f"{schemas.POINTS}.csv")
+        load_csv_exports(spark, str(tmp_path), str(tmp_path / "typed"), [schemas.POINTS])
+
+    load("6")
+    load("7")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load("x")
+    stored = spark.read.parquet(str(tmp_path / "typed" / f"{schemas.POINTS}.parquet"))
+    assert tuples(stored) == [(1, 7, 5, at("2023-05-01"))]
+    (earlier,) = (tmp_path / "typed" / "_earlier" / f"{schemas.POINTS}.parquet").iterdir()
+    assert spark.read.parquet(str(earlier)).first().user_id == 6
+    assert not list((tmp_path / "typed" / "_drafts").iterdir())
+
+
 def test_missing_tables_and_columns_are_named(spark, tmp_path):
     csv_file(tmp_path, "id,user_id\n1,2\n", f"{schemas.POINTS}.csv")
     with pytest.raises(SchemaError, match="lacks required columns: delta_point, created_at"):
@@ -67,7 +117,9 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         load_table(spark, str(tmp_path), schemas.USERS)
 
 
-@pytest.mark.parametrize("row", ["1.5,2023-05-01", "x,2023-05-01", "1,2023-06-31"])
+@pytest.mark.parametrize(
+    "row", ["1.5,2023-05-01", "x,2023-05-01", "1,2023-06-31", "1,2023", "1,2023-05-01 1"]
+)
 def test_a_value_that_does_not_parse_stops_the_read(spark, tmp_path, row):
     path = csv_file(tmp_path, f"id,time\n{row}\n")
     table = read_csv(spark, path, "id bigint, time timestamp_ntz")
@@ -131,11 +183,22 @@ class TestUpsertTable:
         for version in [0, 0, 1, 2, 3, 3, 4]:
             table.add(small_table(spark, [(None, 1), (version, 10)], self.SCHEMA), version)
         assert dict(tuples(table.read())) == {None: 5} | dict.fromkeys(range(5), 10)
-        assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {
             "version=3",
             "version=4",
         }
 
+    def test_a_batch_reads_and_compacts_only_the_buckets_of_its_keys(self, spark, tmp_path):
+        table = UpsertTable(spark, str(tmp_path), self.SCHEMA, ("key",), "true", 2, buckets=8)
+        table.upsert(small_table(spark, [(key, 1) for key in range(100)], self.SCHEMA), 0)
+        one = small_table(spark, [(7, 1)], self.SCHEMA)
+        for version in (1, 2):
+            table.add(one, version)
+        written = {folder.name for folder in tmp_path.glob("version=[12]/bucket=*")}
+        read = {Path(file).parts[-3:-1] for file in table.lookup(one, 3).inputFiles()}
+        assert len(written) == 1 and read == {("version=2", *written)}
+        assert dict(tuples(table.read())) == dict.fromkeys(range(100), 1) | {7: 3}
+
     def test_tombstones_are_hidden_and_can_return(self, spark, table):
         for version, (change, visible) in enumerate([(2, [(1, 2)]), (-2, []), (5, [(1, 5)])]):
             table.add(small_table(spark, [(1, change)], self.SCHEMA), version)

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortsmith.plans.features.jobs import ptf_features
 from cohortsmith.sources import schemas
 from cohortsmith.sources.upserts import UpsertTable
 from cohortsmith.sqltext import statement
-from cohortsmith.streaming import incremental, jobs, runner
+from cohortsmith.streaming import incremental, jobs, runner, tables
 from tests.support import add_file, assert_same_rows, at, read_tables, run_sql, tuples, write_tables
 
 STREAMS = {
@@ -64,6 +65,26 @@ def test_a_late_row_moves_a_user_to_an_earlier_cohort(spark, tmp_path):
     assert tuples(counts) == [("2023-05", 0, 1), ("2023-05", 7, 1)]
 
 
+def test_retention_state_does_not_grow_with_a_users_history(spark, tmp_path):
+    output = str(tmp_path / "output")
+    days = np.datetime64("2023-06-01") + np.arange(900)
+    counts = jobs.stream_retention_counts(spark, points(tmp_path, *map(str, days)), output)
+    assert sorted(tuples(counts)) == [("2023-06", days, 1) for days in (0, 3, 7, 14, 30, 90, 180)]
+    [(_, _, blocks)] = tuples(tables.first_months(spark, output).read())
+    assert len(blocks) == 7
+    assert not (tmp_path / "output" / "retention_counts" / "progress" / "state").exists()
+
+
+def test_stream_and_batch_agree_on_undeclared_columns(spark, tmp_path):
+    request = (1, 7, 8, "pending", at("2023-06-01"), at("2023-06-01"))
+    declared = write_tables(tmp_path / "declared", {schemas.FRIEND_REQUESTS: [request] * 3})
+    for name, table in read_tables(declared).items():
+        devices = pa.array(["web", "web", "phone"][: len(table)], pa.string())
+        add_file(tmp_path, name, table.append_column("device", devices))
+    for job in (ptf_features, jobs.stream_ptf_features):
+        assert tuples(job(spark, str(tmp_path))) == [(7, 1, 0, 2)]
+
+
 def test_a_user_found_to_be_old_never_returns(spark, tmp_path):
     output = str(tmp_path / "output")
     for time, expected in [("2023-06-01", [(7, 1, 0, 0)]), ("2023-04-01", []), ("2023-07-01", [])]:
