@@ -13,7 +13,7 @@ from cohortsmith.operators.activity import NEW_USER_CUTOFF, SourceRule
 from cohortsmith.operators.ranking import sort_spreading_ties
 from cohortsmith.operators.relational import stack_labelled, without_keys
 from cohortsmith.plans.inputs import read_events
-from cohortsmith.runtime import map_concurrently, pin
+from cohortsmith.runtime import map_concurrently, pin, pin_table
 from cohortsmith.sources import schemas
 from cohortsmith.sources.sinks import Output
 from cohortsmith.sources.tables import load_table, load_tables
@@ -80,7 +80,7 @@ def new_user_log(
     spark: SparkSession, source: str, output: str | None = None, cutoff: str = NEW_USER_CUTOFF
 ) -> DataFrame:
     """Store, in time order, the activity of the users who had none at all before the cutoff."""
-    events = read_events(spark, source, activity.STUDY_SOURCES)
+    events = pin_table(read_events(spark, source, activity.STUDY_SOURCES))
     removed = pin(activity.early_users(events, cutoff))
     remaining = without_keys(events, removed, "user_id")
     target = Output(spark, output)
