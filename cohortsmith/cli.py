@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
@@ -24,7 +25,7 @@ from cohortsmith.plans.modelling import jobs as modelling
 from cohortsmith.plans.modelling.presets import PRESETS
 from cohortsmith.plans.profiling import jobs as profiling
 from cohortsmith.plans.quality import jobs as quality
-from cohortsmith.plans.segmentation import diagnostics, study
+from cohortsmith.plans.segmentation import diagnostics, rescoring, study
 from cohortsmith.plans.segmentation import jobs as segmentation
 from cohortsmith.session import build_session
 from cohortsmith.sources.schemas import SchemaError
@@ -39,6 +40,7 @@ JOB_MODULES = (
     profiling,
     segmentation,
     diagnostics,
+    rescoring,
     study,
     modelling,
     explanations,
@@ -46,7 +48,8 @@ JOB_MODULES = (
     incremental,
 )
 
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+_OPTION_TYPES = {"str": str, "int": int, "float": float}
+_ANNOTATION = re.compile(r"(?P<many>Sequence\[)?(?P<kind>str|int|float)\]?(?: \| None)?")
 
 _OPTION_CHOICES = {"only": MART_JOBS, "preset": PRESETS, "method": WEIGHTING_METHODS}
 
@@ -58,6 +61,12 @@ _OPTION_HELP = {
     "database": "an existing catalog database in which to register the serving tables",
     "only": "refresh just this job",
     "cutoff": "users with no activity before this date or time are new",
+    "features": "location of stored feature tables to use instead of building them",
+    "k": "number of clusters",
+    "ks": "numbers of clusters",
+    "groups": "into how many groups t, f and p are cut to measure their variation",
+    "weights": "weights of pending votes, purchases and friends",
+    "preset": "size of the models",
     "vote_limit": "users with more votes than this are outliers",
     "interval": "keep running, with a batch this often, such as '5 minutes'",
     "seed": "seed of all random choices",
@@ -88,12 +97,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation == "bool":
             command.add_argument(flag, action="store_true")
-        elif kind := _OPTION_TYPES.get(parameter.annotation):
+        elif simple := _ANNOTATION.fullmatch(parameter.annotation):
             required = parameter.default is parameter.empty
             suffix = "" if required or parameter.default is None else " (default: %(default)s)"
             command.add_argument(
                 flag,
-                type=kind,
+                type=_OPTION_TYPES[simple["kind"]],
+                nargs="+" if simple["many"] else None,
                 required=required,
                 default=parameter.default,
                 choices=_OPTION_CHOICES.get(parameter.name),

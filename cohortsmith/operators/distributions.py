@@ -7,14 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.normal import normal_density
 from cohortsmith.functions.numeric import finite, percent, ratio_or_zero, round_half_even
 from cohortsmith.operators.cells import ValueCells, pool
 from cohortsmith.operators.quantiles import quartiles
-from cohortsmith.operators.relational import feature_values, join_null_safe, measure_columns, stack
+from cohortsmith.operators.relational import (
+    feature_values,
+    join_null_safe,
+    measure_columns,
+    numeric_columns,
+    stack,
+)
 from cohortsmith.runtime import broadcast_if_small, small_table
 
 WHISKER_REACH = 1.5
@@ -23,7 +29,10 @@ LEAST_DENSITY = 1e-12
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    cells = ValueCells(frame, columns)
+    return _summaries(frame.sparkSession, ValueCells(frame, columns))
+
+
+def _summaries(spark: SparkSession, cells: ValueCells) -> DataFrame:
     inner = quartiles(cells)
 
     def summary(name: str) -> tuple:
@@ -34,8 +43,8 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         return name, spread.count, spread.mean, spread.sample_std, least, *inner[name], greatest
 
     return small_table(
-        frame.sparkSession,
-        map(summary, columns),
+        spark,
+        map(summary, cells),
         "feature string, users bigint, mean double, std double, min_value double, "
         "q1 double, median double, q3 double, max_value double",
     )
@@ -63,6 +72,34 @@ def skewness(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def numeric_profile(tables: Mapping[str, DataFrame], exclude: str | None = None) -> DataFrame:
+    """:func:`describe` and skewness for each numeric column whose name lacks the text ``exclude``.
+
+    Nulls and NaN are counted apart. An infinity counts as a value but enters no statistic.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    names, frames = [], [small_table(spark, [], "feature string, value double")]
+    for table, frame in tables.items():
+        numbers = numeric_columns(frame, exclude)
+        if keys := [f"c{len(names) + place}" for place in range(len(numbers.columns))]:
+            names += [(key, table, column) for key, column in zip(keys, numbers.columns)]
+            frames.append(numbers.toDF(*keys).unpivot([], keys, "feature", "value"))
+    values, number = stack(frames), finite(F.col("value"))
+    missing = F.col("value").isNull() | F.isnan("value")
+    counts = values.groupBy("feature").agg(
+        F.count_if(~missing).alias("value_count"),
+        F.count_if(missing).alias("null_count"),
+        F.when(F.min(number) < F.max(number), F.skewness(number)).alias("skewness"),
+    )
+    summary = _summaries(spark, ValueCells.of_values(values, [key for key, _, _ in names]))
+    columns = small_table(spark, names, "feature string, table_name string, column_name string")
+    profile = columns.join(summary, "feature").join(counts, "feature", "left")
+    totals = ["value_count", "null_count"]
+    return profile.fillna(0, totals).select(
+        "table_name", "column_name", *totals, *summary.columns[2:], "skewness"
+    )
+
+
 def shares_above(frame: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """The number and percentage of rows in which each column exceeds its threshold."""
 
@@ -80,12 +117,16 @@ def shares_above(frame: DataFrame, thresholds: Mapping[str, float]) -> DataFrame
 
 
 def histogram(
-    frame: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
+    frame: DataFrame,
+    columns: Sequence[str],
+    bins: int,
+    by: Sequence[str] = (),
+    empty_bins: bool = False,
 ) -> DataFrame:
     """Counts in ``bins`` equal bins from each column's least to its greatest value.
 
     A constant column has only bin 0. Groups in ``by`` share their column's bins and list only the
-    bins they have rows in; without groups, empty bins are listed too.
+    bins they have rows in. With ``empty_bins`` or without groups, empty bins are listed too.
     """
     values = feature_values(frame, columns, by)
     value, low, span = F.col("value"), F.col("low"), F.col("span")
@@ -99,9 +140,10 @@ def histogram(
     binned = values.join(ranges, "feature").withColumn(
         "bin", F.least(position, F.lit(bins - 1)).cast("int")
     )
-    if not by:
+    if empty_bins or not by:
+        groups = ranges.join(values.drop("value").distinct(), "feature") if by else ranges
         every_bin = F.sequence(F.lit(0), F.when(span > 0, bins - 1).otherwise(0))
-        binned = stack([binned, ranges.withColumn("bin", F.explode(every_bin))])
+        binned = stack([binned, groups.withColumn("bin", F.explode(every_bin))])
     return (
         binned.groupBy("feature", *by, "bin", low, span)
         .agg(F.count(value).alias("users"))

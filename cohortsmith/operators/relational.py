@@ -23,10 +23,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def numeric_columns(frame: DataFrame, exclude: Sequence[str] = ("user_id",)) -> list[str]:
-    """The names of the numeric columns, leaving out keys."""
+def numeric_columns(frame: DataFrame, exclude: str | None = None) -> DataFrame:
+    """The numeric columns as doubles, without those whose name contains the text ``exclude``."""
     numeric = (field.name for field in frame.schema if isinstance(field.dataType, NumericType))
-    return [name for name in numeric if name not in exclude]
+    kept = (name for name in numeric if not exclude or exclude not in name)
+    return frame.select(*(F.col(f"`{name.replace('`', '``')}`").cast("double") for name in kept))
 
 
 def as_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

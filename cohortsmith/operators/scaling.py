@@ -7,6 +7,7 @@ robust scaler erases a feature that is mostly zero, and its standard scaler divi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.numeric import finite
 from cohortsmith.operators.cells import ValueCells
 from cohortsmith.operators.quantiles import quartiles
+from cohortsmith.operators.relational import as_finite
 
 
 def log_scale(frame: DataFrame, columns: Sequence[str], shifted: Sequence[str] = ()) -> DataFrame:
@@ -29,25 +31,45 @@ def log_scale(frame: DataFrame, columns: Sequence[str], shifted: Sequence[str] =
     )
 
 
-def standard_scale(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Subtract the mean and divide by the population standard deviation; 0 if constant."""
+class Scale(NamedTuple):
+    """What to subtract from a column and then divide it by. Without values there is no centre."""
+
+    centre: float | None = None
+    divisor: float = 1.0
+
+
+def rescale(frame: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    """Put each named column on its scale."""
+    return frame.withColumns(
+        {name: (F.col(name) - centre) / divisor for name, (centre, divisor) in scales.items()}
+    )
+
+
+def standard_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """The mean and population standard deviation; for a constant column, its value and 1."""
     values = [finite(F.col(name)) for name in columns]
     measures = (F.array(F.min(x), F.max(x), F.avg(x), F.stddev_pop(x)) for x in values)
-    fitted = frame.agg(*measures).first()
-    scaled = {
-        name: value - low if low == high else (value - mean) / std
-        for name, value, (low, high, mean, std) in zip(columns, values, fitted)
+    return {
+        name: Scale(low) if low == high else Scale(mean, std)
+        for name, (low, high, mean, std) in zip(columns, frame.agg(*measures).first())
     }
-    return frame.withColumns(scaled)
+
+
+def robust_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """The exact median and the interquartile range, or 1 if that is 0."""
+    found = quartiles(ValueCells(frame, columns))
+    fitted = {name: Scale(median, (q3 - q1) or 1.0) for name, (q1, median, q3) in found.items()}
+    return dict.fromkeys(columns, Scale()) | fitted
+
+
+def standard_scale(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put ``columns`` on their :func:`standard_scales`."""
+    return rescale(as_finite(frame, columns), standard_scales(frame, columns))
 
 
 def robust_scale(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Subtract the exact median and divide by the interquartile range, or by 1 if that is 0."""
-    scaled = {
-        name: (F.col(name) - median) / ((q3 - q1) or 1.0)
-        for name, (q1, median, q3) in quartiles(ValueCells(frame, columns)).items()
-    }
-    return frame.withColumns(scaled)
+    """Put ``columns`` on their :func:`robust_scales`."""
+    return rescale(frame, robust_scales(frame, columns))
 
 
 def weight_features(frame: DataFrame, weights: Mapping[str, float]) -> DataFrame:

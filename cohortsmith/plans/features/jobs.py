@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
-from cohortsmith.operators import engagement, features, power, ranking, sampling
+from cohortsmith.operators import engagement, power, ranking, sampling
+from cohortsmith.operators import features as per_user
 from cohortsmith.operators.activity import NEW_USER_CUTOFF, STUDY_SOURCES
 from cohortsmith.operators.features import VOTE_LIMIT
 from cohortsmith.plans.features import spaces
@@ -54,19 +55,19 @@ def usage_days_ranking(
     spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF
 ) -> DataFrame:
     """Rank all new users by their number of active days, ties by user id."""
-    days = features.usage_days(read_events(spark, source, STUDY_SOURCES), cutoff)
+    days = per_user.usage_days(read_events(spark, source, STUDY_SOURCES), cutoff)
     ranked = ranking.number_rows(days, [F.desc("total_using_days"), "user_id"])
     return ranked.select(*days.columns, (F.col("position") + 1).alias("place"))
 
 
 def purchase_features(spark: SparkSession, source: str) -> DataFrame:
     """Total each buyer's points and purchases, counting a repeated payment once."""
-    return features.purchase_features(load_table(spark, source, schemas.PAYMENTS))
+    return per_user.purchase_features(load_table(spark, source, schemas.PAYMENTS))
 
 
 def request_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each sender's distinct friend requests."""
-    return features.request_counts(load_table(spark, source, schemas.FRIEND_REQUESTS))
+    return per_user.request_counts(load_table(spark, source, schemas.FRIEND_REQUESTS))
 
 
 def vote_activity(
@@ -91,28 +92,29 @@ def extreme_voters(spark: SparkSession, source: str, size: int = 5) -> DataFrame
 
 def profile_features(spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
     """Read friend, block, report and pending counts off the profiles of new users."""
-    return features.profile_features(load_table(spark, source, schemas.USERS), cutoff)
+    return per_user.profile_features(load_table(spark, source, schemas.USERS), cutoff)
 
 
-def log_features(spark: SparkSession, source: str) -> DataFrame:
+def log_features(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Take logarithms of the behaviour features to shorten their long tails."""
-    return spaces.log_space(behaviour_table(spark, source))
+    return spaces.log_space(behaviour_table(spark, source, features))
 
 
-def robust_scale(spark: SparkSession, source: str) -> DataFrame:
+def robust_scale(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Log the PTF features and scale them by median and interquartile range."""
-    return spaces.read_robust_space(spark, source)
+    return spaces.read_robust_space(spark, source, features)
 
 
-def ptf_scale(spark: SparkSession, source: str) -> DataFrame:
+def ptf_scale(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Put the PTF features on the scales ``t``, ``f`` and ``p`` that the score adds up."""
-    scaled = spaces.score_space(ptf_table(spark, source))
+    scaled = spaces.score_space(ptf_table(spark, source, features))
     return scaled.select("user_id", *spaces.SCORE_PARTS)
 
 
-def box_cox_features(spark: SparkSession, source: str) -> DataFrame:
+def box_cox_features(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Log the behaviour features, Box-Cox the lopsided ones, and show the fitted exponents."""
-    transformed, exponents = power.box_cox(log_features(spark, source), spaces.LOPSIDED_FEATURES)
+    logged = log_features(spark, source, features)
+    transformed, exponents = power.box_cox(logged, spaces.LOPSIDED_FEATURES)
     return transformed.withColumns(
         {
             "votes_lambda": F.lit(exponents["total_votes_count"]),
@@ -122,9 +124,12 @@ def box_cox_features(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def yeo_johnson_features(spark: SparkSession, source: str) -> DataFrame:
+def yeo_johnson_features(
+    spark: SparkSession, source: str, features: str | None = None
+) -> DataFrame:
     """Fit Yeo-Johnson transforms to the Box-Cox features and to raw, signed pending chats."""
-    behaviour = behaviour_table(spark, source).withColumn("raw_chat", F.col("pending_chat"))
+    behaviour = behaviour_table(spark, source, features)
+    behaviour = behaviour.withColumn("raw_chat", F.col("pending_chat"))
     inputs = spaces.box_cox_space(behaviour).withColumn("pending_chat", F.col("raw_chat"))
     columns = [*spaces.LOPSIDED_FEATURES, "pending_chat"]
     scaled, exponents = power.yeo_johnson(inputs, columns)
@@ -140,15 +145,23 @@ def yeo_johnson_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sample_users(
-    spark: SparkSession, source: str, size: int = 10_000, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    size: int = 10_000,
+    seed: int = DEFAULT_SEED,
+    features: str | None = None,
 ) -> DataFrame:
     """Draw an exact number of new users with their PTF features, without replacement."""
-    return sampling.sample_exact(ptf_table(spark, source), "user_id", size, seed)
+    return sampling.sample_exact(ptf_table(spark, source, features), "user_id", size, seed)
 
 
 def bootstrap_users(
-    spark: SparkSession, source: str, size: int = 10_000, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    size: int = 10_000,
+    seed: int = DEFAULT_SEED,
+    features: str | None = None,
 ) -> DataFrame:
     """Draw an exact number of new users with their PTF features, with replacement."""
-    draws = sampling.bootstrap_samples(ptf_table(spark, source), "user_id", [size], seed)
+    draws = sampling.bootstrap_samples(ptf_table(spark, source, features), "user_id", [size], seed)
     return draws.drop("sample_size")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.operators import power, scaling
+from cohortsmith.operators.activity import NEW_USER_CUTOFF
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_labels
 from cohortsmith.runtime import pin_table
@@ -18,6 +21,7 @@ LOPSIDED_FEATURES = ("total_votes_count", "block_count", "report_count")
 
 # PPF stands for pending votes, purchases and friends. These are the adopted weights.
 PPF_WEIGHTS = {"pending_votes_count": 0.655, "purchase_count": 0.21, "friend_count": 0.133}
+ADOPTED_WEIGHTS = tuple(PPF_WEIGHTS.values())
 
 
 def robust_space(ptf: DataFrame) -> DataFrame:
@@ -25,11 +29,21 @@ def robust_space(ptf: DataFrame) -> DataFrame:
     return scaling.robust_scale(scaling.log_scale(ptf, PTF_FEATURES), PTF_FEATURES)
 
 
-def score_space(ptf: DataFrame) -> DataFrame:
-    """Add logged and standardised ``t`` and ``f``, and logged and robust-scaled ``p``."""
+def logged_parts(ptf: DataFrame) -> DataFrame:
+    """Add ``t``, ``f`` and ``p`` as the logarithms of their features."""
     copies = ptf.withColumns({part: F.col(feature) for part, feature in SCORE_PARTS.items()})
-    logged = scaling.log_scale(copies, list(SCORE_PARTS))
-    return scaling.robust_scale(scaling.standard_scale(logged, ["t", "f"]), ["p"])
+    return scaling.log_scale(copies, list(SCORE_PARTS))
+
+
+def score_scales(ptf: DataFrame) -> dict[str, scaling.Scale]:
+    """Standard scales for ``t`` and ``f``, and a robust one for ``p``."""
+    logged = logged_parts(ptf)
+    return scaling.standard_scales(logged, ["t", "f"]) | scaling.robust_scales(logged, ["p"])
+
+
+def score_space(ptf: DataFrame, scales: Mapping[str, scaling.Scale] | None = None) -> DataFrame:
+    """Add ``t``, ``f`` and ``p`` on ``scales``, by default these users' :func:`score_scales`."""
+    return scaling.rescale(logged_parts(ptf), scales or score_scales(ptf))
 
 
 def log_space(behaviour: DataFrame) -> DataFrame:
@@ -43,23 +57,29 @@ def box_cox_space(behaviour: DataFrame) -> DataFrame:
     return transformed
 
 
-def ppf_space(behaviour: DataFrame) -> DataFrame:
+def ppf_space(behaviour: DataFrame, weights: Sequence[float] = ADOPTED_WEIGHTS) -> DataFrame:
     """The three PPF features, logged and weighted."""
     logged = scaling.log_scale(behaviour.select("user_id", *PPF_WEIGHTS), list(PPF_WEIGHTS))
-    return scaling.weight_features(logged, PPF_WEIGHTS)
+    return scaling.weight_features(logged, dict(zip(PPF_WEIGHTS, weights, strict=True)))
 
 
-def read_robust_space(spark: SparkSession, source: str) -> DataFrame:
+def read_robust_space(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """:func:`robust_space`, from the raw tables."""
-    return robust_space(ptf_table(spark, source))
+    return robust_space(ptf_table(spark, source, features, cutoff))
 
 
-def read_labelled_robust_space(spark: SparkSession, source: str) -> DataFrame:
+def read_labelled_robust_space(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """The users of :func:`robust_space` who have a stored PTF ``segment``."""
     labels = read_labels(spark, source, "ptf_segment")
-    return pin_table(read_robust_space(spark, source).join(labels, "user_id"))
+    return pin_table(read_robust_space(spark, source, features, cutoff).join(labels, "user_id"))
 
 
-def read_box_cox_space(spark: SparkSession, source: str) -> DataFrame:
+def read_box_cox_space(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """:func:`box_cox_space`, from the raw tables."""
-    return box_cox_space(behaviour_table(spark, source))
+    return box_cox_space(behaviour_table(spark, source, features, cutoff))

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.operators import features
+from cohortsmith.functions.dates import is_before
+from cohortsmith.operators import features as per_user
 from cohortsmith.operators.activity import (
     NEW_USER_CUTOFF,
     STUDY_SOURCES,
@@ -15,9 +16,9 @@ from cohortsmith.operators.activity import (
     table_names,
     user_events,
 )
-from cohortsmith.runtime import pin_table
+from cohortsmith.runtime import map_concurrently, pin_table
 from cohortsmith.sources import schemas
-from cohortsmith.sources.tables import has_table, load_table, load_tables
+from cohortsmith.sources.tables import load_table, load_tables
 
 PTF_TABLE = "ptf_features"
 BEHAVIOUR_TABLE = "behaviour_features"
@@ -28,19 +29,23 @@ def read_events(spark: SparkSession, source: str, rules: Sequence[SourceRule]) -
     return user_events(load_tables(spark, source, table_names(rules)), rules)
 
 
-def read_ptf(spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
-    """The PTF features of new users."""
+def read_ptf(
+    spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF, as_of: str | None = None
+) -> DataFrame:
+    """The PTF features of new users; with ``as_of``, from the rows timed before that moment."""
     tables = load_tables(spark, source, table_names(STUDY_SOURCES))
     events = user_events(tables, STUDY_SOURCES)
-    payments, requests = tables[schemas.PAYMENTS], tables[schemas.FRIEND_REQUESTS]
-    return features.ptf_features(events, payments, requests, cutoff)
+    inputs = events, tables[schemas.PAYMENTS], tables[schemas.FRIEND_REQUESTS]
+    if as_of:
+        inputs = (rows.where(is_before(F.col("created_at"), as_of)) for rows in inputs)
+    return per_user.ptf_features(*inputs, cutoff)
 
 
 def read_behaviour(
     spark: SparkSession,
     source: str,
     cutoff: str = NEW_USER_CUTOFF,
-    vote_limit: int = features.VOTE_LIMIT,
+    vote_limit: int = per_user.VOTE_LIMIT,
 ) -> DataFrame:
     """The eight behaviour features of new users."""
     names = [
@@ -51,27 +56,45 @@ def read_behaviour(
         schemas.QUESTION_SETS,
     ]
     tables = load_tables(spark, source, names)
-    return features.behaviour_features(*tables.values(), cutoff, vote_limit)
+    return per_user.behaviour_features(*tables.values(), cutoff, vote_limit)
+
 
+def _stored(spark: SparkSession, features: str, name: str, cutoff: str) -> DataFrame:
+    if cutoff != NEW_USER_CUTOFF:
+        raise ValueError("Stored features keep the cutoff they were built with; give one, not both")
+    return load_table(spark, features, name)
 
-def ptf_table(spark: SparkSession, source: str) -> DataFrame:
-    """The PTF features for repeated scans: the table in ``source``, if any, or else a new one."""
-    if has_table(spark, source, PTF_TABLE):
-        return load_table(spark, source, PTF_TABLE)
-    return pin_table(read_ptf(spark, source))
+
+def ptf_table(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
+    """The PTF features for repeated scans: built from ``source``, or as stored in ``features``."""
+    if features:
+        return _stored(spark, features, PTF_TABLE, cutoff)
+    return pin_table(read_ptf(spark, source, cutoff))
 
 
-def behaviour_table(spark: SparkSession, source: str) -> DataFrame:
+def behaviour_table(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """Like :func:`ptf_table`, for the behaviour features."""
-    if has_table(spark, source, BEHAVIOUR_TABLE):
-        return load_table(spark, source, BEHAVIOUR_TABLE)
-    return pin_table(read_behaviour(spark, source))
+    if features:
+        return _stored(spark, features, BEHAVIOUR_TABLE, cutoff)
+    return pin_table(read_behaviour(spark, source, cutoff))
+
+
+def feature_tables(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> list[DataFrame]:
+    """:func:`ptf_table` and :func:`behaviour_table`, built side by side."""
+    tables = ptf_table, behaviour_table
+    return map_concurrently(spark, lambda table: table(spark, source, features, cutoff), tables)
 
 
 def read_vote_totals(spark: SparkSession, source: str, cutoff: str = NEW_USER_CUTOFF) -> DataFrame:
     """The vote counts of new users, outliers included."""
     tables = load_tables(spark, source, [schemas.VOTES, schemas.QUESTION_SETS])
-    return features.vote_totals(*tables.values(), cutoff)
+    return per_user.vote_totals(*tables.values(), cutoff)
 
 
 def read_labels(spark: SparkSession, source: str, column: str) -> DataFrame:

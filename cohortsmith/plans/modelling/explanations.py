@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import weighted_sum
 from cohortsmith.functions.randomness import DEFAULT_SEED
+from cohortsmith.operators.activity import NEW_USER_CUTOFF
 from cohortsmith.operators.classification.base import Model, TrainingSet, fit_all, importance_tables
 from cohortsmith.operators.classification.metrics import classification_report
 from cohortsmith.operators.classification.validation import CrossValidation
@@ -15,42 +16,70 @@ from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.sampling import stratified_split
 from cohortsmith.operators.scaling import weight_features
 from cohortsmith.plans.inputs import behaviour_table, ptf_table
-from cohortsmith.plans.modelling.presets import FULL, MEDIUM, SHALLOW
+from cohortsmith.plans.modelling.presets import PRESETS, SHALLOW
 from cohortsmith.plans.segmentation import methods
 from cohortsmith.plans.segmentation.reports import sampled_silhouette
 from cohortsmith.runtime import pin_table, run_concurrently
 from cohortsmith.sources.sinks import Output
 
 
-def _ptf_clusters(spark: SparkSession, source: str, seed: int) -> DataFrame:
-    return pin_table(methods.robust_clusters(ptf_table(spark, source), seed))
+def _ptf_clusters(ptf: DataFrame, seed: int, k: int) -> DataFrame:
+    return pin_table(methods.robust_clusters(ptf, seed, k))
 
 
-def _split_behaviour_clusters(spark: SparkSession, source: str, seed: int) -> DataFrame:
-    users = methods.pca_clusters(behaviour_table(spark, source), {"cluster": 3}, seed)
+def _split_behaviour_clusters(behaviour: DataFrame, seed: int, k: int) -> DataFrame:
+    users = methods.pca_clusters(behaviour, {"cluster": k}, seed)
     labelled = users.select("user_id", *BEHAVIOUR_FEATURES, "cluster")
     return stratified_split(labelled, "user_id", "cluster", seed=seed)
 
 
-def ptf_forest_holdout(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def ptf_forest_holdout(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    preset: str = "full",
+    k: int = methods.ROBUST_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Test on held-out users how faithfully a full-size forest reproduces the PTF clusters."""
-    users = stratified_split(_ptf_clusters(spark, source, seed), "user_id", "cluster", seed=seed)
+    clustered = _ptf_clusters(ptf_table(spark, source, features, cutoff), seed, k)
+    users = stratified_split(clustered, "user_id", "cluster", seed=seed)
     training = TrainingSet.of(users.where(~F.col("is_test")), PTF_FEATURES, "cluster")
-    forest = FULL["random_forest"].fit(training, seed)
+    forest = PRESETS[preset]["random_forest"].fit(training, seed)
     return classification_report(forest.predict(users.where("is_test")), "cluster")
 
 
-def ptf_model_importances(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def ptf_model_importances(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    preset: str = "full",
+    k: int = methods.ROBUST_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Show how much four full-size models rely on each PTF feature to reproduce the clusters."""
-    training = TrainingSet.of(_ptf_clusters(spark, source, seed), PTF_FEATURES, "cluster")
+    users = _ptf_clusters(ptf_table(spark, source, features, cutoff), seed, k)
+    training = TrainingSet.of(users, PTF_FEATURES, "cluster")
     names = ["decision_tree", "random_forest", "boosted_trees", "leaf_capped_boosting"]
-    return importance_tables(fit_all(training, {name: FULL[name] for name in names}, seed))
-
-
-def importance_score(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    learners = {name: PRESETS[preset][name] for name in names}
+    return importance_tables(fit_all(training, learners, seed))
+
+
+def importance_score(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    preset: str = "full",
+    k: int = methods.ROBUST_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Score new users on their scaled PTF features, weighted by a forest's importances."""
-    users = _ptf_clusters(spark, source, seed)
-    forest = MEDIUM["random_forest"].fit(TrainingSet.of(users, PTF_FEATURES, "cluster"), seed)
+    users = _ptf_clusters(ptf_table(spark, source, features, cutoff), seed, k)
+    training = TrainingSet.of(users, PTF_FEATURES, "cluster")
+    forest = PRESETS[preset]["random_forest"].fit(training, seed)
     weights = forest.ranked_features()
     return forest.predict(users).select(
         *users.columns,
@@ -63,10 +92,16 @@ def importance_score(spark: SparkSession, source: str, seed: int = DEFAULT_SEED)
 
 
 def explain_segments(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    k: int = methods.BEHAVIOUR_CLUSTERS[0],
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Choose the shallow model that best explains the behaviour clusters, and test it."""
-    users = _split_behaviour_clusters(spark, source, seed)
+    users = _split_behaviour_clusters(behaviour_table(spark, source, features, cutoff), seed, k)
     target = Output(spark, output)
 
     def validate() -> dict[str, float]:
@@ -95,16 +130,22 @@ def explain_segments(
 
 
 def segment_importance_weighted(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    k: int = methods.BEHAVIOUR_CLUSTERS[0],
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Cluster users again on the three features that a forest finds most important, so weighted."""
-    users = _split_behaviour_clusters(spark, source, seed)
+    users = _split_behaviour_clusters(behaviour_table(spark, source, features, cutoff), seed, k)
     training = TrainingSet.of(users.where(~F.col("is_test")), BEHAVIOUR_FEATURES, "cluster")
     forest = SHALLOW["random_forest"].fit(training, seed)
     weights = dict(list(forest.ranked_features().items())[:3])
     top = list(weights)
     points = weight_features(users.withColumnRenamed("cluster", "base_cluster"), weights)
-    clustered = kmeans_labels(points, top, {"cluster": 3}, seed)
+    clustered = kmeans_labels(points, top, {"cluster": k}, seed)
     Output(spark, output).report(
         forest_importances=forest.importance_table(),
         forest_test=classification_report(forest.predict(users.where("is_test")), "cluster"),

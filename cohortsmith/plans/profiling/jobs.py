@@ -32,24 +32,28 @@ def _by_stage(
     return stack_labelled(dict(zip(stages, measured)), "stage")
 
 
-def _ptf_stages(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    ptf = ptf_table(spark, source)
+def _ptf_stages(spark: SparkSession, source: str, features: str | None) -> dict[str, DataFrame]:
+    ptf = ptf_table(spark, source, features)
     return {"raw": ptf, "log": scaling.log_scale(ptf, PTF_FEATURES)}
 
 
-def _behaviour_stages(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    raw = behaviour_table(spark, source)
+def _behaviour_stages(
+    spark: SparkSession, source: str, features: str | None
+) -> dict[str, DataFrame]:
+    raw = behaviour_table(spark, source, features)
     return {"raw": raw, "log": spaces.log_space(raw), "box_cox": spaces.box_cox_space(raw)}
 
 
-def feature_summary(spark: SparkSession, source: str) -> DataFrame:
+def feature_summary(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Describe each behaviour feature by count, mean, spread, extremes and exact quartiles."""
-    return distributions.describe(behaviour_table(spark, source), BEHAVIOUR_FEATURES)
+    return distributions.describe(behaviour_table(spark, source, features), BEHAVIOUR_FEATURES)
 
 
-def scaled_feature_summary(spark: SparkSession, source: str) -> DataFrame:
+def scaled_feature_summary(
+    spark: SparkSession, source: str, features: str | None = None
+) -> DataFrame:
     """Describe the robust-scaled PTF features, to check their scales before clustering."""
-    return distributions.describe(spaces.read_robust_space(spark, source), PTF_FEATURES)
+    return distributions.describe(spaces.read_robust_space(spark, source, features), PTF_FEATURES)
 
 
 def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -58,24 +62,26 @@ def approx_feature_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return quantiles.approx_quantiles(behaviour, BEHAVIOUR_FEATURES, REPORTED_PERCENTS)
 
 
-def feature_skewness(spark: SparkSession, source: str) -> DataFrame:
+def feature_skewness(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Show the skewness of the PTF features before and after taking logarithms."""
-    stages = _ptf_stages(spark, source)
+    stages = _ptf_stages(spark, source, features)
     return _by_stage(spark, stages, distributions.skewness, PTF_FEATURES).select(
         "feature", "stage", "population_skewness", "adjusted_skewness", "nonpositive_users"
     )
 
 
-def behaviour_skewness(spark: SparkSession, source: str) -> DataFrame:
+def behaviour_skewness(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Show the skewness of all behaviour features when raw, logged and ready for clustering."""
-    stages = _behaviour_stages(spark, source)
+    stages = _behaviour_stages(spark, source, features)
     skews = _by_stage(spark, stages, distributions.skewness, BEHAVIOUR_FEATURES)
     return skews.select("feature", "stage", "users", F.col("population_skewness").alias("skewness"))
 
 
-def transform_comparison(spark: SparkSession, source: str) -> DataFrame:
+def transform_comparison(
+    spark: SparkSession, source: str, features: str | None = None
+) -> DataFrame:
     """Compare the skewness that five transforms leave in the lopsided behaviour features."""
-    stages = _behaviour_stages(spark, source)
+    stages = _behaviour_stages(spark, source, features)
     box_cox = stages["box_cox"]
     stages["sqrt"] = box_cox.withColumns({name: F.sqrt(name) for name in LOPSIDED_FEATURES})
     stages["yeo_johnson"], _ = power.yeo_johnson(box_cox, LOPSIDED_FEATURES)
@@ -83,21 +89,29 @@ def transform_comparison(spark: SparkSession, source: str) -> DataFrame:
     return skews.select("feature", "stage", "users", F.col("population_skewness").alias("skewness"))
 
 
-def feature_histograms(spark: SparkSession, source: str, bins: int = 50) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, source: str, bins: int = 50, features: str | None = None
+) -> DataFrame:
     """Tabulate histograms of the PTF features before and after taking logarithms."""
-    stages = _ptf_stages(spark, source)
+    stages = _ptf_stages(spark, source, features)
     counts = _by_stage(spark, stages, distributions.histogram, PTF_FEATURES, bins)
     return counts.select("feature", "stage", "bin", "lower_edge", "upper_edge", "users")
 
 
-def behaviour_histograms(spark: SparkSession, source: str, bins: int = 30) -> DataFrame:
+def behaviour_histograms(
+    spark: SparkSession, source: str, bins: int = 30, features: str | None = None
+) -> DataFrame:
     """Tabulate histograms of the transformed behaviour features."""
-    return distributions.histogram(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES, bins)
+    transformed = read_box_cox_space(spark, source, features)
+    return distributions.histogram(transformed, BEHAVIOUR_FEATURES, bins)
 
 
-def density_curves(spark: SparkSession, source: str, points: int = 200) -> DataFrame:
+def density_curves(
+    spark: SparkSession, source: str, points: int = 200, features: str | None = None
+) -> DataFrame:
     """Tabulate smooth density curves of the logged PTF features."""
-    return distributions.density_curve(_ptf_stages(spark, source)["log"], PTF_FEATURES, points)
+    logged = _ptf_stages(spark, source, features)["log"]
+    return distributions.density_curve(logged, PTF_FEATURES, points)
 
 
 def vote_box_summary(spark: SparkSession, source: str, vote_limit: int = VOTE_LIMIT) -> DataFrame:
@@ -107,49 +121,63 @@ def vote_box_summary(spark: SparkSession, source: str, vote_limit: int = VOTE_LI
     return _by_stage(spark, stages, distributions.box_summary, totals.columns).drop("feature")
 
 
-def transformed_box_summary(spark: SparkSession, source: str) -> DataFrame:
+def transformed_box_summary(
+    spark: SparkSession, source: str, features: str | None = None
+) -> DataFrame:
     """Give box-plot figures of the lopsided behaviour features after their transforms."""
-    return distributions.box_summary(read_box_cox_space(spark, source), LOPSIDED_FEATURES)
+    return distributions.box_summary(read_box_cox_space(spark, source, features), LOPSIDED_FEATURES)
 
 
-def transformed_feature_shares(spark: SparkSession, source: str) -> DataFrame:
+def transformed_feature_shares(
+    spark: SparkSession, source: str, features: str | None = None
+) -> DataFrame:
     """Show how many users stand out from zero on the transformed votes, blocks and reports."""
-    return distributions.shares_above(read_box_cox_space(spark, source), NOTABLE_VALUES)
+    return distributions.shares_above(read_box_cox_space(spark, source, features), NOTABLE_VALUES)
 
 
-def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Correlate every pair of behaviour features."""
-    return moments.correlation_matrix(behaviour_table(spark, source), BEHAVIOUR_FEATURES)
+    return moments.correlation_matrix(behaviour_table(spark, source, features), BEHAVIOUR_FEATURES)
 
 
-def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
+def variance_inflation(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Check the behaviour features for collinearity, before and after their transforms."""
-    raw = behaviour_table(spark, source)
+    raw = behaviour_table(spark, source, features)
     stages = {"raw": raw, "transformed": spaces.box_cox_space(raw)}
     return _by_stage(spark, stages, moments.variance_inflation, BEHAVIOUR_FEATURES)
 
 
-def ks_normality(spark: SparkSession, source: str) -> DataFrame:
+def ks_normality(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Run the Kolmogorov-Smirnov test on each transformed behaviour feature."""
-    return normality.kolmogorov_smirnov(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES)
+    transformed = read_box_cox_space(spark, source, features)
+    return normality.kolmogorov_smirnov(transformed, BEHAVIOUR_FEATURES)
 
 
-def shapiro_normality(spark: SparkSession, source: str) -> DataFrame:
+def shapiro_normality(spark: SparkSession, source: str, features: str | None = None) -> DataFrame:
     """Run the Shapiro-Wilk test on each transformed behaviour feature, over all users."""
-    return normality.shapiro_wilk(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES)
+    return normality.shapiro_wilk(read_box_cox_space(spark, source, features), BEHAVIOUR_FEATURES)
 
 
-def pca_projection(spark: SparkSession, source: str, components: int = 4) -> DataFrame:
+def pca_projection(
+    spark: SparkSession, source: str, components: int = 4, features: str | None = None
+) -> DataFrame:
     """Project users onto the leading components of their transformed behaviour features."""
-    users = moments.pca_project(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES, components)
+    transformed = read_box_cox_space(spark, source, features)
+    users = moments.pca_project(transformed, BEHAVIOUR_FEATURES, components)
     return users.drop(*BEHAVIOUR_FEATURES)
 
 
-def pca_variance(spark: SparkSession, source: str, components: int = 6) -> DataFrame:
+def pca_variance(
+    spark: SparkSession, source: str, components: int = 6, features: str | None = None
+) -> DataFrame:
     """Show how much of the transformed behaviour features' variance each component explains."""
-    return moments.pca_variance(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES, components)
+    transformed = read_box_cox_space(spark, source, features)
+    return moments.pca_variance(transformed, BEHAVIOUR_FEATURES, components)
 
 
-def pca_loadings(spark: SparkSession, source: str, components: int = 2) -> DataFrame:
+def pca_loadings(
+    spark: SparkSession, source: str, components: int = 2, features: str | None = None
+) -> DataFrame:
     """Show what the leading components of the standardised behaviour features consist of."""
-    return moments.pca_loadings(read_box_cox_space(spark, source), BEHAVIOUR_FEATURES, components)
+    transformed = read_box_cox_space(spark, source, features)
+    return moments.pca_loadings(transformed, BEHAVIOUR_FEATURES, components)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortsmith.operators import features, quality, sales
+from cohortsmith.operators import distributions, features, quality, sales
 from cohortsmith.operators.activity import NEW_USER_CUTOFF
 from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.sources import schemas
@@ -51,6 +51,16 @@ def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
     return _audit_each_table(spark, source, quality.approx_cardinality)
 
 
+def numeric_profile(
+    spark: SparkSession,
+    source: str,
+    names: Sequence[str] = schemas.RAW_TABLES,
+    exclude: str | None = "id",
+) -> DataFrame:
+    """Describe every numeric column of the named tables, unless its name contains ``exclude``."""
+    return distributions.numeric_profile(load_tables(spark, source, names), exclude)
+
+
 def malformed_values(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:

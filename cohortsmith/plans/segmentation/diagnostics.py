@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
-from cohortsmith.operators import distributions, moments, sampling
+from cohortsmith.operators import distributions, sampling
+from cohortsmith.operators.activity import NEW_USER_CUTOFF
 from cohortsmith.operators.cells import ValueCells
 from cohortsmith.operators.clustering.breaks import natural_breaks
 from cohortsmith.operators.clustering.kmeans import elbow_curve, fit_kmeans
 from cohortsmith.operators.clustering.silhouette import mean_silhouette, point_silhouettes
-from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
+from cohortsmith.operators.features import PTF_FEATURES
 from cohortsmith.operators.points import WEIGHT, WeightedPoints, collapse
 from cohortsmith.operators.relational import named, stack, stack_labelled
 from cohortsmith.plans.features import spaces
-from cohortsmith.plans.inputs import behaviour_table, ptf_table, read_labels
+from cohortsmith.plans.inputs import feature_tables, ptf_table, read_labels
 from cohortsmith.plans.segmentation import methods, reports
-from cohortsmith.runtime import map_concurrently, pin, run_concurrently, small_table
+from cohortsmith.runtime import map_concurrently, pin, small_table
 
 STABILITY_SAMPLE_SIZES = (10_000, 20_000, 30_000, 40_000, 100_000)
 
 
-def elbow_curves(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def elbow_curves(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    weights: Sequence[float] = spaces.ADOPTED_WEIGHTS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Show how the within-cluster sum of squares falls with k in each clustering space."""
-    ptf, behaviour = map_concurrently(
-        spark, lambda table: table(spark, source), [ptf_table, behaviour_table]
-    )
+    builders = methods.clustering_spaces(*feature_tables(spark, source, features, cutoff), weights)
 
-    def pca() -> DataFrame:
-        projected = moments.pca_project(spaces.box_cox_space(behaviour), BEHAVIOUR_FEATURES, 4)
-        return elbow_curve(projected, moments.component_names(4), range(1, 10), seed)
+    def curve(name: str) -> DataFrame:
+        space = builders[name]()
+        return elbow_curve(space.users, space.curve_columns, space.ks, seed)
 
-    def robust() -> DataFrame:
-        return elbow_curve(spaces.robust_space(ptf), PTF_FEATURES, range(1, 10), seed)
+    return stack_labelled(dict(zip(builders, map_concurrently(spark, curve, builders))), "space")
 
-    def ppf() -> DataFrame:
-        weighted = spaces.ppf_space(behaviour)
-        return elbow_curve(weighted, list(spaces.PPF_WEIGHTS), range(1, 11), seed)
 
-    curves = run_concurrently(spark, robust, pca, ppf)
-    return stack_labelled(dict(zip(["robust", "pca", "ppf"], curves)), "space")
-
-
-def feature_elbow_curves(spark: SparkSession, source: str, max_k: int = 10) -> DataFrame:
+def feature_elbow_curves(
+    spark: SparkSession,
+    source: str,
+    max_k: int = 10,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Show the least possible sum of squares by k for each score part and for the signed score."""
-    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "signed")
     columns = [*spaces.SCORE_PARTS, "ptf_score"]
     group_counts = dict.fromkeys(columns, range(1, max_k + 1))
     curves = natural_breaks(ValueCells(scored, columns), group_counts)
@@ -59,11 +65,17 @@ def feature_elbow_curves(spark: SparkSession, source: str, max_k: int = 10) -> D
 
 
 def silhouette_sweep(
-    spark: SparkSession, source: str, max_k: int = 6, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    max_k: int = 6,
+    seed: int = DEFAULT_SEED,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Cluster the payers' score triples for each k, and rate each clustering over all payers."""
     scores = list(methods.QUANTILE_SCORES)
-    triples = pin(collapse(methods.payer_scores(ptf_table(spark, source)), ["levels", *scores]))
+    payers = methods.payer_scores(ptf_table(spark, source, features, cutoff))
+    triples = pin(collapse(payers, ["levels", *scores]))
 
     def sweep(scale: int) -> DataFrame:
         rows = triples.where(F.col("levels") == scale)
@@ -80,10 +92,15 @@ def silhouette_sweep(
 
 
 def segment_silhouette(
-    spark: SparkSession, source: str, size: int = 10_000, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    size: int = 10_000,
+    seed: int = DEFAULT_SEED,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Rate how well each user of a sample fits their stored PTF segment."""
-    labelled = spaces.read_labelled_robust_space(spark, source)
+    labelled = spaces.read_labelled_robust_space(spark, source, features, cutoff)
     sample = sampling.sample_exact(labelled, "user_id", size, seed)
     points = point_silhouettes(sample, PTF_FEATURES, "segment")
     rated = sample.join(points, ["segment", *PTF_FEATURES])
@@ -92,20 +109,28 @@ def segment_silhouette(
     return users.withColumn("mean_silhouette", F.lit(mean).cast("double"))
 
 
-def silhouette_stability(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def silhouette_stability(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Check that the stored PTF segments' silhouette is steady over growing bootstrap samples."""
-    labelled = spaces.read_labelled_robust_space(spark, source)
+    labelled = spaces.read_labelled_robust_space(spark, source, features, cutoff)
     draws = sampling.bootstrap_samples(labelled, "user_id", STABILITY_SAMPLE_SIZES, seed)
     ratings = mean_silhouette(draws, PTF_FEATURES, "segment", ["sample_size"]).drop("points")
     sizes = small_table(spark, zip(STABILITY_SAMPLE_SIZES), "sample_size int")
     return sizes.join(ratings, "sample_size", "left")
 
 
-def segment_profile(spark: SparkSession, source: str) -> DataFrame:
+def segment_profile(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """Give the size and mean features of each stored PTF segment, and of the unlabelled users."""
     short_names = dict(zip(PTF_FEATURES, ["days", "points", "requests"]))
     copies = {short: F.col(name) for name, short in short_names.items()}
-    users = spaces.robust_space(ptf_table(spark, source).withColumns(copies))
+    users = spaces.robust_space(ptf_table(spark, source, features, cutoff).withColumns(copies))
     means = {f"mean_{short}": F.avg(short) for short in short_names.values()}
     means |= {f"scaled_{short}": F.avg(name) for name, short in short_names.items()}
     share = F.col("users") / users.count()
@@ -117,22 +142,53 @@ def segment_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def grade_profile(spark: SparkSession, source: str) -> DataFrame:
+def grade_profile(
+    spark: SparkSession, source: str, features: str | None = None, cutoff: str = NEW_USER_CUTOFF
+) -> DataFrame:
     """Give the size and mean score parts of each sextile grade of the signed score."""
-    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "signed")
     return reports.score_profile(methods.with_quantile_grade(scored), "quantile_grade")
 
 
-def segment_score_histogram(spark: SparkSession, source: str, bins: int = 100) -> DataFrame:
+def segment_score_histogram(
+    spark: SparkSession,
+    source: str,
+    bins: int = 100,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Tabulate the adopted PTF score within each stored PTF segment, on shared bins."""
-    scored, _ = methods.ptf_scores(ptf_table(spark, source), "sqrt")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "sqrt")
     labelled = scored.join(read_labels(spark, source, "ptf_segment"), "user_id")
     scores = pin(labelled.select("segment", "ptf_score"))
     return distributions.histogram(scores, ["ptf_score"], bins, by=["segment"]).drop("feature")
 
 
-def tier_score_density(spark: SparkSession, source: str, points: int = 200) -> DataFrame:
+def tier_score_histogram(
+    spark: SparkSession,
+    source: str,
+    bins: int = 100,
+    tiers: int = methods.TIERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
+    """Tabulate the adopted PTF score within each of its tiers, on shared bins, empty ones too."""
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "sqrt")
+    users = methods.with_tiers(scored, tier=tiers)
+    counts = distributions.histogram(users, ["ptf_score"], bins, by=["tier"], empty_bins=True)
+    all_tiers = F.sum("users").over(Window.partitionBy("bin"))
+    return counts.drop("feature").withColumn("bin_users", all_tiers)
+
+
+def tier_score_density(
+    spark: SparkSession,
+    source: str,
+    points: int = 200,
+    tiers: int = methods.TIERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Tabulate a smooth density curve of the adopted PTF score within each of its tiers."""
-    scored, _ = methods.ptf_scores(ptf_table(spark, source), "sqrt")
-    users = methods.with_tiers(scored, tier=methods.TIERS)
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "sqrt")
+    users = methods.with_tiers(scored, tier=tiers)
     return distributions.density_curve(users, ["ptf_score"], points, by=["tier"]).drop("feature")

@@ -2,46 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortsmith.functions.randomness import DEFAULT_SEED
+from cohortsmith.operators.activity import NEW_USER_CUTOFF
+from cohortsmith.operators.clustering.kmeans import elbow, fit_kmeans, kmeans_labels
 from cohortsmith.operators.clustering.mixture import fit_mixture
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.points import WeightedPoints
-from cohortsmith.operators.scoring import Variation
+from cohortsmith.operators.relational import stack_labelled
 from cohortsmith.plans.features import spaces
-from cohortsmith.plans.inputs import behaviour_table, ptf_table
+from cohortsmith.plans.inputs import behaviour_table, feature_tables, ptf_table
 from cohortsmith.plans.segmentation import methods, reports
-from cohortsmith.runtime import pin_table
+from cohortsmith.runtime import map_concurrently, pin_table
 from cohortsmith.sources.sinks import Output
 
 
-def quantile_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quantile_scores(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Score every new user's days, points and requests on a three- and a five-point scale."""
-    scores = methods.quantile_scores(ptf_table(spark, source))
+    scores = methods.quantile_scores(ptf_table(spark, source, features, cutoff))
     Output(spark, output).report(total_scores=reports.profile(scores, ["levels", "total_score"]))
     return scores
 
 
-def payer_quantile_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def payer_quantile_scores(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Score paying users against each other, on a three- and a five-point scale."""
-    scores = methods.payer_scores(ptf_table(spark, source))
+    scores = methods.payer_scores(ptf_table(spark, source, features, cutoff))
     totals = reports.profile(scores, ["levels", "total_score"])
     Output(spark, output).report(payer_total_scores=totals)
     return scores
 
 
-def cv_weights(spark: SparkSession, source: str) -> DataFrame:
+def cv_weights(
+    spark: SparkSession,
+    source: str,
+    groups: Sequence[int] = methods.VARIATION_GROUPS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Derive the weights of the PTF score from coefficients of variation, by three formulas."""
-    scaled = spaces.score_space(ptf_table(spark, source))
-    return Variation.of(scaled, methods.VARIATION_CLUSTERS).table(spark)
+    scaled = spaces.score_space(ptf_table(spark, source, features, cutoff))
+    return methods.part_variation(scaled, groups).table(spark)
 
 
 def segment_robust_kmeans(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    k: int = methods.ROBUST_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Cluster new users by k-means on their robust-scaled PTF features."""
-    users = methods.robust_clusters(ptf_table(spark, source), seed)
+    users = methods.robust_clusters(ptf_table(spark, source, features, cutoff), seed, k)
     silhouette = reports.sampled_silhouette(users, ["cluster"], PTF_FEATURES, 10_000, seed)
     profile = reports.profile(users, ["cluster"], PTF_FEATURES)
     Output(spark, output).report(kmeans_profile=profile, kmeans_silhouette=silhouette)
@@ -49,11 +78,17 @@ def segment_robust_kmeans(
 
 
 def segment_robust_mixture(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    k: int = methods.ROBUST_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
     """Cluster new users with a Gaussian mixture, which can follow elongated groups."""
-    scaled = spaces.read_robust_space(spark, source)
-    mixture = fit_mixture(WeightedPoints.of(scaled, PTF_FEATURES), methods.ROBUST_CLUSTERS, seed)
+    scaled = spaces.robust_space(ptf_table(spark, source, features, cutoff))
+    mixture = fit_mixture(WeightedPoints.of(scaled, PTF_FEATURES), k, seed)
     users = pin_table(mixture.assign(scaled))
     silhouette = reports.sampled_silhouette(users, ["cluster"], PTF_FEATURES, 20_000, seed)
     Output(spark, output).report(mixture_silhouette=silhouette)
@@ -61,20 +96,35 @@ def segment_robust_mixture(
 
 
 def segment_payers(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    ks: Sequence[int] = tuple(methods.PAYER_CLUSTERS_BY_LEVELS.values()),
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
-    """Cluster paying users on their quantile scores, once for each scale."""
-    payers = methods.payer_clusters(ptf_table(spark, source), seed)
+    """Cluster paying users on their quantile scores, with one of ``ks`` for each scale."""
+    k_by_levels = dict(zip(methods.PAYER_CLUSTERS_BY_LEVELS, ks, strict=True))
+    payers = methods.payer_clusters(ptf_table(spark, source, features, cutoff), seed, k_by_levels)
     Output(spark, output).report(payer_sizes=reports.profile(payers, ["levels", "cluster"]))
     return payers
 
 
 def segment_cv_weighted(
-    spark: SparkSession, source: str, output: str | None = None, method: str = "sqrt"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    method: str = "sqrt",
+    groups: Sequence[int] = methods.VARIATION_GROUPS,
+    tiers: int = methods.TIERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
-    """Give each new user the adopted PTF score and one of four tiers."""
-    scored, variation = methods.ptf_scores(ptf_table(spark, source), method)
-    users = methods.with_tiers(scored, tier=methods.TIERS)
+    """Give each new user the adopted PTF score and a tier."""
+    ptf = ptf_table(spark, source, features, cutoff)
+    scored, variation = methods.ptf_scores(ptf, method, groups)
+    users = methods.with_tiers(scored, tier=tiers)
     Output(spark, output).report(
         score_weights=variation.table(spark, [method]),
         tier_profile=reports.score_profile(users, "tier"),
@@ -82,11 +132,19 @@ def segment_cv_weighted(
     return users.drop(*spaces.SCORE_PARTS)
 
 
-def segment_cv_signed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def segment_cv_signed(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    groups: Sequence[int] = methods.VARIATION_GROUPS,
+    tiers: int = methods.TIERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
     """Score new users with signed weights, and grade them by sextile and by natural breaks."""
-    scored, _ = methods.ptf_scores(ptf_table(spark, source), "signed")
+    scored, _ = methods.ptf_scores(ptf_table(spark, source, features, cutoff), "signed", groups)
     users = methods.with_tiers(
-        methods.with_quantile_grade(scored), kmeans_grade=methods.GRADES, tier=methods.TIERS
+        methods.with_quantile_grade(scored), kmeans_grade=methods.GRADES, tier=tiers
     )
     labels = ["quantile_grade", "kmeans_grade", "tier"]
     profiles = {f"signed_{label}_profile": reports.score_profile(users, label) for label in labels}
@@ -95,11 +153,17 @@ def segment_cv_signed(spark: SparkSession, source: str, output: str | None = Non
 
 
 def segment_pca(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    ks: Sequence[int] = methods.BEHAVIOUR_CLUSTERS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
-    """Cluster users into three and into four on the two leading components of their behaviour."""
-    labels = methods.BEHAVIOUR_CLUSTERS
-    users = methods.pca_clusters(behaviour_table(spark, source), labels, seed)
+    """Cluster users on the two leading components of their behaviour, once for each of ``ks``."""
+    labels = methods.cluster_labels(ks)
+    users = methods.pca_clusters(behaviour_table(spark, source, features, cutoff), labels, seed)
     stacked = reports.by_clustering(users, labels, [])
     Output(spark, output).report(
         pca_sizes=reports.profile(stacked, ["clustering", "cluster"]),
@@ -109,11 +173,52 @@ def segment_pca(
 
 
 def segment_ppf(
-    spark: SparkSession, source: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    ks: Sequence[int] = methods.BEHAVIOUR_CLUSTERS,
+    weights: Sequence[float] = spaces.ADOPTED_WEIGHTS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
 ) -> DataFrame:
-    """Cluster users into three and into four on weighted pending votes, purchases and friends."""
-    labels = methods.BEHAVIOUR_CLUSTERS
-    users = methods.ppf_clusters(behaviour_table(spark, source), labels, seed)
+    """Cluster users on weighted pending votes, purchases and friends, once for each of ``ks``."""
+    labels = methods.cluster_labels(ks)
+    behaviour = behaviour_table(spark, source, features, cutoff)
+    users = methods.ppf_clusters(behaviour, labels, seed, weights)
     silhouette = reports.sampled_silhouette(users, labels, list(spaces.PPF_WEIGHTS), 50_000, seed)
     Output(spark, output).report(ppf_silhouette=silhouette)
     return users
+
+
+def segment_by_elbow(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    robust_k: int | None = None,
+    pca_k: int | None = None,
+    ppf_k: int | None = None,
+    weights: Sequence[float] = spaces.ADOPTED_WEIGHTS,
+    features: str | None = None,
+    cutoff: str = NEW_USER_CUTOFF,
+) -> DataFrame:
+    """Trace the elbow curve of each space, and cluster its users at the elbow or at a given k."""
+    given = {"robust": robust_k, "pca": pca_k, "ppf": ppf_k}
+    builders = methods.clustering_spaces(*feature_tables(spark, source, features, cutoff), weights)
+
+    def segment(name: str) -> DataFrame:
+        space = builders[name]()
+        fits = fit_kmeans(WeightedPoints.of(space.users, space.curve_columns), space.ks, seed)
+        costs = [fit.wcss for fit in fits.values()]
+        k = elbow(costs) if given[name] is None else given[name]
+        if k in fits and space.columns == space.curve_columns:
+            users = space.users.withColumn("cluster", fits[k].label())
+        else:
+            users = kmeans_labels(space.users, space.columns, {"cluster": k}, seed)
+        curve = F.lit(costs).alias("wcss"), F.lit(k).alias("k")
+        return users.select("user_id", *curve, F.array(*space.columns).alias("point"), "cluster")
+
+    users = stack_labelled(dict(zip(given, map_concurrently(spark, segment, given))), "space")
+    Output(spark, output).report(cluster_sizes=reports.profile(users, ["space", "cluster"]))
+    return users

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cohortsmith.operators.clustering.breaks import natural_breaks
 from cohortsmith.operators.clustering.kmeans import kmeans_labels
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
 from cohortsmith.operators.relational import stack
+from cohortsmith.operators.scaling import Scale
 from cohortsmith.plans.features import spaces
 from cohortsmith.runtime import map_concurrently, pin_table
 
@@ -24,11 +26,11 @@ QUANTILE_SCORES = {
     "request_score": "request_count",
 }
 
-# Numbers of clusters, as chosen from the elbow curves and the silhouette sweep.
+# Default numbers of clusters, as chosen from the elbow curves and the silhouette sweep.
 ROBUST_CLUSTERS = 4
 PAYER_CLUSTERS_BY_LEVELS = {3: 6, 5: 4}
-VARIATION_CLUSTERS = {"t": 4, "f": 4, "p": 2}
-BEHAVIOUR_CLUSTERS = {"cluster_k3": 3, "cluster_k4": 4}
+VARIATION_GROUPS = (4, 4, 2)
+BEHAVIOUR_CLUSTERS = (3, 4)
 TIERS = 4
 GRADES = 6
 
@@ -36,9 +38,9 @@ GRADES = 6
 LATTICE_STARTS = 100
 
 
-def robust_clusters(ptf: DataFrame, seed: int) -> DataFrame:
+def robust_clusters(ptf: DataFrame, seed: int, k: int = ROBUST_CLUSTERS) -> DataFrame:
     """The robust-scaled PTF features with their k-means ``cluster``."""
-    return kmeans_labels(spaces.robust_space(ptf), PTF_FEATURES, {"cluster": ROBUST_CLUSTERS}, seed)
+    return kmeans_labels(spaces.robust_space(ptf), PTF_FEATURES, {"cluster": k}, seed)
 
 
 def quantile_scores(ptf: DataFrame, levels: Sequence[int] = (3, 5)) -> DataFrame:
@@ -51,26 +53,36 @@ def payer_scores(ptf: DataFrame, levels: Sequence[int] = (3, 5)) -> DataFrame:
     return quantile_scores(scoring.above_median(ptf, "point_sum"), levels)
 
 
-def payer_clusters(ptf: DataFrame, seed: int, levels: Sequence[int] = (3, 5)) -> DataFrame:
+def payer_clusters(ptf: DataFrame, seed: int, k_by_levels: Mapping[int, int]) -> DataFrame:
     """:func:`payer_scores` with a k-means ``cluster`` per scale, numbered by spending first."""
-    scores = payer_scores(ptf, levels).drop("total_score")
+    scores = payer_scores(ptf, list(k_by_levels)).drop("total_score")
 
     def clustered(scale: int) -> DataFrame:
         return kmeans_labels(
             scores.where(F.col("levels") == scale),
             ["point_score", "days_score", "request_score"],
-            {"cluster": PAYER_CLUSTERS_BY_LEVELS[scale]},
+            {"cluster": k_by_levels[scale]},
             seed,
             LATTICE_STARTS,
         )
 
-    return stack(map_concurrently(ptf.sparkSession, clustered, levels))
+    return stack(map_concurrently(ptf.sparkSession, clustered, k_by_levels))
 
 
-def ptf_scores(ptf: DataFrame, method: str) -> tuple[DataFrame, scoring.Variation]:
+def part_variation(scaled: DataFrame, groups: Sequence[int]) -> scoring.Variation:
+    """The variation of ``t``, ``f`` and ``p``, each cut into its number of ``groups``."""
+    return scoring.Variation.of(scaled, dict(zip(spaces.SCORE_PARTS, groups, strict=True)))
+
+
+def ptf_scores(
+    ptf: DataFrame,
+    method: str,
+    groups: Sequence[int] = VARIATION_GROUPS,
+    scales: Mapping[str, Scale] | None = None,
+) -> tuple[DataFrame, scoring.Variation]:
     """Add ``t``, ``f``, ``p`` and their weighted sum ``ptf_score``, and return the weights too."""
-    scaled = spaces.score_space(ptf)
-    variation = scoring.Variation.of(scaled, VARIATION_CLUSTERS)
+    scaled = spaces.score_space(ptf, scales)
+    variation = part_variation(scaled, groups)
     score = weighted_sum(variation.weights(method))
     return pin_table(scaled.withColumn("ptf_score", score)), variation
 
@@ -95,6 +107,39 @@ def pca_clusters(behaviour: DataFrame, labels: Mapping[str, int], seed: int) ->
     return kmeans_labels(pin_table(projected), moments.component_names(2), labels, seed)
 
 
-def ppf_clusters(behaviour: DataFrame, labels: Mapping[str, int], seed: int) -> DataFrame:
-    """The weighted PPF features with clusters on them."""
-    return kmeans_labels(spaces.ppf_space(behaviour), list(spaces.PPF_WEIGHTS), labels, seed)
+def ppf_clusters(
+    behaviour: DataFrame, labels: Mapping[str, int], seed: int, weights: Sequence[float]
+) -> DataFrame:
+    """The PPF features times their ``weights``, with clusters on them."""
+    weighted = spaces.ppf_space(behaviour, weights)
+    return kmeans_labels(weighted, list(spaces.PPF_WEIGHTS), labels, seed)
+
+
+def cluster_labels(ks: Sequence[int]) -> dict[str, int]:
+    """A column name for each number of clusters."""
+    return {f"cluster_k{k}": k for k in ks}
+
+
+class Space(NamedTuple):
+    """Users in a clustering space: the columns of its elbow curve, and those that are clustered."""
+
+    users: DataFrame
+    curve_columns: Sequence[str]
+    columns: Sequence[str]
+    ks: range
+
+
+def clustering_spaces(
+    ptf: DataFrame, behaviour: DataFrame, weights: Sequence[float]
+) -> dict[str, Callable[[], Space]]:
+    """How to build each of the three spaces in which k is chosen from an elbow curve."""
+    ppf, components = list(spaces.PPF_WEIGHTS), moments.component_names(4)
+
+    def projected() -> DataFrame:
+        return moments.pca_project(spaces.box_cox_space(behaviour), BEHAVIOUR_FEATURES, 4)
+
+    return {
+        "robust": lambda: Space(spaces.robust_space(ptf), PTF_FEATURES, PTF_FEATURES, range(1, 10)),
+        "pca": lambda: Space(pin_table(projected()), components, components[:2], range(1, 10)),
+        "ppf": lambda: Space(spaces.ppf_space(behaviour, weights), ppf, ppf, range(1, 11)),
+    }

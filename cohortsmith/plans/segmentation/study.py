@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.randomness import DEFAULT_SEED
 from cohortsmith.operators.activity import NEW_USER_CUTOFF
 from cohortsmith.operators.relational import stack
+from cohortsmith.plans.features import spaces
 from cohortsmith.plans.inputs import read_behaviour, read_ptf
 from cohortsmith.plans.segmentation import methods, reports
 from cohortsmith.runtime import map_concurrently
-from cohortsmith.sources import storage
+from cohortsmith.sources import schemas, storage
 from cohortsmith.sources.ledger import RunLedger
 from cohortsmith.sources.sinks import Output
+from cohortsmith.sources.tables import input_fingerprint
 
 
-def _ptf_tiers(ptf: DataFrame) -> DataFrame:
+def _ptf_tiers(ptf: DataFrame, tiers: int) -> DataFrame:
     scored, _ = methods.ptf_scores(ptf, "sqrt")
-    tiers = methods.with_tiers(scored, ptf_tier=methods.TIERS)
-    return tiers.select("user_id", "ptf_score", "ptf_tier")
+    return methods.with_tiers(scored, ptf_tier=tiers).select("user_id", "ptf_score", "ptf_tier")
 
 
-def _named(name: str, users: DataFrame) -> DataFrame:
-    return users.select("user_id", F.col("cluster").alias(name))
+def _named(method: str, users: DataFrame) -> DataFrame:
+    return users.select("user_id", F.col("cluster").alias(f"{method}_cluster"))
 
 
 def _side_by_side(ptf: DataFrame, behaviour: DataFrame, results: list[DataFrame]) -> DataFrame:
@@ -47,14 +48,22 @@ def segmentation_study(
     output: str | None = None,
     cutoff: str = NEW_USER_CUTOFF,
     seed: int = DEFAULT_SEED,
+    robust_k: int = methods.ROBUST_CLUSTERS,
+    payer_k: int = methods.PAYER_CLUSTERS_BY_LEVELS[5],
+    behaviour_k: int = methods.BEHAVIOUR_CLUSTERS[0],
+    tiers: int = methods.TIERS,
+    weights: Sequence[float] = spaces.ADOPTED_WEIGHTS,
 ) -> DataFrame:
     """Go from the raw tables to one table with every method's segment for each user.
 
-    Every stage is stored under ``output``. After a stop, the same call reuses the finished ones.
+    Every stage is stored under ``output``. After a stop, the same call reuses the finished ones,
+    unless the input files have changed.
     """
     target = Output(spark, output)
     runs = storage.join(target.location, "_runs", "segmentation")
-    ledger = RunLedger(spark, runs, source=source, cutoff=cutoff, seed=seed)
+    files = input_fingerprint(spark, source, schemas.RAW_TABLES)
+    choices = cutoff, seed, robust_k, payer_k, behaviour_k, tiers, tuple(weights)
+    ledger = RunLedger(spark, runs, source=source, files=files, choices=choices)
 
     def stages(**builders: Callable[[], DataFrame]) -> list[DataFrame]:
         def finish(name: str) -> DataFrame:
@@ -70,13 +79,13 @@ def segmentation_study(
         ptf_features=lambda: read_ptf(spark, source, cutoff),
         behaviour_features=lambda: read_behaviour(spark, source, cutoff),
     )
-    three = {"cluster": methods.BEHAVIOUR_CLUSTERS["cluster_k3"]}
+    k, payers = {"cluster": behaviour_k}, {5: payer_k}
     results = stages(
-        robust_clusters=lambda: _named("robust_cluster", methods.robust_clusters(ptf, seed)),
-        payer_clusters=lambda: _named("payer_cluster", methods.payer_clusters(ptf, seed, [5])),
-        ptf_tiers=lambda: _ptf_tiers(ptf),
-        pca_clusters=lambda: _named("pca_cluster", methods.pca_clusters(behaviour, three, seed)),
-        ppf_clusters=lambda: _named("ppf_cluster", methods.ppf_clusters(behaviour, three, seed)),
+        robust_clusters=lambda: _named("robust", methods.robust_clusters(ptf, seed, robust_k)),
+        payer_clusters=lambda: _named("payer", methods.payer_clusters(ptf, seed, payers)),
+        ptf_tiers=lambda: _ptf_tiers(ptf, tiers),
+        pca_clusters=lambda: _named("pca", methods.pca_clusters(behaviour, k, seed)),
+        ppf_clusters=lambda: _named("ppf", methods.ppf_clusters(behaviour, k, seed, weights)),
     )
     (segments,) = stages(segments=lambda: _side_by_side(ptf, behaviour, results))
     target.report(method_overlap=reports.profile(segments, ["ptf_tier", "ppf_cluster"]))

@@ -1,5 +1,6 @@
 """What must hold for all jobs: they cope with next to no data, and can be run from a shell."""
 
+import inspect
 from functools import partial
 
 import pytest
@@ -8,7 +9,8 @@ from cohortsmith import cli
 from cohortsmith.plans.features import jobs as features
 from cohortsmith.plans.profiling import jobs as profiling
 from cohortsmith.runtime import map_concurrently
-from tests.support import assert_same_rows
+from tests import odd_rows
+from tests.support import assert_same_rows, write_tables
 from tests.test_jobs_match_sql import STATEMENTS
 
 NEED_OTHER_INPUT = {"load_csv_exports", "incremental_active_users", "incremental_user_cohorts"}
@@ -21,7 +23,10 @@ def has_nan(value):
 
 @pytest.mark.parametrize("job", FITTED_JOBS)
 def test_odd_tables_give_the_same_columns_and_no_nan(spark, job, odd, alike, extreme, empty):
-    results = map_concurrently(spark, partial(cli.jobs()[job], spark), [odd, alike, extreme, empty])
+    run = partial(cli.jobs()[job], spark)
+    if "preset" in inspect.signature(run).parameters:
+        run = partial(run, preset="medium")
+    results = map_concurrently(spark, run, [odd, alike, extreme, empty])
     for result in results:
         assert result.dtypes == results[0].dtypes
         assert not has_nan(list(result.toArrow().to_pydict().values()))
@@ -33,11 +38,28 @@ def test_the_command_line_passes_options_to_the_job(spark, odd, tmp_path):
     assert_same_rows(spark.read.parquet(result), features.vote_activity(spark, odd, vote_limit=2))
 
 
+def test_the_command_line_takes_lists():
+    arguments = "segment_ppf --source raw --ks 2 5 --weights 1 0.5 0".split()
+    options = cli.build_parser().parse_args(arguments)
+    assert (options.ks, options.weights) == ([2, 5], [1, 0.5, 0])
+
+
 def test_analysis_jobs_can_start_from_stored_feature_tables(spark, odd, tmp_path):
     features.ptf_features(spark, odd, str(tmp_path))
     features.behaviour_features(spark, odd, str(tmp_path))
     for job in (features.robust_scale, profiling.feature_summary):
-        assert_same_rows(job(spark, str(tmp_path)), job(spark, odd))
+        assert_same_rows(job(spark, "no raw tables", features=str(tmp_path)), job(spark, odd))
+
+
+def test_a_stored_feature_table_is_never_used_unasked(spark, odd, alike, tmp_path):
+    source = write_tables(tmp_path, odd_rows.TABLES)
+    features.ptf_features(spark, alike, source)
+    assert_same_rows(features.robust_scale(spark, source), features.robust_scale(spark, odd))
+
+
+def test_models_are_full_size_unless_asked_otherwise():
+    options = (inspect.signature(job).parameters for job in cli.jobs().values())
+    assert {each["preset"].default for each in options if "preset" in each} == {"full"}
 
 
 def test_the_help_lists_every_job():

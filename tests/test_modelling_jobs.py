@@ -82,14 +82,14 @@ def test_importances_are_shares_that_include_the_strongest_feature(spark, tables
 
 
 def test_leaf_capped_boosting(spark, tables, labelled):
-    users = by_user(jobs.leaf_capped_boosting(spark, tables)).join(labelled[PTF])
+    users = by_user(jobs.leaf_capped_boosting(spark, tables, preset="medium")).join(labelled[PTF])
     accuracy, tree, _ = held_out_accuracies(users, PTF)
     assert accuracy >= tree - 0.02
     assert users.most_leaves.between(2, 31).all()
 
 
 def test_cross_validated_forest(spark, tables, labelled):
-    users = by_user(jobs.cross_validate_forest(spark, tables))
+    users = by_user(jobs.cross_validate_forest(spark, tables, preset="medium"))
     assert users.index.equals(labelled.index)
     folds = users.groupby("fold")
     scores = [brute_force.weighted_f1(fold.segment, fold.predicted) for _, fold in folds]
@@ -102,7 +102,7 @@ def test_cross_validated_forest(spark, tables, labelled):
     "job, allowance", [(jobs.compare_models, 0.05), (jobs.compare_models_oversampled, 0.1)]
 )
 def test_models_are_ranked_on_shared_folds(spark, tables, labelled, job, allowance):
-    counts = job(spark, tables).toPandas()
+    counts = job(spark, tables, preset="medium").toPandas()
     floor = tree_f1(labelled, np.arange(len(labelled)) % 5) - allowance
     sizes = counts.pivot_table("users", ["fold", "segment"], "model", "sum")
     assert sizes.shape[1] == 5 and (sizes.nunique(axis=1) == 1).all()

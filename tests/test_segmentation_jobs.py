@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 
 from cohortsmith.operators.features import BEHAVIOUR_FEATURES, PTF_FEATURES
@@ -9,9 +10,10 @@ from cohortsmith.plans.features import jobs as features
 from cohortsmith.plans.features.spaces import PPF_WEIGHTS
 from cohortsmith.plans.inputs import read_labels
 from cohortsmith.plans.profiling.jobs import pca_projection
-from cohortsmith.plans.segmentation import diagnostics, jobs, methods, study
+from cohortsmith.plans.segmentation import diagnostics, jobs, methods, rescoring, study
+from cohortsmith.sources import schemas
 from tests import brute_force
-from tests.support import by_user, read_report, tuples
+from tests.support import add_file, at, by_user, read_report, read_tables, tuples, write_tables
 
 PTF = list(PTF_FEATURES)
 SCORES = ["point_score", "days_score", "request_score"]
@@ -95,6 +97,43 @@ def test_tiers_are_optimal_ranges_of_the_score(spark, tables, parts, variation,
         np.testing.assert_allclose(curve.density, expected, atol=1e-9)
 
 
+def test_tier_histograms_list_every_bin_of_every_tier(spark, tables):
+    users = by_user(jobs.segment_cv_weighted(spark, tables, tiers=3))
+    scores = users.ptf_score
+    bins = np.floor((100 * (scores - scores.min()) / np.ptp(scores)).round(9)).clip(upper=99)
+    expected = np.histogram2d(users.tier, bins, [range(4), range(101)])[0]
+    found = diagnostics.tier_score_histogram(spark, tables, tiers=3).toPandas()
+    found = found.sort_values(["tier", "bin"])
+    assert found.users.tolist() == expected.ravel().tolist()
+    assert found.bin_users.tolist() == expected.sum(axis=0).tolist() * 3
+    edges = np.linspace(scores.min(), scores.max(), 101)
+    np.testing.assert_allclose(found.lower_edge, edges[found.bin], atol=1e-9)
+
+
+def test_later_rows_move_users_but_never_the_tier_model(spark, medium, tmp_path):
+    early, whole, output = (str(tmp_path / name) for name in ("early", "whole", "output"))
+    for name, table in read_tables(medium).items():
+        timed = "created_at" in table.column_names
+        before = pc.field("created_at") < at("2023-07-01") if timed else pc.scalar(False)
+        add_file(early, name, table.filter(before))
+        add_file(whole, name, table if timed else table[:0])
+    users = by_user(rescoring.rescore_tiers(spark, whole, output, "2023-07-01"))
+    then = by_user(jobs.segment_cv_weighted(spark, early))
+    now = by_user(features.ptf_features(spark, whole))
+    assert users.index.equals(now.index) and users.dropna().index.equals(then.index)
+    np.testing.assert_allclose(users.dropna()[["fitted_score", "fitted_tier"]], then.iloc[:, -2:])
+
+    def logs(table):
+        return np.log1p(table[PTF]).assign(constant=1)
+
+    line = np.linalg.lstsq(logs(then), then.ptf_score)[0]
+    np.testing.assert_allclose(users.ptf_score, logs(now) @ line, atol=1e-9)
+    means = then.groupby("tier").ptf_score.mean().to_numpy()
+    assert (users.tier == abs(users[["ptf_score"]].to_numpy() - means).argmin(axis=1)).all()
+    assert (users.tier > users.fitted_tier).any() and len(then) < len(users)
+    assert by_user(rescoring.rescore_tiers(spark, whole, output, keep_model=True)).equals(users)
+
+
 def test_signed_scores_and_their_grades(spark, tables, parts, variation):
     users = by_user(jobs.segment_cv_signed(spark, tables))
     np.testing.assert_allclose(users.ptf_score, parts @ variation["signed"].weight, atol=1e-9)
@@ -180,7 +219,7 @@ def test_behaviour_clusters(spark, tables, tmp_path):
     np.testing.assert_allclose(ppf[raw.columns], np.log1p(raw.clip(0)) * [0.655, 0.21, 0.133])
     transformed = by_user(features.box_cox_features(spark, tables))[list(BEHAVIOUR_FEATURES)]
     silhouettes = read_report(tmp_path, "pca_silhouette").set_index("clustering").silhouette
-    for label, k in methods.BEHAVIOUR_CLUSTERS.items():
+    for label, k in {"cluster_k3": 3, "cluster_k4": 4}.items():
         brute_force.assert_good_kmeans(pca[["pc1", "pc2"]], pca[label], k)
         brute_force.assert_good_kmeans(ppf[raw.columns], ppf[label], k)
         expected = brute_force.silhouettes(transformed, pca[label]).mean()
@@ -204,6 +243,23 @@ def test_elbow_curves_are_near_the_best_and_never_rise(spark, tables, scaled):
             assert wcss <= 1.05 * brute_force.best_kmeans_cost(points, k, starts=20) + 1e-9
 
 
+def test_the_elbow_or_the_analyst_chooses_k(spark, medium, tmp_path):
+    choices = {"ppf_k": 5, "weights": (1, 0.5, 0), "cutoff": "2023-06-01"}
+    rows = jobs.segment_by_elbow(spark, medium, str(tmp_path), **choices).toPandas()
+    spaces = dict(list(rows.sort_values("user_id").groupby("space")))
+    for name, users in spaces.items():
+        curve, (k,) = users.wcss.iloc[0], set(users.k)
+        chord = np.interp(range(len(curve)), [0, len(curve) - 1], curve[[0, -1]])
+        assert k == (5 if name == "ppf" else 1 + np.argmax(chord - curve))
+        points = pd.DataFrame(list(users.point), users.index)
+        brute_force.assert_good_kmeans(points, users.cluster, k)
+    raw = by_user(features.behaviour_features(spark, medium, cutoff="2023-06-01"))
+    expected = np.log1p(raw[list(PPF_WEIGHTS)].clip(0)) * choices["weights"]
+    np.testing.assert_allclose(np.stack(spaces["ppf"].point), expected)
+    assert np.stack(spaces["pca"].point).shape == (len(raw), 2)
+    assert read_report(tmp_path, "cluster_sizes").users.sum() == len(rows)
+
+
 def test_single_feature_elbow_curves_are_optimal(spark, tables, parts, variation):
     columns = parts.assign(ptf_score=parts @ variation["signed"].weight)
     curves = tuples(diagnostics.feature_elbow_curves(spark, tables))
@@ -261,3 +317,14 @@ def test_a_restarted_study_reuses_finished_stages(spark, odd, tmp_path, monkeypa
     assert study.segmentation_study(spark, odd, str(tmp_path)).where("ppf_cluster = 2").count()
     with pytest.raises(OSError):
         study.segmentation_study(spark, odd, str(tmp_path))
+
+
+def test_a_study_starts_over_when_its_input_has_changed(spark, tmp_path, monkeypatch):
+    def sign_up(user):
+        profile = (user, at("2023-06-01"), "F", "[]", "[]", 0, 0, 0)
+        return write_tables(tmp_path, {schemas.USERS: [profile]})
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(methods, "ppf_clusters", None)
+        study.segmentation_study(spark, sign_up(1), str(tmp_path))
+    assert study.segmentation_study(spark, sign_up(2), str(tmp_path)).count() == 2

@@ -10,7 +10,6 @@ import pytest
 from cohortsmith.operators import distributions, moments, normality, power, scaling, scoring
 from cohortsmith.operators.cells import Spread, ValueCells
 from cohortsmith.operators.quantiles import even_steps, exact_quantiles
-from cohortsmith.operators.relational import numeric_columns
 from tests import brute_force
 from tests.support import tuples
 
@@ -40,9 +39,20 @@ def test_quantiles_are_exact_for_any_distribution(spark, random):
         assert float(found[name][-1]) == pytest.approx(np.quantile(values, 1 / 7), rel=1e-12, abs=0)
 
 
+def test_a_profile_finds_the_numeric_columns_itself(spark):
+    columns = {"paid": [1] * 4, "ID.no": [1, 2, 6, np.nan], "text": ["a"] * 4}
+    frame = table(spark, **columns, none=pa.nulls(4, pa.int32()))
+    tables = {"mixed": frame, "words": frame.select("text")}
+    numbers, none = tuples(distributions.numeric_profile(tables, "id"))
+    statistics = 3, 7**0.5, 1, 1.5, 2, 4, 6, 6 / (14 / 3) ** 1.5
+    assert numbers == pytest.approx(("mixed", "ID.no", 3, 1, *statistics))
+    assert none == ("mixed", "none", 0, 4, *[None] * 8)
+    assert distributions.numeric_profile(tables).count() == 3
+
+
 def test_summaries_skip_missing_and_non_finite_values(spark):
     frame = table(spark, x=[1, 2, 4, np.nan, np.inf, None], none=pa.nulls(6, pa.float64()))
-    none, x = tuples(distributions.describe(frame, numeric_columns(frame)))
+    none, x = tuples(distributions.describe(frame, frame.columns))
     assert none == ("none", 0, *[None] * 7)
     assert x == pytest.approx(("x", 3, 7 / 3, np.std([1, 2, 4], ddof=1), 1, 1.5, 2, 3, 4))
     bins = tuples(distributions.histogram(frame, ["x", "none"], 3))
