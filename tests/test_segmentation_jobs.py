@@ -248,7 +248,7 @@ def test_the_elbow_or_the_analyst_chooses_k(spark, medium, tmp_path):
     rows = jobs.segment_by_elbow(spark, medium, str(tmp_path), **choices).toPandas()
     spaces = dict(list(rows.sort_values("user_id").groupby("space")))
     for name, users in spaces.items():
-        curve, (k,) = users.wcss.iloc[0], set(users.k)
+        curve, (k,) = np.array(users.wcss.iloc[0]), set(users.k)
         chord = np.interp(range(len(curve)), [0, len(curve) - 1], curve[[0, -1]])
         assert k == (5 if name == "ppf" else 1 + np.argmax(chord - curve))
         points = pd.DataFrame(list(users.point), users.index)
