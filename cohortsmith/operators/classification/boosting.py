@@ -1,87 +1,254 @@
-"""Gradient-boosted trees. MLlib boosts two classes only, so each is boosted against the rest."""
+"""Softmax gradient boosting with second-order splits (Chen & Guestrin 2016), as Spark scans.
+
+Each round grows one tree per class. One scan per level sums the gradients by node, feature and bin
+for the trees of all classes and folds. MLlib boosts two classes only and would run those scans once
+for each class and fold, which is twenty times as many in a comparison of models.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.classification import mllib
 from cohortsmith.operators.classification.base import Learner, Model, TrainingSet
-from cohortsmith.operators.points import WEIGHT
-from cohortsmith.runtime import map_concurrently
+from cohortsmith.operators.classification.splits import stack_examples
+from cohortsmith.operators.ranking import running_total
+from cohortsmith.operators.relational import stack_labelled
+from cohortsmith.runtime import pin, tasks_for
+
+# The points' margins are brought up to date and checkpointed after so many rounds.
+ROUNDS_PER_CHECKPOINT = 10
+# The sums of more tasks than this are added up in a shuffle before they are collected.
+MAX_TASKS_COLLECTED = 8
+
+_LEAST_GAIN = 1e-6
+
+
+class Round(NamedTuple):
+    """One tree per class, as rows of nodes. Node n has the children 2n + 1 and 2n + 2."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def unsplit(cls, classes: int, depth: int) -> Round:
+        """Trees of one leaf, with room to grow."""
+        shape = classes, 2 ** (depth + 1) - 1
+        return cls(np.zeros(shape, np.int16), *np.zeros((3, *shape)))
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The node that each point reaches in each tree."""
+        trees, rows = np.arange(len(self.gains))[:, None], np.arange(len(points))
+        nodes = np.zeros((len(trees), len(rows)), int)
+        while (splits := self.gains[trees, nodes] > 0).any():
+            right = points[rows, self.features[trees, nodes]] > self.thresholds[trees, nodes]
+            nodes += splits * (nodes + 1 + right)
+        return nodes
+
+    def margins(self, points: np.ndarray) -> np.ndarray:
+        """What the round adds to each class's margin for each point."""
+        return np.take_along_axis(self.values, self.leaves(points), axis=1)
+
+
+def _thresholds(examples: DataFrame, fits: int, features: int, bins: int) -> np.ndarray:
+    """Per fit and feature, the upper ends of its bins, padded with infinity.
+
+    The distinct values are cut into ``bins`` even parts, and so are the users. Many users at one
+    value therefore cost no thresholds, and a feature with few values keeps them all.
+    """
+    values = examples.select("fit", "weight", F.posexplode("values").alias("feature", "value"))
+    counts = pin(values.groupBy("fit", "feature", "value").agg(F.sum("weight").alias("size")))
+    both = stack_labelled({"users": counts, "values": counts.withColumn("size", F.lit(1))}, "unit")
+    ranked = running_total(both, "size", ["value"], ["fit", "feature", "unit"])
+    ends = ranked.where(f"running_total * {bins} % group_total < size * {bins}")
+    found = ends.groupBy("fit", "feature").agg(F.sort_array(F.collect_set("value"))).collect()
+    thresholds = np.full((fits, features, max(len(row[2]) for row in found)), np.inf)
+    for fit, feature, own in found:
+        thresholds[fit, feature, : len(own)] = own
+    return thresholds
+
+
+def _matrix(values: pa.Array) -> np.ndarray:
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (pickle.loads(block.as_py()) for batch in batches for block in batch["block"])
+
+
+def _pinned_blocks(frame: DataFrame, make: Callable[[Iterator], Iterator[dict]]) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in make(batches))
+
+    return pin(frame.mapInArrow(pack, "block binary"))
+
+
+def _first_blocks(examples: DataFrame, thresholds: np.ndarray, classes: list[int]) -> DataFrame:
+    """The points in blocks of one fit each, with their bins and margins of zero."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for fit in batch["fit"].unique().to_pylist():
+                rows = batch.filter(batch["fit"].to_numpy() == fit)
+                points = _matrix(rows["values"])
+                truth = np.arange(classes[fit])[:, None] == rows["class"].to_numpy()
+                yield {
+                    "fit": fit,
+                    "points": points,
+                    "bins": np.array(list(map(np.searchsorted, thresholds[fit], points.T)), "i4"),
+                    "truth": truth,
+                    "weights": rows["weight"].to_numpy(),
+                    "margins": np.zeros(truth.shape),
+                }
+
+    return _pinned_blocks(examples, make)
+
+
+def _advanced(batches: Iterator[pa.RecordBatch], rounds: list[list[Round]]) -> Iterator[dict]:
+    """The blocks with each fit's ``rounds`` added to their margins."""
+    for block in _unpack(batches):
+        added = (each.margins(block["points"]) for each in rounds[block["fit"]])
+        yield {**block, "margins": sum(added, block["margins"])}
+
+
+def _gradient_sums(
+    blocks: DataFrame, recent: list[list[Round]], growing: list[Round], shape: tuple, tasks: int
+) -> np.ndarray:
+    """Gradients and curvatures by fit, class, node of the deepest level, feature and bin."""
+    _, classes, width, features, bins = shape
+    size = classes * width * features * bins
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for block in _advanced(batches, recent):
+            odds = np.exp(block["margins"] - block["margins"].max(axis=0))
+            chances = odds / odds.sum(axis=0)
+            terms = np.array([chances - block["truth"], 2 * chances * (1 - chances)])
+            places = growing[block["fit"]].leaves(block["points"]) - (width - 1)
+            tree, row = np.nonzero(places >= 0)
+            cells = (tree * width + places[tree, row]) * features + np.arange(features)[:, None]
+            slots = (cells * bins + block["bins"][:, row]).ravel()
+            weighted = np.tile(terms[:, tree, row] * block["weights"][row], features)
+            totals[block["fit"]] += np.array([np.bincount(slots, x, size) for x in weighted], float)
+        for fit, sums in totals.items():
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([fit * size + used, *sums[:, used]], ["slot", "slope", "curve"])
+
+    sums = blocks.mapInArrow(add_up, "slot long, slope double, curve double")
+    if tasks > MAX_TASKS_COLLECTED:
+        sums = sums.groupBy("slot").sum("slope", "curve")
+    slots, *terms = (column.to_numpy() for column in sums.toArrow().columns)
+    return np.array([np.bincount(slots, term, shape[0] * size).reshape(shape) for term in terms])
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """``iterations`` trees per class, each choosing among ``bins`` thresholds per feature."""
+    """``iterations`` rounds of trees with at most ``depth`` levels and ``leaves`` leaves.
+
+    ``l1`` and ``l2`` penalise the values of leaves, and a leaf needs ``min_curvature``, a sum that
+    shrinks as its rows become certain. A feature has between ``bins`` and twice as many
+    thresholds, or one for each of its values if those are fewer.
+    """
 
     iterations: int = 100
     depth: int = 6
     learning_rate: float = 0.3
-    bins: int = mllib.BINS
+    leaves: int | None = None
+    l1: float = 0.0
+    l2: float = 1.0
+    min_curvature: float = 1.0
+    bins: int = 256
 
     def with_leaf_budget(self, leaves: int) -> BoostedTrees:
-        """The same learner, no deeper than allows every tree to stay within ``leaves``."""
-        return replace(self, depth=min(self.depth, leaves.bit_length() - 1))
-
-    def _against_the_rest(
-        self, training: TrainingSet, label: int, seed: int
-    ) -> GBTClassificationModel:
-        estimator = GBTClassifier(
-            featuresCol=mllib.VECTOR,
-            labelCol=mllib.TARGET,
-            weightCol=WEIGHT,
-            maxIter=self.iterations,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            maxBins=self.bins,
-            seed=seed,
-        )
-        vector = mllib.feature_vector(training.features)
-        is_class = mllib.target(F.col(training.label) == label, 2)
-        return estimator.fit(training.points.frame.select(vector, is_class, WEIGHT))
+        """The same learner, just deep enough for ``leaves``. The weakest last splits give way."""
+        return replace(self, depth=min(self.depth, (leaves - 1).bit_length()), leaves=leaves)
+
+    def _leaf(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of a leaf with these sums, and how far its best value lowers the loss."""
+        slope = sums[0] - sums[0].clip(-self.l1, self.l1)
+        step = slope / np.maximum(sums[1] + self.l2, _LEAST_GAIN)
+        return -self.learning_rate * step, slope * step
+
+    def _split_level(self, trees: Round, sums: np.ndarray, thresholds: np.ndarray) -> bool:
+        """Split the deepest nodes of one fit where it pays, and say whether it did anywhere."""
+        classes, width = sums.shape[1:3]
+        left = sums.cumsum(axis=-1)
+        whole = left[..., :1, -1:]
+        right = whole - left
+        trees.values[:, width - 1 : 2 * width - 1] = self._leaf(whole)[0][..., 0, 0]
+        gains = self._leaf(left)[1] + self._leaf(right)[1] - self._leaf(whole)[1]
+        gains *= np.minimum(left[1], right[1]) >= self.min_curvature
+        # Single precision keeps the order of a distributed sum from breaking ties.
+        gains = gains.reshape(classes, width, -1).astype(np.float32)
+        best = gains.max(axis=-1)
+        room = (self.leaves or np.inf) - 1 - (trees.gains > 0).sum(axis=1, keepdims=True)
+        strongest = np.argsort(np.argsort(-best, kind="stable")) < room
+        tree, place = np.nonzero((best > _LEAST_GAIN) & strongest)
+        feature, cut = np.unravel_index(gains[tree, place].argmax(axis=-1), thresholds.shape)
+        node = width - 1 + place
+        trees.features[tree, node], trees.thresholds[tree, node] = feature, thresholds[feature, cut]
+        trees.gains[tree, node] = best[tree, place]
+        for child, side in enumerate((left, right), start=1):
+            trees.values[tree, 2 * node + child] = self._leaf(side[:, tree, place, feature, cut])[0]
+        return bool(len(node))
 
     def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
-        spark = trainings[0].points.frame.sparkSession
-        tasks = [(training, label, seed) for training in trainings for label in training.classes]
-        fitted = iter(map_concurrently(spark, lambda task: self._against_the_rest(*task), tasks))
-        return [BoostedModel(each, [next(fitted) for _ in each.classes]) for each in trainings]
+        fits, features = len(trainings), len(trainings[0].features)
+        classes = [len(training.classes) for training in trainings]
+        tasks = tasks_for(sum(training.points.size for training in trainings))
+        examples = stack_examples(trainings)
+        thresholds = _thresholds(examples, fits, features, self.bins)
+        blocks = _first_blocks(examples.coalesce(tasks), thresholds, classes)
+        rounds: list[list[Round]] = [[] for _ in trainings]
+        for number in range(self.iterations):
+            if number and not number % ROUNDS_PER_CHECKPOINT:
+                due = [own[-ROUNDS_PER_CHECKPOINT:] for own in rounds]
+                blocks = _pinned_blocks(blocks, lambda batches, due=due: _advanced(batches, due))
+            recent = [own[number - number % ROUNDS_PER_CHECKPOINT :] for own in rounds]
+            growing = [Round.unsplit(count, self.depth) for count in classes]
+            for level in range(self.depth):
+                shape = fits, max(classes), 2**level, *thresholds.shape[1:]
+                sums = _gradient_sums(blocks, recent, growing, shape, tasks)
+                by_fit = (sums[:, fit, :count] for fit, count in enumerate(classes))
+                if not sum(map(self._split_level, growing, by_fit, thresholds)):
+                    break
+            for own, trees in zip(rounds, growing):
+                own.append(trees)
+        return list(map(BoostedModel, trainings, rounds))
 
 
 class BoostedModel(Model):
-    """One ensemble per class. A class's score is its ensemble's margin."""
+    """Rounds of trees. A class's score is its margin."""
 
-    def __init__(self, training: TrainingSet, ensembles: list[GBTClassificationModel]):
+    def __init__(self, training: TrainingSet, rounds: list[Round]):
         super().__init__(training)
-        self._ensembles = [
-            each.setPredictionCol("").setProbabilityCol("").setRawPredictionCol(f"_margins{index}")
-            for index, each in enumerate(ensembles)
-        ]
+        self.rounds = rounds
 
-    @cached_property
-    def _splits(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        def summary(ensemble: GBTClassificationModel) -> tuple[np.ndarray, np.ndarray]:
-            splits = mllib.tree_nodes(self.spark, ensemble).where(F.col("left") >= 0)
-            return mllib.split_summary(splits, ensemble.getNumTrees, len(self.features))
+    def score(self, frame: DataFrame) -> DataFrame:
+        rounds = self.rounds
 
-        return map_concurrently(self.spark, summary, self._ensembles)
+        def margins(values: pa.Array) -> pa.Array:
+            points, rows = np.unique(_matrix(values), axis=0, return_inverse=True)
+            scores = sum(each.margins(points) for each in rounds).T[rows.ravel()]
+            offsets = np.arange(len(rows) + 1) * scores.shape[1]
+            return pa.ListArray.from_arrays(offsets, scores.ravel())
 
-    def score(self, frame: DataFrame) -> DataFrame:
-        scored = frame.select("*", mllib.feature_vector(self.features))
-        for ensemble in self._ensembles:
-            scored = ensemble.transform(scored)
-        margins = (vector_to_array(each.getRawPredictionCol())[1] for each in self._ensembles)
-        return scored.select(*frame.columns, F.array(*margins).alias("class_scores"))
+        values = F.array(*(F.col(name).cast("double") for name in self.features))
+        return frame.withColumn("class_scores", F.arrow_udf(margins, "array<double>")(values))
 
     def gains(self) -> np.ndarray:
-        return sum(gains.sum(axis=0) for gains, _ in self._splits)
+        features, _, gains, _ = (np.ravel(field) for field in zip(*self.rounds))
+        return np.bincount(features, gains, len(self.features))
 
     def most_leaves(self) -> int:
-        return int(max(leaves.max() for _, leaves in self._splits))
+        return 1 + int(max((each.gains > 0).sum(axis=1).max() for each in self.rounds))

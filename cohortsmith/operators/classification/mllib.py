@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +39,7 @@ def target(index: Column, classes: int) -> Column:
     return index.cast("double").alias(TARGET, metadata=metadata)
 
 
-def tree_nodes(
-    spark: SparkSession, ensemble: RandomForestClassificationModel | GBTClassificationModel
-) -> DataFrame:
+def tree_nodes(spark: SparkSession, ensemble: RandomForestClassificationModel) -> DataFrame:
     """One row per node. PySpark shows nodes only in a saved model, so one is saved to scratch.
 
     ``left`` and ``right`` are -1 at a leaf. ``weight`` is the training weight at the node, and
@@ -50,10 +48,8 @@ def tree_nodes(
     folder = scratch_folder(spark, "trees")
     ensemble.write().session(spark).save(folder)
     saved = spark.read.schema(_SAVED_NODES).parquet(storage.join(folder, "data"))
-    # A regression node starts with its weight; a classification node has one weight per class.
     stats = F.col("impurityStats")
-    is_regression = isinstance(ensemble, GBTClassificationModel)
-    weight = stats[0] if is_regression else F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)
+    weight = F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)
     return saved.select("treeID", "nodeData.*").select(
         F.col("treeID").alias("tree"),
         "id",

@@ -29,7 +29,7 @@ SHALLOW = _family(
     DecisionTree(depth=2, min_split=30, min_leaf=10),
     RandomForest(trees=10, depth=2, min_split=30, min_leaf=10),
     AdaBoost(iterations=10, learning_rate=0.1),
-    BoostedTrees(iterations=10, depth=2, learning_rate=0.1),
+    BoostedTrees(iterations=10, depth=2, learning_rate=0.1, l1=0.1),
 )
 
 # For a quick look: a comparison at this size takes a small fraction of the time of a full one.

@@ -5,6 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from cohortsmith.operators.classification import boosting
 from cohortsmith.operators.classification.adaboost import AdaBoost
 from cohortsmith.operators.classification.base import TrainingSet
 from cohortsmith.operators.classification.boosting import BoostedTrees
@@ -117,7 +118,7 @@ def test_folds_fitted_together_equal_folds_fitted_alone(planted):
     parts = planted.selectExpr("*", "id % 2 AS part").where("part = 0 OR label != 4")
     trainings = TrainingSet.per_part(parts, FEATURES, "label", "part", 3)
     assert [each.classes for each in trainings] == [(-1, 4, 9), (-1, 9), ()]
-    for learner in (SHALLOW["decision_tree"], AdaBoost(iterations=2)):
+    for learner in (SHALLOW["decision_tree"], AdaBoost(iterations=2), BoostedTrees(iterations=1)):
         for training, together in zip(trainings, learner.fit_each(trainings)):
             np.testing.assert_allclose(together.gains(), learner.fit(training).gains())
 
@@ -127,6 +128,48 @@ def test_a_leaf_budget_limits_every_tree(planted):
     assert 2 <= learner.fit(TrainingSet.of(planted, FEATURES, "label")).most_leaves() <= 7
 
 
+def textbook_tree(points, slopes, curves, depth):
+    """Each point's value under the best second-order tree, with penalties of 0.1 and 1."""
+
+    def shrunk(rows):
+        return np.sign(slopes[rows].sum()) * max(abs(slopes[rows].sum()) - 0.1, 0)
+
+    def worth(*sides):
+        return sum(shrunk(rows) ** 2 / (curves[rows].sum() + 1) for rows in sides)
+
+    values = np.full(len(points), -shrunk(...) / (curves.sum() + 1))
+    lefts = (column <= cut for column in points.T for cut in np.unique(column) if depth)
+    allowed = [left for left in lefts if min(curves[left].sum(), curves[~left].sum()) >= 1]
+    best = max(allowed, key=lambda left: worth(left, ~left), default=None)
+    if best is not None and worth(best, ~best) > worth(...) + 1e-6:
+        for side in (best, ~best):
+            values[side] = textbook_tree(points[side], slopes[side], curves[side], depth - 1)
+    return values
+
+
+@pytest.mark.parametrize("tasks_collected", [8, 0])
+def test_gradient_boosting_follows_the_textbook_steps(planted, monkeypatch, tasks_collected):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_TASKS_COLLECTED", tasks_collected)
+    training = TrainingSet.of(planted, FEATURES, "label")
+    model = BoostedTrees(iterations=5, depth=3, l1=0.1).fit(training)
+    rows = model.predict(planted).toPandas()
+    points, truth = rows[FEATURES].to_numpy(), np.equal.outer([-1, 4, 9], rows.label.to_numpy())
+    margins = np.zeros(truth.shape)
+    for _ in range(5):
+        chances = np.exp(margins) / np.exp(margins).sum(axis=0)
+        for own, p, y in zip(margins, chances, truth):
+            own += 0.3 * textbook_tree(points, p - y, 2 * p * (1 - p), 3)
+    np.testing.assert_allclose(np.stack(rows.class_scores), margins.T, atol=1e-9)
+
+
+def test_a_crowd_at_one_value_costs_boosting_no_thresholds(spark):
+    columns = "id AS x", "int(id >= 500) AS label", "if(id = 0, 1000000, 1) AS rows"
+    frame = spark.range(1000).selectExpr(*columns)
+    model = BoostedTrees(iterations=1, depth=1).fit(TrainingSet.of(frame, ["x"], "label", "rows"))
+    assert model.predict(frame).where("predicted != label").count() == 0
+
+
 def test_adaboost_follows_the_textbook_steps(planted):
     training = TrainingSet.of(planted, FEATURES, "label")
     model = AdaBoost(iterations=8, learning_rate=0.7).fit(training)
