@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators.classification.base import Learner, Model, TrainingSet, shares
 from cohortsmith.operators.classification.splits import Split, best_splits, stack_examples
+from cohortsmith.runtime import pin, tasks_for
 
 _NEGLIGIBLE = 1e-12
 
@@ -81,7 +82,9 @@ class AdaBoost(Learner):
         return False
 
     def _fit_each(self, trainings: Sequence[TrainingSet], seed: int) -> list[Model]:
-        examples, classes = stack_examples(trainings), [len(each.classes) for each in trainings]
+        tasks = tasks_for(sum(training.points.size for training in trainings))
+        examples = pin(stack_examples(trainings).coalesce(tasks))
+        classes = [len(training.classes) for training in trainings]
         stumps: list[list[Stump]] = [[] for _ in trainings]
         running = dict(enumerate(stumps))
         for _ in range(self.iterations):
