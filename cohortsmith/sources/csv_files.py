@@ -102,7 +102,7 @@ def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> D
     return typed
 
 
-def write_csv(frame: DataFrame, location: str, mode: str = "errorifexists") -> None:
-    """Write a folder with one CSV file per partition."""
+def write_csv(frame: DataFrame, location: str) -> None:
+    """Write a new folder with one CSV file per partition."""
     writer = frame.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
-    writer.csv(location, mode=mode, header=True)
+    writer.csv(location, header=True)

@@ -98,6 +98,17 @@ def discard(spark: SparkSession, folder: str) -> None:
     system.delete(path, True)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new location inside ``parent``. What is left there at the end of the block is removed."""
+    folder = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     touch(spark, join(folder, COMPLETE_MARKER))
@@ -124,15 +135,15 @@ def replacing(spark: SparkSession, location: str) -> Iterator[str]:
     """
     folder, _, name = location.rpartition("/")
     version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
-    draft, earlier = join(folder, "_drafts", version), join(folder, "_earlier", name, version)
-    try:
+    earlier = join(folder, "_earlier", name, version)
+    with working_folder(spark, join(folder, "_drafts"), "table") as draft:
         yield draft
         mark_complete(spark, draft)
-        if exists(spark, location):
-            _rename(spark, location, earlier)
-        _rename(spark, draft, location)
-    except BaseException:
-        if exists(spark, earlier) and not exists(spark, location):
-            _rename(spark, earlier, location)
-        discard(spark, draft)
-        raise
+        try:
+            if exists(spark, location):
+                _rename(spark, location, earlier)
+            _rename(spark, draft, location)
+        except BaseException:
+            if exists(spark, earlier) and not exists(spark, location):
+                _rename(spark, earlier, location)
+            raise

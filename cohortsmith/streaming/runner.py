@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.runtime import scratch_folder
+from cohortsmith.runtime import shared_folder
 from cohortsmith.sources import storage
 
 # No row may be dropped for being late, so state never expires and must not live on the JVM heap.
@@ -70,12 +70,9 @@ def run_stream(
     def store_batch(batch: DataFrame, number: int) -> None:
         # Staging runs the stateful step exactly once. It also moves the rows out of the stream's
         # own session, where adaptive execution is off and every merge would run at full width.
-        staged = scratch_folder(spark, "batch")
-        try:
+        with storage.working_folder(spark, shared_folder(spark), "batch") as staged:
             batch.write.parquet(staged)
             store(spark.read.schema(batch.schema).parquet(staged), number)
-        finally:
-            storage.discard(spark, staged)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

@@ -12,7 +12,6 @@ from cohortsmith.plans.dashboards import jobs
 from cohortsmith.plans.dashboards.refresh import DAILY_SALES, WAU, Refresh, RefreshError
 from cohortsmith.runtime import small_table
 from cohortsmith.sources import schemas
-from cohortsmith.sources.csv_files import write_csv
 from cohortsmith.sources.sinks import IncompleteMartError, Mart, Output
 from cohortsmith.sources.tables import load_table
 from cohortsmith.sqltext import statement
@@ -142,7 +141,7 @@ class TestRefresh:
 
     def test_an_incomplete_mart_is_rebuilt_instead_of_published(self, spark, odd, places):
         Refresh(spark, odd, *places).build()
-        write_csv(small_table(spark, [], WAU.schema), f"{places[0]}/wau.csv", mode="overwrite")
+        small_table(spark, [], WAU.schema).write.csv(f"{places[0]}/wau.csv", mode="overwrite")
         with pytest.raises(IncompleteMartError):
             WAU.publish(spark, *places)
         status = jobs.dashboard_refresh(spark, odd, *places)
