@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from contextlib import contextmanager
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.llm.arrays import changes, slices
-from cohortsmith.runtime import scratch_folder
+from cohortsmith.runtime import scratch_folder, shared_folder
 from cohortsmith.sources import storage
 
 Value = TypeVar("Value")
@@ -25,18 +26,27 @@ SLICE_BYTES = 2**20
 BLOCK_SCHEMA = "bucket int, rows int, data binary"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
 
 
-def _write(frame: DataFrame, folder: str) -> DataFrame:
-    """Store ``frame``, and let Spark free the shuffle files that it was computed from."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, not at some garbage collection."""
+    with _cleanup_lock:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(folder, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(folder)
+        if was_off:
+            with _cleanup_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
+def _write(frame: DataFrame, folder: str) -> DataFrame:
+    with _freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def keep(frame: DataFrame) -> DataFrame:
@@ -47,11 +57,8 @@ def keep(frame: DataFrame) -> DataFrame:
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`keep` whose tables are removed at the end of the block."""
-    folder = scratch_folder(spark, "corpus-steps")
-    try:
+    with storage.working_folder(spark, shared_folder(spark), "corpus-steps") as folder:
         yield lambda frame: _write(frame, storage.join(folder, uuid.uuid4().hex))
-    finally:
-        storage.discard(spark, folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
