@@ -92,12 +92,6 @@ def touch(spark: SparkSession, location: str) -> None:
     write_text(spark, location, "")
 
 
-def discard(spark: SparkSession, folder: str) -> None:
-    """Remove a uniquely named working folder that the caller created in this run."""
-    system, path = _resolve(spark, folder)
-    system.delete(path, True)
-
-
 @contextmanager
 def working_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
     """A new location inside ``parent``. What is left there at the end of the block is removed."""
