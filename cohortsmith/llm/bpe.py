@@ -14,7 +14,6 @@ from collections.abc import Iterable
 from itertools import accumulate
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -89,7 +88,8 @@ def _pre_token_lengths(chunks: pa.Array) -> pa.Array:
 def _scan_chunks(docs: DataFrame, key: Column, size: int, overlap: int) -> DataFrame:
     """The ``chunks`` of each distinct text, in order. Repeats are merged before the shuffle."""
     texts = docs.select(key.alias("key"), unicode_text().alias("text"))
-    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}"), 0)
+    # Possessive, or Java's matcher would recurse at every emoji.
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}+"), 0)
 
     def chunk(part: Column, place: Column) -> Column:
         spill = F.left(F.get("parts", place + 1), F.lit(overlap))

@@ -71,6 +71,12 @@ def test_chunked_odd_rows_encode_as_in_tiktoken_and_decode_exactly(spark, ranks_
     assert_passed_through(encoded, {"ids"})
 
 
+def test_long_runs_of_emoji_and_of_one_letter(spark, ranks_path, library):
+    rows = [(1, "a😀" * 40_000), (2, "a" * 70_000)]
+    for row in bpe.encode(frame(spark, rows), ranks_path).collect():
+        assert row.ids == library.encode_ordinary(row.text)
+
+
 def test_the_report_has_the_digests_of_tiktoken(spark, small, library):
     def report(doc_id, text):
         ids = library.encode_ordinary(text)
