@@ -38,6 +38,7 @@ DELETION_BITS = 1.0
 INNER_MARK_BITS = 6.0
 
 MAX_REMEMBERED = 200_000
+MAX_REMEMBERED_CHARS = 64
 
 _LETTER, _LEET, _SEPARATOR, _SPACE, _SHOUT = 1, 2, 4, 8, 16
 
@@ -74,6 +75,12 @@ def suspicious_stretches(text: str) -> Iterator[tuple[int, int]]:
     return zip(edges[marked - 1].tolist(), edges[marked].tolist())
 
 
+def _remember(memory: dict, key: str, value: object) -> None:
+    if len(memory) >= MAX_REMEMBERED:
+        memory.clear()
+    memory[key] = value
+
+
 class Decoder:
     """Restores texts under one language model, remembering the stretches that it has decoded."""
 
@@ -86,7 +93,7 @@ class Decoder:
             return history, 0.0
         gram = history + char
         if gram not in self._bits:
-            self._bits[gram] = float(self._model.bits(code_points(gram)[None])[0])
+            _remember(self._bits, gram, float(self._model.bits(code_points(gram)[None])[0]))
         return gram[1 - self._model.order :], self._bits[gram]
 
     def decode(self, stretch: str) -> str:
@@ -117,17 +124,14 @@ class Decoder:
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The texts with each suspicious stretch replaced by its cheapest reading."""
-        for memory in (self._bits, self._decoded):
-            if len(memory) > MAX_REMEMBERED:
-                memory.clear()
         joined, sizes = "\n".join(texts), np.array([len(text) + 1 for text in texts])
         starts, pieces, done = offsets_of(sizes), [], 0
         for start, end in suspicious_stretches(joined):
             stretch = joined[start:end]
             if (reading := self._decoded.get(stretch)) is None:
                 reading = self.decode(stretch)
-                if len(stretch) <= 64:
-                    self._decoded[stretch] = reading
+                if len(stretch) <= MAX_REMEMBERED_CHARS:
+                    _remember(self._decoded, stretch, reading)
             if reading != stretch:
                 pieces += joined[done:start], reading
                 sizes[starts.searchsorted(start, "right") - 1] += len(reading) - len(stretch)
