@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, so that any accidental zone conversion shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
