@@ -23,12 +23,23 @@ Value = TypeVar("Value")
 Store = Callable[[DataFrame], DataFrame]
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
 BLOCK_SCHEMA = "bucket int, rows int, data binary"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python ``BATCH_BYTES`` of text at a time.
+
+    Spark's default is eight times that, and both sides hold a batch several times, off the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove a query's shuffle files when it ends, not at some garbage collection."""
@@ -57,6 +68,7 @@ def keep(frame: DataFrame) -> DataFrame:
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`keep` whose tables are removed at the end of the block."""
+    _limit_batches(spark)
     with storage.working_folder(spark, shared_folder(spark), "corpus-steps") as folder:
         yield lambda frame: _write(frame, storage.join(folder, uuid.uuid4().hex))
 
@@ -78,6 +90,7 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
 
 def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast ``build``, and return a function that calls it once in each Python worker."""
+    _limit_batches(spark)
     broadcast = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def get() -> Value:

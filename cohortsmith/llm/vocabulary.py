@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from cohortsmith.llm.arrays import list_array, list_parts
 
 MEMO_BYTES = 48 * 2**20
-ENCODE_SLICE_BYTES = 8 * 2**20
+# Each call scans the memo, so a slice is large enough to take a usual batch whole.
+ENCODE_SLICE_BYTES = 9 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
