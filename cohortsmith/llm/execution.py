@@ -132,7 +132,7 @@ def pack_blocks(
     fields = [records[name][order].astype(layout[name].base, copy=False) for name in layout.names]
     codec = pa.Codec("zstd", 1)
     blocks = [
-        codec.compress(b"".join(field[start:end].tobytes() for field in fields), asbytes=True)
+        b"".join(codec.compress(field[start:end].tobytes(), asbytes=True) for field in fields)
         for start, end in zip(starts, starts + sizes)
     ]
     return pa.record_batch(

@@ -11,6 +11,7 @@ second sort with one suffix per window, after which at most two equal windows pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -45,6 +46,8 @@ from cohortsmith.llm.suffix_sort import Suffixes, as_strings
 
 MIN_BYTES = 100
 MAX_MIN_BYTES = 512
+# The share of a window that must follow its anchor. The smaller it is, the fewer suffixes.
+LEAD_SHARE = 0.2
 SAMPLE_ONE_IN = 256
 BUCKET_SUFFIXES = 65_536
 MAX_BUCKETS = 1_000_000
@@ -102,7 +105,7 @@ def _sort_and_compare(fragments: DataFrame, suffixes: Suffixes, store: Store) ->
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     undecided, repeats = identified(docs).withColumn("start", F.lit(0).cast("long")), []
-    for lead in (-(-min_bytes * 3 // 10), min_bytes):
+    for lead in (math.ceil(LEAD_SHARE * min_bytes), min_bytes):
         spans = _sort_and_compare(undecided, Suffixes(min_bytes, lead), store)
         repeats.append(spans.where("text IS NULL"))
         undecided = spans.where("text IS NOT NULL")
