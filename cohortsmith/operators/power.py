@@ -56,6 +56,10 @@ def _power(logarithm: Column, rate: Column) -> Column:
     return F.when(rate == 0, logarithm).otherwise(F.try_divide(F.expm1(rate * logarithm), rate))
 
 
+def _signed_log(column: str) -> Column:
+    return F.signum(column) * F.log1p(F.abs(column))
+
+
 def _along(curve: _Curve, logarithm: Column) -> Column:
     """Evaluate a curve whose fields are columns."""
     zero = F.lit(0.0)
@@ -122,10 +126,13 @@ def _grid_variances(counts: DataFrame, searches: Mapping[str, _Search]) -> dict[
     return {name: rated.variance[rated.feature == name].to_numpy() for name in searches}
 
 
-def _fit_exponents(frame: DataFrame, logarithms: Mapping[str, Column]) -> dict[str, float]:
-    """The most likely exponent for each column of logarithms; 1 for a constant one."""
-    values = feature_values(frame.withColumns(dict(logarithms)), list(logarithms))
-    counts = pin(values.groupBy("feature", "value").count())
+def _value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(feature, value, count)``. This is a fit's only scan of the rows."""
+    return pin(feature_values(frame, columns).groupBy("feature", "value").count())
+
+
+def _fit_exponents(counts: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The most likely exponent of each column, from counts of its logarithms; 1 if constant."""
     mean = F.sum(F.col("value") * F.col("count")) / F.sum("count")
     ranges = counts.groupBy("feature").agg(F.min("value"), F.max("value"), mean).collect()
     searches = {name: _Search(low, high, mean) for name, low, high, mean in ranges if low < high}
@@ -133,7 +140,7 @@ def _fit_exponents(frame: DataFrame, logarithms: Mapping[str, Column]) -> dict[s
         running = {name: search for name, search in searches.items() if not search.finished}
         if not running:
             fitted = {name: steady(math.sinh(each.centre)) for name, each in searches.items()}
-            return {name: fitted.get(name, 1.0) for name in logarithms}
+            return {name: fitted.get(name, 1.0) for name in columns}
         for name, variances in _grid_variances(counts, running).items():
             running[name].advance(variances)
     raise ArithmeticError(f"The likelihood has no clear maximum for {', '.join(running)}")
@@ -147,14 +154,16 @@ def box_cox(
     A column whose minimum is not positive is first shifted to start at 1.
     """
     frame = as_finite(frame, columns)
-    minima = frame.agg(*(F.zeroifnull(F.min(name)) for name in columns)).first()
-    logarithms, from_least = {}, {}
-    for name, least in zip(columns, minima):
+    counts = _value_counts(frame, columns)
+    minima = dict.fromkeys(columns, 0.0) | dict(counts.groupBy("feature").min("value").collect())
+    logarithms, ratios = {}, []
+    for name, least in minima.items():
         shift = 1 - least if least <= 0 else 0
         logarithms[name] = F.log(F.col(name) + shift)
         # Rescaling leaves the best exponent as it is, and puts all logarithms on one side of 0.
-        from_least[name] = F.log((F.col(name) + shift) / (least + shift))
-    exponents = dict(exponents or _fit_exponents(frame, from_least))
+        ratios.append(F.when(F.col("feature") == name, (F.col("value") + shift) / (least + shift)))
+    from_least = counts.withColumn("value", F.log(F.coalesce(*ratios)))
+    exponents = dict(exponents or _fit_exponents(from_least, columns))
     transformed = {name: _power(logarithms[name], F.lit(exponents[name])) for name in columns}
     return frame.withColumns(transformed), exponents
 
@@ -164,11 +173,11 @@ def yeo_johnson(
 ) -> tuple[DataFrame, dict[str, float]]:
     """Transform and standardise ``columns`` of any sign, and return the rows with the exponents."""
     frame = as_finite(frame, columns)
-    logarithms = {name: F.signum(name) * F.log1p(F.abs(name)) for name in columns}
-    exponents = dict(exponents or _fit_exponents(frame, logarithms))
-    ends = (F.array(F.zeroifnull(F.min(s)), F.zeroifnull(F.max(s))) for s in logarithms.values())
+    counts = _value_counts(frame, columns).withColumn("value", _signed_log("value"))
+    exponents = dict(exponents or _fit_exponents(counts, columns))
+    ends = counts.groupBy("feature").agg(F.array(F.min("value"), F.max("value"))).collect()
     transformed = {
-        name: _along(_Curve(*map(F.lit, _Curve.over(exponents[name], *span))), logarithms[name])
-        for name, span in zip(columns, frame.agg(*ends).first())
+        name: _along(_Curve(*map(F.lit, _Curve.over(exponents[name], *span))), _signed_log(name))
+        for name, span in (dict.fromkeys(columns, (0.0, 0.0)) | dict(ends)).items()
     }
     return standard_scale(frame.withColumns(transformed), columns), exponents
