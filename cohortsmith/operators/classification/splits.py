@@ -66,7 +66,9 @@ def best_splits(
             F.sum("users").alias("users"),
             *(F.expr(f"sum(if(class = {at}, weight, 0D)) AS w{at}") for at in range(classes)),
         )
-        .withColumn("band", band_of(F.col("value")))
+        # A nullable key would put a filter under one side of the join, so each side would scan.
+        .withColumn("band", F.coalesce(band_of(F.col("value")), F.lit(0)))
+        .repartition("node", "feature", "band")
     )
     whole = "PARTITION BY node, feature"
     earlier = f"{whole} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -92,3 +92,15 @@ def by_user(frame):
 def read_report(output, name):
     """A report that a job wrote under ``output``, as a pandas frame."""
     return pq.read_table(Path(output, "reports", f"{name}.parquet")).to_pandas()
+
+
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many have been read."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), read

@@ -7,11 +7,13 @@ import pytest
 
 from cohortsmith import runtime
 from cohortsmith.cli import jobs
-from cohortsmith.operators import engagement, sales
+from cohortsmith.operators import engagement, power, sales
 from cohortsmith.operators.activity import DASHBOARD_SOURCES
+from cohortsmith.operators.classification.splits import best_splits
 from cohortsmith.plans.inputs import read_behaviour, read_events, read_ptf
 from cohortsmith.sources import schemas
 from cohortsmith.sources.tables import load_table
+from tests.support import counting_reads
 
 PER_USER_JOBS = """
     user_active_days segment_retention usage_days_ranking fold_assignment stratified_split
@@ -51,6 +53,20 @@ def test_the_sales_filter_reaches_the_scan(spark, small, plan):
     assert re.search(r"PushedFilters: .*In\(productid", mart)
 
 
+def test_a_box_cox_fit_reads_the_rows_once(spark):
+    rows, read = counting_reads(spark.range(5).selectExpr("id * id - 1 AS x"))
+    power.box_cox(rows, ["x"])
+    assert read.value == 5
+
+
+def test_a_split_search_reads_the_rows_once(spark):
+    columns = "int(id % 2) AS node", "array(double(id)) AS `values`", "int(id > 5) AS class"
+    rows, read = counting_reads(spark.range(10).selectExpr(*columns, "1 AS weight", "1 AS users"))
+    found = best_splits(rows, classes=2)
+    assert {node: split.threshold for node, (split,) in found.items()} == {0: 5, 1: 6}
+    assert read.value == 10
+
+
 def test_a_lookup_is_broadcast_only_below_its_limit(spark, plan):
     large = spark.range(10**9)
     lookup = spark.range(10**9).where("id < 1000")

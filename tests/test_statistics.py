@@ -173,19 +173,6 @@ def test_given_exponents_are_used_as_they_are(spark):
     np.testing.assert_allclose(tuples(transformed), [(0, 0), (np.log(4), 2)])
 
 
-def test_a_box_cox_fit_reads_the_rows_once(spark):
-    read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            read.add(len(batch))
-            yield batch
-
-    frame = table(spark, x=[-1.0, 0.0, 0.0, 3.0, 20.0])
-    power.box_cox(frame.mapInArrow(counted, frame.schema), ["x"])
-    assert read.value == 5
-
-
 def test_shapiro_wilk_reproduces_the_published_example(spark):
     # The weights of eleven men from Shapiro and Wilk (1965).
     weights = [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]
