@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from cohortsmith.llm.documents import SPANS, attach, text_or_empty, unicode_text
-from cohortsmith.llm.execution import map_slices, working_tables
+from cohortsmith.llm.execution import keep, map_slices, working_tables
 from cohortsmith.runtime import MAX_LOOKUP_ROWS, scratch_folder
 from cohortsmith.sources import storage
 
@@ -157,7 +157,8 @@ def scan_secrets(
         lambda each: F.struct(F.element_at(kinds, each["place"]), each["start"], each["end"]),
     )
     matches = read_ledger(spark, ledger).select("blob", F.inline("matches")).where(place > 0)
-    findings = matches.groupBy("blob").agg(named.cast(FINDINGS).alias("findings"))
+    # Spark can split the copies of a hot blob in a join with a table, but not with an aggregate.
+    findings = keep(matches.groupBy("blob").agg(named.cast(FINDINGS).alias("findings")))
     scanned = attach(versions, findings, {"blob": _blob()})
     return scanned.withColumn("findings", F.coalesce("findings", F.array()))
 
