@@ -100,7 +100,9 @@ def _scan_chunks(docs: DataFrame, key: Column, size: int, overlap: int) -> DataF
     lengths = map_slices(_pre_token_lengths, "array<int>", F.col("chunk"))
     scanned = chunks.select("key", "start", lengths.alias("lengths"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "lengths")))
-    return scanned.groupBy("key").agg(in_order.alias("chunks"))
+    # Left partitioned by the key itself, this would keep Spark from splitting a join on a hot key.
+    gathered = scanned.groupBy(F.hex("key").alias("name")).agg(in_order.alias("chunks"))
+    return gathered.select(F.unhex("name").alias("key"), "chunks")
 
 
 def _piece_memo(ranks: dict[bytes, int]) -> PieceMemo:
