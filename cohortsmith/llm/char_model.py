@@ -143,26 +143,38 @@ def count_grams(texts: DataFrame, order: int = ORDER) -> DataFrame:
     return counts.groupBy("model", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(
-    counts: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES
-) -> dict[int, CharModel]:
-    """A model for each ``model`` in the result of :func:`count_grams`.
+def gram_shares(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """The ``share`` of every ``gram`` of every ``size``, from the result of :func:`count_grams`.
 
-    Below the highest order, an n-gram counts once for each character seen before it. The models
-    hold ``max_entries`` n-grams together. If there are more, the rarest for their model and order
-    pass their probability on to the shorter context.
+    Below the highest order, an n-gram counts once for each character seen before it.
     """
     levels = [counts]
     for _ in range(order - 1):
         shorter = levels[-1].groupBy("model", F.substr("gram", F.lit(2)).alias("gram"))
         levels.append(shorter.agg(F.count("*").alias("n")))
     entries = reduce(DataFrame.unionByName, levels).withColumn("size", F.length("gram"))
-    totals = entries.groupBy("model", "size").agg(F.sum("n").alias("total"))
     context = Window.partitionBy("model", F.left("gram", F.col("size") - 1))
-    shares = entries.withColumn("share", (F.col("n") - DISCOUNT) / F.sum("n").over(context))
+    return entries.withColumn("share", (F.col("n") - DISCOUNT) / F.sum("n").over(context))
+
+
+def fit_models(
+    counts: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES
+) -> dict[int, CharModel]:
+    """A model for each ``model`` in the result of :func:`count_grams`.
+
+    The models hold ``max_entries`` n-grams together. If there are more, the rarest for their model
+    and order pass their probability on to the shorter context.
+    """
+    shares = gram_shares(counts, order)
+    totals = shares.groupBy("model", "size").agg(F.sum("n").alias("total"))
     ranked = shares.join(F.broadcast(totals), ["model", "size"])
     ranked = ranked.orderBy(F.desc(F.col("n") / F.col("total")), "model", "gram")
-    kept = ranked.limit(max_entries).select("model", "gram", "share").toArrow()
+    return collect_models(ranked.limit(max_entries), order)
+
+
+def collect_models(shares: DataFrame, order: int = ORDER) -> dict[int, CharModel]:
+    """A model in memory for each ``model`` in rows of :func:`gram_shares`."""
+    kept = shares.select("model", "gram", "share").toArrow()
     models = {}
     for model in kept["model"].unique().to_pylist():
         own = kept.filter(pc.field("model") == model)

@@ -7,25 +7,30 @@ lead over the other languages. The final models are then built from all training
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cohortsmith.llm.arrays import struct_array
 from cohortsmith.llm.char_model import (
     MAX_ENTRIES,
     ORDER,
     CharModel,
+    collect_models,
     count_grams,
-    fit_models,
+    gram_shares,
     text_grams,
 )
 from cohortsmith.llm.documents import unicode_text, with_fields
-from cohortsmith.llm.execution import SLICE_BYTES, map_slices, per_worker, working_tables
+from cohortsmith.llm.execution import SLICE_BYTES, keep, map_slices, per_worker, working_tables
+from cohortsmith.llm.stored_models import StoredModels, text_digest
+
+Models = Sequence[CharModel] | StoredModels
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -53,50 +58,80 @@ def _log_posteriors(entropies: np.ndarray, sizes: np.ndarray, sharpness: float)
     return logs - np.log2(np.exp2(logs).sum(axis=1, keepdims=True))
 
 
+def _whole_models(shares: DataFrame, order: int, max_entries: int) -> tuple[list[int], Models]:
+    """The numbers and models in ``shares``: in memory up to ``max_entries``, else as a table."""
+    entries = dict(shares.groupBy("model").count().collect())
+    numbers = sorted(entries)
+    if sum(entries.values()) > max_entries:
+        return numbers, StoredModels(keep(shares), numbers, order)
+    models = collect_models(shares, order)
+    return numbers, [models[number] for number in numbers]
+
+
+def _judged(
+    docs: DataFrame, models: Models, judge: Callable[..., pa.Array], fields: str, *names: str
+) -> DataFrame:
+    """Add the ``fields`` that ``judge`` makes of cross-entropies, sizes and the columns ``names``.
+
+    A text without a letter has size 0, as has every text if there are no models.
+    """
+
+    def lettered(texts: Sequence[str]) -> np.ndarray:
+        return np.array([any(map(str.isalpha, text)) for text in texts])
+
+    if isinstance(models, StoredModels):
+        width = len(models.numbers)
+
+        def joined(texts: pa.Array, entropies: pa.Array, sizes: pa.Array, *rest) -> pa.Array:
+            sizes = sizes.to_numpy() * lettered(texts.to_pylist())
+            return judge(entropies.flatten().to_numpy().reshape(-1, width), sizes, *rest)
+
+        given = F.struct("*").alias("row"), unicode_text().alias("text")
+        rows = docs.drop(*DataType.fromDDL(fields).names)
+        rows = rows.select(*given, text_digest().alias("digest"))
+        rows = rows.join(models.cross_entropies(docs), "digest", "left")
+        entropies = F.coalesce("entropies", F.array_repeat(F.lit(0.0), width))
+        others = (F.col("row")[name] for name in names)
+        result = map_slices(joined, fields, F.col("text"), entropies, F.zeroifnull("size"), *others)
+        return rows.select("row", result.alias("result")).select("row.*", "result.*")
+
+    shared = per_worker(docs.sparkSession, lambda: models)
+
+    def direct(texts: pa.Array, *rest) -> pa.Array:
+        texts = texts.to_pylist()
+        if not shared():
+            return judge(np.zeros((len(texts), 1)), np.zeros(len(texts)), *rest)
+        entropies, sizes = _cross_entropies(shared(), texts)
+        return judge(entropies, sizes * lettered(texts), *rest)
+
+    columns = unicode_text(), *map(F.col, names)
+    return with_fields(docs, map_slices(direct, fields, *columns, limit=4 * SLICE_BYTES))
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """For each language a model, and the cross-entropy above which a text is rejected."""
 
     languages: Sequence[str]
-    models: Sequence[CharModel]
+    models: Models
     limits: np.ndarray
     sharpness: float
 
-    def classify(self, texts: pa.Array) -> pa.Array:
-        """The fields that :func:`identify_languages` adds."""
-        texts = texts.to_pylist()
-        known = np.array([bool(self.models) and any(map(str.isalpha, text)) for text in texts])
-        best, score, entropy = np.full(len(texts), len(self.models)), *np.zeros((2, len(texts)))
-        if known.any():
-            lettered = [text for text, wanted in zip(texts, known) if wanted]
-            entropies, sizes = _cross_entropies(self.models, lettered)
-            best[known], entropy[known] = entropies.argmin(axis=1), entropies.min(axis=1)
-            score[known] = np.exp2(_log_posteriors(entropies, sizes, self.sharpness).max(axis=1))
-        return struct_array(
-            lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best),
-            score=score,
-            cross_entropy=pa.array(entropy, mask=~known),
-            rejected=entropy > np.append(self.limits, -np.inf)[best],
-        )
-
 
 def _calibrate(
-    texts: DataFrame, models: dict[int, CharModel], rejection_rate: float
+    texts: DataFrame, numbers: list[int], models: Models, rejection_rate: float
 ) -> tuple[dict[int, float], float]:
     """Each language's limit and the best sharpness, from texts that ``models`` have not seen."""
-    numbers = sorted(models)
-    shared = per_worker(texts.sparkSession, lambda: [models[number] for number in numbers])
     losses = {f"loss_{place}": sharpness for place, sharpness in enumerate(SHARPNESS_GRID)}
 
-    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        entropies, sizes = _cross_entropies(shared(), texts.to_pylist())
+    def measure(entropies: np.ndarray, sizes: np.ndarray, languages: pa.Array) -> pa.Array:
         truth = np.arange(len(sizes)), np.searchsorted(numbers, languages.to_numpy())
         lost = {name: -_log_posteriors(entropies, sizes, at)[truth] for name, at in losses.items()}
         return struct_array(bits=np.ceil(100 * entropies[truth]) / 100, **lost)
 
     fields = ", ".join(f"{name} double" for name in ["bits", *losses])
     usable = texts.where(F.col("language").isin(numbers) & F.col("text").rlike(r"\p{L}"))
-    measured = with_fields(usable, map_slices(measure, fields, F.col("text"), F.col("language")))
+    measured = _judged(usable, models, measure, fields, "language")
     sums = [F.count("*").alias("texts"), *(F.sum(name).alias(name) for name in losses)]
     cells = measured.groupBy("language", "bits").agg(*sums).toArrow().to_pandas()
 
@@ -117,7 +152,8 @@ def fit_languages(
     """Learn from the whole ``text`` of every row with a ``lang``.
 
     About ``rejection_rate`` of the texts in a learned language will be rejected. Rows without
-    language or letters teach nothing, and repeated rows count each time.
+    language or letters teach nothing, and repeated rows count each time. Every n-gram is kept:
+    models with more than ``max_entries`` together stay in a table, and score by slower joins.
     """
     lang = F.col("lang").cast("string")
     named = docs.where(lang.isNotNull())
@@ -134,13 +170,13 @@ def fit_languages(
     with working_tables(docs.sparkSession) as store:
         counts = store(count_grams(texts.withColumn("model", model), order))
         whole = counts.groupBy(F.abs("model").alias("model"), "gram").agg(F.sum("n").alias("n"))
-        models = fit_models(whole.union(counts.where("model < 0")), order, max_entries)
-    partial = {-number: model for number, model in models.items() if number < 0}
-    limits, sharpness = _calibrate(texts.where(aside), partial, rejection_rate)
-    learned = sorted(number for number in models if number > 0)
+        partial = counts.where("model < 0").withColumn("model", -F.col("model"))
+        trial = _whole_models(store(gram_shares(partial, order)), order, max_entries)
+        limits, sharpness = _calibrate(texts.where(aside), *trial, rejection_rate)
+        learned, models = _whole_models(store(gram_shares(whole, order)), order, max_entries)
     return LanguageModels(
         [languages[number - 1] for number in learned],
-        [models[number] for number in learned],
+        models,
         np.array([limits.get(number, np.inf) for number in learned]),
         sharpness,
     )
@@ -156,11 +192,18 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     nothing was learned. Nulls in other columns and repeated rows pass through. An empty table gives
     an empty result.
     """
-    shared = per_worker(docs.sparkSession, lambda: models)
-    verdict = map_slices(
-        lambda texts: shared().classify(texts),
-        "lang_pred string, score double, cross_entropy double, rejected boolean",
-        unicode_text(),
-        limit=4 * SLICE_BYTES,
-    )
-    return with_fields(docs, verdict)
+    names, sharpness = [*models.languages, UNDETERMINED], models.sharpness
+    limits = np.append(models.limits, -np.inf)
+
+    def classify(entropies: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        known, entropy = sizes > 0, entropies.min(axis=1)
+        best = np.where(known, entropies.argmin(axis=1), len(names) - 1)
+        return struct_array(
+            lang_pred=pa.array(names).take(best),
+            score=np.exp2(_log_posteriors(entropies, sizes, sharpness).max(axis=1)) * known,
+            cross_entropy=pa.array(entropy, mask=~known),
+            rejected=entropy > limits[best],
+        )
+
+    fields = "lang_pred string, score double, cross_entropy double, rejected boolean"
+    return _judged(docs, models.models, classify, fields)

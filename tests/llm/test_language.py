@@ -68,6 +68,20 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert_passed_through(result, {"score"})
 
 
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark):
+    lessons = [("en", f"the cat and that h{'a' * at}t") for at in range(40)]
+    lessons += [("fr", f"le chat et ce th{'é' * at}âtre") for at in range(40)]
+    table = spark.createDataFrame(lessons, "lang string, text string")
+    docs = with_clashes(frame(spark, list(enumerate([*TEXTS, None, "le chat", "le chat"]))))
+
+    def verdicts(**options):
+        result = identify_languages(docs, fit_languages(table, rejection_rate=0.5, **options))
+        return [row.asDict() for row in sorted(result.collect())]
+
+    for joined, broadcast in zip(verdicts(max_entries=20), verdicts(), strict=True):
+        assert joined == pytest.approx(broadcast)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     models = fit_languages(empty)
