@@ -7,6 +7,7 @@ with a character language model, cost least. Leaving a character alone is always
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,6 +37,8 @@ SUBSTITUTION_BITS = 2.0
 DELETION_BITS = 1.0
 # The model sees every mark as a space, so a mark left inside a word pays for being that mark.
 INNER_MARK_BITS = 6.0
+# Doubled letters, numbers and lone symbols are mostly meant as written, which is worth this much.
+ORDINARY_BITS = 6.0
 
 MAX_REMEMBERED = 200_000
 MAX_REMEMBERED_CHARS = 64
@@ -44,16 +47,25 @@ _LETTER, _LEET, _SEPARATOR, _SPACE, _SHOUT = 1, 2, 4, 8, 16
 
 
 def _kind(char: str) -> int:
+    """The kinds of a character in the lowest byte, and its folded code point above them."""
     kinds = folded(char) != " ", char in LEET, char in SEPARATORS, char == " ", char == "!"
-    return sum(present << bit for bit, present in enumerate(kinds))
+    return ord(folded(char)) << 8 | sum(present << bit for bit, present in enumerate(kinds))
+
+
+def _ordinary(stretch: str) -> bool:
+    """Whether a stretch is a word with no letter three times in a row, a number or a short sign."""
+    letters = [folded(char) != " " for char in stretch]
+    if any(letters):
+        return all(letters) and not re.search(r"(.)\1\1", stretch)
+    return len(stretch) < 3 or all(char.isdigit() or char not in LEET for char in stretch)
 
 
 def suspicious_stretches(text: str) -> Iterator[tuple[int, int]]:
-    """The spans of words that hold a leet symbol, a separator or a letter three times in a row,
+    """The spans of words that hold a leet symbol, a separator or a letter twice in a row,
     and of three or more single letters with spaces between them.
     """
-    codes = code_points(f"{text}\n\n")
-    kinds = translate(codes, _kind, np.uint8)
+    described = translate(code_points(f"{text}\n\n"), _kind, np.uint32)
+    codes, kinds = described >> 8, described.astype(np.uint8)
     letter, leet, separator, space, shout = (
         kinds & kind > 0 for kind in (_LETTER, _LEET, _SEPARATOR, _SPACE, _SHOUT)
     )
@@ -64,12 +76,12 @@ def suspicious_stretches(text: str) -> Iterator[tuple[int, int]]:
     def beside(marks: np.ndarray, distance: int = 1) -> np.ndarray:
         return np.roll(marks, distance) | np.roll(marks, -distance)
 
-    leet &= ~shout | np.roll(letter, -1)
+    leet &= ~shout | np.roll(letter | leet & ~shout, -1)
     solid = letter | leet
     gap = space & between(solid & ~beside(solid))
     glue = gap & beside(gap, 2) | separator & between(solid)
     repeat = letter & (codes == np.roll(codes, 1))
-    signs = np.flatnonzero((leet | glue) & beside(letter) | repeat & np.roll(repeat, 1))
+    signs = np.flatnonzero(leet | glue | repeat)
     edges = np.flatnonzero(np.diff(solid | glue, prepend=False))
     marked = np.unique(np.searchsorted(edges, signs, "right"))
     return zip(edges[marked - 1].tolist(), edges[marked].tolist())
@@ -99,11 +111,14 @@ class Decoder:
     def decode(self, stretch: str) -> str:
         """The cheapest reading of one stretch. A path is its last output and the path before."""
         paths = {" ": (0.0, None)}
-        inner = max((at for at, char in enumerate(stretch) if char.isalpha()), default=0)
+        plain_history, plain_cost = " ", 0.0
+        inner = max((at for at, char in enumerate(stretch) if char.isalpha()), default=len(stretch))
         for at, char in enumerate(stretch):
             seen = folded(char)
             marked = seen == " " != char and (at < inner or char.isdigit())
             readings = [(char, seen, INNER_MARK_BITS * marked)]
+            plain_history, bits = self._step(plain_history, seen)
+            plain_cost += INNER_MARK_BITS * marked + bits
             readings += [(letter, letter, SUBSTITUTION_BITS) for letter in LEET.get(char, "")]
             stretched = at and char.lower() == stretch[at - 1].lower()
             if char == " " or char in SEPARATORS or stretched:
@@ -115,12 +130,18 @@ class Decoder:
                     if state not in extended or cost + channel + bits < extended[state][0]:
                         extended[state] = cost + channel + bits, (output, path)
             paths = extended
-        best = min(paths, key=lambda history: paths[history][0] + self._step(history, " ")[1])
+        costs = {history: paths[history][0] + self._step(history, " ")[1] for history in paths}
+        best = min(costs, key=costs.get)
+        gain = plain_cost + self._step(plain_history, " ")[1] - costs[best]
+        if gain <= ORDINARY_BITS and _ordinary(stretch):
+            return stretch
         outputs, path = [], paths[best][1]
         while path:
             output, path = path
             outputs.append(output)
-        return "".join(reversed(outputs))
+        reading = "".join(reversed(outputs))
+        # Symbols alone either spell a word or stay, so that a number keeps its digits and dots.
+        return reading if inner < len(stretch) or reading.isalpha() else stretch
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The texts with each suspicious stretch replaced by its cheapest reading."""

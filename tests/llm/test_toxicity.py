@@ -55,6 +55,21 @@ def test_insults_count_in_disguise_and_at_the_end_of_a_long_text(spark, model):
     assert {row.text for row in found if row.predicted} == set(toxic)
 
 
+def test_doubled_letters_and_words_of_symbols_are_undone(spark):
+    insults = ["idiot", "stupid", "bigot", "ass"]
+    docs = [(at, f"{chatter(at)} {insults[at // 5 % 4] * (at % 5 == 0)}") for at in range(400)]
+    labels = spark.createDataFrame([(at, int(at % 5 == 0)) for at in range(400)], LABELS)
+    model = fit_toxicity(frame(spark, docs), labels)
+    meant = {"stuupid": "stupid", "iidiot": "idiot", "Iidiot": "Idiot"}
+    meant |= {"81907": "bigot", "8!907": "bigot", "@$$": "ass"}
+    plain = ["see the good little room", "room 101 + 4", "$5", "10.4.5.7", "very good!!!"]
+    texts = frame(spark, [(0, f"{chatter(1)} {word}") for word in [*meant, *plain]])
+    for row in score_toxicity(texts, model).collect():
+        word = row.text.removeprefix(f"{chatter(1)} ")
+        assert row.restored_text == f"{chatter(1)} {meant.get(word, word)}"
+        assert row.predicted == (word in meant)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     result = score_toxicity(with_clashes(frame(spark, ODD_ROWS)), model)
     rows = result.collect()
