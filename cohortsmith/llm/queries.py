@@ -37,8 +37,8 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's class under links of 75% Jaccard similarity on five-word shingles."""
-    return similarity_classes(_texts(spark, source)).drop("text")
+    """Each document's links, of 75% Jaccard similarity on five-word shingles, and its class."""
+    return similarity_classes(_texts(spark, source), count_links=True).drop("text")
 
 
 def secret_findings(spark: SparkSession, source: str, ledger: str | None = None) -> DataFrame:

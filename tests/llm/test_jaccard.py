@@ -95,7 +95,7 @@ def test_link_counts_match_all_pairs(spark, tiny_tiles):
 
 
 def test_the_report_matches_all_pairs(spark, small):
-    expected = (row[:3] for row in classes_of_all_pairs(read_corpus(small)))
+    expected = classes_of_all_pairs(read_corpus(small))
     assert in_any_order(near_duplicate_classes(spark, small).collect()) == in_any_order(expected)
 
 
