@@ -15,6 +15,7 @@ from cohortsmith.operators.classification.neighbours import nearest_neighbours
 from cohortsmith.operators.classification.oversampling import oversample
 from cohortsmith.operators.classification.validation import CrossValidation
 from cohortsmith.plans.modelling.presets import FULL, SHALLOW
+from cohortsmith.runtime import map_concurrently
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -163,6 +164,42 @@ def test_gradient_boosting_follows_the_textbook_steps(planted, monkeypatch, task
     np.testing.assert_allclose(np.stack(rows.class_scores), margins.T, atol=1e-9)
 
 
+def test_boosting_adds_each_round_to_the_margins_once(spark, planted, monkeypatch):
+    calls, margins = spark.sparkContext.accumulator(0), boosting.Round.margins
+
+    class CountedRound(boosting.Round):
+        def margins(self, points):
+            calls.add(1)
+            return margins(self, points)
+
+    monkeypatch.setattr(boosting, "Round", CountedRound)
+    BoostedTrees(iterations=6, depth=2).fit(TrainingSet.of(planted, FEATURES, "label"))
+    assert calls.value == 5
+
+
+def test_an_adaboost_iteration_takes_two_stages(spark, planted):
+    training, context = TrainingSet.of(planted, FEATURES, "label"), spark.sparkContext
+
+    def stages(iterations):
+        context.setJobGroup(f"stumps-{iterations}", "")
+        assert len(AdaBoost(iterations=iterations).fit(training).stumps) == iterations
+        jobs = context.statusTracker().getJobIdsForGroup(f"stumps-{iterations}")
+        return sum(len(context.statusTracker().getJobInfo(job).stageIds) for job in jobs)
+
+    few, more = map_concurrently(spark, stages, [1, 4])
+    assert more - few == 6
+
+
+def test_adaboost_finds_the_same_stumps_when_equal_values_span_blocks(spark, planted):
+    training = TrainingSet.of(planted, FEATURES, "label")
+    whole = AdaBoost(iterations=5).fit(training)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        np.testing.assert_allclose(AdaBoost(iterations=5).fit(training).stumps, whole.stumps)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_a_crowd_at_one_value_costs_boosting_no_thresholds(spark):
     columns = "id AS x", "int(id >= 500) AS label", "if(id = 0, 1000000, 1) AS rows"
     frame = spark.range(1000).selectExpr(*columns)
