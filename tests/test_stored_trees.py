@@ -7,6 +7,7 @@ import pytest
 from cohortsmith.operators.classification import forest, stored_trees
 from cohortsmith.operators.classification.base import TrainingSet
 from cohortsmith.operators.classification.forest import DecisionTree, RandomForest
+from cohortsmith.operators.classification.validation import CrossValidation
 from tests import brute_force
 
 
@@ -49,3 +50,13 @@ def test_a_stored_forest_weighs_crowds_and_scores_odd_rows(spark):
     scores = [row.class_scores for row in model.predict(odd).collect()]
     np.testing.assert_allclose(scores, [[0.9, 0.1]] * 3, atol=0.01)
     assert model.predict(odd.limit(0)).collect() == [] and model.most_leaves() == 1
+
+
+def test_compared_models_count_the_leaves_of_all_folds_against_the_driver(spark, monkeypatch):
+    monkeypatch.delattr(forest, "RandomForestClassifier")
+    monkeypatch.setattr(forest, "MAX_DRIVER_LEAVES", 150)
+    frame = spark.range(200).selectExpr("int(id % 2) fold", "id DIV 2 x", "int(id / 50) label")
+    learners = {"tree": DecisionTree(), "forest": RandomForest(trees=9)}
+    folds = CrossValidation(frame, ["x"], "label", learners, folds=2)
+    scores = dict(folds.ranking("f1").select("model", "mean_score").collect())
+    assert scores["tree"] == 1 and scores["forest"] > 0.95
