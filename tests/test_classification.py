@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from cohortsmith.operators.classification import boosting
 from cohortsmith.operators.classification.adaboost import AdaBoost
@@ -177,6 +178,37 @@ def test_boosting_adds_each_round_to_the_margins_once(spark, planted, monkeypatc
     assert calls.value == 5
 
 
+def test_boosting_few_points_takes_no_more_jobs_for_more_rounds(spark, planted):
+    training, context = TrainingSet.of(planted, FEATURES, "label"), spark.sparkContext
+
+    def jobs(iterations):
+        context.setJobGroup(f"rounds-{iterations}", "")
+        assert len(BoostedTrees(iterations=iterations, depth=2).fit(training).rounds) == iterations
+        return len(context.statusTracker().getJobIdsForGroup(f"rounds-{iterations}"))
+
+    # Adaptive execution can add or save a job or two while the thresholds are found.
+    few, more = map_concurrently(spark, jobs, [1, 12])
+    assert more == pytest.approx(few, abs=2)
+
+
+def test_boosting_splits_on_the_executors_and_alike_at_any_size(planted, monkeypatch):
+    split_level = BoostedTrees._split_level
+
+    def only_in_tasks(*arguments):
+        return split_level(*arguments) if TaskContext.get() else pytest.fail("split on the driver")
+
+    monkeypatch.setattr(boosting._Grower, "_split_level", only_in_tasks)
+    parts = planted, planted.where("label != 4")
+    trainings = [TrainingSet.of(part, FEATURES, "label") for part in parts]
+    learner = BoostedTrees(iterations=3, depth=3)
+    by_fit = learner.fit_each(trainings)
+    monkeypatch.setattr(boosting, "MAX_POINTS_COLLECTED", 10)
+    monkeypatch.delattr(BoostedTrees, "_boost_by_fit")
+    for small, large in zip(by_fit, learner.fit_each(trainings), strict=True):
+        assert small.most_leaves() > 1
+        np.testing.assert_allclose(np.array(small.rounds), np.array(large.rounds), atol=1e-9)
+
+
 def test_an_adaboost_iteration_takes_two_stages(spark, planted):
     training, context = TrainingSet.of(planted, FEATURES, "label"), spark.sparkContext
 

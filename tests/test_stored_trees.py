@@ -24,6 +24,14 @@ def test_a_large_forest_is_not_built_on_the_driver(spark, monkeypatch):
     assert model.ranked_features()["x"] > 0.99
 
 
+def test_a_single_large_tree_is_not_built_on_the_driver(spark, monkeypatch):
+    monkeypatch.delattr(forest, "RandomForestClassifier")
+    frame = spark.range(12_000).selectExpr("id AS x", "id % 7 AS y", "int(id / 4000) AS label")
+    model = DecisionTree().fit(TrainingSet.of(frame, ["x", "y"], "label"))
+    assert model.predict(frame).where("predicted = label").count() == 12_000
+    assert model.most_leaves() == 3
+
+
 @pytest.mark.usefixtures("always_stored")
 def test_a_tree_grown_in_parts_takes_the_best_split_at_each_node(spark, monkeypatch):
     monkeypatch.setattr(stored_trees, "SUBTREE_POINTS", 500)
